@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,24 +87,25 @@ def labeled_examples(features: DataFrame, equivalences: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame, trees: int = 24, depth: int = 8) -> PipelineModel | None:
-    """A random forest fitted to the examples that are not held out; None if there are none."""
+    """A forest fitted to the examples that are not held out; None if there are none.
+
+    It regresses on labels of 0 and 1, so its prediction is a probability.
+    """
     training = examples.filter(~F.col("held_out"))
     if training.isEmpty():
         return None
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=1)
+    forest = RandomForestRegressor(
+        predictionCol="score", numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=1
+    )
     label = F.col("is_equivalent").cast("double")
     return Pipeline(stages=[assembler, forest]).fit(training.withColumn("label", label))
 
 
 def score(model: PipelineModel | None, features: DataFrame) -> DataFrame:
     """Replace the features by ``score``, the probability of equivalence; 0.5 without a model."""
-    kept = [name for name in features.columns if name not in FEATURES]
-    if model is None:
-        return features.select(*kept, F.lit(0.5).alias("score"))
-    # A forest that never saw an equivalent has no entry for that class.
-    probability = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
-    return model.transform(features).select(*kept, probability.alias("score"))
+    scored = model.transform(features) if model else features.withColumn("score", F.lit(0.5))
+    return scored.drop("features", *FEATURES)
 
 
 def held_out_quality(scored: DataFrame) -> Report:

@@ -84,10 +84,11 @@ def most_searched_parts(log: DataFrame, min_share: float = 0.001) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
-    merged = partial.agg(
+    # Grouped by a constant, so that an empty log gives no sketch rather than an unreadable one.
+    merged = partial.groupBy(F.lit(True).alias("everything")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("total").alias("total"),
-    ).filter(F.col("total") > 0)
+    )
     at_most = F.lit(math.ceil(2 / min_share))
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), at_most)
     return (
