@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from partkin.functions.text import filled
+from partkin.functions.text import filled, or_empty
 from partkin.schemas import VISITOR
 
 
@@ -15,11 +15,14 @@ def visitor_key() -> Column:
 
 
 def visitor_digest() -> Column:
-    """The visitor as a SHA-256 digest named ``visitor``, for joins that copy it many times.
+    """The visitor as a 16-byte digest named ``visitor``, for plans that shuffle it many times.
 
-    A user agent can run to thousands of characters; the digest is always 32 bytes.
+    A user agent can run to thousands of characters. The chance that any two among a trillion
+    visitors share these 128 bits of SHA-256 is about one in 10^15.
     """
-    return F.unhex(F.sha2(F.to_json(visitor_key()), 256)).alias("visitor")
+    address, agent = map(or_empty, VISITOR)
+    unambiguous = F.concat_ws(":", F.octet_length(address), address, agent)
+    return F.unhex(F.left(F.sha2(unambiguous, 256), F.lit(32))).alias("visitor")
 
 
 def count_visitors() -> Column:

@@ -21,9 +21,9 @@ from partkin.schemas import PAIR
 from partkin.sources.scratch import materialize
 
 # A possible suffix is a last piece set off by punctuation other than a hyphen or a space.
-_TAIL = r"[A-Z0-9] ?([^A-Z0-9 -][A-Z0-9]*)\z"
+_TAIL = r"\p{Alnum} ?((?!-)\p{Punct}\p{Alnum}*)\z"
 # A possible family is a first piece set off by a hyphen or a space.
-_HEAD = r"\A([A-Z0-9]+)[ -]+[A-Z0-9]"
+_HEAD = r"\A(\p{Alnum}+)[ -]+\p{Alnum}"
 
 MIN_FAMILY_LENGTH = 3
 
