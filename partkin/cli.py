@@ -56,7 +56,7 @@ JOBS = (
     sessions.track_sessions,
     follow_ups.detect_follow_ups,
     spikes.alert_on_spikes,
-    spikes.judge_open_days,
+    spikes.close_open_days,
     links.label_arriving_links,
     links.announce_two_hop_pairs,
 )

@@ -31,9 +31,9 @@ from partkin.sources.scratch import (
     scan_together,
 )
 
-# The most edges of a component that one task searches, and the edges given to one such task.
-TASK_COMPONENT_EDGES = 10_000
-EDGES_PER_TASK = 200_000
+# The most edges and asked pairs of a component that one task searches, and a task's usual load.
+TASK_COMPONENT_ROWS = 20_000
+ROWS_PER_TASK = 200_000
 
 # In a large component, up to this many parts with more than this many neighbours are hubs.
 HUBS_PER_COMPONENT = 16
@@ -44,7 +44,7 @@ def label_transitively(links: DataFrame, equivalences: DataFrame, category: str)
     """Each direct pair with the ``evidence`` for its equivalence and the ``chain_length``."""
     direct = without_self_pairs(keyed_pairs(filter_category_pair(links, category, category)))
     pairs = materialize(direct.select(*PAIR).distinct())
-    known = known_pairs(equivalences)
+    known = materialize(known_pairs(equivalences))
     lengths = both_ways(chain_lengths(undirected(pairs), undirected(known)))
     evidence = (
         F.when(F.col("is_listed"), "listed")
@@ -52,14 +52,15 @@ def label_transitively(links: DataFrame, equivalences: DataFrame, category: str)
         .when(F.col("chain_length") > 1, "chained")
         .otherwise("none")
     )
-    labeled = exists_join(pairs.join(lengths, list(PAIR), "left"), known, PAIR, "is_listed")
+    measured = pairs.join(lengths, list(PAIR), "left")
+    labeled = exists_join(measured, known, PAIR, "is_listed", unique=True)
     return labeled.select(*PAIR, evidence.alias("evidence"), "chain_length")
 
 
 def chain_lengths(
     pairs: DataFrame,
     edges: DataFrame,
-    task_component_edges: int = TASK_COMPONENT_EDGES,
+    task_component_rows: int = TASK_COMPONENT_ROWS,
     hub_degree: int = HUB_DEGREE,
 ) -> DataFrame:
     """Those of the undirected ``pairs`` that ``edges`` connect, with their ``chain_length``."""
@@ -72,10 +73,10 @@ def chain_lengths(
 
     wanted = skew_join(components, asked.select("component").distinct(), "component", "left_semi")
     graph = materialize(attach(edges, wanted, "part1", "component"))
-    fits = F.col("count") <= task_component_edges
+    fits = F.col("count") <= task_component_rows
     sizes, totals = materialize_measured(
-        graph.groupBy("component").count(),
-        small_edges=F.sum(F.when(fits, F.col("count"))),
+        graph.union(asked).groupBy("component").count(),
+        small_rows=F.sum(F.when(fits, F.col("count"))),
         large_components=F.count_if(~fits),
     )
 
@@ -83,33 +84,38 @@ def chain_lengths(
         return [skew_join(rows, chosen, "component", "left_semi") for rows in (asked, graph)]
 
     lengths = adjacent
-    if totals["small_edges"]:
-        in_tasks = _search_in_tasks(*within(sizes.filter(fits)), totals["small_edges"])
+    if totals["small_rows"]:
+        in_tasks = _search_in_tasks(*within(sizes.filter(fits)), totals["small_rows"])
         lengths = lengths.union(in_tasks)
     if totals["large_components"]:
         lengths = lengths.union(_search_with_joins(*within(sizes.filter(~fits)), hub_degree))
     return lengths
 
 
-def _search_in_tasks(asked: DataFrame, graph: DataFrame, edge_count: int) -> DataFrame:
+def _search_in_tasks(asked: DataFrame, graph: DataFrame, row_count: int) -> DataFrame:
     # Nested, so that Spark ships it by value and executors need not have this package.
     def search(questions: pd.DataFrame, ties: pd.DataFrame) -> pd.DataFrame:
         neighbours: dict[str, list[str]] = {}
         for part, other in zip(ties["part1"], ties["part2"]):
             neighbours.setdefault(part, []).append(other)
             neighbours.setdefault(other, []).append(part)
-        answers = []
-        for source, targets in questions.groupby("part1")["part2"].agg(set).items():
-            seen, frontier, length = {source}, {source}, 0
-            while not targets <= seen:
+
+        def length(source: str, target: str) -> int:
+            """Widen whichever end's search is cheaper to widen, until the two touch."""
+            searches, links = [({source}, {source}), ({target}, {target})], 0
+            while searches[0][0].isdisjoint(searches[1][0]):
+                searches.sort(key=lambda side: sum(len(neighbours[part]) for part in side[0]))
+                frontier, seen = searches[0]
                 frontier = {other for part in frontier for other in neighbours[part]} - seen
                 seen |= frontier
-                length += 1
-                answers += [(source, target, length) for target in frontier & targets]
-        return pd.DataFrame(answers, columns=["part1", "part2", "chain_length"])
+                searches[0], links = (frontier, seen), links + 1
+            return links
+
+        lengths = list(map(length, questions["part1"], questions["part2"]))
+        return questions[["part1", "part2"]].assign(chain_length=pd.array(lengths, "int32"))
 
     cores = asked.sparkSession.sparkContext.defaultParallelism
-    bundles = max(cores, math.ceil(edge_count / EDGES_PER_TASK))
+    bundles = max(cores, math.ceil(row_count / ROWS_PER_TASK))
     bundle = F.pmod(F.xxhash64("component"), F.lit(bundles)).alias("bundle")
     questions, ties = (rows.select(bundle, *PAIR).groupBy("bundle") for rows in (asked, graph))
     schema = "part1 string, part2 string, chain_length int"

@@ -12,7 +12,16 @@ from partkin.operators.joins import attach, skew_join
 from partkin.operators.pairs import both_ways, order_by_size, shared_groups
 from partkin.plans.keyed import audience_by_key
 from partkin.schemas import PAIR
-from partkin.sources.scratch import materialize, materialize_counted, reusable, scan_together
+from partkin.sources.scratch import (
+    discard,
+    materialize,
+    materialize_counted,
+    reusable,
+    scan_together,
+)
+
+# Rewriting the arcs pays only after this many parts have been reached.
+PRUNE_AFTER = 100_000
 
 
 def most_wanted_part(log: DataFrame) -> DataFrame:
@@ -20,26 +29,36 @@ def most_wanted_part(log: DataFrame) -> DataFrame:
     return audience_by_key(log).orderBy(F.desc("users"), "part_key").limit(1).select("part_key")
 
 
-def relation_levels(arcs: DataFrame, starts: DataFrame) -> DataFrame:
+def relation_levels(
+    arcs: DataFrame, starts: DataFrame, prune_after: int = PRUNE_AFTER
+) -> DataFrame:
     """Each part that ``arcs`` lead to from ``starts``, with the fewest ``hops`` that takes.
 
     ``via`` is the least part of the level before that leads to it. The search is breadth-first
-    and writes each level once.
+    and writes each level once. When levels have become small beside what is already reached, the
+    arcs into reached parts are dropped, so that a long tail of levels scans little.
     """
-    arcs = materialize(arcs.select(*PAIR).distinct().toDF("via", "part_key"))
+    arcs = materialize(arcs.select(*PAIR).toDF("via", "part_key"))
     no_via = F.lit(None).cast("string").alias("via")
     levels = [materialize(starts.select("part_key", F.lit(0).alias("hops"), no_via))]
+    first_unpruned, unpruned_parts = 0, 0
     for hops in count(1):
         frontier = levels[-1].select(F.col("part_key").alias("via"))
+        reached = scan_together(levels[first_unpruned:]).select("part_key")
         level, found = materialize_counted(
             skew_join(arcs, frontier, "via", "left_semi")
             .groupBy("part_key")
             .agg(F.lit(hops).alias("hops"), F.min("via").alias("via"))
-            .join(scan_together(levels), "part_key", "left_anti")
+            .join(reached, "part_key", "left_anti")
         )
         if not found:
             return scan_together(levels)
+        if unpruned_parts > max(prune_after, 10 * found):
+            previous, arcs = arcs, materialize(skew_join(arcs, reached, "part_key", "left_anti"))
+            discard(previous)
+            first_unpruned, unpruned_parts = hops, 0
         levels.append(level)
+        unpruned_parts += found
 
 
 def relation_level_of_pairs(pairs: DataFrame, edges: DataFrame) -> DataFrame:

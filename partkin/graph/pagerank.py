@@ -81,7 +81,8 @@ def _transitions(arcs: DataFrame, parts: DataFrame) -> DataFrame:
     transitions, count = materialize_counted(links.union(loops))
     cores = arcs.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(count / LINKS_PER_SHARD)), math.ceil(count / LINKS_PER_TASK))
-    transitions = transitions.repartition(tasks, "part_key", "shard").persist()
+    by_shard = transitions.repartition(tasks, "part_key", "shard")
+    transitions = by_shard.sortWithinPartitions("part_key", "shard").persist()
     transitions.count()
     return transitions
 

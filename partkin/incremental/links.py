@@ -17,9 +17,13 @@ _PRECEDENCE = ("delivery_date", "line_id", "weight", "category1", "category2")
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
-    """The winning version of each link. A maximum, so order and repetition do not matter."""
+    """The winning version of each link, and whether it ``had_rivals``.
+
+    The winner is a maximum, so order and repetition do not matter.
+    """
     winner = F.max(F.struct(*_PRECEDENCE)).alias("winner")
-    return versions.groupBy(*PAIR).agg(winner).select(*PAIR, "winner.*")
+    links = versions.groupBy(*PAIR).agg(winner, (F.count("*") > 1).alias("had_rivals"))
+    return links.select(*PAIR, "winner.*", "had_rivals")
 
 
 def first_versions(links: DataFrame) -> DataFrame:

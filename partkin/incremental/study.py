@@ -14,7 +14,7 @@ from partkin.incremental.links import add_delivery, first_versions, newest_versi
 from partkin.operators.joins import skew_join
 from partkin.plans import direct
 from partkin.plans.catalog import EXPORT_SCHEMA, clean_catalog, manufacturer_lookup
-from partkin.plans.keyed import null_as_empty, with_keys
+from partkin.plans.keyed import with_keys
 from partkin.plans.links import check_link_lines
 from partkin.schemas import PAIR, RELATED_PARTS
 from partkin.sources.named import check_named_table
@@ -39,12 +39,10 @@ def start_study(
     """
 
     def change(load: Load) -> None:
-        load.notes.update(category=category, max_weight=max_weight)
+        load.notes.update(category=category, max_weight=max_weight, has_repeats=True)
         load.replace("equivalences", equivalences.select(*PAIR))
         load.replace("makers", manufacturer_lookup(catalog))
         load.replace("links", first_versions(links))
-        repeats = null_as_empty(links).groupBy(*PAIR).count().filter(F.col("count") > 1)
-        load.replace("repeated_pairs", with_keys(repeats).select(*PAIR))
         load.replace("result", _derive(load, links))
 
     return store.apply("start", change)
@@ -71,8 +69,8 @@ def load_catalog(store: Store, name: str, export: str) -> Report:
         in_one_only = old.union(new).groupBy(*old.columns).count().filter(F.col("count") == 1)
         changed = in_one_only.select("part_number").distinct()
         pairs = load.read("result").select(*PAIR)
-        by_first, by_second = (skew_join(pairs, changed.toDF(end), end, "left_semi") for end in PAIR)
-        _refresh(load, by_first.union(by_second))
+        by_end = [skew_join(pairs, changed.toDF(end), end, "left_semi") for end in PAIR]
+        _refresh(load, by_end[0].union(by_end[1]))
         return {"rejected_export_lines": quarantine(checked, load.folder, "export")}
 
     return store.apply(name, change)
@@ -85,16 +83,15 @@ def read_study(store: Store) -> DataFrame:
 
 def _derive(load: Load, links: DataFrame) -> DataFrame:
     category, max_weight = load.notes["category"], load.notes["max_weight"]
-    links = links.select(*RELATED_PARTS.names)
-    labeled = direct.label_direct_pairs(links, load.read("equivalences"), category, category)
-    slim = direct.drop_categories(labeled)
-    return direct.attach_both_manufacturers(slim, load.read("makers"), max_weight)
+    inputs = links.select(*RELATED_PARTS.names), load.read("equivalences"), load.read("makers")
+    return direct.direct_study(*inputs, category, category, max_weight)
 
 
 def _refresh(load: Load, touched: DataFrame) -> None:
     touched = touched.select(*PAIR)
-    touched = materialize(touched.union(load.read("repeated_pairs", like=touched)).distinct())
-    load.drop("repeated_pairs")
+    if load.notes.pop("has_repeats", False):
+        touched = touched.union(with_keys(load.read("links").filter("had_rivals")).select(*PAIR))
+    touched = materialize(touched.distinct())
     keys = {"key1": normalize_part_key("part1"), "key2": normalize_part_key("part2")}
     links = load.read("links").withColumns(keys)
     versions = skew_join(links, touched.toDF(*keys), list(keys), "left_semi")

@@ -14,7 +14,9 @@ from partkin.sources.scratch import observed
 from partkin.sources.text import breaks_format, read_lines, write_lines
 
 
-def recompress_text(spark: SparkSession, source: str, output: str, *, codec: str = "gzip") -> Report:
+def recompress_text(
+    spark: SparkSession, source: str, output: str, *, codec: str = "gzip"
+) -> Report:
     """Rewrite a folder of text files, bzip2 for one, with another codec and the same lines."""
     require_new(spark, output)
     lines, seen = observed(read_lines(spark, source), lines=F.count("*"))
@@ -33,7 +35,9 @@ def load_related_lines(
     return finish(spark, output, links=links, rejected_links=rejected)
 
 
-def export_search_log(spark: SparkSession, log: str, output: str, *, codec: str = "bzip2") -> Report:
+def export_search_log(
+    spark: SparkSession, log: str, output: str, *, codec: str = "bzip2"
+) -> Report:
     """Export the search log as tab-separated text with a header in every file.
 
     Rows with a tab or a line break inside a value are quarantined, as the text cannot hold them.

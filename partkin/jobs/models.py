@@ -34,7 +34,9 @@ def train_equivalence_model(
     return finish(spark, output, **equivalence.held_out_quality(scores))
 
 
-def score_pairs(spark: SparkSession, model: str, links: str, catalog_raw: str, output: str) -> Report:
+def score_pairs(
+    spark: SparkSession, model: str, links: str, catalog_raw: str, output: str
+) -> Report:
     """Score the related pairs of new links with a saved equivalence model."""
     require_new(spark, output)
     forest = PipelineModel.load(model)

@@ -83,9 +83,8 @@ def two_hop_study(
         require_weight=True,
         **settings,
     )
-    labeled = _step(
-        spark, f"{output}/labeled_two_hop_pairs", label_two_hop_pairs, equivalences, pairs, **settings
-    )
+    parent = f"{output}/labeled_two_hop_pairs"
+    labeled = _step(spark, parent, label_two_hop_pairs, equivalences, pairs, **settings)
     return _study_report(spark, pairs, labeled)
 
 

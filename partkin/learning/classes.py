@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from partkin.functions.aggregates import best
 from partkin.functions.text import or_empty, unquote
 from partkin.learning.holdout import is_held_out
-from partkin.operators.joins import skew_join
-from partkin.plans.keyed import keyed_catalog
+from partkin.operators.joins import attach
+from partkin.plans.keyed import class_filings, keyed_catalog, usual_classes
 
 # A number's series is its first two to four characters.
 _SERIES_LENGTHS = (2, 3, 4)
@@ -33,15 +33,9 @@ def class_examples(catalog_raw: DataFrame) -> DataFrame:
 
     Keys without a class and a fifth of the others are not for training.
     """
-    records = keyed_catalog(catalog_raw)
-    filings = records.groupBy("part_key", unquote("ihsclass").alias("filed_as")).count()
-    known = (
-        filings.filter(F.col("filed_as") != "")
-        .groupBy("part_key")
-        .agg(best("filed_as", "count").alias("known_class"))
-    )
-    texts = records.select("part_key", "manufacturer", "description").distinct()
-    examples = skew_join(texts, known, "part_key", "left")
+    texts = keyed_catalog(catalog_raw).select("part_key", "manufacturer", "description").distinct()
+    known = usual_classes(class_filings(catalog_raw))
+    examples = attach(texts, known, "part_key", "known_class", "left")
     for_training = F.col("known_class").isNotNull() & ~is_held_out(F.col("part_key"))
     return examples.select(
         "part_key", "known_class", _tokens().alias("tokens"), for_training.alias("for_training")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from partkin.functions.text import filled
 from partkin.functions.utc import utc_day_number
-from partkin.plans.keyed import once_per_search
+from partkin.plans.keyed import null_as_empty, once_per_search
 from partkin.sources.scratch import materialize_measured
 
 # A day counts half as much in the fit for every this many days of its age.
@@ -24,7 +23,7 @@ def forecast_category_demand(log: DataFrame, horizon_days: int = 28) -> DataFram
     The model is a weekday factor times a straight line, fitted in closed form by weighted least
     squares. After one aggregation, every window holds one row for each day of the log.
     """
-    searches = log.select("search_id", *filled("category"), utc_day_number("search_ts").alias("day"))
+    searches = null_as_empty(log).withColumn("day", utc_day_number("search_ts"))
     counts = once_per_search(searches, "category", "day").groupBy("category", "day").count()
     counts, span = materialize_measured(counts, first=F.min("day"), last=F.max("day"))
     last = span["last"] or 0

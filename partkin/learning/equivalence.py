@@ -43,7 +43,8 @@ def _traits(edges: DataFrame, catalog_raw: DataFrame) -> DataFrame:
     values = [unquote(name).alias(name) for name in _ATTRIBUTES]
     records = keyed_catalog(catalog_raw).select("part_key", F.lit("yes").alias("listed"), *values)
     attributes = records.unpivot("part_key", None, "trait", "value").filter(F.trim("value") != "")
-    return attributes.distinct().union(both_ways(edges).select("part1", F.lit("neighbour"), "part2"))
+    neighbours = both_ways(edges).select("part1", F.lit("neighbour"), "part2")
+    return attributes.distinct().union(neighbours)
 
 
 def pair_features(links: DataFrame, catalog_raw: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def pair_features(links: DataFrame, catalog_raw: DataFrame) -> DataFrame:
 
 def labeled_examples(features: DataFrame, equivalences: DataFrame) -> DataFrame:
     """Add ``is_equivalent``, and ``held_out`` for the pairs that training must not see."""
-    labeled = exists_join(features, edges_of(equivalences), PAIR, "is_equivalent")
+    labeled = exists_join(features, edges_of(equivalences), PAIR, "is_equivalent", unique=True)
     return labeled.withColumn("held_out", is_held_out(F.concat_ws(" ", *PAIR)))
 
 

@@ -9,7 +9,7 @@ from partkin.functions.utc import utc_day_number
 from partkin.functions.visitors import visitor_digest
 from partkin.learning.holdout import first_held_out_day
 from partkin.operators.joins import attach, skew_join
-from partkin.operators.pairs import both_ways, pairs_within_group
+from partkin.operators.pairs import ascending, both_ways
 from partkin.operators.sequences import global_rank, repeat_rows, top_k
 from partkin.plans.keyed import keyed_searches
 from partkin.schemas import PAIR, VISITOR
@@ -17,44 +17,48 @@ from partkin.sources.scratch import materialize
 
 _VISIT = ["visitor", "part_key"]
 
-# A longer history is dealt into baskets of about this size, so its pairs grow linearly.
-BASKET_SIZE = 24
-# The neighbourhood size of the item-to-item model.
-NEIGHBOURS = 20
-# How much more two parts count as belonging together if first searched on the same day.
-SAME_DAY_WEIGHT = 3.0
+# Two keys are searched together if at most this far apart among a visitor's first searches.
+WINDOW = 4
+# The least share of a key's visitors for which a rule must hold. The shares of a key's rules sum
+# to at most twice the window, so even the most popular key has few rules.
+MIN_CONFIDENCE = 0.03
+# Visitors added to each key's audience, so that a rule seen once is not taken as certain.
+PRIOR_VISITORS = 3
 
 
 def split_histories(log: DataFrame, held_out_days: int) -> tuple[DataFrame, DataFrame]:
-    """Each visitor's keys with the ``day`` they first searched them: earlier ones, and later ones.
+    """Each visitor's keys with when they were ``first_searched``: earlier ones, and later ones.
 
     Rows have the visitor's two columns and their digest, ``visitor``.
     """
     searches = keyed_searches(log)
-    first_day = utc_day_number(F.min("search_ts")).alias("day")
-    histories = searches.groupBy(*VISITOR, "part_key").agg(first_day)
+    first = F.min("search_ts").alias("first_searched")
+    histories = searches.groupBy(*VISITOR, "part_key").agg(first)
     histories = materialize(histories.select("*", visitor_digest()))
-    is_earlier = F.col("day") < first_held_out_day(searches, held_out_days)
+    is_earlier = utc_day_number("first_searched") < first_held_out_day(searches, held_out_days)
     return histories.filter(is_earlier), histories.filter(~is_earlier)
 
 
-def item_neighbours(history: DataFrame) -> DataFrame:
-    """For each ``part_key``, the keys most often searched with it and their ``affinity``.
+def association_rules(history: DataFrame) -> DataFrame:
+    """Rules that who searches ``part_key`` also wants ``next``, with ``confidence`` in millionths.
 
-    A visitor's say shrinks with the length of their history, which also mutes crawlers.
+    Searches are numbered by a distributed sort and joined to their successors, so the work is
+    linear even for a visitor who holds most of the log. Whole numbers add up to the same in any
+    order, so ties fall the same way in every run.
     """
-    sized = attach(history, history.groupBy("visitor").count(), "visitor", "size")
-    basket = F.pmod(F.xxhash64(*_VISIT), F.ceil(F.col("size") / BASKET_SIZE)).alias("basket")
-    entries = sized.select("visitor", "size", basket, F.col("part_key").alias("part"), "day")
-    pairs = pairs_within_group(entries, ["visitor", "size", "basket"], "part", both_orders=False)
-    closeness = F.when(F.col("day1") == F.col("day2"), SAME_DAY_WEIGHT).otherwise(1.0)
-    # Whole numbers add up to the same in any order, so ties fall the same way in every run.
-    say = F.ceil(1000 * closeness / F.sqrt("size"))
-    together = both_ways(pairs.groupBy(*PAIR).agg(F.sum(say).alias("together")))
-    nearest = top_k(together, "part1", [F.desc("together"), "part2"], NEIGHBOURS)
-    nearest = attach(nearest, history.groupBy("part_key").count(), "part1", "users")
-    affinity = F.ceil(1000 * F.col("together") / (F.col("users") + 3)).alias("affinity")
-    return nearest.select(F.col("part1").alias("part_key"), F.col("part2").alias("next"), affinity)
+    order = ["visitor", "first_searched", "part_key"]
+    steps = global_rank(history.select(*order), order, "step").drop("first_searched")
+    following = F.explode(F.sequence(F.col("step") + 1, F.col("step") + WINDOW))
+    earlier = steps.toDF("visitor", "part1", "step").withColumn("step", following)
+    pairs = earlier.join(steps.toDF("visitor", "part2", "step"), ["visitor", "step"])
+    together = both_ways(ascending(pairs).groupBy(*PAIR).count())
+    confidence = F.col("count") / (F.col("users") + PRIOR_VISITORS)
+    return (
+        attach(together, history.groupBy("part_key").count(), "part1", "users")
+        .filter(confidence >= MIN_CONFIDENCE)
+        .select(*PAIR, F.floor(1e6 * confidence))
+        .toDF("part_key", "next", "confidence")
+    )
 
 
 def most_popular(history: DataFrame, limit: int) -> DataFrame:
@@ -72,16 +76,16 @@ def most_popular(history: DataFrame, limit: int) -> DataFrame:
 
 
 def recommend(history: DataFrame, popular: DataFrame, limit: int) -> DataFrame:
-    """``limit`` new keys for each visitor: their parts' neighbours, filled up from ``popular``."""
+    """``limit`` new keys for each visitor: what the rules suggest, filled up from ``popular``."""
     suggested = (
-        skew_join(history.select(*_VISIT), item_neighbours(history), "part_key")
-        .select("visitor", F.col("next").alias("part_key"), "affinity")
+        skew_join(history.select(*_VISIT), association_rules(history), "part_key")
+        .select("visitor", F.col("next").alias("part_key"), "confidence")
         .unionByName(popular, allowMissingColumns=True)
         .groupBy(*_VISIT)
-        .agg(F.sum("affinity").alias("affinity"), F.min("place").alias("popularity"))
+        .agg(F.sum("confidence").alias("confidence"), F.min("place").alias("popularity"))
         .join(history, _VISIT, "left_anti")
     )
-    order = [F.desc_nulls_last("affinity"), F.asc_nulls_last("popularity"), "part_key"]
+    order = [F.desc_nulls_last("confidence"), F.asc_nulls_last("popularity"), "part_key"]
     chosen = top_k(suggested, "visitor", order, limit)
     names = history.select("visitor", *VISITOR).distinct()
     return chosen.join(names, "visitor").select(*VISITOR, "place", "part_key")

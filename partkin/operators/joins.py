@@ -41,15 +41,24 @@ def skew_join(left: DataFrame, right: DataFrame, on: Columns, how: str = "inner"
     return joined.select(*left.columns, *added)
 
 
-def exists_join(left: DataFrame, right: DataFrame, on: Columns, flag: str) -> DataFrame:
-    """Each row of ``left`` once, with a boolean ``flag`` telling whether ``right`` has its key."""
-    present = right.select(*column_names(on)).distinct().withColumn(flag, F.lit(True))
-    return skew_join(left, present, on, "left").withColumn(flag, F.col(flag).isNotNull())
+def exists_join(
+    left: DataFrame, right: DataFrame, on: Columns, flag: str, unique: bool = False
+) -> DataFrame:
+    """Each row of ``left`` once, with a boolean ``flag`` telling whether ``right`` has its key.
 
+    If ``left`` is ``unique`` by key nothing can be skewed, and both sides keep their partitioning.
+    """
+    keys = column_names(on)
+    present = right.select(*keys).distinct().withColumn(flag, F.lit(True))
+    joined = left.join(present, keys, "left") if unique else skew_join(left, present, keys, "left")
+    return joined.select(*left.columns, F.col(flag).isNotNull().alias(flag))
 
-def mark_join(left: DataFrame, right: DataFrame, on: Columns, flag: str) -> DataFrame:
+
+def mark_join(
+    left: DataFrame, right: DataFrame, on: Columns, flag: str, unique: bool = False
+) -> DataFrame:
     """``exists_join`` with the flag as ``Y`` or ``N``."""
-    return exists_join(left, right, on, flag).withColumn(flag, yes_no(F.col(flag)))
+    return exists_join(left, right, on, flag, unique).withColumn(flag, yes_no(F.col(flag)))
 
 
 def attach(

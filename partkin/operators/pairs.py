@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from partkin.operators.joins import Columns, attach, column_names, skew_join
 from partkin.schemas import PAIR
-from partkin.sources.scratch import reusable
+from partkin.sources.scratch import materialize, observed, reusable
 
 # Rows along one side of a tile. The copies that tiling makes are 2 / TILE_SIDE of the output.
 TILE_SIDE = 256
@@ -22,11 +22,6 @@ ROWS_PER_TASK = 4_000_000
 MAX_TASKS = 200_000
 
 
-def mirrored(pairs: DataFrame) -> DataFrame:
-    """The pairs with ``part1`` and ``part2`` exchanged."""
-    return pairs.withColumns({"part1": F.col("part2"), "part2": F.col("part1")})
-
-
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Every pair and its mirror, from one pass over the input."""
     others = [name for name in pairs.columns if name not in PAIR]
@@ -105,8 +100,12 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Columns) -> DataFrame:
     Both sides are scanned once more to find such keys, so pass views of materialized tables.
     """
     keys = column_names(on)
-    sizes = left.groupBy(*keys).agg(F.count("*").alias("_left"))
-    sizes = sizes.join(right.groupBy(*keys).agg(F.count("*").alias("_right")), keys)
+    sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
+        right.select(*keys, F.lit(False).alias("is_left"))
+    )
+    sizes = sides.groupBy(*keys).agg(
+        F.count_if("is_left").alias("_left"), F.count_if(~F.col("is_left")).alias("_right")
+    )
     return _join_in_tiles(left, right, keys, sizes)
 
 
@@ -115,15 +114,16 @@ def _join_in_tiles(
 ) -> DataFrame:
     """Join with as many tasks as the output needs, each large key as a grid of tiles."""
     rows_handled = (F.col("_left") + 1.0) * (F.col("_right") + 1.0)
-    longer_side = F.greatest("_left", "_right")
-    work, longest = sizes.agg(F.sum(rows_handled), F.max(longer_side)).first()
-    if (longest or 0) > TILE_SIDE:
-        large = sizes.filter(longer_side > TILE_SIDE)
+    is_large = F.greatest("_left", "_right") > TILE_SIDE
+    sizes, seen = observed(sizes, work=F.sum(rows_handled), large_keys=F.count_if(is_large))
+    large = materialize(sizes.filter(is_large))
+    work = seen.get["work"] or 0
+    if seen.get["large_keys"]:
         left = _spread(left, large, keys, own="_left", other="_right")
         right = _spread(right, large, keys, own="_right", other="_left")
         keys = [*keys, "_left", "_right"]
     cores = left.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(cores, math.ceil((work or 0) / ROWS_PER_TASK)), MAX_TASKS)
+    tasks = min(max(cores, math.ceil(work / ROWS_PER_TASK)), MAX_TASKS)
     # A fixed task count and a merge join keep Spark from coalescing or broadcasting the small
     # input, either of which would hand the large output to a few tasks again.
     right = right.repartition(tasks, *keys).hint("merge")
@@ -132,7 +132,7 @@ def _join_in_tiles(
 
 def _spread(rows: DataFrame, large: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:
     """Salt each row into one band of its own side and copy it to every band of the other."""
-    bands = {side: F.coalesce(F.ceil(F.col(side) / TILE_SIDE), F.lit(1)) for side in (own, other)}
+    bands = {side: F.greatest(F.ceil(F.col(side) / TILE_SIDE), F.lit(1)) for side in (own, other)}
     return skew_join(rows, large, keys, "left").select(
         *rows.columns,
         F.pmod(F.xxhash64(*rows.columns), bands[own]).alias(own),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from partkin.arguments import require_positive
 from partkin.operators.joins import Columns, column_names
-from partkin.sources.scratch import materialize
+from partkin.sources.scratch import materialize, reusable
 
 _CHUNK = 4096
 
@@ -32,7 +32,7 @@ def running_totals(rows: DataFrame, order: str, totals: Mapping[str, str]) -> Da
     added as well. The integers are cut into 65,536 bands of 65,536 values, which bounds both the
     window inside a band and the broadcast table of the bands' own totals.
     """
-    banded = rows.withColumn("_band", F.shiftright(order, 16))
+    banded = reusable(rows).withColumn("_band", F.shiftright(order, 16))
     bands = banded.groupBy("_band").agg(*[F.sum(of).alias(name) for name, of in totals.items()])
     across = Window.orderBy("_band")
     everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

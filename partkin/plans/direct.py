@@ -69,3 +69,16 @@ def attach_both_manufacturers(pairs: DataFrame, catalog: DataFrame, max_weight:
     """The pairs of at most ``max_weight``, once for each combination of their parts' makers."""
     with_first = attach_manufacturer(pairs, catalog, max_weight, "part1", "manu1")
     return attach_manufacturer(with_first, catalog, max_weight, "part2", "manu2")
+
+
+def direct_study(
+    links: DataFrame,
+    equivalences: DataFrame,
+    catalog: DataFrame,
+    category1: str,
+    category2: str,
+    max_weight: int,
+) -> DataFrame:
+    """The whole study as one lazy plan, in which categories and threshold reach the scan."""
+    labeled = label_direct_pairs(links, equivalences, category1, category2)
+    return attach_both_manufacturers(drop_categories(labeled), catalog, max_weight)

@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from partkin.functions.parts import normalize_part_key
 from partkin.functions.text import computed_once, or_empty
-from partkin.operators.pairs import pairs_within_group, shared_groups, without_self_pairs
+from partkin.operators.joins import attach
+from partkin.operators.pairs import (
+    pairs_within_group,
+    shared_groups,
+    undirected,
+    without_self_pairs,
+)
 from partkin.operators.sequences import repeat_rows
-from partkin.plans.keyed import keyed_pairs, null_as_empty
+from partkin.plans.keyed import class_filings, keyed_pairs, null_as_empty, usual_classes
 from partkin.schemas import PAIR
 from partkin.sources.quarantine import OK, accepted
+from partkin.sources.scratch import materialize
 
 # The character between the tags and numbers of a group line.
 TOKEN_SEPARATOR = "\a"
@@ -107,3 +114,16 @@ def reconcile_pairs_with_groups(equivalences: DataFrame, groups: DataFrame) -> D
     )
     found_in = F.when(F.col("in_groups"), "groups").otherwise("pairs").alias("found_in")
     return sources.filter(F.col("in_groups") != F.col("in_list")).select(*PAIR, found_in)
+
+
+def cross_class_equivalences(equivalences: DataFrame, catalog_raw: DataFrame) -> DataFrame:
+    """Listed equivalents that the catalog files under no common class, with their usual classes.
+
+    A diode cannot replace a controller, so either the list or the catalog is wrong about them.
+    """
+    filings = materialize(class_filings(catalog_raw))
+    pairs = undirected(keyed_pairs(equivalences))
+    agreeing = shared_groups(pairs, filings.drop("records"), "part_key")
+    doubtful = pairs.join(agreeing.select(*PAIR).distinct(), list(PAIR), "left_anti")
+    usual = usual_classes(filings)
+    return attach(attach(doubtful, usual, "part1", "class1"), usual, "part2", "class2")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partkin.functions.aggregates import best
 from partkin.functions.parts import catalog_key, normalize_part_key
 from partkin.functions.text import computed_once, or_empty, unquote
 from partkin.schemas import PAIR, VISITOR
@@ -81,3 +82,15 @@ def maker_lists_by_key(catalog_raw: DataFrame) -> DataFrame:
     """``part_key`` and its sorted ``manufacturers``, listed only after repeats are gone."""
     makers = F.sort_array(F.collect_list("manufacturer")).alias("manufacturers")
     return makers_by_key(catalog_raw).groupBy("part_key").agg(makers)
+
+
+def class_filings(catalog_raw: DataFrame) -> DataFrame:
+    """``part_key``, each non-empty ``ihs_class`` it is filed under, and in how many ``records``."""
+    filed = keyed_catalog(catalog_raw).select("part_key", unquote("ihsclass").alias("ihs_class"))
+    classes = filed.filter(F.col("ihs_class") != "").groupBy("part_key", "ihs_class")
+    return classes.agg(F.count("*").alias("records"))
+
+
+def usual_classes(filings: DataFrame) -> DataFrame:
+    """``part_key`` and the ``ihs_class`` with the most records among its ``class_filings``."""
+    return filings.groupBy("part_key").agg(best("ihs_class", "records").alias("ihs_class"))

@@ -1,13 +1,43 @@
-"""Validation of delivered links between parts."""
+"""Validation of delivered links between parts, and what each delivery brought."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from partkin.schemas import RELATED_PARTS
+from partkin.functions.text import filled
+from partkin.schemas import PAIR, RELATED_PARTS
+from partkin.sources.quarantine import accepted
 from partkin.sources.text import parse_fields
 
 
 def check_link_lines(lines: DataFrame) -> DataFrame:
     """Parse ``raw_line`` into a link, with a status of ``ok``, ``short_row`` or ``bad_weight``."""
     return parse_fields(lines, RELATED_PARTS, blank_is_null=False)
+
+
+def delivery_report(lines: DataFrame, summary: DataFrame) -> DataFrame:
+    """For each delivery, its lines, its faults, and how many links it introduced or gave again.
+
+    A link is new if neither the ``summary`` nor an earlier delivery has it, spelled as it is.
+    """
+    checked = check_link_lines(lines)
+    faults = checked.groupBy("delivery_date").agg(
+        F.count("*").alias("lines"),
+        F.count_if(F.col("status") == "short_row").alias("short_rows"),
+        F.count_if(F.col("status") == "bad_weight").alias("bad_weights"),
+    )
+    delivered = accepted(checked).select(*PAIR, "delivery_date")
+    sightings = delivered.unionByName(summary.select(*filled(*PAIR)), allowMissingColumns=True)
+    # A window holds one row for each delivery of a link, after the summary's undated one.
+    is_first = F.row_number().over(Window.partitionBy(*PAIR).orderBy("delivery_date")) == 1
+    links = (
+        sightings.distinct()
+        .withColumn("is_new", is_first)
+        .groupBy("delivery_date")
+        .agg(
+            F.count_if("is_new").alias("new_links"),
+            F.count_if(~F.col("is_new")).alias("revised_links"),
+        )
+    )
+    return faults.join(links, "delivery_date", "left").fillna(0)

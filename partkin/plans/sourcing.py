@@ -5,18 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partkin.functions.aggregates import best
+from partkin.functions.text import unquote
+from partkin.operators.counting import count_distinct_by
 from partkin.operators.filters import filter_category_pair, filter_max_weight
 from partkin.operators.joins import attach, exists_join, lookup_join, skew_join
 from partkin.operators.pairs import both_ways, undirected, without_self_pairs
 from partkin.operators.sequences import top_k
 from partkin.plans.keyed import (
     audience_by_key,
+    keyed_catalog,
     keyed_pairs,
     known_pairs,
     maker_lists_by_key,
     makers_by_key,
+    visitors_by_key,
 )
-from partkin.schemas import PAIR
+from partkin.schemas import PAIR, VISITOR
+from partkin.sources.scratch import materialize
+
+# The catalog's lifecycle values for parts that will stay on sale, and for those that will not.
+IN_PRODUCTION = ("new", "active")
+ENDING = ("last orders", "retired")
 
 
 def substitution_matrix(
@@ -30,7 +40,7 @@ def substitution_matrix(
     direct = filter_max_weight(filter_category_pair(links, category, category), max_weight)
     direct = without_self_pairs(keyed_pairs(direct))
     pairs = direct.groupBy(*PAIR).agg(F.max("weight").alias("weight"))
-    labeled = exists_join(pairs, keyed_pairs(equivalences), PAIR, "is_known")
+    labeled = exists_join(pairs, keyed_pairs(equivalences), PAIR, "is_known", unique=True)
     makers = makers_by_key(catalog_raw)
     # Summing over the first part before the second join keeps the two fan-outs from multiplying.
     by_first_maker = (
@@ -73,10 +83,8 @@ def ranked_alternatives(
     return lookup_join(ranked, makers, "alternative", "manufacturers", default=F.array())
 
 
-def single_source_parts(
-    log: DataFrame, catalog_raw: DataFrame, equivalences: DataFrame
-) -> DataFrame:
-    """Searched parts that one manufacturer alone supplies, even counting their equivalents."""
+def _sole_suppliers(catalog_raw: DataFrame, equivalences: DataFrame) -> DataFrame:
+    """The keys that, with all their ``equivalents``, come from one ``manufacturer`` alone."""
     # A set of makers is one maker exactly if its least and greatest are equal, so two values
     # per part stand in for a set of any size.
     supply = (
@@ -97,7 +105,55 @@ def single_source_parts(
     return (
         supply.join(alternatives, "part_key", "left")
         .filter(F.least("least", "least_other") == F.greatest("greatest", "greatest_other"))
-        .join(audience_by_key(log), "part_key")
-        .select("part_key", F.col("least").alias("manufacturer"), "equivalents", "users")
+        .select("part_key", F.col("least").alias("manufacturer"), "equivalents")
         .fillna(0)
     )
+
+
+def single_source_parts(
+    log: DataFrame, catalog_raw: DataFrame, equivalences: DataFrame
+) -> DataFrame:
+    """Searched parts that one manufacturer alone supplies, even counting their equivalents."""
+    return _sole_suppliers(catalog_raw, equivalences).join(audience_by_key(log), "part_key")
+
+
+def manufacturer_exit_impact(
+    log: DataFrame, catalog_raw: DataFrame, equivalences: DataFrame
+) -> DataFrame:
+    """For each manufacturer, the parts and the visitors that its exit would leave unsupplied."""
+    stranded = materialize(_sole_suppliers(catalog_raw, equivalences).drop("equivalents"))
+    affected = attach(visitors_by_key(log), stranded, "part_key", "manufacturer")
+    counts = [
+        count_distinct_by(stranded, "manufacturer", "part_key", "stranded_parts"),
+        count_distinct_by(affected, "manufacturer", VISITOR, "stranded_users"),
+    ]
+    impact = count_distinct_by(makers_by_key(catalog_raw), "manufacturer", "part_key", "parts")
+    for counted in counts:
+        impact = impact.join(counted, "manufacturer", "left")
+    return impact.fillna(0)
+
+
+def obsolete_part_replacements(
+    log: DataFrame, catalog_raw: DataFrame, equivalences: DataFrame
+) -> DataFrame:
+    """Parts that every maker is ending, with their demand and their replacements still made.
+
+    Records without a known lifecycle say nothing either way. ``best_replacement`` is the one with
+    the most visitors, or null if the part has none.
+    """
+    lifecycle = F.lower(F.trim(unquote("lifecycle")))
+    parts = materialize(
+        keyed_catalog(catalog_raw.filter(lifecycle.isin(*IN_PRODUCTION, *ENDING)))
+        .groupBy("part_key")
+        .agg(F.bool_or(lifecycle.isin(*IN_PRODUCTION)).alias("is_made"))
+        .join(audience_by_key(log), "part_key", "left")
+        .fillna(0)
+    )
+    made = parts.filter("is_made").drop("is_made")
+    options = (
+        attach(known_pairs(equivalences), made, "part2", "users")
+        .groupBy(F.col("part1").alias("part_key"))
+        .agg(F.count("*").alias("replacements"), best("part2", "users").alias("best_replacement"))
+    )
+    ending = parts.filter(~F.col("is_made")).drop("is_made")
+    return ending.join(options, "part_key", "left").fillna(0)

@@ -14,7 +14,6 @@ from partkin.functions.text import or_empty, unquote_or_default, weight_pair
 from partkin.operators.filters import filter_cross_category, filter_max_weight
 from partkin.operators.joins import exists_join, lookup_join, mark_join, skew_join
 from partkin.operators.pairs import (
-    both_ways,
     pairs_within_group,
     shared_groups,
     undirected,
@@ -143,7 +142,8 @@ def pair_evidence(links: DataFrame, equivalences: DataFrame, category: str) -> D
         F.sum(F.least("weight1", "weight2")).alias("strength"),
         F.sum(1 / F.log("members")).alias("rarity_score"),
     )
-    return exists_join(evidence, undirected(keyed_pairs(equivalences)), PAIR, "is_equivalent")
+    equivalents = undirected(keyed_pairs(equivalences))
+    return exists_join(evidence, equivalents, PAIR, "is_equivalent", unique=True)
 
 
 def bridge_yield(links: DataFrame, equivalences: DataFrame) -> DataFrame:
@@ -171,9 +171,8 @@ def two_hop_with_manufacturers(
 ) -> DataFrame:
     """Distinct two-hop pairs within the threshold, labeled, once per combination of makers."""
     members = filter_max_weight(keyed_memberships(links, category), max_weight).drop("weight")
-    one_way = pairs_within_group(members, "bridge", "part", both_orders=False)
-    pairs = both_ways(one_way.select(*PAIR).distinct())
-    labeled = mark_join(pairs, keyed_pairs(equivalences), PAIR, "isfff")
+    pairs = pairs_within_group(members, "bridge", "part").select(*PAIR).distinct()
+    labeled = mark_join(pairs, keyed_pairs(equivalences), PAIR, "isfff", unique=True)
     maker = unquote_or_default("manufacturer").alias("manufacturer")
     makers = keyed_catalog(catalog_raw).select("part_key", maker).distinct()
     return lookup_join(lookup_join(labeled, makers, "part1", "manu1"), makers, "part2", "manu2")

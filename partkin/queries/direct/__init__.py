@@ -23,7 +23,9 @@ def _labeled(tables: Tables, category: str) -> DataFrame:
     return direct.label_direct_pairs(links, equivalences, category, category)
 
 
-def label_direct_pairs(spark: SparkSession, data_dir: str, *, category: str = CATEGORY) -> DataFrame:
+def label_direct_pairs(
+    spark: SparkSession, data_dir: str, *, category: str = CATEGORY
+) -> DataFrame:
     """Each link within the category, marked as a known equivalent or not."""
     tables, output = Tables(spark, data_dir), new_folder(spark, "labeled_pairs")
     inputs = tables.path("equivalence_pairs"), tables.path("related_parts")
@@ -57,7 +59,9 @@ def _run_first_manufacturer_job(tables: Tables, category: str, max_weight: int)
     catalog, pairs, output = (new_folder(spark, name) for name in ("catalog", "pairs", "manu1"))
     write_named_table(clean_catalog(tables.catalog_raw), catalog)
     write_tsv(direct.drop_categories(_labeled(tables, category)), pairs)
-    jobs.attach_first_manufacturer(spark, catalog, pairs, output, max_weight=max_weight, key_column=0)
+    jobs.attach_first_manufacturer(
+        spark, catalog, pairs, output, max_weight=max_weight, key_column=0
+    )
     return catalog, output
 
 

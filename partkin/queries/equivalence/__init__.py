@@ -41,3 +41,9 @@ def reconcile_pairs_with_groups(spark: SparkSession, data_dir: str) -> DataFrame
     tables = Tables(spark, data_dir)
     groups = equivalence.valid_groups(tables.equivalence_groups)
     return equivalence.reconcile_pairs_with_groups(tables.equivalence_pairs, groups)
+
+
+def cross_class_equivalences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed equivalents whose parts share no catalog class, and which are probably mistakes."""
+    tables = Tables(spark, data_dir)
+    return equivalence.cross_class_equivalences(tables.equivalence_pairs, tables.catalog_raw)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from partkin import schemas
 from partkin.jobs import files as jobs
+from partkin.plans.links import delivery_report
 from partkin.sources.named import read_named_table
 from partkin.sources.quarantine import read_with_rejects
 from partkin.sources.scratch import new_folder
@@ -22,6 +23,12 @@ def load_related_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("line_id", "status", *schemas.RELATED_PARTS.names)
 
 
+def link_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, faults, and new and revised links of each delivery, to spot one that went wrong."""
+    tables = Tables(spark, data_dir)
+    return delivery_report(tables.related_lines, tables.related_parts)
+
+
 def recompress_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered link lines after they were rewritten from bzip2 files to gzip files."""
     lines = Tables(spark, data_dir).related_lines.filter(~has_line_break(F.col("raw_line")))

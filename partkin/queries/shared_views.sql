@@ -118,7 +118,7 @@ export_records AS (
     JOIN export_header ON raw_line <> header
 ),
 both_catalogs AS (
-    SELECT is_next,
+    SELECT is_next, lower(trim(replace(lifecycle, '"', ''), ' ')) AS lifecycle,
            regexp_replace(
                upper(replace(regexp_replace(
                    regexp_replace(coalesce(mfrpartnumber, ''), '[\x09-\x0D -]', '', 'g'),

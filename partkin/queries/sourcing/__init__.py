@@ -40,3 +40,17 @@ def single_source_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     log, equivalences = tables.search_log, tables.equivalence_pairs
     return sourcing.single_source_parts(log, tables.catalog_raw, equivalences)
+
+
+def manufacturer_exit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each manufacturer, the parts and visitors left without a source if it stopped selling."""
+    tables = Tables(spark, data_dir)
+    log, equivalences = tables.search_log, tables.equivalence_pairs
+    return sourcing.manufacturer_exit_impact(log, tables.catalog_raw, equivalences)
+
+
+def obsolete_part_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parts going out of production, with their demand and the best replacement still made."""
+    tables = Tables(spark, data_dir)
+    log, equivalences = tables.search_log, tables.equivalence_pairs
+    return sourcing.obsolete_part_replacements(log, tables.catalog_raw, equivalences)

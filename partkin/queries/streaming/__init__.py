@@ -87,7 +87,7 @@ def stream_demand_spikes(
     slack = lateness.slack_for(log)
     for inbox in _arrivals(log, "logged_ts", deliveries):
         spikes.alert_on_spikes(spark, inbox, store.path, slack_minutes=slack)
-    spikes.judge_open_days(spark, store.path)
+    spikes.close_open_days(spark, store.path)
     return spikes.read_alerts(store)
 
 

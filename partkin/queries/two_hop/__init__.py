@@ -83,7 +83,8 @@ def direct_versus_two_hop(
 ) -> DataFrame:
     """The equivalents that direct and two-hop relations find alone, together or not at all."""
     tables = Tables(spark, data_dir)
-    return evaluation.direct_versus_two_hop(tables.related_parts, tables.equivalence_pairs, category)
+    links, equivalences = tables.related_parts, tables.equivalence_pairs
+    return evaluation.direct_versus_two_hop(links, equivalences, category)
 
 
 def similar_parts_by_bridges(

@@ -31,12 +31,9 @@ def require_inputs(spark: SparkSession, *paths: str) -> None:
             raise FileNotFoundError(f"input does not exist: {path!r}")
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, which need not exist."""
-    store, location = locate(spark, folder)
-    if not store.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in store.listStatus(location))
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of whatever matches a glob, lazily and from the greatest down."""
+    return (status.getPath().getName() for status in reversed(_matches(spark, pattern)))
 
 
 def data_files(spark: SparkSession, path: str) -> Iterator[str]:

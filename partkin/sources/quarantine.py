@@ -32,8 +32,8 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 def reject_where(checked: DataFrame, condition: Column, reason: str) -> DataFrame:
     """Also reject, for ``reason``, the rows so far valid for which ``condition`` holds."""
-    status = F.col("status")
-    return checked.withColumn("status", F.when((status == OK) & condition, reason).otherwise(status))
+    status = F.when((F.col("status") == OK) & condition, reason).otherwise(F.col("status"))
+    return checked.withColumn("status", status)
 
 
 def quarantine(checked: DataFrame, output: str, name: str, strict: bool = False) -> int:

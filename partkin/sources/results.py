@@ -1,7 +1,7 @@
 """Result folders that tell whether they are complete.
 
 A job ends by writing its counters to ``_report.json`` and then an empty ``_FINISHED`` file. Work
-that may be repeated goes to numbered folders, ``000001-<name>``, one for each attempt. A stopped
+that may be repeated goes to numbered folders, ``00000001-<name>``, one for each attempt. A stopped
 attempt is simply never marked, so nothing has to be renamed, overwritten or deleted, and the
 scheme is as safe on an object store as on HDFS. It assumes one writer at a time.
 """
@@ -12,7 +12,7 @@ import hashlib
 import json
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +23,8 @@ logger = logging.getLogger(__name__)
 
 Report = dict[str, object]
 
-_ATTEMPT = re.compile(r"(\d+)-([\w.-]+)", re.ASCII)
+_DIGITS = 8
+_NAME = re.compile(r"[\w.-]+", re.ASCII)
 
 
 def require_new(spark: SparkSession, output: str) -> None:
@@ -54,33 +55,24 @@ def fingerprint(*facts: object) -> str:
     return hashlib.sha256(json.dumps(facts, sort_keys=True).encode()).hexdigest()[:16]
 
 
-def attempts(spark: SparkSession, parent: str) -> list[tuple[int, str, str]]:
-    """The number, name and path of every attempt in ``parent``, oldest first."""
-    matches = (_ATTEMPT.fullmatch(child) for child in files.child_names(spark, parent))
-    return sorted((int(match[1]), match[2], f"{parent}/{match[0]}") for match in matches if match)
+def attempts(spark: SparkSession, parent: str, name: str = "*") -> Iterator[str]:
+    """The folder names of the attempts called ``name`` in ``parent``, lazily and newest first."""
+    return files.names_descending(spark, f"{parent}/{'[0-9]' * _DIGITS}-{name}")
 
 
-def last_finished(spark: SparkSession, parent: str, name: str | None = None) -> str | None:
-    """The newest complete folder in ``parent``, among those called ``name`` if one is given."""
-    for _, called, folder in reversed(attempts(spark, parent)):
-        if name in (None, called) and is_finished(spark, folder):
-            return folder
-    return None
-
-
-def next_attempt(spark: SparkSession, parent: str, name: str) -> str:
-    """The path for a new attempt, numbered after every earlier one, finished or not."""
-    number = max((number for number, _, _ in attempts(spark, parent)), default=0) + 1
-    child = f"{number:06d}-{name}"
-    if not _ATTEMPT.fullmatch(child):
-        raise ValueError(f"a name may hold only letters, digits, '.', '_' and '-', got {name!r}")
-    return f"{parent}/{child}"
+def last_finished(spark: SparkSession, parent: str, name: str = "*") -> str | None:
+    """The newest complete folder in ``parent``, among those called ``name``."""
+    folders = (f"{parent}/{child}" for child in attempts(spark, parent, name))
+    return next((folder for folder in folders if is_finished(spark, folder)), None)
 
 
 def run_once(spark: SparkSession, parent: str, name: str, job: Callable[[str], object]) -> str:
     """The finished folder called ``name``, which ``job`` is asked to write if there is none."""
+    if not _NAME.fullmatch(name):
+        raise ValueError(f"a name may hold only letters, digits, '.', '_' and '-', got {name!r}")
     folder = last_finished(spark, parent, name)
     if folder is None:
-        folder = next_attempt(spark, parent, name)
+        number = int(next(attempts(spark, parent), "0")[:_DIGITS]) + 1
+        folder = f"{parent}/{number:0{_DIGITS}d}-{name}"
         job(folder)
     return folder

@@ -64,10 +64,6 @@ class Load(Snapshot):
         else:
             self.replace(table, combine(self.read(table).unionByName(changes)))
 
-    def drop(self, table: str) -> None:
-        """Leave the table, if there is one, out of this and later snapshots; its files stay."""
-        self.tables.pop(table, None)
-
     def _folders(self, table: str) -> list[str]:
         return self.tables[table]["folders"] if table in self.tables else []
 
@@ -98,7 +94,7 @@ class Store:
 
     def load_names(self) -> list[str]:
         """The finished loads, oldest first."""
-        return [name for name, _ in self._finished()]
+        return [folder.partition("-")[2] for folder in self._finished_folders()]
 
     def apply(self, name: str, change: Callable[[Load], Report | None]) -> Report:
         """Run ``change`` as the load ``name``, unless that has finished, and return its report."""
@@ -115,17 +111,14 @@ class Store:
     def superseded_folders(self) -> list[str]:
         """Table folders that the newest snapshot no longer uses, for a retention job to remove."""
         tables = self.snapshot().tables.values()
-        in_use = {f"{self.path}/{folder}" for entry in tables for folder in entry["folders"]}
+        in_use = {folder for entry in tables for folder in entry["folders"]}
         return [
-            f"{load}/{child}"
-            for _, load in self._finished()
-            for child in files.child_names(self.spark, load)
-            if not child.startswith(("_", ".")) and f"{load}/{child}" not in in_use
+            f"{self.path}/{load}/{table}"
+            for load in self._finished_folders()
+            for table in files.names_descending(self.spark, f"{self.path}/{load}/[^_.]*")
+            if f"{load}/{table}" not in in_use
         ]
 
-    def _finished(self) -> list[tuple[str, str]]:
-        return [
-            (name, folder)
-            for _, name, folder in results.attempts(self.spark, self.path)
-            if results.is_finished(self.spark, folder)
-        ]
+    def _finished_folders(self) -> list[str]:
+        folders = sorted(results.attempts(self.spark, self.path))
+        return [name for name in folders if results.is_finished(self.spark, f"{self.path}/{name}")]

@@ -12,13 +12,16 @@ from partkin.operators.joins import attach, skew_join
 from partkin.operators.pairs import tiled_join, without_self_pairs
 from partkin.plans.keyed import known_pairs
 from partkin.schemas import PAIR
-from partkin.sources.scratch import materialize, scratch_scope
+from partkin.sources.scratch import materialize, materialize_counted, scratch_scope
 from partkin.sources.store import Load, Store
 from partkin.sources.text import read_tsv
 from partkin.streaming import lateness, runner
 
 _SLOT = ["visitor", "slot"]
 
+# A visitor's slot with more searches than this is too busy to pair its searches directly.
+BUSY_SLOT = 128
+
 
 def detect_follow_ups(
     spark: SparkSession,
@@ -65,26 +68,39 @@ def read_follow_ups(store: Store) -> DataFrame:
     return store.read("follow_ups")
 
 
-def match_follow_ups(searches: DataFrame, known: DataFrame, limit: int) -> DataFrame:
+def match_follow_ups(
+    searches: DataFrame, known: DataFrame, limit: int, busy_slot: int = BUSY_SLOT
+) -> DataFrame:
     """Pairs of searches up to ``limit`` apart with ``known`` keys, at least one of them new.
 
     Time is cut into slots as long as the limit, so a follow-up is in its first search's slot or
-    the next. Keys are matched per slot first, and only then are the searches themselves paired.
+    the next. In a busy slot the keys are matched first, and only then are searches paired.
     """
     slotted = searches.withColumn("slot", time_slot(F.col("time"), limit))
     firsts = slotted.toDF("visitor", "first_id", "part1", "time1", "is_new1", "slot")
     firsts = firsts.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
     seconds = slotted.toDF("visitor", "second_id", "part2", "time2", "is_new2", "slot")
+
+    def timely(pairs: DataFrame) -> DataFrame:
+        in_time = pairs.filter((F.col("time2") - F.col("time1")).between(1, limit))
+        unreported = in_time.filter(F.col("is_new1") | F.col("is_new2"))
+        return unreported.select("first_id", "second_id", *PAIR)
+
+    def paired_directly(quiet: DataFrame) -> DataFrame:
+        return skew_join(timely(skew_join(firsts, quiet, _SLOT)), known, PAIR, "left_semi")
+
+    sizes = seconds.groupBy(*_SLOT).count()
+    busy_slots, found = materialize_counted(sizes.filter(F.col("count") > busy_slot))
+    if not found:
+        return paired_directly(seconds)
+    busy = materialize(skew_join(seconds, busy_slots, _SLOT, "left_semi"))
+    leading = materialize(skew_join(firsts, busy_slots, _SLOT, "left_semi"))
     matched = _known_in_slot(
-        firsts.select(*_SLOT, "part1").distinct(), seconds.select(*_SLOT, "part2").distinct(), known
-    )
-    leads = materialize(skew_join(firsts, matched, [*_SLOT, "part1"]))
-    return (
-        tiled_join(leads, seconds, [*_SLOT, "part2"])
-        .filter((F.col("time2") - F.col("time1")).between(1, limit))
-        .filter(F.col("is_new1") | F.col("is_new2"))
-        .select("first_id", "second_id", *PAIR)
+        leading.select(*_SLOT, "part1").distinct(), busy.select(*_SLOT, "part2").distinct(), known
     )
+    leads = materialize(skew_join(leading, matched, [*_SLOT, "part1"]))
+    in_busy_slots = timely(tiled_join(leads, busy, [*_SLOT, "part2"]))
+    return paired_directly(skew_join(seconds, busy_slots, _SLOT, "left_anti")).union(in_busy_slots)
 
 
 def _known_in_slot(firsts: DataFrame, seconds: DataFrame, known: DataFrame) -> DataFrame:

@@ -14,12 +14,14 @@ from partkin.sources.results import Report
 from partkin.sources.store import Load, Store
 
 # Used where the session has no setting of its own: state on disk rather than in the heap, saved
-# as changes, and no extra batch merely to expire state, as no result here waits for that.
+# as changes and not counted on every write, and no extra batch merely to expire state, as no
+# result here waits for that.
 _DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _POLL_SECONDS = 10

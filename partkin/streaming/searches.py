@@ -20,7 +20,9 @@ from partkin.streaming.lateness import DEFAULT_SLACK_MINUTES, LATE_AFTER_MINUTES
 _HOUR = ["hour_start", "category"]
 
 
-def ingest_searches(spark: SparkSession, inbox: str, store: str, *, every: str | None = None) -> None:
+def ingest_searches(
+    spark: SparkSession, inbox: str, store: str, *, every: str | None = None
+) -> None:
     """Append each arriving search to a clean table once; set those without a key aside.
 
     A search may be delivered again at any distance in time, so it is looked up in the stored

@@ -25,13 +25,13 @@ def alert_on_spikes(
 ) -> None:
     """Store an alert, once, for each key and day with more visitors than the week before.
 
-    A day is judged when no search that counts can still arrive for it.
+    A day is closed when no search that counts can still arrive for it.
     """
 
     def change(load: Load, batch: DataFrame) -> None:
         changed, horizon = lateness.take_batch(load, batch, slack_minutes)
         counts = changed.unionByName(load.read("recent_days", like=changed))
-        _judge_days(load, counts, horizon // DAY, min_users)
+        _close_days(load, counts, horizon // DAY, min_users)
 
     searches = lateness.on_time(runner.read_inbox(spark, inbox, SEARCH_LOG))
     day_start = F.timestamp_micros(utc_day_number("search_ts") * DAY).alias("day_start")
@@ -48,13 +48,13 @@ def alert_on_spikes(
     runner.run(spark, runner.into_store(daily, Store(spark, store), change, "update"), every=every)
 
 
-def judge_open_days(spark: SparkSession, store: str, *, min_users: int = 5) -> None:
+def close_open_days(spark: SparkSession, store: str, *, min_users: int = 5) -> None:
     """Declare that the log has ended, so that the alerts of its last days are stored as well."""
     target = Store(spark, store)
     counts = target.read("recent_days")
     last = counts.agg(F.max("day")).first()[0]
     if last is not None:
-        target.apply(f"end-{last}", lambda load: _judge_days(load, counts, last + 1, min_users))
+        target.apply(f"end-{last}", lambda load: _close_days(load, counts, last + 1, min_users))
 
 
 def read_alerts(store: Store) -> DataFrame:
@@ -62,16 +62,16 @@ def read_alerts(store: Store) -> DataFrame:
     return store.read("alerts")
 
 
-def _judge_days(load: Load, counts: DataFrame, first_open_day: int, min_users: int) -> None:
+def _close_days(load: Load, counts: DataFrame, first_open_day: int, min_users: int) -> None:
     """Alert on the days that have closed since the last load, and keep a week of counts."""
-    judged_before = load.notes.get("first_open_day", lateness.BEFORE_ALL // DAY)
-    load.notes["first_open_day"] = first_open_day = max(first_open_day, judged_before)
+    closed_before = load.notes.get("first_open_day", lateness.BEFORE_ALL // DAY)
+    load.notes["first_open_day"] = first_open_day = max(first_open_day, closed_before)
     # A day's count only ever grows, so its greatest version is its newest.
     days = counts.groupBy("part_key", "day").agg(F.max("users").alias("users"))
     week = Window.partitionBy("part_key").orderBy("day").rangeBetween(-WEEK, -1)
     alerts = (
         days.withColumn("week_before", F.coalesce(F.sum("users").over(week), F.lit(0)))
-        .filter(F.col("day").between(judged_before, first_open_day - 1))
+        .filter(F.col("day").between(closed_before, first_open_day - 1))
         .filter((F.col("users") >= min_users) & (F.col("users") > F.col("week_before")))
     )
     search_day = F.date_from_unix_date("day").alias("search_day")

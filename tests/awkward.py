@@ -6,11 +6,12 @@ Everything here is made up for the tests, the corrupted lines and the addresses
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta, timezone
 
 from partkin.queries import CATEGORY
 
-NUMBERS = [f"{series}{n}-{grade}" for series in ("AB", "QZ") for n in range(1, 13) for grade in "CD"]
+NUMBERS = [f"{line}{n}-{grade}" for line in ("AB", "QZ") for n in range(1, 13) for grade in "CD"]
 JUNK_NUMBERS = [
     None,
     "",
@@ -34,7 +35,8 @@ JUNK_NUMBERS = [
     "AB6" * 400,
 ]
 BROKEN_NUMBERS = ["AB1\t-C", "AB2-\nC", "AB3-C\r"]
-CATEGORIES = [CATEGORY] * 8 + ["Diodes"] * 3 + ["Sensors", CATEGORY.lower(), CATEGORY + " ", "", None]
+DIRTY_CATEGORIES = [CATEGORY.lower(), CATEGORY + " ", "", None]
+CATEGORIES = [CATEGORY] * 8 + ["Diodes"] * 3 + ["Sensors", *DIRTY_CATEGORIES]
 WEIGHTS = [None, -(2**31), -5, 0, 1, 7, 7, 9, 10, 9999, 10000, 10001, 70000, 2**31 - 1]
 WEIGHT_TEXTS = ["007", "+7", "-0", " 7", "7 ", "7.0", "7:5", "n/a", "", "2147483648", "٧", "1e3"]
 MAKERS = [
@@ -47,7 +49,9 @@ VISITORS = [
     *[("192.0.2.1", "1x"), ("192.0.2.11", "x"), (None, "x"), ("", "x"), ("x", None), (None, None)],
     *[("192.0.2.7", "Friendly-BOT"), ("192.0.2.8", ' "quoted" \\ ü '), ("192.0.2.9", "a\tb")],
 ]
-EXPORT_HEADER = "SubCategory\tManufacturer\tNote\tMfrPartNumber\tIhsCategory\tIhsClass\tSubCategory\tX"
+EXPORT_HEADER = (
+    "SubCategory\tManufacturer\tNote\tMfrPartNumber\tIhsCategory\tIhsClass\tSubCategory\tX"
+)
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
@@ -63,7 +67,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     }
 
 
-def _number(draw: random.Random, also: list[str] = ()) -> str | None:
+def _number(draw: random.Random, also: Sequence[str] = ()) -> str | None:
     """One number holds a third of the rows, and each comes in several spellings."""
     if draw.random() < 0.15:
         return draw.choice([*JUNK_NUMBERS, *also])
@@ -75,7 +79,7 @@ def _with_repeats(draw: random.Random, rows: list) -> list:
     return rows + draw.choices(rows, k=len(rows) // 10) + rows[:1] * 5
 
 
-def _link(draw: random.Random, also: list[str] = ()) -> tuple:
+def _link(draw: random.Random, also: Sequence[str] = ()) -> tuple:
     ends = _number(draw, also), _number(draw, also)
     return *ends, draw.choice(WEIGHTS), draw.choice(CATEGORIES), draw.choice(CATEGORIES)
 
@@ -120,7 +124,8 @@ def _record(draw: random.Random) -> tuple:
     number = draw.choice([draw.choice(forms).format(number)] * 12 + [None, "", "<i></i>", "ä-1"])
     levels = [draw.choice(LEVELS) for _ in range(3)]
     description = draw.choice([None, "", "tiny timer", "fast diode " * 300])
-    return number, *levels, draw.choice(MAKERS), description, draw.choice(["flat", None]), "active"
+    status = draw.choice(["flat", None]), draw.choice(["active", "Retired", "last orders ", None])
+    return number, *levels, draw.choice(MAKERS), description, *status
 
 
 def _export_lines(draw: random.Random) -> list[tuple]:

@@ -6,7 +6,8 @@ from itertools import combinations
 
 import pytest
 
-from partkin.graph import chains, communities, components, pagerank
+from partkin.graph import chains, communities, components, levels, pagerank
+from partkin.operators.pairs import both_ways
 from partkin.queries import graph as queries
 from tests.support import assert_same_rows, sql_rows, tuples, write_tables
 
@@ -42,8 +43,13 @@ def all_distances(edges) -> dict[str, dict[str, int]]:
 
 def test_a_long_chain_is_one_component_after_few_steps(spark, monkeypatch):
     steps = []
-    follow = components.follow_merges
-    monkeypatch.setattr(components, "follow_merges", lambda all: steps.extend(all) or follow(all))
+    follow_merges = components.follow_merges
+
+    def recording(merges):
+        steps.extend(merges)
+        return follow_merges(merges)
+
+    monkeypatch.setattr(components, "follow_merges", recording)
     chain = [(f"N{n:04}", f"N{n + 1:04}") for n in range(2000)]
     found = components.connected_components(spark.createDataFrame([*chain, ("X", "Y")], PAIRS))
     assert sorted(Counter(row.component for row in found.collect()).values()) == [2, 2001]
@@ -52,7 +58,7 @@ def test_a_long_chain_is_one_component_after_few_steps(spark, monkeypatch):
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"task_component_edges": 0}, {"task_component_edges": 10, "hub_degree": 5}],
+    [{}, {"task_component_rows": 0}, {"task_component_rows": 30, "hub_degree": 5}],
     ids=["in_tasks", "with_joins", "with_hubs"],
 )
 def test_chain_lengths_are_exact_by_every_method(spark, limits):
@@ -82,10 +88,19 @@ def test_pagerank_is_unchanged_by_sharding_a_hub(spark):
 
 def test_levels_can_start_from_any_spelling_and_follow_links_one_way(spark, tmp_path):
     links = [(a, b, None, None, None) for a, b in ("ab", "ac", "cd", "bd", "da", "ea", "aa", "d-")]
-    levels = queries.relation_levels_from_top_part(
+    found = queries.relation_levels_from_top_part(
         spark, write_tables(tmp_path, related_parts=links), start=" a-"
     )
-    assert_same_rows(levels, [("A", 0, None), ("B", 1, "A"), ("C", 1, "A"), ("D", 2, "B")])
+    assert_same_rows(found, [("A", 0, None), ("B", 1, "A"), ("C", 1, "A"), ("D", 2, "B")])
+
+
+def test_levels_are_unchanged_by_pruning_the_arcs(spark):
+    tail = [f"T{n}" for n in range(5)]
+    edges = [("HUB", f"L{n}") for n in range(30)] + [("L0", "T0"), *zip(tail, tail[1:])]
+    arcs = both_ways(spark.createDataFrame(edges, PAIRS))
+    start = spark.createDataFrame([("HUB",)], "part_key string")
+    found = levels.relation_levels(arcs, start, prune_after=0)
+    assert_same_rows(found.drop("via"), list(all_distances(edges)["HUB"].items()))
 
 
 def test_cliques_joined_by_one_link_are_separate_communities(spark):
@@ -103,7 +118,8 @@ def test_communities_are_dense_well_named_and_repeatable(spark, sample_dir):
     degrees, members = Counter(part for part, _ in arcs), defaultdict(list)
     for part in degrees:
         members[community_of[part]].append(part)
-    expected = [(p, degrees[p], min(parts), len(parts)) for parts in members.values() for p in parts]
+    named = {label: (min(parts), len(parts)) for label, parts in members.items()}
+    expected = [(part, degree, *named[community_of[part]]) for part, degree in degrees.items()]
     assert_same_rows(rows, expected)
 
     inside = sum(community_of[a] == community_of[b] for a, b in arcs) / len(arcs)

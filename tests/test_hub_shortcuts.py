@@ -13,11 +13,11 @@ from partkin.schemas import RELATED_PARTS, SEARCH_LOG
 from tests.support import assert_same_rows, tuples
 
 
-def random_bridges(parts: int = 60) -> dict[str, set[str]]:
+def random_bridges() -> dict[str, set[str]]:
     draw = random.Random(4)
     bridges = [f"B{n}" for n in range(14)]
     weights = [1 / (n + 1) for n in range(14)]
-    return {f"P{n}": set(draw.choices(bridges, weights, k=draw.randint(1, 8))) for n in range(parts)}
+    return {f"P{n}": set(draw.choices(bridges, weights, k=draw.randint(1, 8))) for n in range(60)}
 
 
 def as_links(spark, bridges_of):
@@ -50,7 +50,8 @@ def test_the_similarity_join_misses_no_pair(spark, threshold):
     ]
     expected = [row for row in scored if row[3] >= threshold]
     assert expected
-    assert_same_rows(similarity.similar_parts(as_links(spark, random_bridges()), threshold), expected)
+    found = similarity.similar_parts(as_links(spark, random_bridges()), threshold)
+    assert_same_rows(found, expected)
 
 
 def test_a_hub_with_ten_billion_pairs_is_never_expanded(spark):

@@ -35,7 +35,8 @@ def test_deliveries_may_come_twice_and_out_of_order(spark, tables, store):
     report = stores.upsert_links(spark, tables.path("related_lines"), store.path, name="both")
     links.load_delivery(store, "first", first)
     assert report["rejected_links"] > 0
-    assert_same_rows(links.read_summary(store), expected_rows(tables.folder, "upsert_related_parts"))
+    expected = expected_rows(tables.folder, "upsert_related_parts")
+    assert_same_rows(links.read_summary(store), expected)
 
 
 def test_catalog_entries_are_marked_across_exports(spark, store, tmp_path):

@@ -9,7 +9,14 @@ from pyspark.errors import PySparkException
 from partkin import cli, schemas
 from partkin.jobs import audience, catalog, direct, files, groups, studies, two_hop
 from partkin.sources.quarantine import read_quarantine
-from tests.support import assert_same_rows, text_files, text_lines, tuples, write_parquet, write_text
+from tests.support import (
+    assert_same_rows,
+    text_files,
+    text_lines,
+    tuples,
+    write_parquet,
+    write_text,
+)
 
 LINKS = [
     ("ab-1", "ab-2", 5, "MCU", "MCU"),
@@ -100,7 +107,8 @@ def test_the_direct_study_step_by_step(spark, at):
     assert extensions(at("catalog")) == {"bz2"}
     assert "AB2\tMCU\t8-bit\t \t#####" in text_lines(at("catalog"))
 
-    report = direct.label_direct_pairs(spark, at("equivalences"), at("links"), at("labeled"), **BOTH)
+    paths = map(at, ("equivalences", "links", "labeled"))
+    report = direct.label_direct_pairs(spark, *paths, **BOTH)
     assert (report["valid_categories"], report["direct_matches"]) == (5, 2)
     assert extensions(at("labeled")) == {"gz"}
     assert text_lines(at("labeled")) == LABELED
@@ -144,13 +152,15 @@ def test_labeling_from_groups_equals_labeling_from_their_expansion(spark, at):
     assert report == {"pairs": 4, "groups_processed": 3, "rejected_groups": 1}
     assert text_lines(at("pairs")) == ["AB1\tAB2\tg1", "AB1\tEF\tg3", "AB2\tAB1\tg1", "EF\tAB1\tg3"]
     direct.label_direct_pairs(spark, at("pairs"), at("links"), at("by_pairs"), **BOTH)
-    report = direct.label_direct_pairs_from_groups(spark, at("groups"), at("links"), at("out"), **BOTH)
+    paths = map(at, ("groups", "links", "out"))
+    report = direct.label_direct_pairs_from_groups(spark, *paths, **BOTH)
     assert (report["groups_processed"], report["direct_matches"]) == (3, 3)
     assert text_lines(at("out")) == text_lines(at("by_pairs"))
 
 
 def test_the_two_hop_study_keeps_the_unlabeled_pairs(spark, at, tmp_path):
-    report = studies.two_hop_study(spark, at("equivalences"), at("links"), at("out"), category="MCU")
+    paths = map(at, ("equivalences", "links", "out"))
+    report = studies.two_hop_study(spark, *paths, category="MCU")
     assert (report["two_hop_matches"], report["rejected_links"]) == (3, 2)
     assert text_lines(report["result"]) == LABELED_TWO_HOP
     (unlabeled,) = (tmp_path / "out" / "two_hop_pairs").iterdir()
@@ -199,7 +209,8 @@ def test_a_strict_job_fails_on_a_bad_line_and_is_not_marked_finished(spark, at,
 
 
 @pytest.mark.parametrize(
-    "settings", [{"category1": ""}, {"category2": None}, {"max_weight": "100"}, {"file_format": "x"}]
+    "settings",
+    [{"category1": ""}, {"category2": None}, {"max_weight": "100"}, {"file_format": "x"}],
 )
 def test_a_study_checks_its_settings_before_any_work(spark, at, tmp_path, settings):
     with pytest.raises(ValueError, match=next(iter(settings))):

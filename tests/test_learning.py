@@ -186,7 +186,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
     categories = {category for category, day in counts if day < start}
     days = [start + timedelta(days=n) for n in range(28)]
     rows = tuples(queries.forecast_category_demand(spark, sample_dir))
-    assert_same_rows([row[:3] for row in rows], [(c, d, counts[c, d]) for c in categories for d in days])
+    actuals = [(category, day, counts[category, day]) for category in categories for day in days]
+    assert_same_rows([row[:3] for row in rows], actuals)
     error = baseline_error = 0
     for category, day, actual, forecast in rows:
         error += (actual - forecast) ** 2
@@ -200,7 +201,8 @@ def test_the_forecast_follows_weekdays_and_ignores_held_out_counts(spark, tmp_pa
         days = [day for day in range(56) if day % 7 < 5] * 4 + held_out_days
         times = [START + timedelta(days=day) for day in days]
         log = [(n, time, time, "a", None, "", "") for n, time in enumerate(times)]
-        rows = queries.forecast_category_demand(spark, write_tables(tmp_path / name, search_log=log))
+        tables = write_tables(tmp_path / name, search_log=log)
+        rows = queries.forecast_category_demand(spark, tables)
         return [row.forecast for row in rows.orderBy("search_day").collect()]
 
     expected = pytest.approx([4, 4, 4, 4, 4, 0, 0] * 4)

@@ -20,9 +20,9 @@ def test_cleaning_the_catalog_needs_no_shuffle_and_no_python(tables):
 
 
 def test_categories_and_threshold_reach_the_scan_of_the_links(tables):
-    labeled = direct.label_direct_pairs(tables.related_parts, tables.equivalence_pairs, "A", "B")
     clean = catalog.clean_catalog(tables.catalog_raw)
-    plan = physical_plan(direct.attach_both_manufacturers(labeled, clean, 9))
+    study = direct.direct_study(tables.related_parts, tables.equivalence_pairs, clean, "A", "B", 9)
+    plan = physical_plan(study)
     for pushed in ("EqualTo(category1,A)", "EqualTo(category2,B)", "LessThanOrEqual(weight,9)"):
         assert pushed in plan
     assert "struct<mfrpartnumber:string,manufacturer:string>" in plan

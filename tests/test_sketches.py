@@ -38,7 +38,8 @@ def test_large_audiences_are_close_and_independent_of_order_and_repeats(spark):
     exact = [("MCU", "1", 10)] + [("MCU", str(n), 9 * 10 ** (n - 1)) for n in range(2, 6)]
     estimated = sketches.approx_unique_users_per_part(log.coalesce(1))
     assert_close_counts(estimated, exact)
-    assert_same_rows(sketches.approx_unique_users_per_part(log.union(log).repartition(7)), estimated)
+    shuffled_twice = log.union(log).repartition(7)
+    assert_same_rows(sketches.approx_unique_users_per_part(shuffled_twice), estimated)
 
 
 def test_audience_rollup(spark, data_dir):
@@ -67,7 +68,8 @@ def test_weight_quantiles(spark, data_dir):
         n = len(ordered)
         assert (row.edge_rows, row.min_weight, row.max_weight) == (n, ordered[0], ordered[-1])
         for q, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            assert value in [w for at, w in enumerate(ordered, 1) if abs(at - q * n) <= 0.002 * n + 1]
+            nearby = [w for at, w in enumerate(ordered, 1) if abs(at - q * n) <= 0.002 * n + 1]
+            assert value in nearby
 
 
 def assert_heavy_hitters(reported, exact):

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrame
 
 from partkin.sources import scratch
 from partkin.sources import store as store_module
@@ -45,10 +46,10 @@ def test_changes_are_compacted_and_old_folders_only_reported(spark, tmp_path, mo
     monkeypatch.setattr(store_module, "COMPACT_AFTER", 2)
     store = Store(spark, str(tmp_path))
     for name in "abc":
-        store.apply(name, lambda load: load.merge("numbers", spark.range(2), lambda t: t.distinct()))
+        store.apply(name, lambda load: load.merge("numbers", spark.range(2), DataFrame.distinct))
     assert_same_rows(store.read("numbers"), [(0,), (1,)])
     superseded = store.superseded_folders()
-    assert superseded == [f"{tmp_path}/000001-a/numbers", f"{tmp_path}/000002-b/numbers"]
+    assert superseded == [f"{tmp_path}/00000001-a/numbers", f"{tmp_path}/00000002-b/numbers"]
     assert all(Path(folder).exists() for folder in superseded)
 
 

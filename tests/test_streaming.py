@@ -1,7 +1,8 @@
 """Streaming jobs under restarts, crashes and batch boundaries in awkward places."""
 
+import random
 from datetime import datetime, timedelta, timezone
-from itertools import count
+from itertools import count, permutations
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,7 +22,9 @@ def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
 
 
-def search(number: int, minute: float, part: str = "A", delay: float = 0, agent: str = "x") -> tuple:
+def search(
+    number: int, minute: float, part: str = "A", delay: float = 0, agent: str = "x"
+) -> tuple:
     return number, at(minute), at(minute + delay), part, "MCU", "192.0.2.1", agent
 
 
@@ -121,6 +124,24 @@ def test_follow_ups_are_found_across_batches_in_either_order(spark, deliver, sto
     assert_same_rows(follow_ups.read_follow_ups(store), [(1, 5, "A", "B"), (6, 3, "A", "B")])
 
 
+@pytest.mark.parametrize("busy_slot", [0, 6, 1000])
+def test_follow_ups_do_not_depend_on_which_slots_count_as_busy(spark, busy_slot):
+    draw = random.Random(6)
+    known = [("A", other) for other in "BCDEFGH"] + [("B", "A"), ("C", "D")]
+    rows = [
+        (draw.choice("vvvwx"), n, draw.choice("AAABCDE"), draw.randint(0, 60), draw.random() < 0.5)
+        for n in range(120)
+    ]
+    expected = [
+        (a[1], b[1], a[2], b[2])
+        for a, b in permutations(rows, 2)
+        if a[0] == b[0] and (a[2], b[2]) in known and 0 < b[3] - a[3] <= 10 and (a[4] or b[4])
+    ]
+    columns = "visitor string, search_id long, part_key string, time long, is_new boolean"
+    frames = spark.createDataFrame(rows, columns), spark.createDataFrame(known, EQUIVALENCE_PAIRS)
+    assert_same_rows(follow_ups.match_follow_ups(*frames, 10, busy_slot), expected)
+
+
 def test_a_spike_is_stored_once_when_its_day_is_over(spark, deliver, store):
     def alerts_after(day, visitors):
         rows = [search(100 * day + n, day * DAY + n, agent=str(n)) for n in visitors]
@@ -132,7 +153,7 @@ def test_a_spike_is_stored_once_when_its_day_is_over(spark, deliver, store):
     assert alerts_after(0, range(4, 6)).isEmpty()
     assert_same_rows(alerts_after(7, range(7)), [first])
     for _ in range(2):
-        spikes.judge_open_days(spark, store.path)
+        spikes.close_open_days(spark, store.path)
     assert_same_rows(spikes.read_alerts(store), [first, ("A", at(7 * DAY).date(), 7, 6)])
 
 

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from partkin.schemas import EQUIVALENCE_PAIRS, RELATED_PARTS, SEARCH_LOG, SLIM_PAIRS
 from partkin.sources import named, text
-from tests.support import assert_same_rows, text_files, text_lines, tuples, write_parquet, write_text
+from tests.support import (
+    assert_same_rows,
+    text_files,
+    text_lines,
+    tuples,
+    write_parquet,
+    write_text,
+)
 
 FIELD = st.text(alphabet='a "\\#,\t\n\r\x00\x85é\N{ZERO WIDTH NO-BREAK SPACE}', max_size=3)
 WEIGHT = st.none() | st.integers(-(2**31), 2**31 - 1)
@@ -51,8 +58,8 @@ def test_timestamps_come_back_to_the_microsecond(spark, tmp_path):
 
 
 def test_each_line_gets_a_status(spark, tmp_path):
-    lines = ["a\tb\t007\t\t", "a\tb\t1\tc\td\tsurplus", "a\tb\t\tc\td", "a\tb\t3:5\tc\td", "a\tb", ""]
-    folder = write_text(tmp_path / "links.txt", lines)
+    lines = ["a\tb\t007\t\t", "a\tb\t1\tc\td\tsurplus", "a\tb\t\tc\td", "a\tb\t3:5\tc\td"]
+    folder = write_text(tmp_path / "links.txt", [*lines, "a\tb", ""])
     lenient = text.check_tsv(spark, folder, RELATED_PARTS).select("status", "weight")
     assert tuples(lenient) == [
         ("ok", 7),
@@ -87,7 +94,8 @@ def test_a_path_may_be_a_glob_over_files_of_mixed_compression(spark, tmp_path):
 
 
 def test_sorted_shards_are_in_byte_order_with_equal_lines_together(spark, tmp_path):
-    rows = [("a", "b", n % 12, "N") for n in range(60)] + [("a\x01", "b", 1, "N"), ("é", "", 1, "Y")]
+    rows = [("a", "b", n % 12, "N") for n in range(60)]
+    rows += [("a\x01", "b", 1, "N"), ("é", "", 1, "Y")]
     text.write_sorted_shards(spark.createDataFrame(rows, SLIM_PAIRS), f"{tmp_path}/out", 3)
     shards = list(text_files(tmp_path / "out").values())
     assert len(shards) == 3
