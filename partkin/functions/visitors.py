@@ -1,4 +1,4 @@
-"""Expressions that identify and count the visitors of the search site."""
+"""Expressions that identify the visitors of the search site."""
 
 from __future__ import annotations
 
@@ -23,12 +23,3 @@ def visitor_digest() -> Column:
     address, agent = map(or_empty, VISITOR)
     unambiguous = F.concat_ws(":", F.octet_length(address), address, agent)
     return F.unhex(F.left(F.sha2(unambiguous, 256), F.lit(32))).alias("visitor")
-
-
-def count_visitors() -> Column:
-    """The exact number of distinct visitors.
-
-    Spark first shuffles on the group and the visitor together, so the visitors of one very
-    popular part are spread over all tasks and only partial counts meet.
-    """
-    return F.count_distinct(*filled(*VISITOR))

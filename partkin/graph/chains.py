@@ -7,11 +7,10 @@ searched inside tasks, many to a task, and only larger ones are searched with jo
 
 from __future__ import annotations
 
-import math
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from partkin.graph.components import connected_components
@@ -31,9 +30,11 @@ from partkin.sources.scratch import (
     scan_together,
 )
 
-# The most edges and asked pairs of a component that one task searches, and a task's usual load.
-TASK_COMPONENT_ROWS = 20_000
+# The most edges of a component that is searched inside tasks.
+TASK_COMPONENT_EDGES = 100_000
+# A task's usual load: the rows it receives, and the edges its searches may follow at worst.
 ROWS_PER_TASK = 200_000
+STEPS_PER_TASK = 20_000_000
 
 # In a large component, up to this many parts with more than this many neighbours are hubs.
 HUBS_PER_COMPONENT = 16
@@ -60,7 +61,7 @@ def label_transitively(links: DataFrame, equivalences: DataFrame, category: str)
 def chain_lengths(
     pairs: DataFrame,
     edges: DataFrame,
-    task_component_rows: int = TASK_COMPONENT_ROWS,
+    task_component_edges: int = TASK_COMPONENT_EDGES,
     hub_degree: int = HUB_DEGREE,
 ) -> DataFrame:
     """Those of the undirected ``pairs`` that ``edges`` connect, with their ``chain_length``."""
@@ -71,28 +72,49 @@ def chain_lengths(
     second_ends = components.withColumnRenamed("part_key", "part2")
     asked = materialize(skew_join(asked, second_ends, ["part2", "component"], "left_semi"))
 
-    wanted = skew_join(components, asked.select("component").distinct(), "component", "left_semi")
+    questions = asked.groupBy("component").agg(F.count("*").alias("questions"))
+    wanted = skew_join(components, questions, "component", "left_semi")
     graph = materialize(attach(edges, wanted, "part1", "component"))
-    fits = F.col("count") <= task_component_rows
-    sizes, totals = materialize_measured(
-        graph.union(asked).groupBy("component").count(),
-        small_rows=F.sum(F.when(fits, F.col("count"))),
-        large_components=F.count_if(~fits),
+    fits = F.col("edges") <= task_component_edges
+    sizes, found = materialize_measured(
+        graph.groupBy("component").agg(F.count("*").alias("edges")).join(questions, "component"),
+        small=F.count_if(fits),
+        large=F.count_if(~fits),
     )
-
-    def within(chosen: DataFrame) -> list[DataFrame]:
-        return [skew_join(rows, chosen, "component", "left_semi") for rows in (asked, graph)]
-
     lengths = adjacent
-    if totals["small_rows"]:
-        in_tasks = _search_in_tasks(*within(sizes.filter(fits)), totals["small_rows"])
-        lengths = lengths.union(in_tasks)
-    if totals["large_components"]:
-        lengths = lengths.union(_search_with_joins(*within(sizes.filter(~fits)), hub_degree))
+    if found["small"]:
+        lengths = lengths.union(_search_in_tasks(*_bundled(asked, graph, sizes.filter(fits))))
+    if found["large"]:
+        large = sizes.filter(~fits)
+        asked, graph = (skew_join(rows, large, "component", "left_semi") for rows in (asked, graph))
+        lengths = lengths.union(_search_with_joins(asked, graph, hub_degree))
     return lengths
 
 
-def _search_in_tasks(asked: DataFrame, graph: DataFrame, row_count: int) -> DataFrame:
+def _bundled(asked: DataFrame, graph: DataFrame, sizes: DataFrame) -> list[GroupedData]:
+    """Questions and edges in task-sized bundles.
+
+    A component with many questions has them salted into shards, each with a copy of its edges.
+    """
+    steps = F.col("edges") * F.col("questions") / STEPS_PER_TASK
+    sizes = sizes.withColumn("shards", F.ceil(steps))
+    rows = (F.col("edges") * F.col("shards") + F.col("questions")) / ROWS_PER_TASK
+    load = sizes.agg(F.ceil(F.sum(rows + steps))).first()[0]
+    bundles = max(load, sizes.sparkSession.sparkContext.defaultParallelism)
+    bundle = F.pmod(F.xxhash64("component", "shard"), F.lit(bundles)).alias("bundle")
+    one_shard = F.pmod(F.xxhash64(*PAIR), "shards")
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    return [
+        skew_join(table, sizes, "component")
+        .withColumn("shard", shard)
+        .select(bundle, *PAIR)
+        .repartition(bundles, "bundle")
+        .groupBy("bundle")
+        for table, shard in ((asked, one_shard), (graph, every_shard))
+    ]
+
+
+def _search_in_tasks(asked: GroupedData, graph: GroupedData) -> DataFrame:
     # Nested, so that Spark ships it by value and executors need not have this package.
     def search(questions: pd.DataFrame, ties: pd.DataFrame) -> pd.DataFrame:
         neighbours: dict[str, list[str]] = {}
@@ -112,14 +134,9 @@ def _search_in_tasks(asked: DataFrame, graph: DataFrame, row_count: int) -> Data
             return links
 
         lengths = list(map(length, questions["part1"], questions["part2"]))
-        return questions[["part1", "part2"]].assign(chain_length=pd.array(lengths, "int32"))
-
-    cores = asked.sparkSession.sparkContext.defaultParallelism
-    bundles = max(cores, math.ceil(row_count / ROWS_PER_TASK))
-    bundle = F.pmod(F.xxhash64("component"), F.lit(bundles)).alias("bundle")
-    questions, ties = (rows.select(bundle, *PAIR).groupBy("bundle") for rows in (asked, graph))
-    schema = "part1 string, part2 string, chain_length int"
-    return questions.cogroup(ties).applyInPandas(search, schema)
+        return questions[["part1", "part2"]].assign(length=pd.array(lengths, "int32"))
+
+    return asked.cogroup(graph).applyInPandas(search, "part1 string, part2 string, length int")
 
 
 def _search_with_joins(asked: DataFrame, graph: DataFrame, hub_degree: int) -> DataFrame:

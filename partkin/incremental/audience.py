@@ -15,7 +15,7 @@ _PART = ["category", "part_number"]
 
 
 def not_yet_stored(searches: DataFrame, snapshot: Snapshot, *tables: str) -> DataFrame:
-    """The searches whose ``search_id`` is in none of the stored ``tables``.
+    """Those of the distinct ``searches`` whose ``search_id`` is in none of the stored ``tables``.
 
     A redelivered search has the time of its first delivery, so only stored rows from the period
     of the new ones are read, and the work does not grow with the history.
@@ -49,7 +49,7 @@ def load_batch(store: Store, name: str, log: DataFrame) -> Report:
 
     def change(load: Load) -> None:
         batch = null_as_empty(log.select(*SEARCH_LOG.names))
-        fresh = materialize(not_yet_stored(batch, load, "search_ids").distinct())
+        fresh = materialize(not_yet_stored(batch.distinct(), load, "search_ids"))
         load.append("search_ids", fresh.select("search_id", "search_ts"))
         visits = fresh.select(*_PART, *VISITOR).distinct()
         unseen = visits.join(load.read("visits", like=visits), visits.columns, "left_anti")

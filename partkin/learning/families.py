@@ -24,6 +24,8 @@ from partkin.sources.scratch import materialize
 _TAIL = r"\p{Alnum} ?((?!-)\p{Punct}\p{Alnum}*)\z"
 # A possible family is a first piece set off by a hyphen or a space.
 _HEAD = r"\A(\p{Alnum}+)[ -]+\p{Alnum}"
+# What is no part of a printed number: anything but printable ASCII, and a tag left unclosed.
+_DEBRIS = r"\P{Print}+|<\p{Alpha}+\z"
 
 MIN_FAMILY_LENGTH = 3
 
@@ -70,7 +72,7 @@ def _series(key: str) -> Column:
 def _printed_numbers(catalog_raw: DataFrame) -> DataFrame:
     """Each maker's numbers as ``printed``: upper-case ASCII with its separators, without markup."""
     hyphenated = F.regexp_replace(unquote(strip_tags("mfrpartnumber")), r"\p{Pd}", "-")
-    printed = F.upper(F.trim(F.regexp_replace(hyphenated, "[^ -~]+", ""))).alias("printed")
+    printed = F.upper(F.trim(F.regexp_replace(hyphenated, _DEBRIS, ""))).alias("printed")
     maker = unquote_or_default("manufacturer").alias("manufacturer")
     return keyed_catalog(catalog_raw).select(maker, "part_key", printed).distinct()
 
@@ -82,7 +84,7 @@ def _split_off_suffixes(printed: DataFrame, min_evidence: int) -> DataFrame:
     suffix = F.when(F.col("is_suffix"), F.col("tail")).otherwise("")
     device = normalize_part_key(F.left("printed", F.length("printed") - F.length(suffix)))
     split = marked.select("manufacturer", device.alias("device"), suffix.alias("packing_suffix"))
-    return split.distinct()
+    return split.filter(F.col("device") != "").distinct()
 
 
 def _family_length_votes(printed: DataFrame, equivalences: DataFrame) -> DataFrame:

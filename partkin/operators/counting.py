@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partkin.operators.joins import Columns, column_names
+from partkin.functions.aggregates import best
+from partkin.operators.joins import Columns, column_names, skew_join
+from partkin.sources.scratch import materialize, reusable
 
 
 def count_distinct_by(rows: DataFrame, key: Columns, counted: Columns, name: str) -> DataFrame:
@@ -17,3 +19,36 @@ def count_distinct_by(rows: DataFrame, key: Columns, counted: Columns, name: str
     keys = column_names(key)
     combinations = rows.select(*keys, *column_names(counted)).distinct()
     return combinations.groupBy(*keys).agg(F.count("*").alias(name))
+
+
+def count_unions(
+    memberships: DataFrame, elements: DataFrame, member: str, within: Columns = ()
+) -> DataFrame:
+    """For each group, the ``total`` of distinct elements that its members have between them.
+
+    ``memberships`` has distinct rows of a group and a ``member``, and ``elements`` distinct rows
+    of a member and an element; both also have the columns ``within``, which qualify the member.
+    The result names each group's ``leader``, the member with most elements, and ``leader_size``.
+
+    The total is the leader's size plus the other members' elements that the leader lacks, so the
+    elements of a huge member are not copied into each of its groups.
+    """
+    scope = column_names(within)
+    group = [name for name in memberships.columns if name != member]
+    element = [name for name in elements.columns if name not in (*scope, member)]
+    elements = reusable(elements)
+    sizes = elements.groupBy(*scope, member).count()
+    members = materialize(skew_join(memberships, sizes, [*scope, member]))
+    leaders = members.groupBy(*group).agg(
+        best(member, "count").alias("leader"), F.max("count").alias("leader_size")
+    )
+    followers = skew_join(members, leaders, group).filter(F.col(member) != F.col("leader"))
+    beyond_leader = skew_join(
+        skew_join(elements, followers, [*scope, member]),
+        elements.withColumnRenamed(member, "leader"),
+        ["leader", *scope, *element],
+        "left_anti",
+    )
+    counts = leaders.join(count_distinct_by(beyond_leader, group, element, "more"), group, "left")
+    total = F.col("leader_size") + F.coalesce("more", F.lit(0))
+    return counts.select(*leaders.columns, total.alias("total"))

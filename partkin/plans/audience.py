@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from partkin.functions.aggregates import best
 from partkin.functions.text import filled
 from partkin.functions.utc import utc_date, utc_day_number, utc_hour
-from partkin.functions.visitors import count_visitors
-from partkin.operators.counting import count_distinct_by
+from partkin.functions.visitors import visitor_digest
+from partkin.operators.counting import count_distinct_by, count_unions
 from partkin.operators.filters import filter_optional_category
-from partkin.operators.joins import attach, exists_join, lookup_join, skew_join
-from partkin.operators.pairs import shared_groups, tiled_join, undirected
+from partkin.operators.joins import exists_join, lookup_join, skew_join
+from partkin.operators.pairs import shared_groups, undirected
 from partkin.operators.sequences import top_k
 from partkin.plans.equivalence import group_memberships, with_group_digest
 from partkin.plans.keyed import (
@@ -39,16 +38,11 @@ def unique_users_per_part(log: DataFrame, category: str | None = None) -> DataFr
     return count_distinct_by(searches, "part_number", VISITOR, "cnt")
 
 
-def _category_visits(log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct rows of category, key and visitor, and each category's number of visitors."""
-    visits = keyed_searches(log).select("category", "part_key", *VISITOR).distinct()
-    return visits, count_distinct_by(visits, "category", VISITOR, "category_users")
-
-
 def top_parts_per_category(log: DataFrame, limit: int) -> DataFrame:
     """Each category's keys with the most visitors, and the share of its visitors they reach."""
-    visits, totals = _category_visits(log)
-    parts = visits.groupBy("category", "part_key").agg(F.count("*").alias("users"))
+    searches = keyed_searches(log)
+    parts = count_distinct_by(searches, ["category", "part_key"], VISITOR, "users")
+    totals = count_distinct_by(searches, "category", VISITOR, "category_users")
     leaders = top_k(parts, "category", [F.desc("users"), "part_key"], limit)
     reach = (F.col("users") / F.col("category_users")).alias("reach")
     return leaders.join(totals, "category").select("category", "place", "part_key", "users", reach)
@@ -56,48 +50,31 @@ def top_parts_per_category(log: DataFrame, limit: int) -> DataFrame:
 
 def manufacturer_audience_share(log: DataFrame, catalog_raw: DataFrame) -> DataFrame:
     """The share of each category's visitors who searched for each manufacturer's parts."""
-    visits, totals = _category_visits(log)
-    makers = makers_by_key(catalog_raw)
-    audiences = (
-        lookup_join(visits, makers, "part_key", "manufacturer")
-        .groupBy("category", "manufacturer")
-        .agg(count_visitors().alias("users"), F.count_distinct("part_key").alias("parts_searched"))
+    searches = keyed_searches(log).select("category", "part_key", visitor_digest())
+    visits = materialize(searches.distinct())
+    parts = visits.select("category", "part_key").distinct()
+    ranges = materialize(lookup_join(parts, makers_by_key(catalog_raw), "part_key", "manufacturer"))
+    maker = ["category", "manufacturer"]
+    audiences = count_unions(ranges, visits, "part_key", within="category").join(
+        ranges.groupBy(*maker).agg(F.count("*").alias("parts_searched")), maker
+    )
+    totals = count_distinct_by(visits, "category", "visitor", "category_users")
+    return skew_join(audiences, totals, "category").select(
+        *maker,
+        F.col("total").alias("users"),
+        "parts_searched",
+        (F.col("total") / F.col("category_users")).alias("share"),
     )
-    with_totals = skew_join(audiences, totals, "category")
-    share = (F.col("users") / F.col("category_users")).alias("share")
-    return with_totals.select(*audiences.columns, share)
 
 
 def group_audience(groups: DataFrame, log: DataFrame) -> DataFrame:
-    """For each group line, the visitors of all its members together and its leading member.
-
-    A group has its leader's visitors plus those of other members who did not search the leader.
-    The leader's are only counted, so a popular part is not copied into each of its groups.
-    """
+    """For each group line, the visitors of all its members together and its leading member."""
     groups = materialize(groups.select("line_id", F.array_remove("members", "").alias("members")))
-    visits = materialize(visitors_by_key(log))
-    audience = visits.groupBy("part_key").count()
-    members = attach(group_memberships(groups), audience, "part_key", "users")
-    leaders = members.groupBy("digest").agg(
-        best("part_key", "users").alias("top_member"), F.max("users").alias("top_users")
-    )
-    followers = materialize(
-        skew_join(members, leaders, "digest")
-        .filter(F.col("part_key") != F.col("top_member"))
-        .select("digest", "part_key", "top_member")
-    )
-    leader_visits = visits.withColumnRenamed("part_key", "top_member")
-    further = skew_join(
-        tiled_join(followers, visits, "part_key"),
-        leader_visits,
-        ["top_member", *VISITOR],
-        "left_anti",
-    )
-    totals = leaders.join(count_distinct_by(further, "digest", VISITOR, "more"), "digest", "left")
+    audiences = count_unions(group_memberships(groups), visitors_by_key(log), "part_key")
     lines = with_group_digest(groups).withColumn("members", F.size("members").cast("long"))
-    users = (F.col("top_users") + F.col("more")).alias("users")
-    measured = skew_join(lines, totals, "digest", "left").fillna(0)
-    return measured.select("line_id", "members", users, "top_member", "top_users")
+    measured = skew_join(lines, audiences, "digest", "left").fillna(0)
+    names = {"total": "users", "leader": "top_member", "leader_size": "top_users"}
+    return measured.select("line_id", "members", *names).withColumnsRenamed(names)
 
 
 def shared_audience_of_equivalents(equivalences: DataFrame, log: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs jobs in."""
+"""The Spark session that jobs run in."""
 
 from __future__ import annotations
 
@@ -21,3 +21,8 @@ def get_session(name: str = "partkin") -> SparkSession:
         if not submitted.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether Spark runs in local mode rather than on a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"

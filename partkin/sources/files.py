@@ -7,6 +7,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# A glob for the names that Spark reads; it skips those that begin with an underscore or a dot.
+VISIBLE = "[^_.]*"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for ``path``."""
@@ -39,19 +42,17 @@ def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
 def data_files(spark: SparkSession, path: str) -> Iterator[str]:
     """The files that Spark would read for a path or glob, lazily and in name order."""
     for status in _matches(spark, path):
-        child = status.getPath()
-        if child.getName().startswith(("_", ".")):
-            continue
+        found = status.getPath().toString()
         if status.isDirectory():
-            yield from data_files(spark, f"{child.toString()}/*")
-        else:
-            yield child.toString()
+            yield from data_files(spark, f"{found}/{VISIBLE}")
+        elif not status.getPath().getName().startswith(("_", ".")):
+            yield found
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds Parquet rather than text, judged by its first file's extension."""
+    """Whether ``path`` holds Parquet rather than text, going by its or its first file's name."""
     require_inputs(spark, path)
-    return next(data_files(spark, path), "").endswith(".parquet")
+    return path.endswith(".parquet") or next(data_files(spark, path), "").endswith(".parquet")
 
 
 def describe(spark: SparkSession, path: str) -> list[tuple[str, int, int, int]]:

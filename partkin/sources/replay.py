@@ -24,9 +24,11 @@ def as_text_files(lines: DataFrame, archive: str, codec: str | None = None) -> s
 
 
 def catalog_export(tables: Tables) -> str:
-    """The archived catalog export as gzip shards, in its order, so that the header comes first."""
-    lines = tables.catalog_lines.orderBy("file_name", "line_no")
-    return as_text_files(lines, tables.path("catalog_lines"), "gzip")
+    """The archived catalog export as gzip shards, with its header line in the first."""
+    lines, place = tables.catalog_lines, ["file_name", "line_no"]
+    header = lines.orderBy(*place).limit(1)
+    records = lines.join(F.broadcast(header), place, "left_anti")
+    return as_text_files(header.union(records), tables.path("catalog_lines"), "gzip")
 
 
 def link_deliveries(tables: Tables, codec: str | None = None) -> str:

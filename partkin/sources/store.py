@@ -115,7 +115,7 @@ class Store:
         return [
             f"{self.path}/{load}/{table}"
             for load in self._finished_folders()
-            for table in files.names_descending(self.spark, f"{self.path}/{load}/[^_.]*")
+            for table in files.names_descending(self.spark, f"{self.path}/{load}/{files.VISIBLE}")
             if f"{load}/{table}" not in in_use
         ]
 

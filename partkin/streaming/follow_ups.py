@@ -41,22 +41,17 @@ def detect_follow_ups(
     limit = within_minutes * MINUTE
 
     def change(load: Load, batch: DataFrame) -> None:
-        arrived, horizon = lateness.take_batch(load, batch, slack_minutes)
+        new, horizon = lateness.take_new_searches(load, batch, slack_minutes)
+        time = F.unix_micros("search_ts").alias("time")
+        arrived = new.select("visitor", "search_id", "part_key", time, F.lit(True).alias("is_new"))
         carried = load.read("recent_searches", like=arrived).withColumn("is_new", F.lit(False))
         searches = arrived.unionByName(carried)
         load.append("follow_ups", match_follow_ups(searches, known, limit))
         load.replace("recent_searches", searches.filter(F.col("time") >= horizon - limit))
 
     log = lateness.on_time(runner.read_inbox(spark, inbox, schemas.SEARCH_LOG))
-    keyed = lateness.without_redeliveries(log.filter(F.col("part_key") != ""), slack_minutes)
-    stream = keyed.select(
-        visitor_digest(),
-        "search_id",
-        "part_key",
-        F.unix_micros("search_ts").alias("time"),
-        F.lit(True).alias("is_new"),
-        "logged_ts",
-    )
+    keyed = log.filter(F.col("part_key") != "")
+    stream = keyed.select("search_id", "search_ts", "logged_ts", "part_key", visitor_digest())
     with scratch_scope(spark):
         listed = read_tsv(spark, equivalences, schemas.EQUIVALENCE_PAIRS)
         known = materialize(without_self_pairs(known_pairs(listed)))

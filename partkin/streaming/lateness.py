@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partkin.functions.utc import MINUTE
+from partkin.incremental.audience import not_yet_stored
 from partkin.plans.keyed import with_part_key
-from partkin.sources.scratch import materialize, observed
+from partkin.sources.scratch import materialize, materialize_measured
 from partkin.sources.store import Load
 
 LATE_AFTER_MINUTES = 60
@@ -23,6 +24,13 @@ DEFAULT_SLACK_MINUTES = 60
 BEFORE_ALL = -(2**62)
 
 
+class OutOfOrderError(RuntimeError):
+    """Searches that count arrived after the results they belong to had been closed."""
+
+    def __init__(self) -> None:
+        super().__init__("searches came too far out of order; rebuild the store with more slack")
+
+
 def _delay() -> Column:
     return F.unix_micros("logged_ts") - F.unix_micros("search_ts")
 
@@ -43,21 +51,35 @@ def on_time(log: DataFrame) -> DataFrame:
     return with_part_key(log.filter(~is_late()))
 
 
-def without_redeliveries(searches: DataFrame, slack_minutes: int) -> DataFrame:
-    """Each search of a stream once. Copies share their ``logged_ts``, which bounds the state."""
-    watermarked = searches.withWatermark("logged_ts", f"{slack_minutes + 1} minutes")
-    return watermarked.dropDuplicates(["search_id", "logged_ts"])
+def latest_logged() -> Column:
+    """The aggregate that ``advance_horizon`` needs of a batch."""
+    return F.max(F.unix_micros("logged_ts"))
 
 
-def take_batch(load: Load, batch: DataFrame, slack_minutes: int) -> tuple[DataFrame, int]:
-    """Materialize a micro-batch, and advance the store's *horizon* by its latest ``logged_ts``.
+def advance_horizon(load: Load, logged: int | None, slack_minutes: int) -> int:
+    """Move the store's *horizon* on for a log that has reached ``logged``, and return it.
 
     The horizon is the time, in microseconds, before which all searches that count have arrived.
     """
-    batch, seen = observed(batch, logged=F.max(F.unix_micros("logged_ts")))
-    rows = materialize(batch, load.spark)
     horizon = load.notes.get("horizon", BEFORE_ALL)
-    if (logged := seen.get["logged"]) is not None:
+    if logged is not None:
         horizon = max(horizon, logged - (LATE_AFTER_MINUTES + slack_minutes) * MINUTE)
     load.notes["horizon"] = horizon
-    return rows.drop("logged_ts"), horizon
+    return horizon
+
+
+def take_new_searches(load: Load, batch: DataFrame, slack_minutes: int) -> tuple[DataFrame, int]:
+    """The searches of a micro-batch that the store has not had, each once, and the new horizon.
+
+    A new search from before the old horizon belongs to results that are final, so it is an error.
+    """
+    arrived = materialize(batch, load.spark)
+    searches, seen = materialize_measured(
+        not_yet_stored(arrived.distinct(), load, "search_ids"),
+        earliest=F.min(F.unix_micros("search_ts")),
+        logged=latest_logged(),
+    )
+    if seen["earliest"] is not None and seen["earliest"] < load.notes.get("horizon", BEFORE_ALL):
+        raise OutOfOrderError
+    load.append("search_ids", searches.select("search_id", "search_ts"))
+    return searches, advance_horizon(load, seen["logged"], slack_minutes)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from partkin.session import is_single_machine
 from partkin.sources.results import Report
 from partkin.sources.store import Load, Store
+from partkin.streaming.lateness import OutOfOrderError
 
 # Used where the session has no setting of its own: state on disk rather than in the heap, saved
 # as changes and not counted on every write, and no extra batch merely to expire state, as no
@@ -58,24 +60,16 @@ def into_folder(stream: DataFrame, store: Store, name: str) -> DataStreamWriter:
     return writer.option("checkpointLocation", f"{store.path}/_checkpoints/{name}")
 
 
-def upserts(stream: DataFrame, store: Store, table: str, key: list[str]) -> DataStreamWriter:
-    """A writer that stores the changed rows of an aggregate; ``read_current`` reads them."""
+def first_sightings(stream: DataFrame, key: Sequence[str], *also: Column) -> DataFrame:
+    """Each ``key`` of a stream once, in the batch where it first occurs; for ``update`` mode.
 
-    def change(load: Load, batch: DataFrame) -> None:
-        load.notes["version"] = load.notes.get("version", 0) + 1
-        changes = batch.withColumn("version", F.lit(load.notes["version"]))
-        load.merge(table, changes, lambda versions: _newest(versions, key))
-
-    return into_store(stream, store, change, "update")
-
-
-def read_current(store: Store, table: str, key: list[str]) -> DataFrame:
-    return _newest(store.read(table), key).drop("version")
-
-
-def _newest(versions: DataFrame, key: list[str]) -> DataFrame:
-    values = [name for name in versions.columns if name not in key]
-    return versions.groupBy(*key).agg(*[F.max_by(name, "version").alias(name) for name in values])
+    Streaming ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation
+    combines them before the shuffle, and a key is new as long as it has seen only one batch's
+    clock, which Spark keeps fixed when it repeats a batch. ``also`` are further aggregates.
+    """
+    clocked = stream.withColumn("_batch_time", F.unix_micros(F.current_timestamp()))
+    is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
+    return clocked.groupBy(*key).agg(is_new, *also).filter("_is_new").drop("_is_new")
 
 
 def run(spark: SparkSession, *writers: DataStreamWriter, every: str | None = None) -> None:
@@ -98,19 +92,20 @@ def _has_ended(query: StreamingQuery) -> bool:
     ended = query.awaitTermination(_POLL_SECONDS)
     for progress in query.recentProgress:
         if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-            raise RuntimeError(
-                f"batch {progress.batchId} had rows too far out of order to be counted; "
-                "rebuild the store with a greater slack_minutes"
-            )
+            raise OutOfOrderError
     return ended
 
 
 @contextmanager
 def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need not stay changed."""
-    unset = [key for key in _DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(_DEFAULTS)
+    if is_single_machine(spark):
+        # Partitions of state are never coalesced, and Spark's 200 would swamp a few cores.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

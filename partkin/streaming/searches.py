@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partkin.functions.text import filled
@@ -18,6 +18,7 @@ from partkin.streaming import runner
 from partkin.streaming.lateness import DEFAULT_SLACK_MINUTES, LATE_AFTER_MINUTES, is_late, on_time
 
 _HOUR = ["hour_start", "category"]
+_MEASURES = ("searches", "users", "parts_searched")
 
 
 def ingest_searches(
@@ -58,18 +59,25 @@ def count_unique_users(
     """Keep the exact number of distinct visitors of each part number up to date.
 
     Exactness for all time needs one state entry per number and visitor. The state is partitioned
-    by both, so a popular number is spread over all tasks, and a batch stores only changed counts.
+    by both, so a popular number is spread over all tasks, and a batch stores only what it adds.
     """
+
+    def change(load: Load, first_visits: DataFrame) -> None:
+        load.merge("counts", _add_users(first_visits.withColumn("cnt", F.lit(1))), _add_users)
+
     log = filter_optional_category(runner.read_inbox(spark, inbox, SEARCH_LOG), category)
-    first_visits = log.select(*filled("part_number"), visitor_digest()).dropDuplicates()
-    counts = first_visits.groupBy("part_number").agg(F.count("*").alias("cnt"))
-    writer = runner.upserts(counts, Store(spark, store), "counts", ["part_number"])
-    runner.run(spark, writer, every=every)
+    visits = log.select(*filled("part_number"), visitor_digest())
+    stream = runner.first_sightings(visits, visits.columns)
+    runner.run(spark, runner.into_store(stream, Store(spark, store), change, "update"), every=every)
 
 
 def read_unique_users(store: Store) -> DataFrame:
     """The current result of ``count_unique_users``."""
-    return runner.read_current(store, "counts", ["part_number"])
+    return _add_users(store.read("counts"))
+
+
+def _add_users(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("part_number").agg(F.sum("cnt").alias("cnt"))
 
 
 def publish_hourly_demand(
@@ -83,34 +91,33 @@ def publish_hourly_demand(
     """Keep searches, visitors and parts per hour and category; write late rows to ``late``.
 
     Streams have no exact distinct count, so each search is cut into the three things to count,
-    repeats are dropped, and what remains is counted. The watermark expires an hour's state once
-    nothing that counts can arrive for it; its row is stored and revised from the start.
+    and a batch adds those that it is the first to see. The watermark expires an hour's state once
+    nothing that counts can arrive for it, but the hour can be read from its first search on.
     """
 
-    def item(measure: str, value: Column) -> Column:
-        return F.struct(F.lit(measure).alias("measure"), value.cast("binary").alias("value"))
+    def change(load: Load, new_items: DataFrame) -> None:
+        ones = {name: (F.col("measure") == name).cast("int") for name in _MEASURES}
+        load.merge("hours", _add_hours(new_items.withColumns(ones)), _add_hours)
 
     log = runner.read_inbox(spark, inbox, SEARCH_LOG)
-    values = {
-        "searches": F.col("search_id").cast("string"),
-        "users": visitor_digest(),
-        "parts_searched": F.col("part_key"),
-    }
-    items = F.inline(F.array(*[item(measure, value) for measure, value in values.items()]))
-    hours = (
+    values = F.col("search_id").cast("string"), visitor_digest(), F.col("part_key")
+    countable = [value.cast("binary").alias(name) for name, value in zip(_MEASURES, values)]
+    items = (
         on_time(log)
-        .select(utc_hour("search_ts").alias("hour_start"), "category", items)
+        .select(utc_hour("search_ts").alias("hour_start"), "category", *countable)
+        .unpivot(_HOUR, None, "measure", "value")
         .filter(F.length("value") > 0)
         .withWatermark("hour_start", f"{60 + LATE_AFTER_MINUTES + slack_minutes} minutes")
-        .dropDuplicates()
-        .groupBy(*_HOUR)
-        .agg(*[F.count_if(F.col("measure") == measure).alias(measure) for measure in values])
     )
-    target = Store(spark, store)
-    late_rows = runner.into_folder(log.filter(is_late()), target, "late")
-    runner.run(spark, runner.upserts(hours, target, "hours", _HOUR), late_rows, every=every)
+    new_items, target = runner.first_sightings(items, items.columns), Store(spark, store)
+    hours = runner.into_store(new_items, target, change, "update")
+    runner.run(spark, hours, runner.into_folder(log.filter(is_late()), target, "late"), every=every)
 
 
 def read_hourly_demand(store: Store) -> DataFrame:
     """The current result of ``publish_hourly_demand``, hours still in progress included."""
-    return runner.read_current(store, "hours", _HOUR)
+    return _add_hours(store.read("hours"))
+
+
+def _add_hours(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_HOUR).agg(*[F.sum(name).alias(name) for name in _MEASURES])

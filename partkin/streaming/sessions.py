@@ -30,23 +30,23 @@ def track_sessions(
     gap = gap_minutes * MINUTE
 
     def change(load: Load, batch: DataFrame) -> None:
-        arrived, horizon = lateness.take_batch(load, batch, slack_minutes)
-        arrived = arrived.withColumn("is_open", F.lit(True))
+        searches, horizon = lateness.take_new_searches(load, batch, slack_minutes)
+        arrived = searches.select(
+            *VISITOR,
+            "part_key",
+            F.unix_micros("search_ts").alias("start"),
+            F.unix_micros("search_ts").alias("end"),
+            F.lit(1).cast("long").alias("searches"),
+            F.lit(True).alias("is_open"),
+        )
         carried = load.read("pieces", like=arrived).filter("is_open")
         pieces = merge_pieces(arrived.unionByName(carried), gap)
         pieces = load.replace("pieces", pieces.withColumn("is_open", F.col("end") + gap >= horizon))
         load.append("closed_sessions", _summarize(pieces.filter(~F.col("is_open"))))
 
-    searches = lateness.on_time(runner.read_inbox(spark, inbox, SEARCH_LOG))
-    pieces = lateness.without_redeliveries(searches, slack_minutes).select(
-        *VISITOR,
-        "part_key",
-        F.unix_micros("search_ts").alias("start"),
-        F.unix_micros("search_ts").alias("end"),
-        F.lit(1).cast("long").alias("searches"),
-        "logged_ts",
-    )
-    runner.run(spark, runner.into_store(pieces, Store(spark, store), change), every=every)
+    log = lateness.on_time(runner.read_inbox(spark, inbox, SEARCH_LOG))
+    stream = log.drop("part_number", "category")
+    runner.run(spark, runner.into_store(stream, Store(spark, store), change), every=every)
 
 
 def read_sessions(store: Store) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from partkin.functions.utc import DAY, MINUTE, utc_day_number
 from partkin.functions.visitors import visitor_digest
 from partkin.schemas import SEARCH_LOG
+from partkin.sources.scratch import materialize, observed
 from partkin.sources.store import Load, Store
 from partkin.streaming import lateness, runner
 
@@ -28,24 +29,27 @@ def alert_on_spikes(
     A day is closed when no search that counts can still arrive for it.
     """
 
-    def change(load: Load, batch: DataFrame) -> None:
-        changed, horizon = lateness.take_batch(load, batch, slack_minutes)
-        counts = changed.unionByName(load.read("recent_days", like=changed))
+    def change(load: Load, first_visits: DataFrame) -> None:
+        added = first_visits.groupBy("part_key", utc_day_number("day_start").alias("day")).agg(
+            F.count("*").alias("users"), F.max("logged_ts").alias("logged_ts")
+        )
+        added, seen = observed(added, logged=lateness.latest_logged())
+        added = materialize(added.drop("logged_ts"), spark)
+        horizon = lateness.advance_horizon(load, seen.get["logged"], slack_minutes)
+        counts = added.unionByName(load.read("recent_days", like=added))
         _close_days(load, counts, horizon // DAY, min_users)
 
     searches = lateness.on_time(runner.read_inbox(spark, inbox, SEARCH_LOG))
     day_start = F.timestamp_micros(utc_day_number("search_ts") * DAY).alias("day_start")
     open_minutes = DAY // MINUTE + lateness.LATE_AFTER_MINUTES + slack_minutes
-    daily = (
+    visits = (
         searches.filter(F.col("part_key") != "")
         .select("part_key", day_start, visitor_digest(), "logged_ts")
         .withWatermark("day_start", f"{open_minutes} minutes")
-        .dropDuplicates(["part_key", "day_start", "visitor"])
-        .groupBy("part_key", "day_start")
-        .agg(F.count("*").alias("users"), F.max("logged_ts").alias("logged_ts"))
-        .select("part_key", utc_day_number("day_start").alias("day"), "users", "logged_ts")
     )
-    runner.run(spark, runner.into_store(daily, Store(spark, store), change, "update"), every=every)
+    logged = F.max("logged_ts").alias("logged_ts")
+    stream = runner.first_sightings(visits, ["part_key", "day_start", "visitor"], logged)
+    runner.run(spark, runner.into_store(stream, Store(spark, store), change, "update"), every=every)
 
 
 def close_open_days(spark: SparkSession, store: str, *, min_users: int = 5) -> None:
@@ -66,8 +70,7 @@ def _close_days(load: Load, counts: DataFrame, first_open_day: int, min_users: i
     """Alert on the days that have closed since the last load, and keep a week of counts."""
     closed_before = load.notes.get("first_open_day", lateness.BEFORE_ALL // DAY)
     load.notes["first_open_day"] = first_open_day = max(first_open_day, closed_before)
-    # A day's count only ever grows, so its greatest version is its newest.
-    days = counts.groupBy("part_key", "day").agg(F.max("users").alias("users"))
+    days = counts.groupBy("part_key", "day").agg(F.sum("users").alias("users"))
     week = Window.partitionBy("part_key").orderBy("day").rangeBetween(-WEEK, -1)
     alerts = (
         days.withColumn("week_before", F.coalesce(F.sum("users").over(week), F.lit(0)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from partkin.functions import parts, text, utc
 from partkin.functions.aggregates import best
-from partkin.functions.visitors import count_visitors, visitor_digest
+from partkin.functions.visitors import visitor_digest, visitor_key
 from tests.support import settings, tuples
 
 
@@ -63,7 +63,8 @@ def test_common_prefix_length(spark):
 def test_visitors_that_read_alike_stay_apart_and_null_is_empty(spark):
     visitors = [("1.1", "1x"), ("1.11", "x"), ("a\t", "b"), ("a", "\tb"), (None, "x"), ("", "x")]
     log = spark.createDataFrame(visitors, "ct_remote_address string, ct_user_agent string")
-    assert tuples(log.agg(count_visitors(), F.count_distinct(visitor_digest()))) == [(5, 5)]
+    for identity in (visitor_key(), visitor_digest()):
+        assert log.select(identity).distinct().count() == 5
 
 
 def test_hours_and_dates_are_utc_on_both_sides_of_1970(spark):

@@ -58,10 +58,11 @@ def test_a_long_chain_is_one_component_after_few_steps(spark, monkeypatch):
 
 @pytest.mark.parametrize(
     "limits",
-    [{}, {"task_component_rows": 0}, {"task_component_rows": 30, "hub_degree": 5}],
+    [{}, {"task_component_edges": 0}, {"task_component_edges": 10, "hub_degree": 5}],
     ids=["in_tasks", "with_joins", "with_hubs"],
 )
-def test_chain_lengths_are_exact_by_every_method(spark, limits):
+def test_chain_lengths_are_exact_by_every_method(spark, monkeypatch, limits):
+    monkeypatch.setattr(chains, "STEPS_PER_TASK", 5_000)
     edges = tangled_edges()
     distances = all_distances(edges)
     asked = list(combinations(sorted([*distances, "UNKNOWN"]), 2))

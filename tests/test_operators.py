@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from partkin.operators import filters, joins, pairs, projections, sequences
-from partkin.operators.counting import count_distinct_by
+from partkin.operators.counting import count_distinct_by, count_unions
 from partkin.schemas import RELATED_PARTS
 from tests.support import assert_same_rows, physical_plan, settings, tuples
 
@@ -94,6 +94,17 @@ def test_count_distinct_by_counts_null_as_a_value(spark):
     assert tuples(count_distinct_by(rows, "key", "value", "n")) == [("k", 2)]
 
 
+def test_count_unions_counts_shared_elements_once(spark):
+    held = {"hub": range(20), "tied": range(10, 30), "small": [0, 29, 30], "inside": [1]}
+    teams = {1: ["tied", "hub", "small"], 2: ["small", "inside"], 3: ["inside", "hub", "idle"]}
+    counts = count_unions(
+        spark.createDataFrame([(t, m) for t in teams for m in teams[t]], "team int, member string"),
+        spark.createDataFrame([(m, n) for m in held for n in held[m]], "member string, n int"),
+        "member",
+    )
+    assert_same_rows(counts, [(1, "hub", 20, 31), (2, "small", 3, 4), (3, "hub", 20, 20)])
+
+
 @pytest.mark.parametrize("tile_side", [3, 256])
 def test_pairs_within_group_are_complete_with_and_without_tiles(spark, monkeypatch, tile_side):
     monkeypatch.setattr(pairs, "TILE_SIDE", tile_side)

@@ -12,6 +12,7 @@ from partkin.schemas import EQUIVALENCE_PAIRS, SEARCH_LOG
 from partkin.sources import results
 from partkin.sources.store import Store
 from partkin.streaming import follow_ups, runner, searches, sessions, spikes
+from partkin.streaming.lateness import OutOfOrderError
 from tests.support import assert_same_rows, expected_rows, tuples, write_parquet
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -94,11 +95,12 @@ def test_an_hour_is_revised_across_batches_and_late_rows_go_aside(spark, deliver
     assert tuples(spark.read.parquet(f"{store.path}/late").select("search_id")) == [(4,)]
 
 
-def test_rows_far_out_of_order_stop_the_job_instead_of_vanishing(spark, deliver, store):
+@pytest.mark.parametrize("job", [searches.publish_hourly_demand, sessions.track_sessions])
+def test_rows_far_out_of_order_stop_the_job_instead_of_vanishing(spark, deliver, store, job):
     for number in (1, 2):
-        searches.publish_hourly_demand(spark, deliver(search(number, 9 * DAY)), store.path)
-    with pytest.raises(RuntimeError, match="out of order"):
-        searches.publish_hourly_demand(spark, deliver(search(3, 0)), store.path)
+        job(spark, deliver(search(number, 9 * DAY)), store.path)
+    with pytest.raises((OutOfOrderError, StreamingQueryException), match="out of order"):
+        job(spark, deliver(search(3, 0)), store.path)
 
 
 def test_a_delayed_search_joins_two_open_sessions(spark, deliver, store):
@@ -111,6 +113,7 @@ def test_a_delayed_search_joins_two_open_sessions(spark, deliver, store):
     assert_same_rows(sessions_after(search(2, 60, "b", delay=30), search(3, 30, "-", 60)), [joined])
     assert_same_rows(sessions_after(search(4, DAY)), [joined, (at(DAY), at(DAY), 1, 1)])
     assert store.read("closed_sessions").count() == 1
+    assert len(sessions_after(search(1, 0))) == 2
 
 
 def test_follow_ups_are_found_across_batches_in_either_order(spark, deliver, store, tmp_path):

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -44,6 +45,17 @@ def test_fields_are_written_bare_and_null_as_empty(spark, tmp_path):
     assert text_lines(tmp_path / "out") == [' "a" \t\t\t\\']
 
 
+def test_a_retried_task_is_written_and_counted_once(spark, tmp_path):
+    def lost_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("made-up loss of a task after it produced its rows")
+
+    rows = spark.range(0, 100, numPartitions=2).mapInArrow(lost_at_first, "id long")
+    assert text.write_tsv(rows, f"{tmp_path}/out") == 100
+    assert text_lines(tmp_path / "out") == sorted(map(str, range(100)))
+
+
 def test_a_leading_byte_order_mark_survives(spark, tmp_path):
     lines = [("\N{ZERO WIDTH NO-BREAK SPACE}a",)] * 3
     text.write_lines(spark.createDataFrame(lines, "raw_line string").coalesce(1), f"{tmp_path}/out")
