@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from partkin.graph.components import connected_components
 from partkin.graph.edges import degrees
 from partkin.operators.filters import filter_category_pair
-from partkin.operators.joins import attach, exists_join, skew_join
+from partkin.operators.joins import attach, exists_join, plain_join, skew_join
 from partkin.operators.pairs import both_ways, tiled_join, undirected, without_self_pairs
 from partkin.operators.sequences import top_k
 from partkin.plans.keyed import keyed_pairs, known_pairs
@@ -54,7 +54,7 @@ def label_transitively(links: DataFrame, equivalences: DataFrame, category: str)
         .otherwise("none")
     )
     measured = pairs.join(lengths, list(PAIR), "left")
-    labeled = exists_join(measured, known, PAIR, "is_listed", unique=True)
+    labeled = exists_join(measured, known, PAIR, "is_listed", plain_join)
     return labeled.select(*PAIR, evidence.alias("evidence"), "chain_length")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partkin.operators.joins import skew_join
+from partkin.operators.joins import salted_join
 from partkin.plans.direct import label_from_groups
 from partkin.plans.equivalence import check_group_lines
 from partkin.schemas import PAIR
@@ -36,7 +36,7 @@ def relabel(store: Store, name: str, group_lines: DataFrame) -> Report:
             .select(*PAIR, "old_isfff", "new_isfff", F.col("count").alias("edge_rows"))
         )
         flips = load.replace("flips", flipped).select(*PAIR, "new_isfff")
-        updated = skew_join(stored, flips, PAIR, "left")
+        updated = salted_join(stored, flips, PAIR, "left")
         label = F.coalesce("new_isfff", "isfff")
         load.replace("pairs", updated.withColumn("isfff", label).drop("new_isfff"))
         return {"rejected_groups": quarantine(checked, load.folder, "groups")}

@@ -1,7 +1,7 @@
 """The stored result of the direct study, kept current as links and the catalog change.
 
-A load works out which pairs of keys it can affect, retracts their rows and derives them anew.
-All other rows are carried over without being labeled or joined with the catalog again.
+A load works out which pairs of keys it can affect, retracts their rows and derives them anew from
+just the links, equivalences and makers that concern them. All other rows are carried over.
 """
 
 from __future__ import annotations
@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partkin.functions.parts import normalize_part_key
+from partkin.functions.text import filled
 from partkin.incremental.links import add_delivery, first_versions, newest_versions
-from partkin.operators.joins import skew_join
-from partkin.plans import direct
+from partkin.operators.filters import filter_category_pair
+from partkin.operators.joins import plain_join, salted_join, skew_join
 from partkin.plans.catalog import EXPORT_SCHEMA, clean_catalog, manufacturer_lookup
+from partkin.plans.direct import direct_study
 from partkin.plans.keyed import with_keys
 from partkin.plans.links import check_link_lines
 from partkin.schemas import PAIR, RELATED_PARTS
@@ -35,15 +37,15 @@ def start_study(
     """Fill the store with the study of a summary and a clean catalog, and note its settings.
 
     The summary may give a link several rows. They all appear in this first result, and the first
-    load of either kind reduces them to the link's one current version.
+    delivery of links reduces them to the link's one current version.
     """
 
     def change(load: Load) -> None:
         load.notes.update(category=category, max_weight=max_weight, has_repeats=True)
-        load.replace("equivalences", equivalences.select(*PAIR))
-        load.replace("makers", manufacturer_lookup(catalog))
+        listed = load.replace("equivalences", equivalences.select(*filled(*PAIR)).distinct())
+        makers = load.replace("makers", manufacturer_lookup(catalog))
         load.replace("links", first_versions(links))
-        load.replace("result", _derive(load, links))
+        load.replace("result", _derive(load, links, listed, makers))
 
     return store.apply("start", change)
 
@@ -52,8 +54,17 @@ def load_links(store: Store, name: str, lines: DataFrame) -> Report:
     """Apply a delivery of dated link lines."""
 
     def change(load: Load) -> Report:
+        in_result = load.read("result").select(*PAIR).distinct()
+        delivered = with_keys(accepted(check_link_lines(lines)))
+        revised = delivered.select(*PAIR)
+        if load.notes.pop("has_repeats", False):
+            repeated = load.read("links").filter("had_rivals")
+            revised = revised.union(with_keys(repeated).select(*PAIR))
+        # A link outside the category can matter only by displacing one that is in the result.
+        displacing = plain_join(in_result, revised.distinct(), PAIR, "left_semi")
+        entering = filter_category_pair(delivered, load.notes["category"], load.notes["category"])
         report = add_delivery(load, lines)
-        _refresh(load, with_keys(accepted(check_link_lines(lines))))
+        _refresh(load, displacing.union(entering.select(*PAIR)))
         return report
 
     return store.apply(name, change)
@@ -68,9 +79,9 @@ def load_catalog(store: Store, name: str, export: str) -> Report:
         new = load.replace("makers", manufacturer_lookup(clean_catalog(accepted(checked))))
         in_one_only = old.union(new).groupBy(*old.columns).count().filter(F.col("count") == 1)
         changed = in_one_only.select("part_number").distinct()
-        pairs = load.read("result").select(*PAIR)
-        by_end = [skew_join(pairs, changed.toDF(end), end, "left_semi") for end in PAIR]
-        _refresh(load, by_end[0].union(by_end[1]))
+        pairs = load.read("result").select(*PAIR).distinct()
+        ends = pairs.withColumn("part_number", F.explode(F.array(*PAIR)))
+        _refresh(load, skew_join(ends, changed, "part_number", "left_semi").select(*PAIR))
         return {"rejected_export_lines": quarantine(checked, load.folder, "export")}
 
     return store.apply(name, change)
@@ -81,19 +92,23 @@ def read_study(store: Store) -> DataFrame:
     return store.read("result")
 
 
-def _derive(load: Load, links: DataFrame) -> DataFrame:
+def _derive(load: Load, links: DataFrame, listed: DataFrame, makers: DataFrame) -> DataFrame:
     category, max_weight = load.notes["category"], load.notes["max_weight"]
-    inputs = links.select(*RELATED_PARTS.names), load.read("equivalences"), load.read("makers")
-    return direct.direct_study(*inputs, category, category, max_weight)
+    links = links.select(*RELATED_PARTS.names)
+    return direct_study(links, listed, makers, category, category, max_weight)
 
 
 def _refresh(load: Load, touched: DataFrame) -> None:
-    touched = touched.select(*PAIR)
-    if load.notes.pop("has_repeats", False):
-        touched = touched.union(with_keys(load.read("links").filter("had_rivals")).select(*PAIR))
     touched = materialize(touched.distinct())
+    parts = touched.select(F.explode(F.array(*PAIR)).alias("part_number")).distinct()
     keys = {"key1": normalize_part_key("part1"), "key2": normalize_part_key("part2")}
-    links = load.read("links").withColumns(keys)
-    versions = skew_join(links, touched.toDF(*keys), list(keys), "left_semi")
-    untouched = skew_join(load.read("result"), touched, PAIR, "left_anti")
-    load.replace("result", untouched.union(_derive(load, newest_versions(versions))))
+    keyed_links = load.read("links").withColumns(keys)
+    versions = skew_join(keyed_links, touched.toDF(*keys), list(keys), "left_semi")
+    derived = _derive(
+        load,
+        materialize(newest_versions(versions)),
+        plain_join(load.read("equivalences"), touched, PAIR, "left_semi"),
+        skew_join(load.read("makers"), parts, "part_number", "left_semi"),
+    )
+    untouched = salted_join(load.read("result"), touched, PAIR, "left_anti")
+    load.replace("result", untouched.union(derived))

@@ -13,7 +13,7 @@ from partkin.functions.parts import common_prefix_length
 from partkin.functions.text import unquote
 from partkin.graph.edges import degrees, edges_of
 from partkin.learning.holdout import is_held_out
-from partkin.operators.joins import attach, exists_join
+from partkin.operators.joins import attach, exists_join, plain_join
 from partkin.operators.pairs import ascending, both_ways, shared_groups, without_self_pairs
 from partkin.plans.keyed import keyed_catalog, keyed_pairs
 from partkin.schemas import PAIR
@@ -83,7 +83,7 @@ def pair_features(links: DataFrame, catalog_raw: DataFrame) -> DataFrame:
 
 def labeled_examples(features: DataFrame, equivalences: DataFrame) -> DataFrame:
     """Add ``is_equivalent``, and ``held_out`` for the pairs that training must not see."""
-    labeled = exists_join(features, edges_of(equivalences), PAIR, "is_equivalent", unique=True)
+    labeled = exists_join(features, edges_of(equivalences), PAIR, "is_equivalent", plain_join)
     return labeled.withColumn("held_out", is_held_out(F.concat_ws(" ", *PAIR)))
 
 

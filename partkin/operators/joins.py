@@ -1,64 +1,114 @@
 """Equi-joins in which one key may hold a large share of the rows.
 
-None of them hints a broadcast. Spark broadcasts a side only after checking its size, and
-otherwise shuffles and splits the oversized partitions.
+Which join to use depends on how often a key can occur:
+
+- once on both sides: ``plain_join``
+- often on one side, in rows that differ: ``skew_join``
+- often on the left, also in exact copies that must all be kept: ``salted_join``
+- often on both sides: ``pairs.tiled_join``
+
+None of them hints a broadcast of its inputs. Spark broadcasts a side only after checking its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partkin.functions.text import yes_no
 from partkin.schemas import MISSING
+from partkin.sources.scratch import materialize_counted
 
 Columns = str | Sequence[str]
+Join = Callable[[DataFrame, DataFrame, Columns, str], DataFrame]
+
+# Hot keys are looked for in a sample, and only in tables that one task could not just absorb.
+SALT_ABOVE_BYTES = 32 << 20
+SAMPLE_RATE = 0.001
+ROWS_PER_SALT = 500_000
+MAX_SALTED_KEYS = 1_000
 
 
 def column_names(columns: Columns) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
+def plain_join(left: DataFrame, right: DataFrame, on: Columns, how: str = "inner") -> DataFrame:
+    """``left.join(right, on, how)`` with the columns in the order of ``left``, then ``right``."""
+    joined = left.join(right, column_names(on), how)
+    added = [name for name in joined.columns if name not in left.columns]
+    return joined.select(*left.columns, *added)
+
+
 def skew_join(left: DataFrame, right: DataFrame, on: Columns, how: str = "inner") -> DataFrame:
-    """``left.join(right, on, how)`` in a shape whose hot keys adaptive execution can split.
+    """A join in a shape whose hot keys adaptive execution can split.
 
     Spark splits an oversized join partition over many tasks only if both sides come straight
     from a shuffle and no later step relies on the join's partitioning. A side that was just
     aggregated by the key, or an aggregation by the key afterwards, silently turns that off.
     Joining on one more column, derived from the key and dropped again, rules out both.
-
-    Columns come in the order of ``left``, then ``right``. Use a plain join if both sides are
-    unique by key, and ``tiled_join`` if both can have many rows for one key.
     """
     keys = column_names(on)
     route = F.hash(F.col(keys[0]).cast("string"))
-    joined = left.withColumn("_route", route).join(
-        right.withColumn("_route", route), [*keys, "_route"], how
-    )
-    added = [name for name in joined.columns if name != "_route" and name not in left.columns]
-    return joined.select(*left.columns, *added)
+    left, right = left.withColumn("_route", route), right.withColumn("_route", route)
+    return plain_join(left, right, [*keys, "_route"], how).drop("_route")
 
 
-def exists_join(
-    left: DataFrame, right: DataFrame, on: Columns, flag: str, unique: bool = False
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Columns,
+    how: str = "inner",
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
-    """Each row of ``left`` once, with a boolean ``flag`` telling whether ``right`` has its key.
+    """An inner, left, semi or anti join that salts the hottest keys of ``left``.
 
-    If ``left`` is ``unique`` by key nothing can be skewed, and both sides keep their partitioning.
+    Adaptive execution sizes partitions in compressed bytes, in which copies of one row hardly
+    show. Here rows are counted instead: a hot key's rows are dealt over as many salts as they
+    need, and its rows in ``right`` are copied to each. The sample decides only how rows are
+    spread, never which match. It is drawn from ``sampled``, if a cheaper table has the same keys.
     """
     keys = column_names(on)
-    present = right.select(*keys).distinct().withColumn(flag, F.lit(True))
-    joined = left.join(present, keys, "left") if unique else skew_join(left, present, keys, "left")
-    return joined.select(*left.columns, F.col(flag).isNotNull().alias(flag))
+    hot = _hot_keys(left if sampled is None else sampled, keys)
+    if hot is None:
+        return skew_join(left, right, keys, how)
+    salts = F.coalesce("_salts", F.lit(1))
+    # Unlike a random number, this salt is the same when a lost task is run again.
+    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    left, right = (
+        side.join(F.broadcast(hot), keys, "left").select(*side.columns, salt.alias("_salt"))
+        for side, salt in ((left, one_salt), (right, every_salt))
+    )
+    return plain_join(left, right, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """A bounded table of the hottest keys and their number of ``_salts``, if there are any."""
+    if int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SALT_ABOVE_BYTES:
+        return None
+    salts = F.ceil(F.count("*") / (SAMPLE_RATE * ROWS_PER_SALT)).alias("_salts")
+    counted = rows.select(*keys).sample(SAMPLE_RATE, seed=1).groupBy(*keys).agg(salts)
+    hottest = counted.filter(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS)
+    hot, found = materialize_counted(hottest)
+    return hot if found else None
+
+
+def exists_join(
+    left: DataFrame, right: DataFrame, on: Columns, flag: str, join: Join = skew_join
+) -> DataFrame:
+    """Each row of ``left`` once, with a boolean ``flag`` telling whether ``right`` has its key."""
+    present = right.select(*column_names(on)).distinct().withColumn(flag, F.lit(True))
+    return join(left, present, on, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def mark_join(
-    left: DataFrame, right: DataFrame, on: Columns, flag: str, unique: bool = False
+    left: DataFrame, right: DataFrame, on: Columns, flag: str, join: Join = skew_join
 ) -> DataFrame:
     """``exists_join`` with the flag as ``Y`` or ``N``."""
-    return exists_join(left, right, on, flag, unique).withColumn(flag, yes_no(F.col(flag)))
+    return exists_join(left, right, on, flag, join).withColumn(flag, yes_no(F.col(flag)))
 
 
 def attach(
@@ -69,8 +119,13 @@ def attach(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, name: str, default: object = MISSING
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    name: str,
+    default: object = MISSING,
+    join: Join = skew_join,
 ) -> DataFrame:
     """``attach`` that keeps a row without any value once, with ``default``."""
-    joined = attach(rows, lookup, key, name, "left")
+    joined = join(rows, lookup.toDF(key, name), key, "left")
     return joined.withColumn(name, F.coalesce(name, F.lit(default)))

@@ -6,12 +6,14 @@ is a key like any other.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partkin.functions.text import filled
 from partkin.operators.filters import filter_category_pair, filter_max_weight
-from partkin.operators.joins import lookup_join, mark_join
+from partkin.operators.joins import lookup_join, mark_join, salted_join
 from partkin.operators.projections import project_by_position
 from partkin.plans.catalog import manufacturer_lookup
 from partkin.plans.equivalence import pairs_in_one_group
@@ -41,12 +43,12 @@ def label_direct_pairs(
     labels nothing. ``equivalence.audit_pairs`` finds such rows.
     """
     listed = equivalences.select(*filled(*PAIR))
-    return mark_join(direct_pairs(links, category1, category2), listed, PAIR, "isfff")
+    return mark_join(direct_pairs(links, category1, category2), listed, PAIR, "isfff", salted_join)
 
 
 def label_from_groups(pairs: DataFrame, groups: DataFrame, flag: str = "isfff") -> DataFrame:
     """Mark each pair of keys by whether the two differ and stand in one group line."""
-    return mark_join(pairs, pairs_in_one_group(pairs, groups), PAIR, flag)
+    return mark_join(pairs, pairs_in_one_group(pairs, groups), PAIR, flag, salted_join)
 
 
 def drop_categories(labeled: DataFrame) -> DataFrame:
@@ -62,13 +64,20 @@ def attach_manufacturer(
     A part that the clean ``catalog`` lacks gets one row with ``#####``.
     """
     kept = filter_max_weight(pairs, max_weight)
-    return lookup_join(kept, manufacturer_lookup(catalog), key, name)
+    return lookup_join(kept, manufacturer_lookup(catalog), key, name, join=salted_join)
 
 
 def attach_both_manufacturers(pairs: DataFrame, catalog: DataFrame, max_weight: int) -> DataFrame:
     """The pairs of at most ``max_weight``, once for each combination of their parts' makers."""
-    with_first = attach_manufacturer(pairs, catalog, max_weight, "part1", "manu1")
-    return attach_manufacturer(with_first, catalog, max_weight, "part2", "manu2")
+    kept = filter_max_weight(pairs, max_weight)
+    return _with_both_makers(kept, catalog, sampled=kept)
+
+
+def _with_both_makers(pairs: DataFrame, catalog: DataFrame, sampled: DataFrame) -> DataFrame:
+    makers, join = manufacturer_lookup(catalog), partial(salted_join, sampled=sampled)
+    for end, name in zip(PAIR, ("manu1", "manu2")):
+        pairs = lookup_join(pairs, makers, end, name, join=join)
+    return pairs
 
 
 def direct_study(
@@ -79,6 +88,7 @@ def direct_study(
     category2: str,
     max_weight: int,
 ) -> DataFrame:
-    """The whole study as one lazy plan, in which categories and threshold reach the scan."""
-    labeled = label_direct_pairs(links, equivalences, category1, category2)
-    return attach_both_manufacturers(drop_categories(labeled), catalog, max_weight)
+    """The whole study as one plan, in which categories and threshold reach the scan."""
+    kept = filter_max_weight(links, max_weight)
+    slim = drop_categories(label_direct_pairs(kept, equivalences, category1, category2))
+    return _with_both_makers(slim, catalog, sampled=direct_pairs(kept, category1, category2))

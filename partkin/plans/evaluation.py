@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from partkin.functions.text import filled, unquote
 from partkin.operators.filters import filter_category_pair, filter_optional_category
-from partkin.operators.joins import exists_join, lookup_join, mark_join, skew_join
+from partkin.operators.joins import exists_join, lookup_join, mark_join, plain_join, skew_join
 from partkin.operators.pairs import shared_groups, without_self_pairs
 from partkin.operators.sequences import running_totals
 from partkin.plans.direct import count_matches, label_direct_pairs
@@ -74,7 +74,7 @@ def rate_by_taxonomy_match(
         .agg(F.max(F.size("node")).alias("shared_depth"))
     )
     placed = pairs.join(depths, list(PAIR), "left").fillna({"shared_depth": -1})
-    labeled = exists_join(placed, keyed_pairs(equivalences), PAIR, "is_known", unique=True)
+    labeled = exists_join(placed, keyed_pairs(equivalences), PAIR, "is_known", plain_join)
     return labeled.groupBy("shared_depth").agg(*_known_rate())
 
 
@@ -104,7 +104,7 @@ def direct_versus_two_hop(links: DataFrame, equivalences: DataFrame, category: s
     pairs = materialize(_direct_or_known_pairs(links, equivalences, category))
     bridged = shared_groups(pairs.select(*PAIR), memberships, "part")
     flags = ["is_direct", "is_two_hop", "is_known"]
-    tested = exists_join(pairs, bridged, PAIR, "is_two_hop", unique=True).groupBy(*flags).count()
+    tested = exists_join(pairs, bridged, PAIR, "is_two_hop", plain_join).groupBy(*flags).count()
     tested = materialize(tested.withColumnRenamed("count", "pairs"))
     untested = (
         count_distinct_pairs(memberships)
@@ -120,7 +120,7 @@ def audience_normalized_weights(
     """Score each direct pair by its weight over the geometric mean of its parts' audiences."""
     direct = keyed_pairs(filter_category_pair(links, category, category))
     pairs = direct.groupBy(*PAIR).agg(F.max("weight").alias("weight"))
-    pairs = mark_join(pairs, keyed_pairs(equivalences), PAIR, "isfff", unique=True)
+    pairs = mark_join(pairs, keyed_pairs(equivalences), PAIR, "isfff", plain_join)
     audience = audience_by_key(filter_optional_category(log, category))
     for end, name in zip(PAIR, ("users1", "users2")):
         pairs = lookup_join(pairs, audience, end, name, default=0)

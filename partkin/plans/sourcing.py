@@ -9,7 +9,7 @@ from partkin.functions.aggregates import best
 from partkin.functions.text import unquote
 from partkin.operators.counting import count_distinct_by
 from partkin.operators.filters import filter_category_pair, filter_max_weight
-from partkin.operators.joins import attach, exists_join, lookup_join, skew_join
+from partkin.operators.joins import attach, exists_join, lookup_join, plain_join, skew_join
 from partkin.operators.pairs import both_ways, undirected, without_self_pairs
 from partkin.operators.sequences import top_k
 from partkin.plans.keyed import (
@@ -40,7 +40,7 @@ def substitution_matrix(
     direct = filter_max_weight(filter_category_pair(links, category, category), max_weight)
     direct = without_self_pairs(keyed_pairs(direct))
     pairs = direct.groupBy(*PAIR).agg(F.max("weight").alias("weight"))
-    labeled = exists_join(pairs, keyed_pairs(equivalences), PAIR, "is_known", unique=True)
+    labeled = exists_join(pairs, keyed_pairs(equivalences), PAIR, "is_known", plain_join)
     makers = makers_by_key(catalog_raw)
     # Summing over the first part before the second join keeps the two fan-outs from multiplying.
     by_first_maker = (

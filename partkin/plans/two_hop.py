@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from partkin.functions.parts import normalize_part_key
 from partkin.functions.text import or_empty, unquote_or_default, weight_pair
 from partkin.operators.filters import filter_cross_category, filter_max_weight
-from partkin.operators.joins import exists_join, lookup_join, mark_join, skew_join
+from partkin.operators.joins import exists_join, lookup_join, mark_join, plain_join, skew_join
 from partkin.operators.pairs import (
     pairs_within_group,
     shared_groups,
@@ -143,7 +143,7 @@ def pair_evidence(links: DataFrame, equivalences: DataFrame, category: str) -> D
         F.sum(1 / F.log("members")).alias("rarity_score"),
     )
     equivalents = undirected(keyed_pairs(equivalences))
-    return exists_join(evidence, equivalents, PAIR, "is_equivalent", unique=True)
+    return exists_join(evidence, equivalents, PAIR, "is_equivalent", plain_join)
 
 
 def bridge_yield(links: DataFrame, equivalences: DataFrame) -> DataFrame:
@@ -172,7 +172,7 @@ def two_hop_with_manufacturers(
     """Distinct two-hop pairs within the threshold, labeled, once per combination of makers."""
     members = filter_max_weight(keyed_memberships(links, category), max_weight).drop("weight")
     pairs = pairs_within_group(members, "bridge", "part").select(*PAIR).distinct()
-    labeled = mark_join(pairs, keyed_pairs(equivalences), PAIR, "isfff", unique=True)
+    labeled = mark_join(pairs, keyed_pairs(equivalences), PAIR, "isfff", plain_join)
     maker = unquote_or_default("manufacturer").alias("manufacturer")
     makers = keyed_catalog(catalog_raw).select("part_key", maker).distinct()
     return lookup_join(lookup_join(labeled, makers, "part1", "manu1"), makers, "part2", "manu2")

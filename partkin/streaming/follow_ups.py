@@ -79,7 +79,7 @@ def match_follow_ups(
     def timely(pairs: DataFrame) -> DataFrame:
         in_time = pairs.filter((F.col("time2") - F.col("time1")).between(1, limit))
         unreported = in_time.filter(F.col("is_new1") | F.col("is_new2"))
-        return unreported.select("first_id", "second_id", *PAIR)
+        return without_self_pairs(unreported).select("first_id", "second_id", *PAIR)
 
     def paired_directly(quiet: DataFrame) -> DataFrame:
         return skew_join(timely(skew_join(firsts, quiet, _SLOT)), known, PAIR, "left_semi")

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from partkin.operators import joins, pairs
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -43,3 +44,12 @@ def awkward_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of the two sets of tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def salt_eagerly(monkeypatch) -> None:
+    """Limits at which the joins salt and tile a few rows as they would salt and tile billions."""
+    monkeypatch.setattr(joins, "SALT_ABOVE_BYTES", 0)
+    monkeypatch.setattr(joins, "SAMPLE_RATE", 1.0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
+    monkeypatch.setattr(pairs, "TILE_SIDE", 2)

@@ -89,6 +89,22 @@ def test_skew_join_splits_a_key_that_a_plain_join_leaves_in_one_task(spark, how)
         assert share(joins.skew_join(rows, aggregated, "key", how)) < 0.1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_row(spark, salt_eagerly, how):
+    left = spark.createDataFrame([(key, 1) for key in "ab" * 40 + "cd"], "k string, x int")
+    right = spark.createDataFrame([("a", 1), ("a", 2), ("c", 3), ("e", 4)], "k string, y int")
+    salted = joins.salted_join(left, right, "k", how)
+    assert "_salt" in physical_plan(salted)
+    assert_same_rows(salted, left.join(right, "k", how))
+
+
+def test_salting_spreads_copies_of_one_row_even_without_adaptive_execution(spark, salt_eagerly):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id")
+    rows = spark.range(0, 30_000, numPartitions=16).select(key)
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        assert largest_task_share(joins.salted_join(rows, spark.range(30_000), "id")) < 0.1
+
+
 def test_count_distinct_by_counts_null_as_a_value(spark):
     rows = spark.createDataFrame([("k", None), ("k", None), ("k", "v")], "key string, value string")
     assert tuples(count_distinct_by(rows, "key", "value", "n")) == [("k", 2)]

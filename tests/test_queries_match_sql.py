@@ -3,7 +3,7 @@
 import pytest
 
 from partkin.queries import all_queries, equivalent_sql
-from tests.support import assert_same_rows, connect
+from tests.support import assert_same_rows, connect, expected_rows, settings
 
 QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 
@@ -14,3 +14,21 @@ def test_query_matches_its_sql(spark, data_dir, name):
     actual = QUERIES[name](spark, data_dir)
     assert actual.columns == expected.columns
     assert_same_rows(actual, expected.fetchall())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "attach_second_manufacturer",
+        "direct_study_from_files",
+        "relabel_after_group_update",
+        "refresh_direct_study",
+        "label_two_hop_pairs",
+        "expand_equivalence_groups",
+        "build_related_parts",
+        "stream_two_hop_pairs",
+    ],
+)
+def test_query_matches_its_sql_when_salted_and_tiled(spark, awkward_dir, salt_eagerly, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(QUERIES[name](spark, awkward_dir), expected_rows(awkward_dir, name))
