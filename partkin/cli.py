@@ -8,6 +8,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from partkin.jobs import audience, catalog, direct, files, groups, models, stores, studies, two_hop
@@ -50,6 +51,7 @@ JOBS = (
     stores.start_study,
     stores.refresh_study_links,
     stores.refresh_study_catalog,
+    stores.export_store,
     searches.ingest_searches,
     searches.count_unique_users,
     searches.publish_hourly_demand,
@@ -113,8 +115,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     job = arguments.pop("job")
     try:
         report = job(spark or get_session(), **arguments)
-    except (ValueError, FileExistsError, FileNotFoundError) as error:
+    except (ValueError, FileExistsError, FileNotFoundError, SparkRuntimeException) as error:
         print(f"partkin: error: {error}", file=sys.stderr)
         return 2
-    print(json.dumps(report or {}))
+    print(json.dumps(report))
     return 0

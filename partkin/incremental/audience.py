@@ -17,17 +17,18 @@ _PART = ["category", "part_number"]
 def not_yet_stored(searches: DataFrame, snapshot: Snapshot, *tables: str) -> DataFrame:
     """Those of the distinct ``searches`` whose ``search_id`` is in none of the stored ``tables``.
 
-    A redelivered search has the time of its first delivery, so only stored rows from the period
-    of the new ones are read, and the work does not grow with the history.
+    A redelivery is an exact copy, so only stored rows within the ids and times of the new ones
+    matter. Parquet statistics skip the others, and the work hardly grows with the history.
     """
     stored = [snapshot.read(table) for table in tables if table in snapshot.tables]
     if not stored:
         return searches
-    micros = F.unix_micros("search_ts")
-    period = searches.agg(F.min(micros), F.max(micros)).fillna(0).first()
-    in_period = F.col("search_ts").between(*[F.timestamp_micros(F.lit(end)) for end in period])
+    ids, micros = F.col("search_id"), F.unix_micros("search_ts")
+    bounds = searches.agg(F.min(ids), F.max(ids), F.min(micros), F.max(micros)).fillna(0).first()
+    period = [F.timestamp_micros(F.lit(end)) for end in bounds[2:]]
+    may_match = ids.between(*bounds[:2]) & F.col("search_ts").between(*period)
     for table in stored:
-        searches = searches.join(table.filter(in_period), "search_id", "left_anti")
+        searches = searches.join(table.filter(may_match), "search_id", "left_anti")
     return searches
 
 

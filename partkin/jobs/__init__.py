@@ -1,7 +1,7 @@
 """Entry points from input paths to an output folder.
 
 Every job checks its arguments first, refuses to write into a folder that exists, and returns its
-counters, which it also leaves in the output as ``_report.json``. Invalid input lines go to
-``_quarantine`` in the output with a reason; with ``strict`` the first one fails the job instead.
+counters, which it also leaves in the output as ``_report.json``. Invalid lines of a raw delivery go
+to ``_quarantine`` in the output with a reason; with ``strict`` the first one fails the job instead.
 Wherever a job reads text, a Parquet table will do as well.
 """

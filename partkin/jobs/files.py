@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from partkin import schemas
+from partkin.operators.parallelism import fill_cores
 from partkin.plans.links import check_link_lines
 from partkin.sources.named import check_named_table, write_named_table
 from partkin.sources.quarantine import accepted, quarantine, reject_where
@@ -45,7 +46,7 @@ def export_search_log(
     require_new(spark, output)
     checked = check_named_table(spark, log, schemas.SEARCH_LOG)
     checked = reject_where(checked, breaks_format(schemas.SEARCH_LOG), "separator_in_value")
-    searches = accepted(checked).select(*schemas.SEARCH_LOG.names)
+    searches = fill_cores(accepted(checked).select(*schemas.SEARCH_LOG.names))
     written = write_named_table(searches, output, "tsv", codec)
     rejected = quarantine(checked, output, "searches")
     return finish(spark, output, searches=written, rejected_searches=rejected)

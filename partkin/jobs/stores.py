@@ -1,6 +1,7 @@
 """Loads that keep stored results current, taking paths so that a scheduler can run them.
 
-Link lines come as a Parquet table of ``line_id``, ``delivery_date`` and ``raw_line``.
+Link lines come as a Parquet table of ``line_id``, ``delivery_date`` and ``raw_line``. What a
+store is started from must be clean: an invalid line fails the load.
 """
 
 from __future__ import annotations
@@ -12,10 +13,29 @@ from partkin.arguments import require_integer, require_text
 from partkin.incremental import audience, labels, study
 from partkin.incremental import catalog as stored_catalog
 from partkin.incremental import links as summary
-from partkin.sources.named import read_named_table
-from partkin.sources.results import Report
+from partkin.sources.named import read_named_table, write_named_table
+from partkin.sources.results import Report, finish, require_new
 from partkin.sources.store import Store
 from partkin.sources.text import read_lines, read_tsv
+from partkin.streaming import follow_ups, searches, sessions, spikes
+from partkin.streaming import links as link_streams
+
+READERS = {
+    "link-summary": summary.read_summary,
+    "catalog": stored_catalog.read_catalog,
+    "audience": audience.read_counts,
+    "labels": labels.read_pairs,
+    "flips": labels.read_flips,
+    "study": study.read_study,
+    "searches": searches.read_searches,
+    "unique-users": searches.read_unique_users,
+    "hourly-demand": searches.read_hourly_demand,
+    "sessions": sessions.read_sessions,
+    "follow-ups": follow_ups.read_follow_ups,
+    "spikes": spikes.read_alerts,
+    "labeled-links": link_streams.read_labeled_pairs,
+    "two-hop-pairs": link_streams.read_two_hop_pairs,
+}
 
 
 def _link_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -90,3 +110,14 @@ def refresh_study_links(spark: SparkSession, lines: str, store: str, *, name: st
 def refresh_study_catalog(spark: SparkSession, export: str, store: str, *, name: str) -> Report:
     """Bring the stored direct study up to date with a new full catalog export."""
     return study.load_catalog(Store(spark, store), name, export)
+
+
+def export_store(
+    spark: SparkSession, store: str, output: str, *, content: str, file_format: str = "parquet"
+) -> Report:
+    """Write a store's current content as an ordinary table, for tools other than this one."""
+    if content not in READERS:
+        raise ValueError(f"content must be one of {', '.join(READERS)}")
+    require_new(spark, output)
+    rows = write_named_table(READERS[content](Store(spark, store)), output, file_format)
+    return finish(spark, output, rows=rows)

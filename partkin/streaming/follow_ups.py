@@ -12,6 +12,7 @@ from partkin.operators.joins import attach, skew_join
 from partkin.operators.pairs import tiled_join, without_self_pairs
 from partkin.plans.keyed import known_pairs
 from partkin.schemas import PAIR
+from partkin.sources.results import Report
 from partkin.sources.scratch import materialize, materialize_counted, scratch_scope
 from partkin.sources.store import Load, Store
 from partkin.sources.text import read_tsv
@@ -32,7 +33,7 @@ def detect_follow_ups(
     within_minutes: int = 30,
     slack_minutes: int = lateness.DEFAULT_SLACK_MINUTES,
     every: str | None = None,
-) -> None:
+) -> Report:
     """Store every two searches of a visitor of which the later can replace the earlier.
 
     Searches that may still find a partner are carried into the next batch, and a match is stored
@@ -55,7 +56,7 @@ def detect_follow_ups(
     with scratch_scope(spark):
         listed = read_tsv(spark, equivalences, schemas.EQUIVALENCE_PAIRS)
         known = materialize(without_self_pairs(known_pairs(listed)))
-        runner.run(spark, runner.into_store(stream, Store(spark, store), change), every=every)
+        return runner.run(spark, runner.into_store(stream, store, change), every=every)
 
 
 def read_follow_ups(store: Store) -> DataFrame:

@@ -14,6 +14,7 @@ from partkin.plans.direct import label_direct_pairs
 from partkin.plans.links import check_link_lines
 from partkin.schemas import PAIR
 from partkin.sources.quarantine import accepted, rejected
+from partkin.sources.results import Report
 from partkin.sources.scratch import materialize
 from partkin.sources.store import Load, Store
 from partkin.sources.text import read_tsv
@@ -35,7 +36,7 @@ def label_arriving_links(
     category1: str,
     category2: str,
     every: str | None = None,
-) -> None:
+) -> Report:
     """Validate arriving link lines, and store those between two categories with their label."""
     require_text(category1=category1, category2=category2)
     listed = read_tsv(spark, equivalences, schemas.EQUIVALENCE_PAIRS)
@@ -45,7 +46,7 @@ def label_arriving_links(
         load.append("labeled_pairs", labeled.select("line_id", *schemas.SLIM_PAIRS.names))
 
     lines = runner.read_inbox(spark, inbox, schemas.RELATED_LINES)
-    runner.run(spark, runner.into_store(lines, Store(spark, store), change), every=every)
+    return runner.run(spark, runner.into_store(lines, store, change), every=every)
 
 
 def read_labeled_pairs(store: Store) -> DataFrame:
@@ -55,7 +56,7 @@ def read_labeled_pairs(store: Store) -> DataFrame:
 
 def announce_two_hop_pairs(
     spark: SparkSession, inbox: str, store: str, *, category: str, every: str | None = None
-) -> None:
+) -> Report:
     """Store each two-hop pair once, when arriving links first give its parts a common bridge.
 
     Only a bridge's new members are paired, with each other and with its earlier ones. Deliveries
@@ -84,7 +85,7 @@ def announce_two_hop_pairs(
         load.append("two_hop_pairs", both_ways(pairs).select("bridge", *PAIR, found_on))
 
     lines = runner.read_inbox(spark, inbox, schemas.RELATED_LINES)
-    runner.run(spark, runner.into_store(lines, Store(spark, store), change), every=every)
+    return runner.run(spark, runner.into_store(lines, store, change), every=every)
 
 
 def read_two_hop_pairs(store: Store) -> DataFrame:

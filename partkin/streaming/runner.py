@@ -36,11 +36,12 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame
 
 def into_store(
     stream: DataFrame,
-    store: Store,
+    path: str,
     change: Callable[[Load, DataFrame], Report | None],
     output_mode: str = "append",
 ) -> DataStreamWriter:
-    """A writer that applies each micro-batch to ``store`` through ``change``, as one load."""
+    """A writer that applies each micro-batch through ``change`` as a load of the store."""
+    store = Store(stream.sparkSession, path)
 
     def write(batch: DataFrame, number: int) -> None:
         name = f"batch-{number}"
@@ -51,13 +52,13 @@ def into_store(
             store.apply(name, lambda load: change(load, batch))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
-    return writer.option("checkpointLocation", f"{store.path}/_checkpoints/store")
+    return writer.option("checkpointLocation", f"{path}/_checkpoints/store")
 
 
-def into_folder(stream: DataFrame, store: Store, name: str) -> DataStreamWriter:
+def into_folder(stream: DataFrame, path: str, name: str) -> DataStreamWriter:
     """A writer that appends the stream to the Parquet folder ``name`` beside the store's loads."""
-    writer = stream.writeStream.format("parquet").option("path", f"{store.path}/{name}")
-    return writer.option("checkpointLocation", f"{store.path}/_checkpoints/{name}")
+    writer = stream.writeStream.format("parquet").option("path", f"{path}/{name}")
+    return writer.option("checkpointLocation", f"{path}/_checkpoints/{name}")
 
 
 def first_sightings(stream: DataFrame, key: Sequence[str], *also: Column) -> DataFrame:
@@ -72,19 +73,25 @@ def first_sightings(stream: DataFrame, key: Sequence[str], *also: Column) -> Dat
     return clocked.groupBy(*key).agg(is_new, *also).filter("_is_new").drop("_is_new")
 
 
-def run(spark: SparkSession, *writers: DataStreamWriter, every: str | None = None) -> None:
-    """Run the writers until their input is used up or, given an interval, until one fails."""
+def run(spark: SparkSession, *writers: DataStreamWriter, every: str | None = None) -> Report:
+    """Run the writers until their input is used up or, given an interval, until they are stopped.
+
+    The report names the first writer's ``last_batch``, or None if it found nothing new.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    running: list[StreamingQuery] = []
+    queries: list[StreamingQuery] = []
     try:
         with _streaming_defaults(spark):
             for writer in writers:
-                running.append(writer.trigger(**trigger).start())
+                queries.append(writer.trigger(**trigger).start())
+        running = queries
         while running:
             running = [query for query in running if not _has_ended(query)]
     finally:
-        for query in running:
+        for query in queries:
             query.stop()
+    batches = [progress.batchId for progress in queries[0].recentProgress if progress.numInputRows]
+    return {"last_batch": max(batches, default=None)}
 
 
 def _has_ended(query: StreamingQuery) -> bool:

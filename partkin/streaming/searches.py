@@ -12,6 +12,7 @@ from partkin.incremental.audience import not_yet_stored
 from partkin.operators.filters import filter_optional_category
 from partkin.plans.keyed import with_part_key
 from partkin.schemas import SEARCH_LOG, VISITOR
+from partkin.sources.results import Report
 from partkin.sources.scratch import materialize
 from partkin.sources.store import Load, Store
 from partkin.streaming import runner
@@ -23,7 +24,7 @@ _MEASURES = ("searches", "users", "parts_searched")
 
 def ingest_searches(
     spark: SparkSession, inbox: str, store: str, *, every: str | None = None
-) -> None:
+) -> Report:
     """Append each arriving search to a clean table once; set those without a key aside.
 
     A search may be delivered again at any distance in time, so it is looked up in the stored
@@ -40,7 +41,7 @@ def ingest_searches(
         load.append("quarantine", unusable.withColumn("reason", F.lit("empty_key")))
 
     log = runner.read_inbox(spark, inbox, SEARCH_LOG)
-    runner.run(spark, runner.into_store(log, Store(spark, store), change), every=every)
+    return runner.run(spark, runner.into_store(log, store, change), every=every)
 
 
 def read_searches(store: Store) -> DataFrame:
@@ -55,7 +56,7 @@ def count_unique_users(
     *,
     category: str | None = None,
     every: str | None = None,
-) -> None:
+) -> Report:
     """Keep the exact number of distinct visitors of each part number up to date.
 
     Exactness for all time needs one state entry per number and visitor. The state is partitioned
@@ -68,7 +69,7 @@ def count_unique_users(
     log = filter_optional_category(runner.read_inbox(spark, inbox, SEARCH_LOG), category)
     visits = log.select(*filled("part_number"), visitor_digest())
     stream = runner.first_sightings(visits, visits.columns)
-    runner.run(spark, runner.into_store(stream, Store(spark, store), change, "update"), every=every)
+    return runner.run(spark, runner.into_store(stream, store, change, "update"), every=every)
 
 
 def read_unique_users(store: Store) -> DataFrame:
@@ -87,7 +88,7 @@ def publish_hourly_demand(
     *,
     slack_minutes: int = DEFAULT_SLACK_MINUTES,
     every: str | None = None,
-) -> None:
+) -> Report:
     """Keep searches, visitors and parts per hour and category; write late rows to ``late``.
 
     Streams have no exact distinct count, so each search is cut into the three things to count,
@@ -109,9 +110,9 @@ def publish_hourly_demand(
         .filter(F.length("value") > 0)
         .withWatermark("hour_start", f"{60 + LATE_AFTER_MINUTES + slack_minutes} minutes")
     )
-    new_items, target = runner.first_sightings(items, items.columns), Store(spark, store)
-    hours = runner.into_store(new_items, target, change, "update")
-    runner.run(spark, hours, runner.into_folder(log.filter(is_late()), target, "late"), every=every)
+    hours = runner.into_store(runner.first_sightings(items, items.columns), store, change, "update")
+    late_rows = runner.into_folder(log.filter(is_late()), store, "late")
+    return runner.run(spark, hours, late_rows, every=every)
 
 
 def read_hourly_demand(store: Store) -> DataFrame:

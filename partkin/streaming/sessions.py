@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from partkin.functions.utc import MINUTE, time_slot
 from partkin.operators.joins import skew_join
 from partkin.schemas import SEARCH_LOG, VISITOR
+from partkin.sources.results import Report
 from partkin.sources.store import Load, Store
 from partkin.streaming import lateness, runner
 
@@ -25,7 +26,7 @@ def track_sessions(
     gap_minutes: int = 30,
     slack_minutes: int = lateness.DEFAULT_SLACK_MINUTES,
     every: str | None = None,
-) -> None:
+) -> Report:
     """Store each visitor's sessions, which end at a pause of more than ``gap_minutes``."""
     gap = gap_minutes * MINUTE
 
@@ -46,7 +47,7 @@ def track_sessions(
 
     log = lateness.on_time(runner.read_inbox(spark, inbox, SEARCH_LOG))
     stream = log.drop("part_number", "category")
-    runner.run(spark, runner.into_store(stream, Store(spark, store), change), every=every)
+    return runner.run(spark, runner.into_store(stream, store, change), every=every)
 
 
 def read_sessions(store: Store) -> DataFrame:

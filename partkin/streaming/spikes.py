@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from partkin.functions.utc import DAY, MINUTE, utc_day_number
 from partkin.functions.visitors import visitor_digest
 from partkin.schemas import SEARCH_LOG
+from partkin.sources.results import Report
 from partkin.sources.scratch import materialize, observed
 from partkin.sources.store import Load, Store
 from partkin.streaming import lateness, runner
@@ -23,7 +24,7 @@ def alert_on_spikes(
     min_users: int = 5,
     slack_minutes: int = lateness.DEFAULT_SLACK_MINUTES,
     every: str | None = None,
-) -> None:
+) -> Report:
     """Store an alert, once, for each key and day with more visitors than the week before.
 
     A day is closed when no search that counts can still arrive for it.
@@ -37,7 +38,8 @@ def alert_on_spikes(
         added = materialize(added.drop("logged_ts"), spark)
         horizon = lateness.advance_horizon(load, seen.get["logged"], slack_minutes)
         counts = added.unionByName(load.read("recent_days", like=added))
-        _close_days(load, counts, horizon // DAY, min_users)
+        load.notes["min_users"] = min_users
+        _close_days(load, counts, horizon // DAY)
 
     searches = lateness.on_time(runner.read_inbox(spark, inbox, SEARCH_LOG))
     day_start = F.timestamp_micros(utc_day_number("search_ts") * DAY).alias("day_start")
@@ -49,16 +51,17 @@ def alert_on_spikes(
     )
     logged = F.max("logged_ts").alias("logged_ts")
     stream = runner.first_sightings(visits, ["part_key", "day_start", "visitor"], logged)
-    runner.run(spark, runner.into_store(stream, Store(spark, store), change, "update"), every=every)
+    return runner.run(spark, runner.into_store(stream, store, change, "update"), every=every)
 
 
-def close_open_days(spark: SparkSession, store: str, *, min_users: int = 5) -> None:
+def close_open_days(spark: SparkSession, store: str) -> Report:
     """Declare that the log has ended, so that the alerts of its last days are stored as well."""
     target = Store(spark, store)
     counts = target.read("recent_days")
     last = counts.agg(F.max("day")).first()[0]
-    if last is not None:
-        target.apply(f"end-{last}", lambda load: _close_days(load, counts, last + 1, min_users))
+    if last is None:
+        return {}
+    return target.apply(f"end-{last}", lambda load: _close_days(load, counts, last + 1))
 
 
 def read_alerts(store: Store) -> DataFrame:
@@ -66,7 +69,7 @@ def read_alerts(store: Store) -> DataFrame:
     return store.read("alerts")
 
 
-def _close_days(load: Load, counts: DataFrame, first_open_day: int, min_users: int) -> None:
+def _close_days(load: Load, counts: DataFrame, first_open_day: int) -> None:
     """Alert on the days that have closed since the last load, and keep a week of counts."""
     closed_before = load.notes.get("first_open_day", lateness.BEFORE_ALL // DAY)
     load.notes["first_open_day"] = first_open_day = max(first_open_day, closed_before)
@@ -75,7 +78,8 @@ def _close_days(load: Load, counts: DataFrame, first_open_day: int, min_users: i
     alerts = (
         days.withColumn("week_before", F.coalesce(F.sum("users").over(week), F.lit(0)))
         .filter(F.col("day").between(closed_before, first_open_day - 1))
-        .filter((F.col("users") >= min_users) & (F.col("users") > F.col("week_before")))
+        .filter(F.col("users") >= load.notes["min_users"])
+        .filter(F.col("users") > F.col("week_before"))
     )
     search_day = F.date_from_unix_date("day").alias("search_day")
     load.append("alerts", alerts.select("part_key", search_day, "users", "week_before"))

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from partkin.graph import chains, communities, components, levels, pagerank
+from partkin.graph import chains, components, levels, pagerank
 from partkin.operators.pairs import both_ways
 from partkin.queries import graph as queries
 from tests.support import assert_same_rows, sql_rows, tuples, write_tables
@@ -104,12 +104,15 @@ def test_levels_are_unchanged_by_pruning_the_arcs(spark):
     assert_same_rows(found.drop("via"), list(all_distances(edges)["HUB"].items()))
 
 
-def test_cliques_joined_by_one_link_are_separate_communities(spark):
+def test_cliques_joined_by_one_link_or_only_by_junk_are_separate_communities(spark, tmp_path):
     cliques = [[f"{name}{n}" for n in range(6)] for name in "ABC"]
-    edges = [pair for clique in cliques for pair in combinations(clique, 2)] + [("A5", "B5")]
-    found = communities.communities(spark.createDataFrame(edges, PAIRS))
-    expected = [(part, clique[0], 6) for clique in cliques for part in clique]
-    assert_same_rows(found.drop("degree"), expected)
+    pairs = [pair for clique in cliques for pair in combinations(clique, 2)] + [("A5", "B5")]
+    pairs += [("a-1", "a 0"), ("A0", "a0"), ("A0", None), (None, "C0"), ("C0", "--"), ("X", "x")]
+    links = [(*pair, None, None, "") for pair in pairs]
+    found = queries.part_communities(spark, write_tables(tmp_path, related_parts=links))
+    degrees = {"A5": 6, "B5": 6}
+    expected = [(part, degrees.get(part, 5), clique[0], 6) for clique in cliques for part in clique]
+    assert_same_rows(found, expected)
 
 
 def test_communities_are_dense_well_named_and_repeatable(spark, sample_dir):

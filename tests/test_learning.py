@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,70 @@ def record(number, maker="Acme", kind=None):
     return number, kind, None, None, maker, None, None, None
 
 
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory) -> str:
+    """Made-up tables with one plain pattern for each model to find, and a few unusable rows.
+
+    Sixty families of four parts fall into eight classes. A family's parts are linked and
+    equivalent, and are searched together by visitors who keep to one class.
+    """
+    families = [[f"{'ABCDEFGH'[n % 8] * 2}{n:03}-{end}" for end in "WXYZ"] for n in range(60)]
+    siblings = [pair for family in families for pair in combinations(family, 2)]
+    strangers = [(a[n], b[n]) for a, b in zip(families, families[8:]) for n in range(2)]
+    links = [(a, b, None, a[0], b[0]) for a, b in siblings + strangers]
+    catalog = [record(part, kind=part[0]) for family in families for part in family]
+    visits = [
+        (part, str(visitor))
+        for visitor in range(32)
+        for family in families[visitor % 8 :: 8]
+        for part in family
+        if part != families[visitor % 8][visitor // 8]
+    ]
+    times = [START + timedelta(minutes=n) for n in range(len(visits))]
+    log = [(n, t, t, v[0], v[0][0], None, v[1]) for n, (t, v) in enumerate(zip(times, visits))]
+    later = START + timedelta(days=90)
+    log += [log[0], (-1, START, START, "--", "", None, "0"), (-2, later, later, "x", None, "", "")]
+    return write_tables(
+        tmp_path_factory.mktemp("planted"),
+        related_parts=[*links, links[0], (None,) * 5, ("--", "AA000-W", 1, "A", "A")],
+        equivalence_pairs=[*siblings, (None, "AA000-W")],
+        catalog_raw=[*catalog, record(None), record('"<b>cc999-w</b>"', None, '""')],
+        search_log=log,
+    )
+
+
+def test_planted_equivalents_outrank_strangers(spark, planted_dir):
+    held_out = queries.predict_pair_equivalence(spark, planted_dir).filter("held_out").toPandas()
+    by_label = held_out.groupby("is_equivalent").score
+    assert by_label.min()[True] > by_label.max()[False]
+
+
+def test_planted_classes_are_read_from_the_series(spark, planted_dir):
+    rows = queries.predict_missing_class(spark, planted_dir).collect()
+    predicted = {row.part_key: row.predicted_class for row in rows}
+    assert "CC999W" in predicted
+    assert predicted == {key: key[0] for key in predicted}
+
+
+def test_the_one_missing_sibling_is_recommended_first(spark, planted_dir):
+    first = queries.recommend_parts(spark, planted_dir).filter("place = 1")
+    missing = [f"{'ABCDEFGH'[n % 8] * 2}{n % 8:03}{'WXYZ'[n // 8]}" for n in range(32)]
+    assert_same_rows(first, [("", str(n), 1, key) for n, key in enumerate(missing)])
+
+
+def test_parts_of_one_planted_family_lie_closer_than_those_of_other_classes(spark, planted_dir):
+    vectors = dict(tuples(queries.part_embeddings(spark, planted_dir)))
+    closeness = {(a, b): np.dot(vectors[a], vectors[b]) for a, b in combinations(vectors, 2)}
+    siblings = [value for (a, b), value in closeness.items() if a[:5] == b[:5]]
+    assert min(siblings) > max(value for (a, b), value in closeness.items() if a[0] != b[0])
+
+
+def test_each_planted_class_of_visitors_is_a_segment(spark, planted_dir):
+    rows = queries.visitor_segments(spark, planted_dir).collect()
+    assert len({row.segment for row in rows}) == 8
+    assert [row.distance for row in rows] == pytest.approx([0] * 32, abs=1e-6)
+
+
 def test_every_related_pair_is_scored(spark, awkward_dir):
     pairs = """
         SELECT DISTINCT least(key1, key2), greatest(key1, key2), e.key1 IS NOT NULL

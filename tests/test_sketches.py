@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from partkin.plans import sketches
 from partkin.queries import sketches as queries
 from partkin.schemas import RELATED_PARTS
-from tests.support import assert_same_rows, sql_rows, tuples
+from tests.support import assert_same_rows, sql_rows, tuples, write_tables
 
 
 def assert_close_counts(estimated, exact):
@@ -111,3 +111,7 @@ def test_reach_through_two_overlapping_hubs(spark):
         ("MCU", str(n), *((2, 10_000) if 4000 <= n < 6000 else (1, 6000))) for n in range(10_000)
     ]
     assert_close_counts(sketches.two_hop_reach(spark.createDataFrame(rows, RELATED_PARTS)), exact)
+
+
+def test_an_empty_log_has_no_most_searched_parts(spark, tmp_path):
+    assert queries.approx_most_searched_parts(spark, write_tables(tmp_path)).collect() == []

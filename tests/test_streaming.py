@@ -1,12 +1,15 @@
 """Streaming jobs under restarts, crashes and batch boundaries in awkward places."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from itertools import count, permutations
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from partkin.jobs.stores import export_store
 from partkin.queries import all_queries
 from partkin.schemas import EQUIVALENCE_PAIRS, SEARCH_LOG
 from partkin.sources import results
@@ -164,3 +167,27 @@ def test_running_a_stream_leaves_the_session_settings_alone(spark, deliver, stor
     before = spark.conf.getAll
     searches.count_unique_users(spark, deliver(search(1, 0)), store.path)
     assert spark.conf.getAll == before
+
+
+def test_a_running_job_picks_up_files_as_they_come(spark, deliver, store, tmp_path):
+    with ThreadPoolExecutor() as pool:
+        inbox = deliver(search(1, 0))
+        job = pool.submit(searches.count_unique_users, spark, inbox, store.path, every="1 second")
+        try:
+            wait_for_load(store, "batch-0")
+            deliver(search(2, 1), search(3, 1, agent="other"))
+            wait_for_load(store, "batch-1")
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result() == {"last_batch": 1}
+    export_store(spark, store.path, f"{tmp_path}/out", content="unique-users")
+    assert tuples(spark.read.parquet(f"{tmp_path}/out")) == [("A", 2)]
+
+
+def wait_for_load(store: Store, name: str) -> None:
+    deadline = time.monotonic() + 60
+    while not store.has_load(name):
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
