@@ -62,12 +62,17 @@ def global_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return ordered.join(F.broadcast(offsets), "_range").select(*rows.columns, rank.alias(name))
 
 
-def repeat_rows(rows: DataFrame, copies: str, number: str = "_copy") -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, copies: str, number: str = "_copy", in_place: bool = False
+) -> DataFrame:
     """Each row ``copies`` times (at least once), the copies numbered from 1.
 
-    The numbers are generated in chunks, so no array grows with the count.
+    The numbers are generated in chunks, so no array grows with the count. The chunks are spread
+    over all tasks, unless the copies have to stay ``in_place``.
     """
     starts = F.sequence(F.lit(1).cast("long"), F.col(copies).cast("long"), F.lit(_CHUNK))
     chunks = rows.withColumn("_start", F.explode(starts))
+    if not in_place:
+        chunks = chunks.repartition(*chunks.columns)
     last = F.least(F.col("_start") + (_CHUNK - 1), F.col(copies))
     return chunks.withColumn(number, F.explode(F.sequence("_start", last))).drop("_start")

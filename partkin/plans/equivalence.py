@@ -14,7 +14,6 @@ from partkin.operators.pairs import (
     undirected,
     without_self_pairs,
 )
-from partkin.operators.sequences import repeat_rows
 from partkin.plans.keyed import class_filings, keyed_pairs, null_as_empty, usual_classes
 from partkin.schemas import PAIR
 from partkin.sources.quarantine import OK, accepted
@@ -61,22 +60,15 @@ def with_group_digest(groups: DataFrame) -> DataFrame:
 def group_memberships(groups: DataFrame) -> DataFrame:
     """Distinct rows of ``part_key`` and the ``digest`` of a group that holds it."""
     member = F.explode("members").alias("part_key")
-    return with_group_digest(_members_fixed(groups)).select(member, "digest").distinct()
-
-
-def _members_fixed(groups: DataFrame) -> DataFrame:
-    return groups.withColumn("members", computed_once(F.col("members")))
+    return with_group_digest(groups).select(member, "digest").distinct()
 
 
 def expand_groups(groups: DataFrame) -> DataFrame:
     """Every ordered pair of different members, once for each line that holds it."""
-    lines = groups.groupBy("group_id", "members").agg(F.count("*").alias("copies"))
-    line = ["digest", "group_id", "copies"]
-    members = with_group_digest(_members_fixed(lines)).select(
-        *line, F.explode("members").alias("part")
-    )
-    pairs = pairs_within_group(members, line, "part")
-    return repeat_rows(pairs, "copies").select(*PAIR, "group_id")
+    # Neither ids nor text tell lines apart. These numbers do, and are fixed once written.
+    lines = groups.withColumn("line", F.monotonically_increasing_id())
+    members = materialize(lines.select("line", "group_id", F.explode("members").alias("part")))
+    return pairs_within_group(members, ["line", "group_id"], "part").select(*PAIR, "group_id")
 
 
 def pairs_in_one_group(pairs: DataFrame, groups: DataFrame) -> DataFrame:

@@ -188,4 +188,5 @@ def write_sorted_shards(rows: DataFrame, path: str, shards: int, codec: str | No
     line = _to_line(rows.schema)
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     ordered = counted.repartition(shards, line).sortWithinPartitions(line)
-    return write_tsv(repeat_rows(ordered, "_copies").select(*rows.columns), path, codec)
+    repeated = repeat_rows(ordered, "_copies", in_place=True)
+    return write_tsv(repeated.select(*rows.columns), path, codec)
