@@ -5,33 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partkin.incremental.redeliveries import new_searches
 from partkin.plans.keyed import null_as_empty
 from partkin.schemas import SEARCH_LOG, VISITOR
 from partkin.sources.results import Report
-from partkin.sources.scratch import materialize
-from partkin.sources.store import Load, Snapshot, Store
+from partkin.sources.store import Load, Store
 
 _PART = ["category", "part_number"]
 
 
-def not_yet_stored(searches: DataFrame, snapshot: Snapshot, *tables: str) -> DataFrame:
-    """Those of the distinct ``searches`` whose ``search_id`` is in none of the stored ``tables``.
-
-    A redelivery is an exact copy, so only stored rows within the ids and times of the new ones
-    matter. Parquet statistics skip the others, and the work hardly grows with the history.
-    """
-    stored = [snapshot.read(table) for table in tables if table in snapshot.tables]
-    if not stored:
-        return searches
-    ids, micros = F.col("search_id"), F.unix_micros("search_ts")
-    bounds = searches.agg(F.min(ids), F.max(ids), F.min(micros), F.max(micros)).fillna(0).first()
-    period = [F.timestamp_micros(F.lit(end)) for end in bounds[2:]]
-    may_match = ids.between(*bounds[:2]) & F.col("search_ts").between(*period)
-    for table in stored:
-        searches = searches.join(table.filter(may_match), "search_id", "left_anti")
-    return searches
-
-
 def _totals(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*_PART).agg(
         F.sum("users").alias("users"),
@@ -50,7 +32,7 @@ def load_batch(store: Store, name: str, log: DataFrame) -> Report:
 
     def change(load: Load) -> None:
         batch = null_as_empty(log.select(*SEARCH_LOG.names))
-        fresh = materialize(not_yet_stored(batch.distinct(), load, "search_ids"))
+        fresh = new_searches(batch, load, "search_ids")
         load.append("search_ids", fresh.select("search_id", "search_ts"))
         visits = fresh.select(*_PART, *VISITOR).distinct()
         unseen = visits.join(load.read("visits", like=visits), visits.columns, "left_anti")

@@ -21,7 +21,7 @@ _VISIT = ["visitor", "part_key"]
 WINDOW = 4
 # The least share of a key's visitors for which a rule must hold. The shares of a key's rules sum
 # to at most twice the window, so even the most popular key has few rules.
-MIN_CONFIDENCE = 0.03
+MIN_CONFIDENCE = 0.06
 # Visitors added to each key's audience, so that a rule seen once is not taken as certain.
 PRIOR_VISITORS = 3
 

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partkin.functions.utc import MINUTE
-from partkin.incremental.audience import not_yet_stored
+from partkin.incremental.redeliveries import new_searches
 from partkin.plans.keyed import with_part_key
-from partkin.sources.scratch import materialize, materialize_measured
+from partkin.sources.scratch import observed
 from partkin.sources.store import Load
 
 LATE_AFTER_MINUTES = 60
@@ -73,13 +73,13 @@ def take_new_searches(load: Load, batch: DataFrame, slack_minutes: int) -> tuple
 
     A new search from before the old horizon belongs to results that are final, so it is an error.
     """
-    arrived = materialize(batch, load.spark)
-    searches, seen = materialize_measured(
-        not_yet_stored(arrived.distinct(), load, "search_ids"),
-        earliest=F.min(F.unix_micros("search_ts")),
+    searches = new_searches(batch, load, "search_ids")
+    ids, seen = observed(
+        searches.select("search_id", "search_ts", "logged_ts"),
+        overdue=F.count_if(F.unix_micros("search_ts") < load.notes.get("horizon", BEFORE_ALL)),
         logged=latest_logged(),
     )
-    if seen["earliest"] is not None and seen["earliest"] < load.notes.get("horizon", BEFORE_ALL):
+    load.append("search_ids", ids.drop("logged_ts"))
+    if seen.get["overdue"]:
         raise OutOfOrderError
-    load.append("search_ids", searches.select("search_id", "search_ts"))
-    return searches, advance_horizon(load, seen["logged"], slack_minutes)
+    return searches, advance_horizon(load, seen.get["logged"], slack_minutes)

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from partkin.functions.text import filled
 from partkin.functions.utc import utc_hour
 from partkin.functions.visitors import visitor_digest
-from partkin.incremental.audience import not_yet_stored
+from partkin.incremental.redeliveries import new_searches
 from partkin.operators.filters import filter_optional_category
 from partkin.plans.keyed import with_part_key
 from partkin.schemas import SEARCH_LOG, VISITOR
 from partkin.sources.results import Report
-from partkin.sources.scratch import materialize
 from partkin.sources.store import Load, Store
 from partkin.streaming import runner
 from partkin.streaming.lateness import DEFAULT_SLACK_MINUTES, LATE_AFTER_MINUTES, is_late, on_time
@@ -32,8 +31,7 @@ def ingest_searches(
     """
 
     def change(load: Load, batch: DataFrame) -> None:
-        arrived = materialize(with_part_key(batch.distinct()), spark)
-        fresh = not_yet_stored(arrived, load, "searches", "quarantine")
+        fresh = new_searches(with_part_key(batch), load, "searches", "quarantine")
         has_key = F.col("part_key") != ""
         columns = ["search_id", "search_ts", "part_key", "category", *VISITOR]
         load.append("searches", fresh.filter(has_key).select(*columns, is_late().alias("is_late")))
