@@ -19,20 +19,23 @@ from partkin.sources.scratch import materialize
 # An HLL sketch of 2^14 registers errs by 0.8% and takes at most 16 KB, far less for few values.
 HLL_BITS = 14
 
-# Sketches of the scan tasks are merged in this many tasks before the last merge.
+# A hot key's task merges one sketch from every scan task, so the scan has at most this many.
+_SCAN_TASKS = 20_000
+# Frequent-items sketches are larger, and are merged in this many tasks before the last merge.
 _MERGE_TASKS = 256
 
 
 def approx_unique_users_per_part(log: DataFrame, bits: int = HLL_BITS) -> DataFrame:
     """Estimated distinct visitors of every category and key, in a single shuffle of sketches."""
     sketch = F.hll_sketch_agg(F.xxhash64(visitor_key()), bits)
-    parts = keyed_searches(log).groupBy("category", "part_key")
+    parts = keyed_searches(log).coalesce(_SCAN_TASKS).groupBy("category", "part_key")
     return parts.agg(distinct_estimate(sketch).alias("users"))
 
 
 def daily_audience_sketches(log: DataFrame, bits: int = HLL_BITS) -> DataFrame:
     """One ``sketch`` of the visitors for each UTC day and category."""
-    days = log.groupBy(utc_date("search_ts").alias("search_day"), *filled("category"))
+    day = utc_date("search_ts").alias("search_day")
+    days = log.coalesce(_SCAN_TASKS).groupBy(day, *filled("category"))
     return days.agg(F.hll_sketch_agg(F.xxhash64(visitor_key()), bits).alias("sketch"))
 
 
@@ -58,6 +61,7 @@ def weight_quantiles(links: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     quantiles = F.percentile_approx("weight", [0.5, 0.9, 0.99], math.ceil(1 / rank_error))
     return (
         links.filter(F.col("weight").isNotNull())
+        .coalesce(_SCAN_TASKS)
         .groupBy(*filled("category1", "category2"))
         .agg(
             F.count("*").alias("edge_rows"),
