@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partkin.sources import files
-from partkin.sources.quarantine import accepted
+from partkin.sources.quarantine import accepted, reject_where
 from partkin.sources.scratch import observed
-from partkin.sources.text import check_typed, parse_fields, read_lines, read_overflow, write_tsv
+from partkin.sources.text import (
+    check_typed,
+    names_the_fields,
+    parse_fields,
+    read_lines,
+    read_overflow,
+    write_tsv,
+)
 
 FORMATS = ("parquet", "tsv")
 
@@ -32,11 +39,18 @@ def write_named_table(
 
 
 def read_named_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the fields of ``schema`` by name; a short or ill-typed line is an error."""
-    return accepted(check_named_table(spark, path, schema), strict=True).select(*schema.names)
+    """Read the fields of ``schema`` by name.
+
+    A short or ill-typed line is an error, and so is a file whose fields are in another order than
+    the first file's.
+    """
+    checked = check_named_table(spark, path, schema, reject_other_orders=True)
+    return accepted(checked, strict=True).select(*schema.names)
 
 
-def check_named_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def check_named_table(
+    spark: SparkSession, path: str, schema: StructType, reject_other_orders: bool = False
+) -> DataFrame:
     """Read the fields of ``schema`` by name, with a ``status`` for every row.
 
     Text shards share one header, the first line of the first shard; the others may repeat it or
@@ -50,6 +64,9 @@ def check_named_table(spark: SparkSession, path: str, schema: StructType) -> Dat
     header = _read_header(spark, path, source)
     _require_names(schema, header.split("\t"), path)
     checked = parse_below_header(source, header, schema)
+    if reject_other_orders:
+        is_other_header = names_the_fields(F.col("raw_line"), header)
+        checked = reject_where(checked, is_other_header, "fields_in_another_order")
     overflow = read_overflow(spark, path)
     if overflow is None:
         return checked

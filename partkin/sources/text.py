@@ -39,6 +39,12 @@ def breaks_format(schema: StructType) -> Column:
     return reduce(operator.or_, faults, F.lit(False))
 
 
+def names_the_fields(line: Column, header: str) -> Column:
+    """Whether a line consists of the header's names, in whichever order."""
+    has_the_names = F.sort_array(F.split(line, "\t")) == F.lit(sorted(header.split("\t")))
+    return (F.octet_length(line) == len(header.encode())) & has_the_names
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``raw_line`` per line of the text files at ``path``, decompressed by extension.
 
@@ -163,7 +169,7 @@ def write_tsv(rows: DataFrame, path: str, codec: str | None = None, header: bool
     line = _to_line(rows.schema)
     overflows = breaks_format(rows.schema)
     if header:
-        overflows = overflows | (line == names)
+        overflows = overflows | names_the_fields(line, names)
     lines, seen = observed(
         rows.select(line.alias("raw_line"), overflows.alias("overflows")),
         total=F.count("*"),

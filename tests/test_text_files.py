@@ -117,8 +117,8 @@ def test_sorted_shards_are_in_byte_order_with_equal_lines_together(spark, tmp_pa
 
 
 def test_every_named_file_starts_with_the_header_and_a_row_like_it_is_kept(spark, tmp_path):
-    rows = [("part1", "part2"), *[(str(n), "x") for n in range(9)]]
-    table = spark.createDataFrame(rows, EQUIVALENCE_PAIRS).repartition(3)
+    rows = [("part1", "part2"), ("part2", "part1"), *[(str(n), "x") for n in range(9)]]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), EQUIVALENCE_PAIRS)
     named.write_named_table(table, f"{tmp_path}/out", "tsv", "bzip2")
     assert [lines[0] for lines in text_files(tmp_path / "out").values()] == ["part1\tpart2"] * 3
     assert_same_rows(named.read_named_table(spark, f"{tmp_path}/out", EQUIVALENCE_PAIRS), rows)
@@ -140,3 +140,12 @@ def test_a_missing_field_name_is_reported_before_any_scan(spark, tmp_path):
     for path in (as_text, as_parquet):
         with pytest.raises(ValueError, match="lacks the fields .*part2"):
             named.read_named_table(spark, path, EQUIVALENCE_PAIRS)
+
+
+def test_files_with_different_field_orders_are_not_silently_mixed_up(spark, tmp_path):
+    write_text(tmp_path / "0.txt", ["part1\tpart2", "a\tb"])
+    write_text(tmp_path / "1.txt", ["part2\tpart1", "d\tc"])
+    alone = named.read_named_table(spark, f"{tmp_path}/1.txt", EQUIVALENCE_PAIRS)
+    assert tuples(alone) == [("c", "d")]
+    with pytest.raises(PySparkException, match="fields_in_another_order"):
+        named.read_named_table(spark, str(tmp_path), EQUIVALENCE_PAIRS).collect()
