@@ -15,11 +15,15 @@ import numpy as np
 
 from partkin.llm.arrays import hash_longs
 
-# Projections are scaled so that a pair at the threshold differs by this much along each axis.
-_THRESHOLD_SPREAD = 0.3
-# How many unrelated vectors a cell may hold, on average, before a block is added.
-_CELL_MATES = 64
-_TRIALS = 20_000
+# The designs to choose from: how much a pair at the threshold differs along each projected axis,
+# and how many blocks make a cell.
+_SPREADS = (0.2, 0.25, 0.3, 0.35, 0.4)
+_BLOCKS = (1, 2, 3, 4)
+# About how many cell mates can be looked at for the cost of shuffling one lookup.
+_COMPARISONS_PER_LOOKUP = 100
+_TRIALS = 2_000
+# The variance along any axis of the points in a cell of E8.
+_CELL_VARIANCE = 929 / 12960
 
 
 def _shortest_vectors() -> np.ndarray:
@@ -80,25 +84,24 @@ class LatticeHash:
     def design(
         cls, vectors: int, threshold: float, recall: float, probes: int, seed: int
     ) -> LatticeHash:
-        """Blocks enough to keep cells small, and tables enough for ``recall`` at ``threshold``.
+        """The family that has ``recall`` at ``threshold`` and costs least for so many vectors.
 
-        After a Gaussian projection only the distance of two vectors matters, so the chances of a
-        collision are measured on random points and hold for any data.
+        After a Gaussian projection only the distance of two vectors matters, so the chance that
+        they meet is measured on random points and holds for any data. ``probes`` is per block.
         """
-        random = np.random.default_rng(seed)
-
-        def collisions(spread: float, blocks: int, probes: int) -> float:
+        random, designs = np.random.default_rng(seed), []
+        for spread, blocks in product(_SPREADS, _BLOCKS):
             first = random.uniform(0, 2, (_TRIALS, 8 * blocks))
             second = first + random.normal(0, spread, first.shape)
-            parts = zip(np.array_split(first, 20), np.array_split(second, 20))
-            met = sum((cells(a, probes) == cells(b, 0)).any(axis=1).sum() for a, b in parts)
-            return max(met, 1) / _TRIALS
-
-        scale = _THRESHOLD_SPREAD / math.sqrt(2 - 2 * threshold)
-        unrelated = collisions(scale * math.sqrt(2), blocks=1, probes=0)
-        blocks = max(math.ceil(math.log(_CELL_MATES / max(vectors, 1), unrelated)), 1)
-        found = collisions(_THRESHOLD_SPREAD, blocks, probes * blocks)
-        return cls(scale, blocks, math.ceil(math.log(1 - recall, 1 - found)), probes * blocks, seed)
+            met = (cells(first, probes * blocks) == cells(second, 0)).any(axis=1).sum()
+            # One standard error is taken off, so that no design wins by a lucky draw.
+            found = max(met - math.sqrt(met), 0.01) / _TRIALS
+            tables = math.ceil(math.log(1 - recall, 1 - found))
+            scale = spread / math.sqrt(2 - 2 * threshold)
+            cell_mates = vectors * (4 * math.pi * (scale**2 + _CELL_VARIANCE)) ** (-4 * blocks)
+            cost = tables * (probes * blocks + 1) * (_COMPARISONS_PER_LOOKUP + cell_mates)
+            designs.append((cost, scale, blocks, tables, probes * blocks))
+        return cls(*min(designs)[1:], seed)
 
     def keys(self, units: np.ndarray, table: int) -> np.ndarray:
         """The ``cells`` of unit vectors in one table. Other dimensions use other cells."""
