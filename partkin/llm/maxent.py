@@ -43,7 +43,7 @@ TEMPLATES = ((1,), (1, 2), (2,), (3,))
 _BATCH_TOKENS = 2048
 _WARM_UP_USES = 200
 _MAX_LOGIT = 40.0
-_PARTITIONS_PER_REPLICA = 8
+_PARTITIONS_PER_REPLICA = 2
 _UPDATE_BLOCKS = 256
 # The odd number nearest to 2**32 over the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B9)
