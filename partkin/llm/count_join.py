@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from partkin.llm.arrays import hash_longs
 from partkin.llm.documents import doc_id, text_bytes
+from partkin.llm.steps import save
 from partkin.llm.tasks import Columns, map_texts
 from partkin.operators.joins import skew_join
+from partkin.sources.scratch import discard, scan_together
 
 # The bounds on what is broadcast: 8 MB per column of frequent keys, and a filter of 16 MB.
 FREQUENT_KEYS = 1 << 20
@@ -48,25 +50,31 @@ def sum_weights(
     table: DataFrame,
     occurrences: Callable[[pa.Array], Occurrences],
     totals: Sequence[str],
+    waves: int = 1,
 ) -> DataFrame:
     """One row per ``doc_id``, with the sum of each weight over its keys and its own ``totals``.
 
     ``table`` is a saved table of a unique ``key``, its ``frequency`` and any columns of weights.
-    A key that it lacks weighs nothing. Rows that share an id, or have none, are added up.
+    A key that it lacks weighs nothing. Rows that share an id, or have none, are added up. The
+    documents are joined in ``waves``, and only one wave's shuffle is on disk at a time.
     """
     weights = [name for name in table.columns if name not in ("key", "frequency")]
     sums = [*weights, *totals]
-    summary = documents.sparkSession.sparkContext.broadcast(_Summary.of(table, weights))
-    requests = map_texts(
-        documents.select(doc_id(), text_bytes()),
-        lambda batch: summary.value.requests(batch["doc_id"], occurrences(batch["text"]), sums),
-        "doc_id long, key long, times int, settled array<double>",
-    )
-    answered = skew_join(requests, table.drop("frequency"), "key", "left")
     parts = {name: F.coalesce(F.get("settled", at), F.lit(0.0)) for at, name in enumerate(sums)}
     for name in weights:
         parts[name] += F.col("times") * F.coalesce(name, F.lit(0.0))
-    return answered.groupBy("doc_id").agg(*(F.sum(parts[name]).alias(name) for name in sums))
+    summary = documents.sparkSession.sparkContext.broadcast(_Summary.of(table, weights))
+    texts, results = documents.select(doc_id(), text_bytes()), []
+    for wave in range(waves):
+        requests = map_texts(
+            texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave),
+            lambda batch: summary.value.requests(batch["doc_id"], occurrences(batch["text"]), sums),
+            "doc_id long, key long, times int, settled array<double>",
+        )
+        answered = skew_join(requests, table.drop("frequency"), "key", "left").groupBy("doc_id")
+        results.append(save(answered.agg(*(F.sum(parts[name]).alias(name) for name in sums))))
+    summary.destroy()
+    return scan_together(results)
 
 
 @dataclass
@@ -77,17 +85,17 @@ class _Summary:
 
     @classmethod
     def of(cls, table: DataFrame, weights: Sequence[str]) -> _Summary:
-        # Keys are ranked in bands of frequency, of which there are a few hundred at most.
-        band = F.floor(8 * F.log2("frequency"))
+        # Keys are ranked in bands of frequency, each in 16 parts: a few thousand at most.
+        band = 16 * F.floor(8 * F.log2("frequency")) + F.shiftright("key", 28).bitwiseAND(15)
         sizes = sorted(table.groupBy(band).count().collect(), reverse=True)
         reached = np.cumsum([size for _, size in sizes])
-        bands = [level for (level, _), keys in zip(sizes, reached) if keys <= FREQUENT_KEYS]
-        frequent = table.filter(band.isin(bands)).select("key", *weights).toArrow()
+        cut = next((level for (level, _), keys in zip(sizes, reached) if keys > FREQUENT_KEYS), -1)
+        frequent = table.filter(band > cut).select("key", *weights).toArrow()
         others = sum(size for _, size in sizes) - len(frequent)
         return cls(
             frequent["key"].to_numpy(),
             {name: frequent[name].to_numpy() for name in weights},
-            _bloom_filter(table.filter(~band.isin(bands)), others),
+            _bloom_filter(table.filter(band <= cut), others),
         )
 
     @cached_property
@@ -127,7 +135,8 @@ def _bloom_filter(table: DataFrame, keys: int) -> np.ndarray:
     size = min(1 << (keys // _KEYS_PER_FILTER_WORD).bit_length(), MAX_FILTER_WORDS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {at}) & 63))" for at in _FILTER_SHIFTS)
     place = F.col("key").bitwiseAND(size - 1).alias("place")
-    filled = table.groupBy(place).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    words = np.zeros(size, np.int64)
+    saved = save(table.groupBy(place).agg(F.bit_or(F.expr(bits)).alias("bits")))
+    filled, words = saved.toArrow(), np.zeros(size, np.int64)
     words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+    discard(saved)
     return words

@@ -31,6 +31,9 @@ from partkin.sources.scratch import discard
 # The discounts for counts of 1, 2 and more, where a text is too small to estimate them from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# A corpus looks up about its own size in rare n-grams, so it is joined half at a time.
+_SCORING_WAVES = 2
+
 
 @dataclass(frozen=True)
 class KneserNey:
@@ -49,7 +52,7 @@ class KneserNey:
         """Learn from every ``text``. Without any, all texts have perplexity 1."""
         if order < 1:
             raise ValueError("order must be at least 1")
-        unigrams, *longer = levels = _count_levels(documents, order)
+        unigrams, *longer = _count_levels(documents, order)
         lower, unknown = _interpolate_unigrams(unigrams)
         weights, spent = [lower.select("key", "frequency", "weight")], []
         for level in longer:
@@ -57,18 +60,18 @@ class KneserNey:
             weights.append(lower.select("key", "frequency", "weight"))
             weights.append(contexts.select("context", F.lit(1), F.log10("backoff")))
             spent += [lower, contexts]
-        discard(*(level.grams for level in longer))
         table = save(
             reduce(DataFrame.union, weights)
             .groupBy("key")
             .agg(F.sum("frequency").alias("frequency"), F.sum("weight").alias("weight"))
         )
-        discard(levels[0].grams, *spent)
+        discard(unigrams.grams, *spent)
         return cls(order, table, math.log10(unknown))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``log10_probability`` and ``perplexity``, once for each id."""
-        sums = sum_weights(documents, self.weights, partial(_ngrams, order=self.order), ["tokens"])
+        ngrams = partial(_ngrams, order=self.order)
+        sums = sum_weights(documents, self.weights, ngrams, ["tokens"], _SCORING_WAVES)
         log10 = F.col("weight") + F.col("tokens") * self.unknown_log10
         return sums.select(
             "doc_id",
@@ -137,7 +140,10 @@ def _interpolate_unigrams(level: _Level) -> tuple[DataFrame, float]:
 
 
 def _interpolate(level: _Level, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The n-grams of a level, mixed with those of the level below, and their contexts."""
+    """The n-grams of a level, mixed with those of the level below, and their contexts.
+
+    The level's counts are discarded on the way.
+    """
     grams = level.grams.filter(F.col(level.words[0]).isNotNull())
     context = F.xxhash64(*level.words[:-1]).alias("context")
     contexts = save(
@@ -145,24 +151,28 @@ def _interpolate(level: _Level, lower: DataFrame) -> tuple[DataFrame, DataFrame]
             F.sum("count").alias("total"), (F.sum(level.discount) / F.sum("count")).alias("backoff")
         )
     )
-    keyed = grams.select(
-        F.xxhash64(*level.words).alias("key"),
-        F.xxhash64(*level.words[1:]).alias("suffix"),
-        context,
-        "frequency",
-        "count",
+    discounted = save(
+        skew_join(grams.withColumn("context", context), contexts, "context").select(
+            F.xxhash64(*level.words).alias("key"),
+            F.xxhash64(*level.words[1:]).alias("suffix"),
+            "frequency",
+            ((F.col("count") - level.discount) / F.col("total")).alias("share"),
+            "backoff",
+        )
     )
-    joined = skew_join(keyed, contexts, "context")
-    joined = attach(joined, lower.select("key", "probability"), "suffix", "shorter")
+    discard(level.grams)
     backed_off = F.col("backoff") * F.col("shorter")
-    probability = (F.col("count") - level.discount) / F.col("total") + backed_off
-    mixed = joined.select(
-        "key",
-        "frequency",
-        probability.alias("probability"),
-        F.log10(probability / backed_off).alias("weight"),
+    probability = F.col("share") + backed_off
+    mixed = save(
+        attach(discounted, lower.select("key", "probability"), "suffix", "shorter").select(
+            "key",
+            "frequency",
+            probability.alias("probability"),
+            F.log10(probability / backed_off).alias("weight"),
+        )
     )
-    return save(mixed), contexts
+    discard(discounted)
+    return mixed, contexts
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
