@@ -27,10 +27,20 @@ Columns = dict[str, Any]
 # Text is worked on in slices of this size, or one text at a time where a text is longer.
 SLICE_BYTES = 1 << 20
 
+# Spark's own 64 MB would be held several times over by each task, outside the heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Get a session ready for Python tasks. A batch size that it has set itself is left alone."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it came to them as an archive."""
     root = Path(partkin.__file__).parent
     if spark.sparkContext in _shipped_to or not root.is_dir():
@@ -65,7 +75,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its results as columns by name."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +102,7 @@ def column_function(
     slices: Callable[[pa.Array], Iterable[slice]] = text_slices,
 ) -> Callable[[Column], Column]:
     """A UDF that gives a struct for each value, for where a row's other columns must stay."""
-    ship_package(spark)
+    _prepare(spark)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
