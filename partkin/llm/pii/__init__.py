@@ -10,16 +10,12 @@ The corpus is read once to learn and once to apply, and its text is never shuffl
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from partkin.functions.text import computed_once
 from partkin.llm.pii import candidates
 from partkin.llm.pii.model import SpanModel
-from partkin.llm.tasks import Columns, column_function, text_slices
+from partkin.llm.tasks import column_function
 
 
 def fit(documents: DataFrame, max_examples: int = 20_000) -> SpanModel:
@@ -39,7 +35,12 @@ def find_personal_data(
     Every row is searched on its own and whole, repeated or not, and keeps its other columns; one
     named ``spans`` is replaced. A null or empty text has no spans. No rows give no rows.
     """
-    return documents.withColumn("spans", _spans(documents, model, threshold))
+    fields = ("kind", "start", "end", "base")
+    spans = F.transform(
+        _spans(documents, model, threshold),
+        lambda span: F.struct(*(span[name].alias(name) for name in fields)),
+    )
+    return documents.withColumn("spans", spans)
 
 
 def redact(
@@ -49,13 +50,10 @@ def redact(
 
     Spans that overlap become one marker, that of the first. All else, null text included, stays.
     """
-    replace = column_function(documents.sparkSession, _replace_spans, "text string", _marked_slices)
-    marked = F.struct(_text().alias("text"), _spans(documents, model, threshold).alias("spans"))
-    # Only the texts that have something to hide go to Python a second time.
-    replaced = replace(F.when(F.size("text.spans") > 0, F.col("text")))["text"]
-    return documents.withColumn("text", computed_once(marked)).withColumn(
-        "text", F.coalesce(replaced, "text.text")
-    )
+    text = _text().cast("binary").alias("text")
+    marked = F.struct(text, _spans(documents, model, threshold).alias("spans"))
+    redacted = F.get(F.transform(F.array(marked), _replace_spans), 0)
+    return documents.withColumn("text", redacted)
 
 
 def _text() -> Column:
@@ -69,24 +67,26 @@ def _candidates(documents: DataFrame) -> Column:
 
 def _spans(documents: DataFrame, model: SpanModel | None, threshold: float) -> Column:
     model = model or fit(documents)
-    accepted = F.filter(
+    return F.filter(
         _candidates(documents), lambda span: span["base"] | (model.probability(span) >= threshold)
     )
-    fields = ("kind", "start", "end", "base")
-    return F.transform(accepted, lambda span: F.struct(*(span[key].alias(key) for key in fields)))
 
 
-def _marked_slices(marked: pa.StructArray) -> Iterator[slice]:
-    return text_slices(marked.field("text"))
+def _replace_spans(marked: Column) -> Column:
+    """A ``text`` with markers for its ``spans``. It is cut as bytes, which needs no rescanning."""
+    text, spans = marked["text"], marked["spans"]
 
+    def add(done: Column, span: Column) -> Column:
+        gap = span["start_byte"] - done["reached"]
+        lead = F.substring(text, done["reached"] + 1, gap).cast("string")
+        part = F.concat(lead, F.lit("["), F.upper(span["kind"]), F.lit("]"))
+        parts = F.when(gap < 0, done["parts"]).otherwise(F.array_append(done["parts"], part))
+        reached = F.greatest(done["reached"], span["start_byte"] + F.octet_length(span["value"]))
+        return F.struct(parts.alias("parts"), reached.alias("reached"))
 
-def _replace_spans(marked: pa.StructArray) -> Columns:
-    def replace(text: str, spans: list[dict]) -> str:
-        parts, reached = [], 0
-        for span in spans:
-            if span["start"] >= reached:
-                parts += [text[reached : span["start"]], f"[{span['kind'].upper()}]"]
-            reached = max(reached, span["end"])
-        return "".join([*parts, text[reached:]])
+    def join(done: Column) -> Column:
+        rest = F.substr(text, done["reached"] + 1).cast("string")
+        return F.concat(F.array_join(done["parts"], ""), rest)
 
-    return {"text": [row and replace(**row) for row in marked.to_pylist()]}
+    nothing = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("reached"))
+    return F.aggregate(spans, nothing, add, join)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 
@@ -15,7 +16,7 @@ KINDS = (*BASE_KINDS, "iban", "ssn", "secret", "name", "address")
 
 SCHEMA = (
     "candidates array<struct<kind: string, start: int, end: int, base: boolean, valid: boolean, "
-    "value: string, before: string, after: string>>"
+    "value: string, before: string, after: string, start_byte: int>>"
 )
 
 _CONTEXT_CHARS = 32
@@ -62,6 +63,9 @@ def _candidates(text: str) -> list[dict]:
     near_misses = (span for span in matches if span[0] != "card" or 12 <= span[2] - span[1] <= 37)
     others = {*near_misses, *_loose_matches(text)}
     spans = base | {span for span in others if taken.find(1, span[1], span[2]) < 0}
+    spans = sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
+    steps = pairwise([0, *(start for _, start, _ in spans)])
+    start_bytes = accumulate(len(text[previous:start].encode()) for previous, start in steps)
     return [
         {
             "kind": kind,
@@ -72,8 +76,9 @@ def _candidates(text: str) -> list[dict]:
             "value": text[start:end],
             "before": text[max(start - _CONTEXT_CHARS, 0) : start],
             "after": text[end : end + _CONTEXT_CHARS],
+            "start_byte": start_byte,
         }
-        for kind, start, end in sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+        for (kind, start, end), start_byte in zip(spans, start_bytes)
     ]
 
 
