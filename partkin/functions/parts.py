@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from partkin.functions.text import or_empty, unquote
 
 # What normalization removes: anything outside a key, separators, markup and outer padding.
-# Alnum is ASCII only. Spelled out as [^a-zA-Z0-9] it runs twenty times slower on Java 17 when
+# Alnum is ASCII only. Spelled out as [^a-zA-Z0-9] it runs a few times slower on Java 17 when
 # several tasks share a JVM, so avoid classes of several ranges in anything that sees every row.
 _NOT_IN_KEY = r"\P{Alnum}+"
 _SEPARATORS = r"[ \t\n\x0B\f\r-]+"

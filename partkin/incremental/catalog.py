@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from partkin.plans.catalog import EXPORT_SCHEMA, clean_catalog
 from partkin.schemas import TAXONOMY
 from partkin.sources.named import check_named_table
-from partkin.sources.quarantine import accepted, quarantine
+from partkin.sources.quarantine import accepted, parse_once, quarantine
 from partkin.sources.results import Report
 from partkin.sources.scratch import observed
 from partkin.sources.store import Load, Store
@@ -51,15 +51,25 @@ def start_catalog(store: Store, catalog: DataFrame) -> Report:
 
 
 def merge_export(store: Store, name: str, export: str) -> Report:
-    """Merge the full export at ``export``; one with an unusable header changes nothing."""
-    checked = check_named_table(store.spark, export, EXPORT_SCHEMA)
+    """Merge the full export at ``export``; one with an unusable header changes nothing.
+
+    The store notes a digest of the records that it merged last. If they come again, under
+    whichever name, the entries keep their marks.
+    """
+    delivered = check_named_table(store.spark, export, EXPORT_SCHEMA, shared_header=True)
 
     def change(load: Load) -> Report:
-        merged = merge_entries(load.read("entries"), clean_catalog(accepted(checked)))
-        counts = {status: F.count_if(F.col("status") == status) for status in _STATUSES}
-        merged, seen = observed(merged, **counts)
-        load.replace("entries", merged)
-        return {**seen.get, "rejected_export_lines": quarantine(checked, load.folder, "export")}
+        checked, _ = parse_once(delivered)
+        record_hash = F.xxhash64(*EXPORT_SCHEMA.names).cast("decimal(38, 0)")
+        digest = str(accepted(checked).agg(F.sum(record_hash)).first()[0])
+        if digest != load.notes.get("export"):
+            merged = merge_entries(load.read("entries"), clean_catalog(accepted(checked)))
+            counts = {status: F.count_if(F.col("status") == status) for status in _STATUSES}
+            merged, seen = observed(merged, **counts)
+            load.replace("entries", merged)
+            load.notes.update(export=digest, statuses=seen.get)
+        rejected = quarantine(checked, load.folder, "export")
+        return {**load.notes["statuses"], "rejected_export_lines": rejected}
 
     return store.apply(name, change)
 

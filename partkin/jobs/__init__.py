@@ -3,5 +3,7 @@
 Every job checks its arguments first, refuses to write into a folder that exists, and returns its
 counters, which it also leaves in the output as ``_report.json``. Invalid lines of a raw delivery go
 to ``_quarantine`` in the output with a reason; with ``strict`` the first one fails the job instead.
+Result rows that tab-separated text cannot hold are kept beside it and counted on their own, as
+``<counter>_beside_text``; with ``strict`` they fail the job too.
 Wherever a job reads text, a Parquet table will do as well.
 """

@@ -16,12 +16,13 @@ _VISIT_FIELDS = schemas.only(schemas.SEARCH_LOG, "part_number", "category", *sch
 
 
 def unique_users_per_part(
-    spark: SparkSession, log: str, output: str, *, category: str | None = None
+    spark: SparkSession, log: str, output: str, *, category: str | None = None, strict: bool = False
 ) -> Report:
     """Count the distinct visitors of each part number, in one category or in all, as text."""
     require_new(spark, output)
     counts = audience.unique_users_per_part(read_named_table(spark, log, _VISIT_FIELDS), category)
-    return finish(spark, output, part_numbers=write_tsv(counts, output))
+    written = write_tsv(counts, output, strict=strict)
+    return finish(spark, output, **written.counters("part_numbers"))
 
 
 def unique_users_without_robots(
@@ -42,11 +43,11 @@ def unique_users_without_robots(
 
 
 def build_related_parts(
-    spark: SparkSession, log: str, output: str, *, within_minutes: int = 30
+    spark: SparkSession, log: str, output: str, *, within_minutes: int = 30, strict: bool = False
 ) -> Report:
     """Derive links between parts from successive searches, as text that both studies read."""
     require_positive(within_minutes=within_minutes)
     require_new(spark, output)
     searches = read_named_table(spark, log, schemas.SEARCH_LOG)
     links = cosearch.build_related_parts(searches, within_minutes)
-    return finish(spark, output, links=write_tsv(links, output))
+    return finish(spark, output, **write_tsv(links, output, strict=strict).counters("links"))

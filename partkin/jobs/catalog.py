@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from partkin.plans.catalog import EXPORT_SCHEMA, clean_catalog
-from partkin.sources.named import check_named_table, require_format, write_named_table
-from partkin.sources.quarantine import accepted, quarantine
+from partkin.sources.named import check_named_table, require_format, write_result
+from partkin.sources.quarantine import accepted, parse_once, quarantine
 from partkin.sources.results import Report, finish, require_new
 
 
@@ -20,9 +20,9 @@ def extract_catalog(
     """
     require_format(file_format)
     require_new(spark, output)
-    checked = check_named_table(spark, export, EXPORT_SCHEMA)
+    checked, _ = parse_once(check_named_table(spark, export, EXPORT_SCHEMA, shared_header=True))
     codec = "bzip2" if file_format == "tsv" else None
     catalog = clean_catalog(accepted(checked, strict))
-    records = write_named_table(catalog, output, file_format, codec)
+    records = write_result(catalog, output, "catalog_records", file_format, codec, strict)
     rejected = quarantine(checked, output, "export", strict)
-    return finish(spark, output, catalog_records=records, rejected_export_lines=rejected)
+    return finish(spark, output, **records, rejected_export_lines=rejected)

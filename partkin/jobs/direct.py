@@ -10,8 +10,8 @@ from partkin.arguments import require_integer, require_positive, require_text
 from partkin.operators.projections import name_at
 from partkin.plans import direct
 from partkin.plans.equivalence import check_group_lines
-from partkin.sources.named import check_named_table, read_named_table, write_named_table
-from partkin.sources.quarantine import accepted, quarantine, reject_where
+from partkin.sources.named import check_named_table, read_named_table, write_result
+from partkin.sources.quarantine import accepted, parse_once, quarantine, reject_where
 from partkin.sources.results import Report, finish, require_new
 from partkin.sources.scratch import observed
 from partkin.sources.text import check_tsv, read_lines, read_tsv, write_sorted_shards, write_tsv
@@ -36,8 +36,8 @@ def label_direct_pairs(
     """
     require_text(category1=category1, category2=category2)
     require_new(spark, output)
-    listed = check_tsv(spark, equivalences, schemas.EQUIVALENCE_PAIRS)
-    related = check_tsv(spark, links, schemas.RELATED_PARTS, blank_is_null=not require_weight)
+    listed, _ = parse_once(check_tsv(spark, equivalences, schemas.EQUIVALENCE_PAIRS))
+    related = links_from(spark, links, category1, require_weight)
     labeled = direct.label_direct_pairs(
         accepted(related, strict), accepted(listed, strict), category1, category2
     )
@@ -63,24 +63,33 @@ def label_direct_pairs_from_groups(
     """Mark the links between two categories straight from the group lines; write gzip text."""
     require_text(category1=category1, category2=category2)
     require_new(spark, output)
-    lines = check_group_lines(read_lines(spark, groups))
-    related = check_tsv(spark, links, schemas.RELATED_PARTS)
+    checked = check_group_lines(read_lines(spark, groups))
+    lines, counters = parse_once(checked, groups_processed=F.lit(True))
+    related = links_from(spark, links, category1)
     pairs = direct.direct_pairs(accepted(related, strict), category1, category2)
     return finish(
         spark,
         output,
         **_write_labeled(direct.label_from_groups(pairs, accepted(lines, strict)), output),
-        groups_processed=accepted(lines).count(),
+        **counters,
         rejected_links=quarantine(related, output, "links", strict),
         rejected_groups=quarantine(lines, output, "groups", strict),
     )
 
 
+def links_from(
+    spark: SparkSession, links: str, category: str, require_weight: bool = False
+) -> DataFrame:
+    """The checked links, parsed once; valid ones that start outside ``category`` may be missing."""
+    checked = check_tsv(spark, links, schemas.RELATED_PARTS, blank_is_null=not require_weight)
+    return parse_once(checked, needed=F.col("category1") == category)[0]
+
+
 def _write_labeled(labeled: DataFrame, output: str) -> Report:
     labeled, seen = observed(
         labeled.select(*schemas.LABELED_PAIRS.names), direct_matches=direct.count_matches()
     )
-    return {"valid_categories": write_tsv(labeled, output, "gzip"), **seen.get}
+    return write_tsv(labeled, output, "gzip").counters("valid_categories") | seen.get
 
 
 def drop_categories(spark: SparkSession, labeled: str, output: str, *, shards: int = 20) -> Report:
@@ -88,7 +97,7 @@ def drop_categories(spark: SparkSession, labeled: str, output: str, *, shards: i
     require_positive(shards=shards)
     require_new(spark, output)
     slim = direct.drop_categories(read_tsv(spark, labeled, schemas.LABELED_PAIRS))
-    return finish(spark, output, pairs=write_sorted_shards(slim, output, shards))
+    return finish(spark, output, **write_sorted_shards(slim, output, shards).counters("pairs"))
 
 
 def attach_first_manufacturer(
@@ -138,11 +147,9 @@ def _attach_manufacturer(
     require_new(spark, output)
     makers = read_named_table(spark, catalog, MAKER_FIELDS)
     checked = reject_where(checked, F.col("weight").isNull(), "no_weight")
-    pairs = accepted(checked)
-    enriched = direct.attach_manufacturer(pairs, makers, max_weight, key, f"manu{step}")
-    counters = {
-        "enriched_pairs": write_named_table(enriched, output, file_format),
-        f"over_weight_{step}": pairs.filter(F.col("weight") > max_weight).count(),
-        "rejected_pairs": quarantine(checked, output, "pairs"),
-    }
-    return finish(spark, output, **counters)
+    over_weight = {f"over_weight_{step}": F.col("weight") > max_weight}
+    checked, counters = parse_once(checked, **over_weight)
+    enriched = direct.attach_manufacturer(accepted(checked), makers, max_weight, key, f"manu{step}")
+    written = write_result(enriched, output, "enriched_pairs", file_format)
+    rejected = quarantine(checked, output, "pairs")
+    return finish(spark, output, **written, **counters, rejected_pairs=rejected)

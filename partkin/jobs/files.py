@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 
 from partkin import schemas
 from partkin.operators.parallelism import fill_cores
@@ -11,18 +12,30 @@ from partkin.plans.links import check_link_lines
 from partkin.sources.named import check_named_table, write_named_table
 from partkin.sources.quarantine import accepted, quarantine, reject_where
 from partkin.sources.results import Report, finish, require_new
-from partkin.sources.scratch import observed
-from partkin.sources.text import breaks_format, read_lines, write_lines
+from partkin.sources.text import (
+    Written,
+    breaks_format,
+    read_lines,
+    read_lines_and_rows,
+    write_any_lines,
+    write_overflow,
+)
 
 
 def recompress_text(
     spark: SparkSession, source: str, output: str, *, codec: str = "gzip"
 ) -> Report:
-    """Rewrite a folder of text files, bzip2 for one, with another codec and the same lines."""
+    """Rewrite a folder of text files, bzip2 for one, with another codec and the same lines.
+
+    Whatever was kept beside the source's text is kept beside the new text.
+    """
     require_new(spark, output)
-    lines, seen = observed(read_lines(spark, source), lines=F.count("*"))
-    write_lines(lines, output, codec)
-    return finish(spark, output, **seen.get)
+    lines, rows = read_lines_and_rows(spark, source)
+    written = write_any_lines(lines, output, codec)
+    if rows:
+        beside_text = write_overflow(reduce(DataFrame.unionByName, rows), output)
+        written = Written(written.in_text, beside_text)
+    return finish(spark, output, **written.counters("lines"))
 
 
 def load_related_lines(

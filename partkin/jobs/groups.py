@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from partkin.plans.equivalence import check_group_lines, expand_groups
 from partkin.sources.named import write_named_table
-from partkin.sources.quarantine import accepted, quarantine
+from partkin.sources.quarantine import accepted, parse_once, quarantine
 from partkin.sources.results import Report, finish, require_new
 from partkin.sources.text import read_lines, write_tsv
 
@@ -27,11 +28,8 @@ def expand_equivalence_groups(
 ) -> Report:
     """Turn group lines into all ordered pairs of their members, as text the labeling jobs read."""
     require_new(spark, output)
-    lines = check_group_lines(read_lines(spark, groups))
-    return finish(
-        spark,
-        output,
-        pairs=write_tsv(expand_groups(accepted(lines, strict)), output, codec),
-        groups_processed=accepted(lines).count(),
-        rejected_groups=quarantine(lines, output, "groups", strict),
-    )
+    checked = check_group_lines(read_lines(spark, groups))
+    lines, counters = parse_once(checked, groups_processed=F.lit(True))
+    written = write_tsv(expand_groups(accepted(lines, strict)), output, codec)
+    rejected = quarantine(lines, output, "groups", strict)
+    return finish(spark, output, pairs=written.total, **counters, rejected_groups=rejected)

@@ -17,11 +17,12 @@ from partkin import schemas
 from partkin.arguments import require_integer, require_text
 from partkin.jobs.catalog import extract_catalog
 from partkin.jobs.direct import MAKER_FIELDS, label_direct_pairs
-from partkin.jobs.two_hop import label_two_hop_pairs, two_hop_pairs
+from partkin.jobs.two_hop import collect_members, label_members, pair_members
 from partkin.plans.direct import attach_both_manufacturers, drop_categories
 from partkin.sources import files
-from partkin.sources.named import read_named_table, require_format, write_named_table
+from partkin.sources.named import read_named_table, require_format, write_result
 from partkin.sources.results import Report, fingerprint, finish, read_report, run_once
+from partkin.sources.scratch import materialize_measured, scratch_scope
 from partkin.sources.text import read_tsv
 
 
@@ -74,39 +75,33 @@ def two_hop_study(
     require_text(category=category, output=output)
     files.require_inputs(spark, equivalences, links)
     settings = {"codec": codec, "strict": strict}
-    pairs = _step(
-        spark,
-        f"{output}/two_hop_pairs",
-        two_hop_pairs,
-        links,
-        category=category,
-        require_weight=True,
-        **settings,
-    )
+    parent = f"{output}/memberships"
+    members = _step(spark, parent, collect_members, links, category=category, strict=strict)
+    pairs = _step(spark, f"{output}/two_hop_pairs", pair_members, members, **settings)
     parent = f"{output}/labeled_two_hop_pairs"
-    labeled = _step(spark, parent, label_two_hop_pairs, equivalences, pairs, **settings)
-    return _study_report(spark, pairs, labeled)
+    labeled = _step(spark, parent, label_members, equivalences, members, **settings)
+    return _study_report(spark, members, pairs, labeled)
 
 
 def _enrich(
     spark: SparkSession, catalog: str, labeled: str, output: str, max_weight: int, file_format: str
 ) -> Report:
-    pairs = drop_categories(read_tsv(spark, labeled, schemas.LABELED_PAIRS))
+    pairs, counters = materialize_measured(
+        drop_categories(read_tsv(spark, labeled, schemas.LABELED_PAIRS)),
+        over_weight_1=F.count_if(F.col("weight") > max_weight),
+    )
     makers = read_named_table(spark, catalog, MAKER_FIELDS)
     enriched = attach_both_manufacturers(pairs, makers, max_weight)
-    return finish(
-        spark,
-        output,
-        enriched_pairs=write_named_table(enriched, output, file_format),
-        over_weight_1=pairs.filter(F.col("weight") > max_weight).count(),
-    )
+    written = write_result(enriched, output, "enriched_pairs", file_format)
+    return finish(spark, output, **written, **counters)
 
 
 def _step(
     spark: SparkSession, parent: str, job: Callable[..., Report], *inputs: str, **settings: object
 ) -> str:
     name = fingerprint([files.describe(spark, path) for path in inputs], settings)
-    return run_once(spark, parent, name, lambda folder: job(spark, *inputs, folder, **settings))
+    with scratch_scope(spark):
+        return run_once(spark, parent, name, lambda folder: job(spark, *inputs, folder, **settings))
 
 
 def _study_report(spark: SparkSession, *steps: str) -> Report:

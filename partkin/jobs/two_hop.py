@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from partkin import schemas
 from partkin.arguments import require_text
+from partkin.jobs.direct import links_from
 from partkin.plans import two_hop
 from partkin.plans.direct import count_matches
-from partkin.sources.quarantine import accepted, quarantine
+from partkin.sources.named import write_named_table
+from partkin.sources.quarantine import accepted, parse_once, quarantine
 from partkin.sources.results import Report, finish, require_new
 from partkin.sources.scratch import observed
 from partkin.sources.text import check_tsv, read_tsv, write_tsv
@@ -27,10 +32,45 @@ def two_hop_pairs(
     """List the ordered pairs of a category that share a bridge, with both weights, as text."""
     require_text(category=category)
     require_new(spark, output)
-    related = check_tsv(spark, links, schemas.RELATED_PARTS, blank_is_null=not require_weight)
-    pairs = write_tsv(two_hop.two_hop_pairs(accepted(related, strict), category), output, codec)
+    related = links_from(spark, links, category, require_weight)
+    pairs = two_hop.two_hop_pairs(accepted(related, strict), category)
+    written = write_tsv(pairs, output, codec, strict=strict)
+    rejected = quarantine(related, output, "links", strict)
+    return finish(spark, output, **written.counters("two_hop_pairs"), rejected_links=rejected)
+
+
+def collect_members(
+    spark: SparkSession, links: str, output: str, *, category: str, strict: bool
+) -> Report:
+    """Write the members of each bridge, from which pairs can be listed and labeled."""
+    related = links_from(spark, links, category, require_weight=True)
+    members = write_named_table(two_hop.memberships(accepted(related, strict), category), output)
     rejected = quarantine(related, output, "links", strict)
-    return finish(spark, output, two_hop_pairs=pairs, rejected_links=rejected)
+    return finish(spark, output, memberships=members, rejected_links=rejected)
+
+
+def pair_members(
+    spark: SparkSession, members: str, output: str, *, codec: str | None, strict: bool
+) -> Report:
+    """``two_hop_pairs`` from the result of ``collect_members``."""
+    pairs = two_hop.pair_members(spark.read.schema(schemas.MEMBERSHIPS).parquet(members))
+    written = write_tsv(pairs, output, codec, strict=strict)
+    return finish(spark, output, **written.counters("two_hop_pairs"))
+
+
+def label_members(
+    spark: SparkSession,
+    equivalences: str,
+    members: str,
+    output: str,
+    *,
+    codec: str | None,
+    strict: bool,
+) -> Report:
+    """``label_two_hop_pairs`` from the result of ``collect_members``, with no pair shuffled."""
+    rows = spark.read.schema(schemas.MEMBERSHIPS).parquet(members)
+    label = partial(two_hop.pair_and_label_members, rows)
+    return _write_labeled(spark, equivalences, label, output, codec, strict)
 
 
 def label_two_hop_pairs(
@@ -44,10 +84,20 @@ def label_two_hop_pairs(
 ) -> Report:
     """Mark written two-hop pairs by the equivalence list, normalizing both, as text."""
     require_new(spark, output)
-    listed = check_tsv(spark, equivalences, schemas.EQUIVALENCE_PAIRS)
-    unlabeled = read_tsv(spark, pairs, schemas.TWO_HOP_PAIRS)
-    labeled = two_hop.label_two_hop_pairs(unlabeled, accepted(listed, strict))
-    labeled, seen = observed(labeled, two_hop_matches=count_matches())
-    total = write_tsv(labeled, output, codec)
+    label = partial(two_hop.label_two_hop_pairs, read_tsv(spark, pairs, schemas.TWO_HOP_PAIRS))
+    return _write_labeled(spark, equivalences, label, output, codec, strict)
+
+
+def _write_labeled(
+    spark: SparkSession,
+    equivalences: str,
+    label: Callable[[DataFrame], DataFrame],
+    output: str,
+    codec: str | None,
+    strict: bool,
+) -> Report:
+    listed, _ = parse_once(check_tsv(spark, equivalences, schemas.EQUIVALENCE_PAIRS))
+    labeled, seen = observed(label(accepted(listed, strict)), two_hop_matches=count_matches())
+    total = write_tsv(labeled, output, codec).total
     rejected = quarantine(listed, output, "equivalences", strict)
     return finish(spark, output, two_hop_pairs=total, **seen.get, rejected_equivalences=rejected)

@@ -6,13 +6,20 @@ that are both used with one memory chip may well replace each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partkin.functions.parts import normalize_part_key
-from partkin.functions.text import or_empty, unquote_or_default, weight_pair
+from partkin.functions.text import or_empty, unquote_or_default, weight_pair, yes_no
 from partkin.operators.filters import filter_cross_category, filter_max_weight
-from partkin.operators.joins import exists_join, lookup_join, mark_join, plain_join, skew_join
+from partkin.operators.joins import (
+    exists_join,
+    lookup_join,
+    mark_join,
+    plain_join,
+    salted_join,
+    skew_join,
+)
 from partkin.operators.pairs import (
     pairs_within_group,
     shared_groups,
@@ -24,8 +31,8 @@ from partkin.plans.keyed import keyed_catalog, keyed_pairs, known_pairs, with_ke
 from partkin.schemas import PAIR
 from partkin.sources.scratch import materialize
 
-# As many of the largest bridges as have a bit in a positive 64-bit integer.
-MASKED_BRIDGES = 63
+# A bridge with more members than this is a hub. Any other has few pairs for each membership.
+HUB_MEMBERS = 16
 
 
 def collapse_bridge_edges(links: DataFrame, category: str) -> DataFrame:
@@ -37,14 +44,15 @@ def collapse_bridge_edges(links: DataFrame, category: str) -> DataFrame:
     )
 
 
-def _memberships(links: DataFrame, category: str) -> DataFrame:
+def memberships(links: DataFrame, category: str) -> DataFrame:
+    """``bridge``, ``part`` and greatest ``weight`` in one category, spelled as in the links."""
     edges = collapse_bridge_edges(links, category)
     return edges.select("bridge", F.col("member").alias("part"), "weight")
 
 
 def keyed_memberships(links: DataFrame, category: str) -> DataFrame:
     """``bridge``, ``part`` and greatest ``weight`` in one category, with spellings merged."""
-    return _memberships(keyed_pairs(links), category)
+    return memberships(keyed_pairs(links), category)
 
 
 def memberships_of_all_categories(links: DataFrame) -> DataFrame:
@@ -60,13 +68,38 @@ def two_hop_pairs(links: DataFrame, category: str) -> DataFrame:
 
     ``weight`` holds the two members' weights at that bridge as ``w1:w2``.
     """
-    pairs = pairs_within_group(_memberships(links, category), "bridge", "part")
-    return pairs.select(*PAIR, weight_pair(F.col("weight1"), F.col("weight2")).alias("weight"))
+    return pair_members(memberships(links, category))
+
+
+def _both_weights() -> Column:
+    return weight_pair(F.col("weight1"), F.col("weight2")).alias("weight")
+
+
+def pair_members(members: DataFrame) -> DataFrame:
+    """``two_hop_pairs`` from a table of ``memberships``."""
+    return pairs_within_group(members, "bridge", "part").select(*PAIR, _both_weights())
 
 
 def label_two_hop_pairs(pairs: DataFrame, equivalences: DataFrame) -> DataFrame:
     """The pairs as keys, with ``isfff``. Unlike direct labeling, this normalizes the list too."""
-    return mark_join(with_keys(pairs), with_keys(equivalences), PAIR, "isfff")
+    return mark_join(with_keys(pairs), with_keys(equivalences), PAIR, "isfff", salted_join)
+
+
+def pair_and_label_members(members: DataFrame, equivalences: DataFrame) -> DataFrame:
+    """``label_two_hop_pairs`` of ``pair_members``, for a written table of memberships.
+
+    Each member is first given the keys at its bridge that are listed as its equivalents. A pair is
+    then labeled where it is made, and the pairs are never shuffled.
+    """
+    keyed = members.withColumn("key", normalize_part_key("part"))
+    keys = materialize(keyed.select("bridge", "key").distinct())
+    hits = shared_groups(with_keys(equivalences).select(*PAIR).distinct(), keys, "key")
+    known = hits.groupBy("bridge", F.col("part1").alias("key")).agg(
+        F.collect_list("part2").alias("known")
+    )
+    pairs = pairs_within_group(skew_join(keyed, known, ["bridge", "key"], "left"), "bridge", "part")
+    label = yes_no(F.array_contains("known1", F.col("key2")))
+    return pairs.select("key1", "key2", _both_weights(), label).toDF(*PAIR, "weight", "isfff")
 
 
 def count_two_hop_matches(links: DataFrame, equivalences: DataFrame, category: str) -> DataFrame:
@@ -89,42 +122,37 @@ def count_two_hop_matches(links: DataFrame, equivalences: DataFrame, category: s
     return hits.agg(F.coalesce(matches, F.lit(0)).alias("matches"))
 
 
-def count_distinct_pairs(memberships: DataFrame, masked: int = MASKED_BRIDGES) -> DataFrame:
+def count_distinct_pairs(members: DataFrame, hub_members: int = HUB_MEMBERS) -> DataFrame:
     """One row with ``pairs``, the exact number of ordered pairs of parts that share a bridge.
 
-    Nearly all pairs come from a few hubs. Each part gets a bit mask of the largest bridges it
-    belongs to, and parts with equal masks are counted as a block instead of being paired. Only
-    the other bridges' pairs are listed, and counted if no hub has counted them already.
+    Nearly all pairs come from hubs, and a pair is counted at the largest hub that it shares. A
+    hub's members are grouped by the larger hubs they belong to, however many those are, and whole
+    blocks are counted where their lists are disjoint. Only small bridges' pairs are listed.
     """
-    by_size = [F.desc("count"), "bridge"]
-    largest = memberships.groupBy("bridge").count().orderBy(*by_size).limit(masked)
-    place = F.row_number().over(Window.orderBy(*by_size))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place - 1)
-    hubs = F.broadcast(largest.select("bridge", bit.alias("bit")))
-    marked = memberships.join(hubs, "bridge", "left").fillna({"bit": 0})
-    masks = marked.groupBy("part").agg(F.bit_or("bit").alias("mask"))
-    marked = materialize(skew_join(marked, masks, "part"))
-    common = F.col("mask1").bitwiseAND(F.col("mask2"))
-
-    # Parts that share several hubs are counted at the one with the lowest bit.
-    blocks = materialize(marked.filter(F.col("bit") != 0).groupBy("bit", "mask").count())
-    lower_bits = F.col("bit") - 1
-    inside_blocks = blocks.filter(F.col("mask").bitwiseAND(lower_bits) == 0).select(
+    sized = materialize(skew_join(members, members.groupBy("bridge").count(), "bridge"))
+    at_hubs = sized.filter(F.col("count") > hub_members)
+    by_size = F.sort_array(F.collect_list(F.struct("count", "bridge")), asc=False)["bridge"]
+    blocks = materialize(
+        at_hubs.groupBy("part")
+        .agg(by_size.alias("hubs"))
+        .select("hubs", F.posexplode("hubs").alias("place", "bridge"))
+        .groupBy("bridge", F.slice("hubs", 1, F.col("place")).alias("larger"))
+        .count()
+    )
+    inside_blocks = blocks.filter(F.size("larger") == 0).select(
         (F.col("count") * (F.col("count") - 1)).alias("pairs")
     )
     across_blocks = (
-        pairs_within_group(blocks, "bit", "mask")
-        .filter(common.bitwiseAND(lower_bits) == 0)
-        .select((F.col("count1") * F.col("count2")).alias("pairs"))
-    )
-    others = marked.filter(F.col("bit") == 0).select("bridge", "part", "mask")
-    outside_hubs = (
-        pairs_within_group(others, "bridge", "part", both_orders=False)
-        .filter(common == 0)
-        .agg((2 * F.count_distinct(*PAIR)).alias("pairs"))
+        pairs_within_group(blocks, "bridge", "larger", both_orders=False)
+        .filter(~F.arrays_overlap("larger1", "larger2"))
+        .select(2 * F.col("count1") * F.col("count2"))
     )
-    counts = inside_blocks.union(across_blocks).union(outside_hubs)
-    return counts.agg(F.sum("pairs").alias("pairs"))
+    others = sized.filter(F.col("count") <= hub_members).drop("count")
+    listed = pairs_within_group(others, "bridge", "part", both_orders=False)
+    listed = materialize(listed.select(*PAIR).distinct())
+    counted = shared_groups(listed, at_hubs.drop("count"), "part").select(*PAIR).distinct()
+    outside_hubs = listed.join(counted, list(PAIR), "left_anti").agg(2 * F.count("*"))
+    return inside_blocks.union(across_blocks).union(outside_hubs).agg(F.sum("pairs").alias("pairs"))
 
 
 def pair_evidence(links: DataFrame, equivalences: DataFrame, category: str) -> DataFrame:
@@ -148,10 +176,10 @@ def pair_evidence(links: DataFrame, equivalences: DataFrame, category: str) -> D
 
 def bridge_yield(links: DataFrame, equivalences: DataFrame) -> DataFrame:
     """How many pairs each bridge would give and how many are known, without listing them."""
-    memberships = memberships_of_all_categories(links)
+    members = memberships_of_all_categories(links)
     bridge = ["category", "bridge"]
-    sizes = memberships.groupBy(*bridge).agg(F.count("*").alias("members"))
-    hits = shared_groups(without_self_pairs(known_pairs(equivalences)), memberships, "part")
+    sizes = members.groupBy(*bridge).agg(F.count("*").alias("members"))
+    hits = shared_groups(without_self_pairs(known_pairs(equivalences)), members, "part")
     known = hits.groupBy(*bridge).agg(F.count("*").alias("known_pairs"))
     return (
         sizes.filter(F.col("members") > 1)

@@ -24,8 +24,7 @@ def parse_equivalence_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_equivalence_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ordered pairs of the members of each group line, from text files to text files."""
-    tables = Tables(spark, data_dir)
-    lines = as_text_files(tables.equivalence_groups, tables.path("equivalence_groups"))
+    lines = as_text_files(Tables(spark, data_dir).equivalence_groups)
     output = new_folder(spark, "group_pairs")
     jobs.expand_equivalence_groups(spark, lines, output)
     return read_tsv(spark, output, schemas.GROUP_PAIRS)

@@ -64,6 +64,7 @@ LABELED_PAIRS = StructType([*RELATED_PARTS, StructField("isfff", _TEXT)])
 SLIM_PAIRS = _schema(part1=_TEXT, part2=_TEXT, weight=IntegerType(), isfff=_TEXT)
 PAIRS_WITH_FIRST_MAKER = StructType([*SLIM_PAIRS, StructField("manu1", _TEXT)])
 PAIRS_WITH_BOTH_MAKERS = StructType([*PAIRS_WITH_FIRST_MAKER, StructField("manu2", _TEXT)])
+MEMBERSHIPS = _schema(bridge=_TEXT, part=_TEXT, weight=IntegerType())
 TWO_HOP_PAIRS = _schema(part1=_TEXT, part2=_TEXT, weight=_TEXT)
 LABELED_TWO_HOP_PAIRS = StructType([*TWO_HOP_PAIRS, StructField("isfff", _TEXT)])
 GROUP_PAIRS = _schema(part1=_TEXT, part2=_TEXT, group_id=_TEXT)

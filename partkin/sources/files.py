@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -10,6 +12,9 @@ from pyspark.sql import SparkSession
 # A glob for the names that Spark reads; it skips those that begin with an underscore or a dot.
 VISIBLE = "[^_.]*"
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_PARQUET_MAGIC = b"PAR1"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for ``path``."""
@@ -39,31 +44,58 @@ def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().getName() for status in reversed(_matches(spark, pattern)))
 
 
-def data_files(spark: SparkSession, path: str) -> Iterator[str]:
-    """The files that Spark would read for a path or glob, lazily and in name order."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    return [status.getPath().toString() for status in _matches(spark, pattern)]
+
+
+def literal(path: str) -> str:
+    """A glob that matches nothing but ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _data_statuses(spark: SparkSession, path: str) -> Iterator[tuple[str, Any]]:
     for status in _matches(spark, path):
         found = status.getPath().toString()
         if status.isDirectory():
-            yield from data_files(spark, f"{found}/{VISIBLE}")
-        elif not status.getPath().getName().startswith(("_", ".")):
-            yield found
+            yield from _data_statuses(spark, f"{literal(found)}/{VISIBLE}")
+        elif not found.rpartition("/")[2].startswith(("_", ".")):
+            yield found, status
 
 
-def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds Parquet rather than text, going by its or its first file's name."""
-    require_inputs(spark, path)
-    return path.endswith(".parquet") or next(data_files(spark, path), "").endswith(".parquet")
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The files that Spark would read for a path or glob, lazily and in name order."""
+    return (found for found, _ in _data_statuses(spark, path))
 
 
-def describe(spark: SparkSession, path: str) -> list[tuple[str, int, int, int]]:
-    """Name, file count, size and time of an input, which change when it is delivered anew."""
-    store, _ = locate(spark, path)
-    facts = []
-    for status in _matches(spark, path):
-        summary = store.getContentSummary(status.getPath())
-        size = summary.getFileCount(), summary.getLength()
-        facts.append((status.getPath().toString(), *size, status.getModificationTime()))
-    return facts
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds Parquet rather than text, going by both ends of its first file."""
+    require_inputs(spark, path)
+    for found, status in _data_statuses(spark, path):
+        if length := status.getLen():
+            store, location = locate(spark, found)
+            with closing(store.open(location)) as stream:
+                head = bytes(stream.readNBytes(len(_PARQUET_MAGIC)))
+                stream.seek(length - len(head))
+                return length > len(head) and head == bytes(stream.readAllBytes()) == _PARQUET_MAGIC
+    return False
+
+
+def first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a plain or compressed text file, or None if it is empty."""
+    store, location = locate(spark, file)
+    io, codecs = spark._jvm.java.io, spark._jvm.org.apache.hadoop.io.compress
+    codec = codecs.CompressionCodecFactory(spark._jsc.hadoopConfiguration()).getCodec(location)
+    with closing(store.open(location)) as stored:
+        content = codec.createInputStream(stored) if codec else stored
+        with closing(io.BufferedReader(io.InputStreamReader(content, "UTF-8"))) as text:
+            line = text.readLine()
+    return line and line.removeprefix(BYTE_ORDER_MARK)
+
+
+def describe(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, length and time of each file of an input, which change when it is delivered anew."""
+    statuses = _data_statuses(spark, path)
+    return [(found, status.getLen(), status.getModificationTime()) for found, status in statuses]
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

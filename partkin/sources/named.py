@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from partkin.sources import files
-from partkin.sources.quarantine import accepted, reject_where
+from partkin.sources.quarantine import accepted
 from partkin.sources.scratch import observed
-from partkin.sources.text import (
-    check_typed,
-    names_the_fields,
-    parse_fields,
-    read_lines,
-    read_overflow,
-    write_tsv,
-)
+from partkin.sources.text import check_typed, parse_fields, read_lines_and_rows, write_tsv
 
 FORMATS = ("parquet", "tsv")
 
+_HEADER_READERS = 16
+
 
 def require_format(file_format: str) -> None:
     if file_format not in FORMATS:
@@ -32,45 +31,63 @@ def write_named_table(
     """Write files that each carry the field names, and return the number of rows."""
     require_format(file_format)
     if file_format == "tsv":
-        return write_tsv(rows, path, codec, header=True)
+        return write_tsv(rows, path, codec, header=True).total
     rows, seen = observed(rows, total=F.count("*"))
     rows.write.parquet(path, compression=codec)
     return seen.get["total"]
 
 
-def read_named_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the fields of ``schema`` by name.
+def write_result(
+    rows: DataFrame,
+    path: str,
+    name: str,
+    file_format: str,
+    codec: str | None = None,
+    strict: bool = False,
+) -> dict[str, int]:
+    """``write_named_table`` with the counters for a job's report, under ``name``."""
+    if file_format == "tsv":
+        return write_tsv(rows, path, codec, header=True, strict=strict).counters(name)
+    return {name: write_named_table(rows, path, file_format, codec)}
 
-    A short or ill-typed line is an error, and so is a file whose fields are in another order than
-    the first file's.
-    """
-    checked = check_named_table(spark, path, schema, reject_other_orders=True)
+
+def read_named_table(
+    spark: SparkSession, path: str, schema: StructType, shared_header: bool = False
+) -> DataFrame:
+    """The rows of ``check_named_table``; a short or ill-typed line is an error."""
+    checked = check_named_table(spark, path, schema, shared_header)
     return accepted(checked, strict=True).select(*schema.names)
 
 
 def check_named_table(
-    spark: SparkSession, path: str, schema: StructType, reject_other_orders: bool = False
+    spark: SparkSession, path: str, schema: StructType, shared_header: bool = False
 ) -> DataFrame:
     """Read the fields of ``schema`` by name, with a ``status`` for every row.
 
-    Text shards share one header, the first line of the first shard; the others may repeat it or
-    start with data. A missing name is reported before the data is scanned. Shards may also come
-    archived in a Parquet table of ``file_name``, ``line_no`` and ``raw_line``.
+    Each text file is read by its own header, so files may differ in their order of fields and in
+    what else they hold. A missing name is reported before the data is scanned.
+
+    With ``shared_header`` the first line of the first file is the header of all; the others may
+    repeat it or start with data. So it is for shards that come archived in a Parquet table of
+    ``file_name``, ``line_no`` and ``raw_line``.
     """
-    source = read_lines(spark, path)
+    source, typed = read_lines_and_rows(spark, path)
     if "raw_line" not in source.columns:
-        _require_names(schema, source.columns, path)
-        return check_typed(source, schema)
-    header = _read_header(spark, path, source)
-    _require_names(schema, header.split("\t"), path)
-    checked = parse_below_header(source, header, schema)
-    if reject_other_orders:
-        is_other_header = names_the_fields(F.col("raw_line"), header)
-        checked = reject_where(checked, is_other_header, "fields_in_another_order")
-    overflow = read_overflow(spark, path)
-    if overflow is None:
-        return checked
-    return checked.unionByName(check_typed(overflow, schema), allowMissingColumns=True)
+        layouts, typed = {}, [source]
+    elif shared_header or "line_no" in source.columns:
+        layouts = {header: (path, source) for header in _first_header(spark, path, source)}
+    else:
+        layouts = _layouts(spark, path)
+    parts = []
+    for header, (origin, lines) in layouts.items():
+        _require_names(schema, header.split("\t"), origin)
+        parts.append(parse_below_header(lines, header, schema))
+    for rows in typed:
+        _require_names(schema, rows.columns, path)
+        parts.append(check_typed(rows, schema))
+    if not parts:
+        raise ValueError(f"{path} has no header line")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 def parse_below_header(lines: DataFrame, header: str, schema: StructType) -> DataFrame:
@@ -80,15 +97,27 @@ def parse_below_header(lines: DataFrame, header: str, schema: StructType) -> Dat
     return parse_fields(records, schema, [position_of[name] for name in schema.names])
 
 
-def _read_header(spark: SparkSession, path: str, lines: DataFrame) -> str:
+def _first_header(spark: SparkSession, path: str, lines: DataFrame) -> list[str]:
+    """The first line of the first shard that has any, as a list of one or none."""
     if "line_no" in lines.columns:
-        candidates = [lines.orderBy("file_name", "line_no").select("raw_line")]
-    else:
-        candidates = (spark.read.text(shard) for shard in files.data_files(spark, path))
-    for candidate in candidates:
-        if first := candidate.first():
-            return first[0]
-    raise ValueError(f"{path} has no header line")
+        return [row.raw_line for row in lines.orderBy("file_name", "line_no").take(1)]
+    for shard in files.data_files(spark, path):
+        if (line := files.first_line(spark, shard)) is not None:
+            return [line]
+    return []
+
+
+def _layouts(spark: SparkSession, path: str) -> dict[str, tuple[str, DataFrame]]:
+    """For each distinct header, the first file that has it and one scan of all that do."""
+    shards, having = list(files.data_files(spark, path)), defaultdict(list)
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        for shard, header in zip(shards, pool.map(partial(files.first_line, spark), shards)):
+            if header is not None:
+                having[header].append(files.literal(shard))
+    return {
+        header: (alike[0], spark.read.text(alike if len(having) > 1 else path).toDF("raw_line"))
+        for header, alike in having.items()
+    }
 
 
 def _require_names(schema: StructType, available: list[str], path: str) -> None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partkin.sources.scratch import observed
+from partkin.sources.scratch import materialize_measured, observed
 
 OK = "ok"
 
@@ -36,6 +36,26 @@ def reject_where(checked: DataFrame, condition: Column, reason: str) -> DataFram
     return checked.withColumn("status", status)
 
 
+def parse_once(
+    checked: DataFrame, needed: Column | None = None, **counters: Column
+) -> tuple[DataFrame, dict[str, int]]:
+    """The checked table in a form that is cheap to scan again, and counts from the same pass.
+
+    Each of ``counters`` is a condition, and counts the valid rows that meet it. Valid rows that
+    are not ``needed`` may be left out. A table that was typed already is as cheap as it gets.
+    """
+    is_text, is_valid = "raw_line" in checked.columns, F.col("status") == OK
+    if not is_text and not counters:
+        return checked, {}
+    if is_text:
+        checked = checked.withColumn("raw_line", F.when(~is_valid, F.col("raw_line")))
+    if needed is not None:
+        checked = checked.filter(~is_valid | needed)
+    measures = {name: F.count_if(is_valid & condition) for name, condition in counters.items()}
+    saved, counts = materialize_measured(checked, _rows=F.count("*"), **measures)
+    return saved, {name: counts[name] for name in counters}
+
+
 def quarantine(checked: DataFrame, output: str, name: str, strict: bool = False) -> int:
     """Write the invalid rows of the input called ``name`` and return their number.
 

@@ -2,38 +2,47 @@
 
 from __future__ import annotations
 
+import logging
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partkin.arguments import require_positive
-from partkin.sources.scratch import new_folder, observed
+from partkin.sources.scratch import new_folder
 from partkin.sources.tables import Tables
-from partkin.sources.text import has_line_break, write_lines, write_tsv
+from partkin.sources.text import write_any_lines, write_tsv
+
+logger = logging.getLogger(__name__)
 
 
-def as_text_files(lines: DataFrame, archive: str, codec: str | None = None) -> str:
-    """A path from which a job can read the ``lines`` of the table at ``archive``, unchanged.
+def as_text_files(lines: DataFrame, codec: str | None = None) -> str:
+    """A new folder of text files from which a job can read the archived ``lines``, unchanged.
 
-    That is a new folder of text files, unless a value has a line break inside and would not come
-    back as one line. The jobs also read archives, so the archive itself is then the answer.
+    A value with a line break inside would not come back as one line, so it is kept beside the text.
     """
     folder = new_folder(lines.sparkSession, "delivered")
-    lines, seen = observed(lines, broken=F.count_if(has_line_break(F.col("raw_line"))))
-    write_lines(lines, folder, codec)
-    return archive if seen.get["broken"] else folder
+    written = write_any_lines(lines, folder, codec)
+    if written.beside_text:
+        logger.warning("%s holds %s", folder, written.counters("lines"))
+    return folder
 
 
 def catalog_export(tables: Tables) -> str:
     """The archived catalog export as gzip shards, with its header line in the first."""
-    lines, place = tables.catalog_lines, ["file_name", "line_no"]
-    header = lines.orderBy(*place).limit(1)
-    records = lines.join(F.broadcast(header), place, "left_anti")
-    return as_text_files(header.union(records), tables.path("catalog_lines"), "gzip")
+    lines = tables.catalog_lines
+    shards = lines.select("raw_line")
+    for first in lines.orderBy("file_name", "line_no").take(1):
+        # The header has to be in the text, and a name with a line break is not one that is read.
+        header = F.lit(re.sub(r"[\r\n]", " ", first.raw_line)).alias("raw_line")
+        records = shards.filter(F.col("raw_line") != first.raw_line)
+        shards = tables.spark.range(0, 1, numPartitions=1).select(header).union(records)
+    return as_text_files(shards, "gzip")
 
 
 def link_deliveries(tables: Tables, codec: str | None = None) -> str:
     """The archived link lines as text files."""
-    return as_text_files(tables.related_lines, tables.path("related_lines"), codec)
+    return as_text_files(tables.related_lines, codec)
 
 
 def equivalence_list(tables: Tables) -> str:

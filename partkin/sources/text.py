@@ -2,6 +2,9 @@
 
 The format has no quoting or escaping: quotes, backslashes and outer spaces are data. Spark's CSV
 source would interpret them and skip blank lines, so these functions use the text source.
+
+A row that the format cannot hold is kept as Parquet beside the text, and counted. Every reader here
+returns such rows with the rest, or refuses the input.
 """
 
 from __future__ import annotations
@@ -9,6 +12,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +26,25 @@ from partkin.sources.quarantine import OK, accepted, reject_where
 from partkin.sources.scratch import observed
 
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Where a text folder keeps, as Parquet, the rows that tab-separated text cannot hold.
 _OVERFLOW = "_overflow/rows"
 
 
+class Written(NamedTuple):
+    """How many rows went into the text of a folder, and how many had to be kept beside it."""
+
+    in_text: int
+    beside_text: int
+
+    @property
+    def total(self) -> int:
+        return self.in_text + self.beside_text
+
+    def counters(self, name: str) -> dict[str, int]:
+        return {name: self.total} | {f"{name}_{part}": n for part, n in self._asdict().items()}
+
+
 def has_line_break(value: Column) -> Column:
     return value.contains("\n") | value.contains("\r")
 
@@ -39,10 +56,21 @@ def breaks_format(schema: StructType) -> Column:
     return reduce(operator.or_, faults, F.lit(False))
 
 
-def names_the_fields(line: Column, header: str) -> Column:
-    """Whether a line consists of the header's names, in whichever order."""
-    has_the_names = F.sort_array(F.split(line, "\t")) == F.lit(sorted(header.split("\t")))
-    return (F.octet_length(line) == len(header.encode())) & has_the_names
+def read_overflow(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The tables that were kept beside the text in the folders that a path or glob covers.
+
+    Naming only some files of such a folder is an error, as its rows belong to no one file.
+    """
+    path = path.rstrip("/")
+    folders = files.matching_paths(spark, f"{path}/{_OVERFLOW}")
+    for folder in files.matching_paths(spark, f"{path.rpartition('/')[0] or '.'}/{_OVERFLOW}"):
+        texts = set(files.data_files(spark, files.literal(folder.removesuffix(_OVERFLOW))))
+        named = texts.intersection(files.data_files(spark, path))
+        if named == texts:
+            folders.append(folder)
+        elif named:
+            raise ValueError(f"{path} would miss the rows in {folder}; read the whole folder")
+    return [spark.read.parquet(files.literal(folder)) for folder in folders]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -50,9 +78,30 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     A Parquet table that archives lines in a ``raw_line`` column is read with its other columns.
     """
+    lines, rows = read_lines_and_rows(spark, path)
+    if rows:
+        raise ValueError(f"{path} has rows beside its text that cannot be read as lines")
+    return lines
+
+
+def read_lines_and_rows(spark: SparkSession, path: str) -> tuple[DataFrame, list[DataFrame]]:
+    """The lines at ``path``, those kept beside the text included, and the rows kept beside it."""
     if files.is_parquet(spark, path):
-        return spark.read.parquet(path)
-    return spark.read.text(path).withColumnRenamed("value", "raw_line")
+        return spark.read.parquet(path), []
+    lines, rows = spark.read.text(path).toDF("raw_line"), []
+    for table in read_overflow(spark, path):
+        if table.columns == lines.columns:
+            lines = lines.union(table)
+        else:
+            rows.append(table)
+    return lines, rows
+
+
+def write_overflow(rows: DataFrame, path: str) -> int:
+    """Keep ``rows`` beside the text in the folder ``path``, and return their number."""
+    rows, seen = observed(rows, total=F.count("*"))
+    rows.write.parquet(f"{path}/{_OVERFLOW}")
+    return seen.get["total"]
 
 
 def write_lines(
@@ -66,7 +115,7 @@ def write_lines(
         lead = F.lit(header + "\n")
     else:
         # Readers drop one byte order mark from the start of a file; it must not be the line's.
-        lead = F.when(line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+        lead = F.when(line.startswith(files.BYTE_ORDER_MARK), files.BYTE_ORDER_MARK).otherwise("")
     text = lines.select(F.when(opens_file, F.concat(lead, line)).otherwise(line))
     text.write.option("maxRecordsPerFile", 0).text(path, compression=codec or "none")
 
@@ -118,12 +167,6 @@ def _to_line(schema: StructType) -> Column:
     return F.concat_ws("\t", *[_to_text(field) for field in schema])
 
 
-def read_overflow(spark: SparkSession, path: str) -> DataFrame | None:
-    """The rows that ``write_tsv`` kept beside the text at ``path``, if there were any."""
-    folder = f"{path}/{_OVERFLOW}"
-    return spark.read.parquet(folder) if files.exists(spark, folder) else None
-
-
 def check_tsv(
     spark: SparkSession, path: str, schema: StructType, blank_is_null: bool = True
 ) -> DataFrame:
@@ -131,16 +174,15 @@ def check_tsv(
 
     A Parquet table may stand in for the text, either typed already or as archived lines.
     """
-    source = read_lines(spark, path)
+    source, beside = read_lines_and_rows(spark, path)
     if "raw_line" not in source.columns:
         return check_typed(source, schema, blank_is_null)
     checked = parse_fields(source, schema, blank_is_null=blank_is_null)
-    overflow = read_overflow(spark, path)
-    if overflow is None:
-        return checked
-    by_position = overflow.select(overflow.columns[: len(schema)]).toDF(*schema.names)
-    also = check_typed(by_position, schema, blank_is_null)
-    return checked.unionByName(also, allowMissingColumns=True)
+    for rows in beside:
+        by_position = rows.select(rows.columns[: len(schema)]).toDF(*schema.names)
+        also = check_typed(by_position, schema, blank_is_null)
+        checked = checked.unionByName(also, allowMissingColumns=True)
+    return checked
 
 
 def check_typed(rows: DataFrame, schema: StructType, blank_is_null: bool = True) -> DataFrame:
@@ -158,33 +200,54 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return accepted(check_tsv(spark, path, schema), strict=True).select(*schema.names)
 
 
-def write_tsv(rows: DataFrame, path: str, codec: str | None = None, header: bool = False) -> int:
-    """Write tab-separated text to a new folder and return the number of rows.
+def write_tsv(
+    rows: DataFrame, path: str, codec: str | None = None, header: bool = False, strict: bool = False
+) -> Written:
+    """Write tab-separated text to a new folder, with null as an empty field.
 
-    Null is written as an empty field. No row is lost: one that would not read back as it was,
-    such as a number with a tab in it, goes to a Parquet folder beside the text, and this
-    library's readers return it with the rest.
+    A row that would not read back as it was, such as a number with a tab in it, is kept beside
+    the text. With ``strict`` it is an error instead.
     """
     names = "\t".join(rows.columns) if header else None
-    line = _to_line(rows.schema)
     overflows = breaks_format(rows.schema)
     if header:
-        overflows = overflows | names_the_fields(line, names)
+        overflows = overflows | (_to_line(rows.schema) == names)
+    return _write_what_fits(rows, overflows, path, codec, names, strict)
+
+
+def write_any_lines(lines: DataFrame, path: str, codec: str | None = None) -> Written:
+    """``write_lines`` for values that may hold line breaks; those are kept beside the text."""
+    overflows = has_line_break(F.col("raw_line"))
+    return _write_what_fits(lines.select("raw_line"), overflows, path, codec, None, strict=False)
+
+
+def _write_what_fits(
+    rows: DataFrame,
+    overflows: Column,
+    path: str,
+    codec: str | None,
+    names: str | None,
+    strict: bool,
+) -> Written:
     lines, seen = observed(
-        rows.select(line.alias("raw_line"), overflows.alias("overflows")),
-        total=F.count("*"),
-        overflowing=F.count_if("overflows"),
+        rows.select(_to_line(rows.schema).alias("raw_line"), overflows.alias("overflows")),
+        in_text=F.count_if(~F.col("overflows")),
+        beside_text=F.count_if("overflows"),
     )
     write_lines(lines.filter(~F.col("overflows")), path, codec, names)
-    counts = seen.get
-    if counts["overflowing"]:
-        rows.filter(overflows).fillna("").write.parquet(f"{path}/{_OVERFLOW}")
-    if header and counts["total"] == counts["overflowing"]:
+    written = Written(**seen.get)
+    if written.beside_text and strict:
+        raise ValueError(f"tab-separated text cannot hold {written.beside_text} rows of {path}")
+    if written.beside_text:
+        write_overflow(rows.filter(overflows).fillna(""), path)
+    if names and not written.in_text:
         files.write_note(rows.sparkSession, f"{path}/header.txt", f"{names}\n")
-    return counts["total"]
+    return written
 
 
-def write_sorted_shards(rows: DataFrame, path: str, shards: int, codec: str | None = None) -> int:
+def write_sorted_shards(
+    rows: DataFrame, path: str, shards: int, codec: str | None = None
+) -> Written:
     """Write at most ``shards`` headerless files, each in byte order, equal lines together.
 
     Equal lines have to end up in one file, but they travel and are sorted as one line and a

@@ -8,6 +8,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -136,3 +137,21 @@ def settings(spark, values: dict):
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def work_done(spark):
+    """Yields a counter that, after the block, has the rows that it ``shuffled`` and ``read``."""
+    context, group, totals = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        if tracker.getStageInfo(stage_id):
+            stage = engine.statusStore().lastStageAttempt(stage_id)
+            totals.update(shuffled=stage.shuffleWriteRecords(), read=stage.inputRecords())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from partkin.plans import cosearch, similarity, two_hop
 from partkin.schemas import RELATED_PARTS, SEARCH_LOG
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, tuples, work_done
 
 
 def random_bridges() -> dict[str, set[str]]:
@@ -33,12 +33,34 @@ def hub_links(spark, members: int):
     return links.toDF(*RELATED_PARTS.names)
 
 
-@pytest.mark.parametrize("masked", [0, 3, 63])
-def test_distinct_two_hop_pairs_are_counted_exactly(spark, masked):
+@pytest.mark.parametrize("hub_members", [0, 12, 63])
+def test_distinct_two_hop_pairs_are_counted_exactly(spark, hub_members):
     bridges_of = random_bridges()
     expected = sum(bool(a & b) for a, b in permutations(bridges_of.values(), 2))
     memberships = two_hop.keyed_memberships(as_links(spark, bridges_of), "MCU").drop("weight")
-    assert tuples(two_hop.count_distinct_pairs(memberships, masked)) == [(expected,)]
+    assert tuples(two_hop.count_distinct_pairs(memberships, hub_members)) == [(expected,)]
+
+
+def test_two_hundred_hubs_shuffle_no_pairs(spark):
+    hubs, size = 200, 3000
+    # Each hub shares a third of its members with the next.
+    members = spark.range(hubs * size).selectExpr(
+        f"hex(id div {size}) bridge", f"hex(id - id div {size} * 1000) part"
+    )
+    with work_done(spark) as work:
+        counted = two_hop.count_distinct_pairs(members).first().pairs
+    assert counted == hubs * size * (size - 1) - (hubs - 1) * 1000 * 999
+    assert 0 < work["shuffled"] < 3 * hubs * size
+
+
+def test_labeling_spreads_a_much_repeated_pair(spark, salt_eagerly):
+    pairs = spark.range(0, 4000, 1, 40).selectExpr("'a' part1", "'b' part2", "'1:1' weight")
+    listed = spark.createDataFrame([("A", "B")], "part1 string, part2 string")
+    fixed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, fixed):
+        labeled = two_hop.label_two_hop_pairs(pairs, listed).filter("isfff = 'Y'")
+        sizes = [size for _, size in labeled.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1500
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 0.75, 1.0])

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from partkin import cli, schemas
 from partkin.jobs import audience, catalog, direct, files, groups, studies, two_hop
 from partkin.sources.quarantine import read_quarantine
+from partkin.sources.text import read_tsv
 from tests.support import (
     assert_same_rows,
     text_files,
@@ -103,7 +104,12 @@ def run_direct_study(spark, at, **settings):
 
 def test_the_direct_study_step_by_step(spark, at):
     report = catalog.extract_catalog(spark, at("export"), at("catalog"))
-    assert report == {"catalog_records": 6, "rejected_export_lines": 1}
+    assert report == {
+        "catalog_records": 6,
+        "catalog_records_in_text": 6,
+        "catalog_records_beside_text": 0,
+        "rejected_export_lines": 1,
+    }
     assert extensions(at("catalog")) == {"bz2"}
     assert "AB2\tMCU\t8-bit\t \t#####" in text_lines(at("catalog"))
 
@@ -236,7 +242,8 @@ def test_jobs_refuse_missing_inputs_and_existing_outputs(spark, at):
 def test_recompression_changes_no_line_and_leaves_the_source(spark, at, tmp_path):
     lines = sorted(["", "", ' "a"\t\t', "é\\", "\x00"])
     source = write_text(tmp_path / "source" / "0.bz2", lines)
-    assert files.recompress_text(spark, source, at("out")) == {"lines": 5}
+    report = files.recompress_text(spark, source, at("out"))
+    assert report == {"lines": 5, "lines_in_text": 5, "lines_beside_text": 0}
     assert extensions(at("out")) == {"gz"}
     assert text_lines(at("out")) == text_lines(source) == lines
 
@@ -276,3 +283,44 @@ def test_the_command_line_writes_a_query(spark, awkward_dir, at):
     command = ["query", "top-parts-per-category", awkward_dir, at("out"), "--limit", "2"]
     assert cli.main(command, spark) == 0
     assert {row.place for row in spark.read.parquet(at("out")).collect()} == {1, 2}
+
+
+def test_pairs_that_text_cannot_hold_are_counted_kept_or_refused(spark, at, tmp_path):
+    rows = [(part, "r", 1, "MCU", "RES") for part in ("a", "b", "c\td")]
+    links = write_parquet(tmp_path / "typed.parquet", schemas.RELATED_PARTS, rows)
+    report = two_hop.two_hop_pairs(spark, links, at("pairs"), category="MCU")
+    assert (report["two_hop_pairs_in_text"], report["two_hop_pairs_beside_text"]) == (2, 4)
+    assert files.recompress_text(spark, at("pairs"), at("gzip"))["lines_beside_text"] == 4
+    assert read_tsv(spark, at("gzip"), schemas.TWO_HOP_PAIRS).count() == 6
+    with pytest.raises(ValueError, match="cannot hold 4 rows"):
+        two_hop.two_hop_pairs(spark, links, at("strict"), category="MCU", strict=True)
+    assert not (tmp_path / "strict" / "_FINISHED").exists()
+
+
+def test_jobs_read_files_whose_layouts_differ(spark, at, tmp_path):
+    def write_two_layouts(folder, names, first, second):
+        write_text(tmp_path / folder / "0.txt", [names, first])
+        write_text(tmp_path / folder / "1.txt", [("extra", *names[::-1]), ("x", *second[::-1])])
+
+    time = "2025-01-01T00:00:00Z"
+    searches = [(n, time, time, "P1", "MCU", f"192.0.2.{n}", "x") for n in (1, 2)]
+    write_two_layouts("log", schemas.SEARCH_LOG.names, *searches)
+    assert files.export_search_log(spark, at("log"), at("exported"))["searches"] == 2
+    for log in ("log", "exported"):
+        audience.unique_users_per_part(spark, at(log), at(f"{log}-users"))
+        assert text_lines(at(f"{log}-users")) == ["P1\t2"]
+
+    pairs = [("A", "AB1", 1, "N", "MA"), ("AB1", "B", 2, "Y", "MB")]
+    write_two_layouts("one", schemas.PAIRS_WITH_FIRST_MAKER.names, *pairs)
+    write_text(tmp_path / "makers" / "0.txt", [("manufacturer", "part_number"), ("Acme", "AB1")])
+    paths = map(at, ("makers", "one", "two"))
+    direct.attach_second_manufacturer(spark, *paths, max_weight=9, key_column=1)
+    assert_same_rows(spark.read.parquet(at("two")), [(*pairs[0], "Acme"), (*pairs[1], "#####")])
+
+
+def test_a_study_notices_a_shard_corrected_in_place(spark, at, tmp_path):
+    for part in "bc":
+        write_text(tmp_path / "fixed" / "0.txt", [(end, "r", 1, "MCU", "") for end in ("a", part)])
+        paths = map(at, ("equivalences", "fixed", "out"))
+        report = studies.two_hop_study(spark, *paths, category="MCU")
+    assert text_lines(report["result"]) == ["A\tC\t1:1\tN", "C\tA\t1:1\tN"]

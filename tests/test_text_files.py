@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from partkin.schemas import EQUIVALENCE_PAIRS, RELATED_PARTS, SEARCH_LOG, SLIM_PAIRS
-from partkin.sources import named, text
+from partkin.sources import named, replay, text
 from tests.support import (
     assert_same_rows,
     text_files,
@@ -35,7 +35,7 @@ def test_any_rows_come_back_as_written(spark, tmp_path_factory, rows, codec, hea
     folder = str(tmp_path_factory.mktemp("text") / "rows")
     written = text.write_tsv(spark.createDataFrame(rows, SLIM_PAIRS), folder, codec, header)
     read = named.read_named_table if header else text.read_tsv
-    assert written == len(rows)
+    assert written.total == len(rows)
     assert_same_rows(read(spark, folder, SLIM_PAIRS), rows)
 
 
@@ -52,7 +52,7 @@ def test_a_retried_task_is_written_and_counted_once(spark, tmp_path):
             raise InterruptedError("made-up loss of a task after it produced its rows")
 
     rows = spark.range(0, 100, numPartitions=2).mapInArrow(lost_at_first, "id long")
-    assert text.write_tsv(rows, f"{tmp_path}/out") == 100
+    assert text.write_tsv(rows, f"{tmp_path}/out") == (100, 0)
     assert text_lines(tmp_path / "out") == sorted(map(str, range(100)))
 
 
@@ -130,7 +130,7 @@ def test_shards_share_the_first_header_and_a_repeated_name_means_its_last(spark,
     write_text(tmp_path / "1.gz", [header, "decoy\tb\t\ta"])
     write_text(tmp_path / "2.gz", ["decoy\td\t\tc"] * 50)
     write_text(tmp_path / "3.gz", [header])
-    rows = named.read_named_table(spark, str(tmp_path), EQUIVALENCE_PAIRS)
+    rows = named.read_named_table(spark, str(tmp_path), EQUIVALENCE_PAIRS, shared_header=True)
     assert_same_rows(rows, [("a", "b")] + [("c", "d")] * 50)
 
 
@@ -142,10 +142,39 @@ def test_a_missing_field_name_is_reported_before_any_scan(spark, tmp_path):
             named.read_named_table(spark, path, EQUIVALENCE_PAIRS)
 
 
-def test_files_with_different_field_orders_are_not_silently_mixed_up(spark, tmp_path):
-    write_text(tmp_path / "0.txt", ["part1\tpart2", "a\tb"])
-    write_text(tmp_path / "1.txt", ["part2\tpart1", "d\tc"])
-    alone = named.read_named_table(spark, f"{tmp_path}/1.txt", EQUIVALENCE_PAIRS)
-    assert tuples(alone) == [("c", "d")]
-    with pytest.raises(PySparkException, match="fields_in_another_order"):
-        named.read_named_table(spark, str(tmp_path), EQUIVALENCE_PAIRS).collect()
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    write_text(tmp_path / "0.txt", ["\N{ZERO WIDTH NO-BREAK SPACE}part1\tpart2", "a\tb"])
+    write_text(tmp_path / "1[x].gz", ["part2\tpart1", "d\tc"])
+    write_text(tmp_path / "2.bz2", ["note\tpart2\tpart1", "x\tf\te"])
+    rows = named.read_named_table(spark, str(tmp_path), EQUIVALENCE_PAIRS)
+    assert_same_rows(rows, [("a", "b"), ("c", "d"), ("e", "f")])
+    write_text(tmp_path / "3.txt", ["part1\tnote", "g\th"])
+    with pytest.raises(ValueError, match="3.txt lacks the fields part2"):
+        named.read_named_table(spark, str(tmp_path), EQUIVALENCE_PAIRS)
+
+
+def test_a_glob_gets_the_rows_beside_the_text_or_is_refused(spark, tmp_path):
+    rows = [("a", "b"), ("c\t", "d"), ("e", "f"), ("g", "h")]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), EQUIVALENCE_PAIRS)
+    assert text.write_tsv(table, f"{tmp_path}/out") == (3, 1)
+    for pattern in ("o*", "out/part-*", "*/*.txt"):
+        assert_same_rows(text.read_tsv(spark, f"{tmp_path}/{pattern}", EQUIVALENCE_PAIRS), rows)
+    with pytest.raises(ValueError, match="whole folder"):
+        text.read_tsv(spark, f"{tmp_path}/out/part-00000*", EQUIVALENCE_PAIRS)
+    with pytest.raises(ValueError, match="beside its text"):
+        text.read_lines(spark, f"{tmp_path}/out")
+
+
+def test_lines_are_replayed_as_text_although_one_has_a_line_break(spark):
+    lines = spark.createDataFrame([("a\tb",), ("c\n\td",)], "raw_line string")
+    folder = replay.as_text_files(lines)
+    assert tuples(spark.read.text(folder)) == [("a\tb",)]
+    assert_same_rows(text.read_tsv(spark, folder, EQUIVALENCE_PAIRS), [("a", "b"), ("c\n", "d")])
+
+
+def test_parquet_is_told_from_text_by_its_content(spark, tmp_path):
+    write_parquet(tmp_path / "typed" / "000000_0", EQUIVALENCE_PAIRS, [("PAR1", "b")])
+    write_text(tmp_path / "text" / "0.parquet", [("PAR1", "b")])
+    for folder in ("typed", "text"):
+        rows = text.read_tsv(spark, f"{tmp_path}/{folder}", EQUIVALENCE_PAIRS)
+        assert tuples(rows) == [("PAR1", "b")]
