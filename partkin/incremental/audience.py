@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partkin.functions.visitors import visitor_digest
 from partkin.incremental.redeliveries import new_searches
+from partkin.operators.joins import narrowed_to
 from partkin.plans.keyed import null_as_empty
-from partkin.schemas import SEARCH_LOG, VISITOR
+from partkin.schemas import SEARCH_LOG
 from partkin.sources.results import Report
+from partkin.sources.scratch import materialize
 from partkin.sources.store import Load, Store
 
 _PART = ["category", "part_number"]
@@ -34,8 +37,11 @@ def load_batch(store: Store, name: str, log: DataFrame) -> Report:
         batch = null_as_empty(log.select(*SEARCH_LOG.names))
         fresh = new_searches(batch, load, "search_ids")
         load.append("search_ids", fresh.select("search_id", "search_ts"))
-        visits = fresh.select(*_PART, *VISITOR).distinct()
-        unseen = visits.join(load.read("visits", like=visits), visits.columns, "left_anti")
+        unseen = fresh.select(*_PART, visitor_digest()).distinct()
+        if "visits" in load.tables:
+            visits = materialize(unseen)
+            known = narrowed_to(load.read("visits"), visits, visits.columns)
+            unseen = visits.join(known, visits.columns, "left_anti")
         first_visits = load.append("visits", unseen).select(*_PART, F.lit(1).alias("users"))
         searches = fresh.select(
             *_PART,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partkin.functions.parts import normalize_part_key
 from partkin.plans.keyed import null_as_empty
 from partkin.plans.links import check_link_lines
 from partkin.schemas import PAIR, RELATED_PARTS
@@ -15,6 +16,13 @@ from partkin.sources.store import Load, Store
 # Of two versions of a link the greater in these columns wins; null is least.
 _PRECEDENCE = ("delivery_date", "line_id", "weight", "category1", "category2")
 
+# The keys of a link's ends are stored with it, so that no load has to normalize stored links.
+KEYS = ("key1", "key2")
+
+
+def _keyed(versions: DataFrame) -> DataFrame:
+    return versions.withColumns({key: normalize_part_key(end) for key, end in zip(KEYS, PAIR)})
+
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     """The winning version of each link, and whether it ``had_rivals``.
@@ -22,20 +30,20 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     The winner is a maximum, so order and repetition do not matter.
     """
     winner = F.max(F.struct(*_PRECEDENCE)).alias("winner")
-    links = versions.groupBy(*PAIR).agg(winner, (F.count("*") > 1).alias("had_rivals"))
-    return links.select(*PAIR, "winner.*", "had_rivals")
+    links = versions.groupBy(*PAIR, *KEYS).agg(winner, (F.count("*") > 1).alias("had_rivals"))
+    return links.select(*PAIR, *KEYS, "winner.*", "had_rivals")
 
 
 def first_versions(links: DataFrame) -> DataFrame:
     """A summary's links as versions that any delivery overrides."""
     undated = {"delivery_date": F.lit(None).cast("date"), "line_id": F.lit(None).cast("long")}
-    return newest_versions(null_as_empty(links).withColumns(undated))
+    return newest_versions(_keyed(null_as_empty(links)).withColumns(undated))
 
 
 def add_delivery(load: Load, lines: DataFrame) -> Report:
     """Merge delivered lines into the load's ``links`` and quarantine the invalid ones."""
     checked = check_link_lines(lines)
-    load.merge("links", newest_versions(accepted(checked)), newest_versions)
+    load.merge("links", newest_versions(_keyed(accepted(checked))), newest_versions)
     return {"rejected_links": quarantine(checked, load.folder, "links")}
 
 

@@ -1,7 +1,8 @@
 """The stored result of the direct study, kept current as links and the catalog change.
 
 A load works out which pairs of keys it can affect, retracts their rows and derives them anew from
-just the links, equivalences and makers that concern them. All other rows are carried over.
+just the links, equivalences and makers that concern them. It writes only the difference, as rows
+with a signed number of ``copies``, which readers add up.
 """
 
 from __future__ import annotations
@@ -9,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partkin.functions.parts import normalize_part_key
 from partkin.functions.text import filled
-from partkin.incremental.links import add_delivery, first_versions, newest_versions
+from partkin.incremental.links import KEYS, add_delivery, first_versions, newest_versions
 from partkin.operators.filters import filter_category_pair
-from partkin.operators.joins import plain_join, salted_join, skew_join
+from partkin.operators.joins import narrowed_to, skew_join
+from partkin.operators.sequences import repeat_rows
 from partkin.plans.catalog import EXPORT_SCHEMA, clean_catalog, manufacturer_lookup
 from partkin.plans.direct import direct_study
 from partkin.plans.keyed import with_keys
 from partkin.plans.links import check_link_lines
-from partkin.schemas import PAIR, RELATED_PARTS
+from partkin.schemas import PAIR, PAIRS_WITH_BOTH_MAKERS, RELATED_PARTS
 from partkin.sources.named import check_named_table
 from partkin.sources.quarantine import accepted, quarantine
 from partkin.sources.results import Report
@@ -45,7 +46,7 @@ def start_study(
         listed = load.replace("equivalences", equivalences.select(*filled(*PAIR)).distinct())
         makers = load.replace("makers", manufacturer_lookup(catalog))
         load.replace("links", first_versions(links))
-        load.replace("result", _derive(load, links, listed, makers))
+        load.replace("result", _net(_derive(load, links, listed, makers)))
 
     return store.apply("start", change)
 
@@ -54,17 +55,16 @@ def load_links(store: Store, name: str, lines: DataFrame) -> Report:
     """Apply a delivery of dated link lines."""
 
     def change(load: Load) -> Report:
-        in_result = load.read("result").select(*PAIR).distinct()
         delivered = with_keys(accepted(check_link_lines(lines)))
         revised = delivered.select(*PAIR)
         if load.notes.pop("has_repeats", False):
             repeated = load.read("links").filter("had_rivals")
-            revised = revised.union(with_keys(repeated).select(*PAIR))
+            revised = revised.union(repeated.select(*KEYS))
         # A link outside the category can matter only by displacing one that is in the result.
-        displacing = plain_join(in_result, revised.distinct(), PAIR, "left_semi")
+        displacing = _concerning(load.read("result"), materialize(revised.distinct()))
         entering = filter_category_pair(delivered, load.notes["category"], load.notes["category"])
         report = add_delivery(load, lines)
-        _refresh(load, displacing.union(entering.select(*PAIR)))
+        _refresh(load, displacing.select(*PAIR).union(entering.select(*PAIR)))
         return report
 
     return store.apply(name, change)
@@ -72,16 +72,15 @@ def load_links(store: Store, name: str, lines: DataFrame) -> Report:
 
 def load_catalog(store: Store, name: str, export: str) -> Report:
     """Replace the catalog by the full export at ``export``."""
-    checked = check_named_table(store.spark, export, EXPORT_SCHEMA)
+    checked = check_named_table(store.spark, export, EXPORT_SCHEMA, shared_header=True)
 
     def change(load: Load) -> Report:
         old = load.read("makers")
         new = load.replace("makers", manufacturer_lookup(clean_catalog(accepted(checked))))
         in_one_only = old.union(new).groupBy(*old.columns).count().filter(F.col("count") == 1)
-        changed = in_one_only.select("part_number").distinct()
-        pairs = load.read("result").select(*PAIR).distinct()
-        ends = pairs.withColumn("part_number", F.explode(F.array(*PAIR)))
-        _refresh(load, skew_join(ends, changed, "part_number", "left_semi").select(*PAIR))
+        changed = materialize(in_one_only.select("part_number").distinct())
+        ends = load.read("result").select(*PAIR, F.explode(F.array(*PAIR)).alias("part_number"))
+        _refresh(load, _concerning(ends, changed).select(*PAIR))
         return {"rejected_export_lines": quarantine(checked, load.folder, "export")}
 
     return store.apply(name, change)
@@ -89,26 +88,33 @@ def load_catalog(store: Store, name: str, export: str) -> Report:
 
 def read_study(store: Store) -> DataFrame:
     """The current labeled pairs with both manufacturers."""
-    return store.read("result")
+    return repeat_rows(_net(store.read("result")), "copies").select(*PAIRS_WITH_BOTH_MAKERS.names)
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    rows = changes.groupBy(*PAIRS_WITH_BOTH_MAKERS.names).agg(F.sum("copies").alias("copies"))
+    return rows.filter(F.col("copies") != 0)
+
+
+def _concerning(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    return skew_join(narrowed_to(stored, keys, keys.columns), keys, keys.columns, "left_semi")
 
 
 def _derive(load: Load, links: DataFrame, listed: DataFrame, makers: DataFrame) -> DataFrame:
     category, max_weight = load.notes["category"], load.notes["max_weight"]
     links = links.select(*RELATED_PARTS.names)
-    return direct_study(links, listed, makers, category, category, max_weight)
+    rows = direct_study(links, listed, makers, category, category, max_weight)
+    return rows.withColumn("copies", F.lit(1))
 
 
 def _refresh(load: Load, touched: DataFrame) -> None:
     touched = materialize(touched.distinct())
-    parts = touched.select(F.explode(F.array(*PAIR)).alias("part_number")).distinct()
-    keys = {"key1": normalize_part_key("part1"), "key2": normalize_part_key("part2")}
-    keyed_links = load.read("links").withColumns(keys)
-    versions = skew_join(keyed_links, touched.toDF(*keys), list(keys), "left_semi")
+    parts = touched.select(F.explode(F.array(*PAIR)).alias("part_number"))
     derived = _derive(
         load,
-        materialize(newest_versions(versions)),
-        plain_join(load.read("equivalences"), touched, PAIR, "left_semi"),
-        skew_join(load.read("makers"), parts, "part_number", "left_semi"),
+        materialize(newest_versions(_concerning(load.read("links"), touched.toDF(*KEYS)))),
+        narrowed_to(load.read("equivalences"), touched, PAIR),
+        narrowed_to(load.read("makers"), parts, "part_number"),
     )
-    untouched = salted_join(load.read("result"), touched, PAIR, "left_anti")
-    load.replace("result", untouched.union(derived))
+    retracted = _concerning(load.read("result"), touched).withColumn("copies", -F.col("copies"))
+    load.merge("result", _net(retracted.unionByName(derived)), _net)

@@ -30,6 +30,9 @@ SAMPLE_RATE = 0.001
 ROWS_PER_SALT = 500_000
 MAX_SALTED_KEYS = 1_000
 
+# The most key hashes of a batch, at eight bytes each, that are broadcast to narrow a stored table.
+MAX_NARROWING_KEYS = 4_000_000
+
 
 def column_names(columns: Columns) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
@@ -96,6 +99,20 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     return hot if found else None
 
 
+def narrowed_to(stored: DataFrame, batch: DataFrame, on: Columns) -> DataFrame:
+    """The rows of ``stored`` that can match ``batch``, and perhaps others, without a shuffle.
+
+    A join with the result shuffles as much as the batch needs, however long the stored history.
+    A batch with too many keys to broadcast their hashes gets the whole table.
+    """
+    key_hash = F.xxhash64(*column_names(on)).alias("_key_hash")
+    hashes, count = materialize_counted(batch.select(key_hash).distinct())
+    if count > MAX_NARROWING_KEYS:
+        return stored
+    narrowed = stored.select("*", key_hash).join(F.broadcast(hashes), "_key_hash", "left_semi")
+    return narrowed.drop("_key_hash")
+
+
 def exists_join(
     left: DataFrame, right: DataFrame, on: Columns, flag: str, join: Join = skew_join
 ) -> DataFrame:

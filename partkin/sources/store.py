@@ -7,6 +7,7 @@ up each table. Readers follow the newest finished load, so a stopped one changes
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from partkin.sources import files, results
 from partkin.sources.results import Report
 from partkin.sources.scratch import scratch_scope
 
-# A table of changes is rewritten in merged form once it is spread over this many folders.
+# So many folders of a table are rewritten as one.
 COMPACT_AFTER = 16
 
 
@@ -29,13 +30,15 @@ class Snapshot:
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """The rows of ``table``; if it was never written, no rows with the columns of ``like``."""
         if table in self.tables:
-            entry = self.tables[table]
-            folders = [f"{self.path}/{folder}" for folder in entry["folders"]]
-            return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*folders)
+            return self._scan(self.tables[table])
         if like is None:
             raise FileNotFoundError(f"{self.path} has no table {table!r} yet")
         return like.filter(F.lit(False))
 
+    def _scan(self, entry: dict) -> DataFrame:
+        folders = [f"{self.path}/{folder}" for folder in entry["folders"]]
+        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*folders)
+
 
 class Load(Snapshot):
     """A snapshot in the making. It reads its own writes; others see them once it has finished."""
@@ -46,11 +49,24 @@ class Load(Snapshot):
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return a scan of them."""
-        return self._write(table, rows, kept=[])
+        self.tables.pop(table, None)
+        return self._add(table, rows, table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return a scan of them."""
-        return self._write(table, rows, kept=self._folders(table))
+        """Add ``rows`` to the table, and return a scan of them.
+
+        Folders of one tier are compacted into one of the next. So the number of folders, and how
+        often a row is rewritten, grow only with the logarithm of the number of loads.
+        """
+        added = self._add(table, rows, table)
+        for tier in count():
+            entry = self.tables[table]
+            if entry["tiers"].count(tier) < COMPACT_AFTER:
+                return added
+            first = entry["tiers"].index(tier)
+            self.tables[table] = entry | {key: entry[key][:first] for key in ("folders", "tiers")}
+            compacted = self._scan(entry | {"folders": entry["folders"][first:]})
+            self._add(table, compacted, f"{table}-tier-{tier + 1}", tier + 1)
 
     def merge(
         self, table: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
@@ -59,19 +75,20 @@ class Load(Snapshot):
 
         Most loads thus cost only as much as their changes, and now and then one compacts.
         """
-        if len(self._folders(table)) < COMPACT_AFTER:
-            self.append(table, changes)
+        if table not in self.tables or len(self.tables[table]["folders"]) < COMPACT_AFTER:
+            self._add(table, changes, table)
         else:
             self.replace(table, combine(self.read(table).unionByName(changes)))
 
-    def _folders(self, table: str) -> list[str]:
-        return self.tables[table]["folders"] if table in self.tables else []
-
-    def _write(self, table: str, rows: DataFrame, kept: list[str]) -> DataFrame:
-        target = f"{self.folder}/{table}"
+    def _add(self, table: str, rows: DataFrame, name: str, tier: int = 0) -> DataFrame:
+        target = f"{self.folder}/{name}"
         rows.write.parquet(target)
-        folders = [*kept, target.removeprefix(f"{self.path}/")]
-        self.tables[table] = {"schema": rows.schema.jsonValue(), "folders": folders}
+        before = self.tables.get(table, {"folders": []})
+        self.tables[table] = {
+            "schema": rows.schema.jsonValue(),
+            "folders": [*before["folders"], target.removeprefix(f"{self.path}/")],
+            "tiers": [*before.get("tiers", [0] * len(before["folders"])), tier],
+        }
         return self.spark.read.schema(rows.schema).parquet(target)
 
 

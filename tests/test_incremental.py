@@ -13,7 +13,14 @@ from partkin.sources.replay import in_deliveries
 from partkin.sources.store import Store
 from partkin.sources.tables import Tables
 from partkin.sources.text import write_tsv
-from tests.support import assert_same_rows, expected_rows, write_parquet, write_text
+from tests.support import (
+    assert_same_rows,
+    expected_rows,
+    settings,
+    work_done,
+    write_parquet,
+    write_text,
+)
 
 HEADER = ("MfrPartNumber", "IhsClass", "IhsCategory", "SubCategory", "Manufacturer")
 
@@ -54,6 +61,7 @@ def test_catalog_entries_are_marked_across_exports(spark, store, tmp_path):
     with pytest.raises(ValueError, match="Manufacturer"):
         merge("broken", HEADER[:4], a)
     assert merge("first", HEADER, refiled_b) == after_first
+    assert merge("first-again", HEADER, refiled_b) == after_first
     assert merge("second", HEADER, a, refiled_b) == {"A": ("X", "added"), "B": ("Y", "unchanged")}
 
 
@@ -89,3 +97,26 @@ def test_the_stored_study_may_get_the_catalog_before_the_links(spark, tables, st
     study.load_links(store, "later", in_deliveries(tables.related_lines, "delivery_date", 2)[1])
     stores.refresh_study_links(spark, tables.path("related_lines"), store.path, name="all")
     assert_same_rows(study.read_study(store), expected_rows(tables.folder, "refresh_direct_study"))
+
+
+def test_a_small_load_does_not_shuffle_a_long_history(spark, store, tmp_path):
+    def log(ids):
+        times = [f"timestamp_seconds(id) {name}" for name in ("search_ts", "logged_ts")]
+        texts = [f"hex(id % 20000) {name}" for name in schemas.SEARCH_LOG.names[3:]]
+        return ids.selectExpr("id search_id", *times, *texts)
+
+    history, few = spark.range(20_000), spark.range(20_000, 20_010)
+    related = history.selectExpr("hex(id)", "hex(id + 1)", "1", "'C'", "'C'")
+    related = related.toDF(*schemas.RELATED_PARTS.names)
+    makers = history.selectExpr("hex(id) part_number", "'Acme' manufacturer")
+    line = F.concat_ws("\t", F.lit("A"), F.hex(F.col("id") % 20 + 5), F.lit("2\tC\tC"))
+    lines = few.select("id", F.current_date(), line).toDF(*schemas.RELATED_LINES.names)
+    studied = Store(spark, f"{tmp_path}/study")
+    audience.load_batch(store, "history", log(history))
+    study.start_study(studied, related, related, makers, "C", 9)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), work_done(spark) as work:
+        audience.load_batch(store, "few", log(few))
+        study.load_links(studied, "few", lines)
+    assert 0 < work["shuffled"] < 1000
+    assert study.read_study(studied).count() == 20_009

@@ -53,6 +53,15 @@ def test_changes_are_compacted_and_old_folders_only_reported(spark, tmp_path, mo
     assert all(Path(folder).exists() for folder in superseded)
 
 
+def test_appended_tables_keep_few_folders_and_all_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "COMPACT_AFTER", 4)
+    store = Store(spark, str(tmp_path))
+    for number in range(50):
+        store.apply(str(number), appending(spark.range(number, number + 1, numPartitions=1)))
+        assert len(store.snapshot().tables["numbers"]["folders"]) <= 8
+    assert_same_rows(store.read("numbers"), [(number,) for number in range(50)])
+
+
 def test_unknown_tables_and_unsafe_load_names_are_refused(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
