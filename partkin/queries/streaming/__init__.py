@@ -15,7 +15,7 @@ from partkin.sources.replay import in_deliveries
 from partkin.sources.scratch import new_folder
 from partkin.sources.store import Store
 from partkin.sources.tables import Tables
-from partkin.streaming import follow_ups, lateness, links, searches, sessions, spikes
+from partkin.streaming import follow_ups, links, searches, sessions, spikes
 
 DELIVERIES = 3
 
@@ -53,9 +53,8 @@ def stream_hourly_category_demand(
 ) -> DataFrame:
     """Searches, visitors and parts per hour and category, late rows set aside."""
     log, store = Tables(spark, data_dir).search_log, Store(spark, new_folder(spark, "hours"))
-    slack = lateness.slack_for(log)
     for inbox in _arrivals(log, "logged_ts", deliveries):
-        searches.publish_hourly_demand(spark, inbox, store.path, slack_minutes=slack)
+        searches.publish_hourly_demand(spark, inbox, store.path)
     return searches.read_hourly_demand(store)
 
 
@@ -84,9 +83,8 @@ def stream_demand_spikes(
 ) -> DataFrame:
     """The days on which a part had more visitors than in the whole week before."""
     log, store = Tables(spark, data_dir).search_log, Store(spark, new_folder(spark, "spikes"))
-    slack = lateness.slack_for(log)
     for inbox in _arrivals(log, "logged_ts", deliveries):
-        spikes.alert_on_spikes(spark, inbox, store.path, slack_minutes=slack)
+        spikes.alert_on_spikes(spark, inbox, store.path)
     spikes.close_open_days(spark, store.path)
     return spikes.read_alerts(store)
 

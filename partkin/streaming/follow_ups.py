@@ -32,6 +32,7 @@ def detect_follow_ups(
     *,
     within_minutes: int = 30,
     slack_minutes: int = lateness.DEFAULT_SLACK_MINUTES,
+    batch_bytes: int = 0,
     every: str | None = None,
 ) -> Report:
     """Store every two searches of a visitor of which the later can replace the earlier.
@@ -50,7 +51,7 @@ def detect_follow_ups(
         load.append("follow_ups", match_follow_ups(searches, known, limit))
         load.replace("recent_searches", searches.filter(F.col("time") >= horizon - limit))
 
-    log = lateness.on_time(runner.read_inbox(spark, inbox, schemas.SEARCH_LOG))
+    log = lateness.on_time(runner.read_inbox(spark, inbox, schemas.SEARCH_LOG, batch_bytes))
     keyed = log.filter(F.col("part_key") != "")
     stream = keyed.select("search_id", "search_ts", "logged_ts", "part_key", visitor_digest())
     with scratch_scope(spark):

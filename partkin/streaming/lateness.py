@@ -1,20 +1,18 @@
 """When a search is late, and from when on no search that counts can still arrive.
 
 Files are expected in the order of ``logged_ts``. A job's *slack* is how far they may deviate from
-it, and how far a search's own clock may run ahead of the log's.
+it. Only ``logged_ts`` moves time on, so a search from a clock that runs ahead closes nothing.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partkin.functions.utc import MINUTE
 from partkin.incremental.redeliveries import new_searches
 from partkin.plans.keyed import with_part_key
-from partkin.sources.scratch import observed
+from partkin.sources.scratch import materialize, observed
 from partkin.sources.store import Load
 
 LATE_AFTER_MINUTES = 60
@@ -40,23 +38,12 @@ def is_late() -> Column:
     return _delay() > LATE_AFTER_MINUTES * MINUTE
 
 
-def slack_for(log: DataFrame) -> int:
-    """The slack in minutes with which an ordered replay of an archived log loses nothing."""
-    least_delay = log.agg(F.min(_delay())).first()[0] or 0
-    return DEFAULT_SLACK_MINUTES + math.ceil(max(-least_delay, 0) / MINUTE)
-
-
 def on_time(log: DataFrame) -> DataFrame:
     """The searches that are not late, with null as empty text and their ``part_key``."""
     return with_part_key(log.filter(~is_late()))
 
 
-def latest_logged() -> Column:
-    """The aggregate that ``advance_horizon`` needs of a batch."""
-    return F.max(F.unix_micros("logged_ts"))
-
-
-def advance_horizon(load: Load, logged: int | None, slack_minutes: int) -> int:
+def _advance_horizon(load: Load, logged: int | None, slack_minutes: int) -> int:
     """Move the store's *horizon* on for a log that has reached ``logged``, and return it.
 
     The horizon is the time, in microseconds, before which all searches that count have arrived.
@@ -72,14 +59,24 @@ def take_new_searches(load: Load, batch: DataFrame, slack_minutes: int) -> tuple
     """The searches of a micro-batch that the store has not had, each once, and the new horizon.
 
     A new search from before the old horizon belongs to results that are final, so it is an error.
+    It is raised before the load takes effect, and a restart meets the same batch again.
     """
     searches = new_searches(batch, load, "search_ids")
     ids, seen = observed(
         searches.select("search_id", "search_ts", "logged_ts"),
         overdue=F.count_if(F.unix_micros("search_ts") < load.notes.get("horizon", BEFORE_ALL)),
-        logged=latest_logged(),
+        logged=F.max(F.unix_micros("logged_ts")),
     )
     load.append("search_ids", ids.drop("logged_ts"))
     if seen.get["overdue"]:
         raise OutOfOrderError
-    return searches, advance_horizon(load, seen.get["logged"], slack_minutes)
+    return searches, _advance_horizon(load, seen.get["logged"], slack_minutes)
+
+
+def first_seen(load: Load, table: str, items: DataFrame, is_open: Column) -> DataFrame:
+    """The distinct ``items`` that ``table`` lacks. It then holds all those that are still open."""
+    known = load.read(table, like=items).withColumn("is_new", F.lit(False))
+    both = items.withColumn("is_new", F.lit(True)).unionByName(known)
+    both = materialize(both.groupBy(*items.columns).agg(F.bool_and("is_new").alias("is_new")))
+    load.replace(table, both.filter(is_open).drop("is_new"))
+    return both.filter("is_new").drop("is_new")

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from partkin import schemas
 from partkin.arguments import require_text
+from partkin.functions.text import filled
 from partkin.operators.filters import filter_cross_category
-from partkin.operators.joins import skew_join
+from partkin.operators.joins import mark_join, narrowed_to, salted_join
 from partkin.operators.pairs import both_ways, tiled_join
-from partkin.plans.direct import label_direct_pairs
+from partkin.plans.direct import direct_pairs
 from partkin.plans.links import check_link_lines
 from partkin.schemas import PAIR
 from partkin.sources.quarantine import accepted, rejected
 from partkin.sources.results import Report
-from partkin.sources.scratch import materialize
+from partkin.sources.scratch import materialize, scratch_scope
 from partkin.sources.store import Load, Store
 from partkin.sources.text import read_tsv
 from partkin.streaming import runner
@@ -35,18 +36,22 @@ def label_arriving_links(
     *,
     category1: str,
     category2: str,
+    batch_bytes: int = 0,
     every: str | None = None,
 ) -> Report:
     """Validate arriving link lines, and store those between two categories with their label."""
     require_text(category1=category1, category2=category2)
-    listed = read_tsv(spark, equivalences, schemas.EQUIVALENCE_PAIRS)
 
     def change(load: Load, batch: DataFrame) -> None:
-        labeled = label_direct_pairs(_valid_links(load, batch), listed, category1, category2)
+        pairs = direct_pairs(_valid_links(load, batch), category1, category2)
+        labeled = mark_join(pairs, narrowed_to(known, pairs, PAIR), PAIR, "isfff", salted_join)
         load.append("labeled_pairs", labeled.select("line_id", *schemas.SLIM_PAIRS.names))
 
-    lines = runner.read_inbox(spark, inbox, schemas.RELATED_LINES)
-    return runner.run(spark, runner.into_store(lines, store, change), every=every)
+    lines = runner.read_inbox(spark, inbox, schemas.RELATED_LINES, batch_bytes)
+    with scratch_scope(spark):
+        listed = read_tsv(spark, equivalences, schemas.EQUIVALENCE_PAIRS)
+        known = materialize(listed.select(*filled(*PAIR)))
+        return runner.run(spark, runner.into_store(lines, store, change), every=every)
 
 
 def read_labeled_pairs(store: Store) -> DataFrame:
@@ -55,7 +60,13 @@ def read_labeled_pairs(store: Store) -> DataFrame:
 
 
 def announce_two_hop_pairs(
-    spark: SparkSession, inbox: str, store: str, *, category: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    store: str,
+    *,
+    category: str,
+    batch_bytes: int = 0,
+    every: str | None = None,
 ) -> Report:
     """Store each two-hop pair once, when arriving links first give its parts a common bridge.
 
@@ -65,17 +76,15 @@ def announce_two_hop_pairs(
     require_text(category=category)
 
     def change(load: Load, batch: DataFrame) -> None:
-        arrived = (
+        arrived = materialize(
             filter_cross_category(_valid_links(load, batch), category)
             .groupBy(F.col("part2").alias("bridge"), F.col("part1").alias("part"))
             .agg(F.min("delivery_date").alias("since"))
         )
         stored = load.read("memberships", like=arrived)
-        new = load.append("memberships", arrived.join(stored, ["bridge", "part"], "left_anti"))
-        earlier = skew_join(stored, new.select("bridge").distinct(), "bridge", "left_semi")
-        members = materialize(
-            new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
-        )
+        earlier = materialize(narrowed_to(stored, arrived, "bridge"))
+        new = load.append("memberships", arrived.join(earlier, ["bridge", "part"], "left_anti"))
+        members = new.withColumn("is_new", F.lit(True)).union(earlier.select("*", F.lit(False)))
         pairs = tiled_join(
             new.toDF("bridge", "part1", "since1"),
             members.toDF("bridge", "part2", "since2", "is_new"),
@@ -84,7 +93,7 @@ def announce_two_hop_pairs(
         found_on = F.greatest("since1", "since2").alias("found_on")
         load.append("two_hop_pairs", both_ways(pairs).select("bridge", *PAIR, found_on))
 
-    lines = runner.read_inbox(spark, inbox, schemas.RELATED_LINES)
+    lines = runner.read_inbox(spark, inbox, schemas.RELATED_LINES, batch_bytes)
     return runner.run(spark, runner.into_store(lines, store, change), every=every)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from partkin.session import is_single_machine
 from partkin.sources.results import Report
 from partkin.sources.store import Load, Store
-from partkin.streaming.lateness import OutOfOrderError
 
 # Used where the session has no setting of its own: state on disk rather than in the heap, saved
 # as changes and not counted on every write, and no extra batch merely to expire state, as no
@@ -29,9 +28,13 @@ _DEFAULTS = {
 _POLL_SECONDS = 10
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The Parquet files that appear in ``inbox``, each once. A batch takes all that are new."""
-    return spark.readStream.schema(schema).parquet(inbox)
+def read_inbox(spark: SparkSession, inbox: str, schema: StructType, batch_bytes: int) -> DataFrame:
+    """The Parquet files that appear in ``inbox``, each once and the oldest first.
+
+    A batch takes files up to ``batch_bytes``, and leaves the rest to the next; with 0 it takes all.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(inbox)
 
 
 def into_store(
@@ -61,16 +64,16 @@ def into_folder(stream: DataFrame, path: str, name: str) -> DataStreamWriter:
     return writer.option("checkpointLocation", f"{path}/_checkpoints/{name}")
 
 
-def first_sightings(stream: DataFrame, key: Sequence[str], *also: Column) -> DataFrame:
+def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each ``key`` of a stream once, in the batch where it first occurs; for ``update`` mode.
 
     Streaming ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation
     combines them before the shuffle, and a key is new as long as it has seen only one batch's
-    clock, which Spark keeps fixed when it repeats a batch. ``also`` are further aggregates.
+    clock, which Spark keeps fixed when it repeats a batch.
     """
     clocked = stream.withColumn("_batch_time", F.unix_micros(F.current_timestamp()))
     is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")
-    return clocked.groupBy(*key).agg(is_new, *also).filter("_is_new").drop("_is_new")
+    return clocked.groupBy(*key).agg(is_new).filter("_is_new").drop("_is_new")
 
 
 def run(spark: SparkSession, *writers: DataStreamWriter, every: str | None = None) -> Report:
@@ -86,7 +89,7 @@ def run(spark: SparkSession, *writers: DataStreamWriter, every: str | None = Non
                 queries.append(writer.trigger(**trigger).start())
         running = queries
         while running:
-            running = [query for query in running if not _has_ended(query)]
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in queries:
             query.stop()
@@ -94,15 +97,6 @@ def run(spark: SparkSession, *writers: DataStreamWriter, every: str | None = Non
     return {"last_batch": max(batches, default=None)}
 
 
-def _has_ended(query: StreamingQuery) -> bool:
-    """Wait a little for the query, and fail rather than let a watermark lose rows unnoticed."""
-    ended = query.awaitTermination(_POLL_SECONDS)
-    for progress in query.recentProgress:
-        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-            raise OutOfOrderError
-    return ended
-
-
 @contextmanager
 def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need not stay changed."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partkin.functions.text import filled
-from partkin.functions.utc import utc_hour
+from partkin.functions.utc import MINUTE, utc_hour
 from partkin.functions.visitors import visitor_digest
 from partkin.incremental.redeliveries import new_searches
 from partkin.operators.filters import filter_optional_category
@@ -14,15 +14,16 @@ from partkin.plans.keyed import with_part_key
 from partkin.schemas import SEARCH_LOG, VISITOR
 from partkin.sources.results import Report
 from partkin.sources.store import Load, Store
-from partkin.streaming import runner
-from partkin.streaming.lateness import DEFAULT_SLACK_MINUTES, LATE_AFTER_MINUTES, is_late, on_time
+from partkin.streaming import lateness, runner
+from partkin.streaming.lateness import DEFAULT_SLACK_MINUTES, is_late, on_time
 
 _HOUR = ["hour_start", "category"]
-_MEASURES = ("searches", "users", "parts_searched")
+_PARTS = "parts_searched"
+_MEASURES = ("searches", "users", _PARTS)
 
 
 def ingest_searches(
-    spark: SparkSession, inbox: str, store: str, *, every: str | None = None
+    spark: SparkSession, inbox: str, store: str, *, batch_bytes: int = 0, every: str | None = None
 ) -> Report:
     """Append each arriving search to a clean table once; set those without a key aside.
 
@@ -38,7 +39,7 @@ def ingest_searches(
         unusable = fresh.filter(~has_key).select(*SEARCH_LOG.names)
         load.append("quarantine", unusable.withColumn("reason", F.lit("empty_key")))
 
-    log = runner.read_inbox(spark, inbox, SEARCH_LOG)
+    log = runner.read_inbox(spark, inbox, SEARCH_LOG, batch_bytes)
     return runner.run(spark, runner.into_store(log, store, change), every=every)
 
 
@@ -53,6 +54,7 @@ def count_unique_users(
     store: str,
     *,
     category: str | None = None,
+    batch_bytes: int = 0,
     every: str | None = None,
 ) -> Report:
     """Keep the exact number of distinct visitors of each part number up to date.
@@ -64,7 +66,7 @@ def count_unique_users(
     def change(load: Load, first_visits: DataFrame) -> None:
         load.merge("counts", _add_users(first_visits.withColumn("cnt", F.lit(1))), _add_users)
 
-    log = filter_optional_category(runner.read_inbox(spark, inbox, SEARCH_LOG), category)
+    log = filter_optional_category(runner.read_inbox(spark, inbox, SEARCH_LOG, batch_bytes), category)
     visits = log.select(*filled("part_number"), visitor_digest())
     stream = runner.first_sightings(visits, visits.columns)
     return runner.run(spark, runner.into_store(stream, store, change, "update"), every=every)
@@ -85,30 +87,30 @@ def publish_hourly_demand(
     store: str,
     *,
     slack_minutes: int = DEFAULT_SLACK_MINUTES,
+    batch_bytes: int = 0,
     every: str | None = None,
 ) -> Report:
     """Keep searches, visitors and parts per hour and category; write late rows to ``late``.
 
-    Streams have no exact distinct count, so each search is cut into the three things to count,
-    and a batch adds those that it is the first to see. The watermark expires an hour's state once
-    nothing that counts can arrive for it, but the hour can be read from its first search on.
+    A batch adds its new searches, and the visitors and parts that it is the first to see in their
+    hours. Those are remembered until the log's own clock shows that nothing that counts can arrive
+    for the hour, but the hour can be read from its first search on.
     """
 
-    def change(load: Load, new_items: DataFrame) -> None:
+    def change(load: Load, batch: DataFrame) -> None:
+        new, horizon = lateness.take_new_searches(load, batch, slack_minutes)
+        new = new.withColumn("hour_start", utc_hour("search_ts"))
+        values = F.col("visitor").alias("users"), F.col("part_key").cast("binary").alias(_PARTS)
+        items = new.select(*_HOUR, *values).unpivot(_HOUR, None, "measure", "value")
+        is_open = F.unix_micros("hour_start") + 60 * MINUTE > horizon
+        firsts = lateness.first_seen(load, "seen", items.filter(F.length("value") > 0), is_open)
+        counted = firsts.drop("value").union(new.select(*_HOUR, F.lit("searches")))
         ones = {name: (F.col("measure") == name).cast("int") for name in _MEASURES}
-        load.merge("hours", _add_hours(new_items.withColumns(ones)), _add_hours)
-
-    log = runner.read_inbox(spark, inbox, SEARCH_LOG)
-    values = F.col("search_id").cast("string"), visitor_digest(), F.col("part_key")
-    countable = [value.cast("binary").alias(name) for name, value in zip(_MEASURES, values)]
-    items = (
-        on_time(log)
-        .select(utc_hour("search_ts").alias("hour_start"), "category", *countable)
-        .unpivot(_HOUR, None, "measure", "value")
-        .filter(F.length("value") > 0)
-        .withWatermark("hour_start", f"{60 + LATE_AFTER_MINUTES + slack_minutes} minutes")
-    )
-    hours = runner.into_store(runner.first_sightings(items, items.columns), store, change, "update")
+        load.merge("hours", _add_hours(counted.withColumns(ones)), _add_hours)
+
+    log = runner.read_inbox(spark, inbox, SEARCH_LOG, batch_bytes)
+    stream = on_time(log).withColumn("visitor", visitor_digest()).drop("part_number", *VISITOR)
+    hours = runner.into_store(stream, store, change)
     late_rows = runner.into_folder(log.filter(is_late()), store, "late")
     return runner.run(spark, hours, late_rows, every=every)
 

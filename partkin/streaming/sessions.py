@@ -25,6 +25,7 @@ def track_sessions(
     *,
     gap_minutes: int = 30,
     slack_minutes: int = lateness.DEFAULT_SLACK_MINUTES,
+    batch_bytes: int = 0,
     every: str | None = None,
 ) -> Report:
     """Store each visitor's sessions, which end at a pause of more than ``gap_minutes``."""
@@ -45,7 +46,7 @@ def track_sessions(
         pieces = load.replace("pieces", pieces.withColumn("is_open", F.col("end") + gap >= horizon))
         load.append("closed_sessions", _summarize(pieces.filter(~F.col("is_open"))))
 
-    log = lateness.on_time(runner.read_inbox(spark, inbox, SEARCH_LOG))
+    log = lateness.on_time(runner.read_inbox(spark, inbox, SEARCH_LOG, batch_bytes))
     stream = log.drop("part_number", "category")
     return runner.run(spark, runner.into_store(stream, store, change), every=every)
 

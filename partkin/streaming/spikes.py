@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from partkin.functions.utc import DAY, MINUTE, utc_day_number
+from partkin.functions.utc import DAY, utc_day_number
 from partkin.functions.visitors import visitor_digest
 from partkin.schemas import SEARCH_LOG
 from partkin.sources.results import Report
-from partkin.sources.scratch import materialize, observed
 from partkin.sources.store import Load, Store
 from partkin.streaming import lateness, runner
 
@@ -23,35 +22,27 @@ def alert_on_spikes(
     *,
     min_users: int = 5,
     slack_minutes: int = lateness.DEFAULT_SLACK_MINUTES,
+    batch_bytes: int = 0,
     every: str | None = None,
 ) -> Report:
     """Store an alert, once, for each key and day with more visitors than the week before.
 
-    A day is closed when no search that counts can still arrive for it.
+    A day is closed when the log's own clock shows that no search that counts can arrive for it.
     """
 
-    def change(load: Load, first_visits: DataFrame) -> None:
-        added = first_visits.groupBy("part_key", utc_day_number("day_start").alias("day")).agg(
-            F.count("*").alias("users"), F.max("logged_ts").alias("logged_ts")
-        )
-        added, seen = observed(added, logged=lateness.latest_logged())
-        added = materialize(added.drop("logged_ts"), spark)
-        horizon = lateness.advance_horizon(load, seen.get["logged"], slack_minutes)
+    def change(load: Load, batch: DataFrame) -> None:
+        new, horizon = lateness.take_new_searches(load, batch, slack_minutes)
+        visits = new.select("part_key", utc_day_number("search_ts").alias("day"), "visitor")
+        firsts = lateness.first_seen(load, "seen", visits, F.col("day") >= horizon // DAY)
+        added = firsts.select("part_key", "day", F.lit(1).cast("long").alias("users"))
         counts = added.unionByName(load.read("recent_days", like=added))
         load.notes["min_users"] = min_users
         _close_days(load, counts, horizon // DAY)
 
-    searches = lateness.on_time(runner.read_inbox(spark, inbox, SEARCH_LOG))
-    day_start = F.timestamp_micros(utc_day_number("search_ts") * DAY).alias("day_start")
-    open_minutes = DAY // MINUTE + lateness.LATE_AFTER_MINUTES + slack_minutes
-    visits = (
-        searches.filter(F.col("part_key") != "")
-        .select("part_key", day_start, visitor_digest(), "logged_ts")
-        .withWatermark("day_start", f"{open_minutes} minutes")
-    )
-    logged = F.max("logged_ts").alias("logged_ts")
-    stream = runner.first_sightings(visits, ["part_key", "day_start", "visitor"], logged)
-    return runner.run(spark, runner.into_store(stream, store, change, "update"), every=every)
+    searches = lateness.on_time(runner.read_inbox(spark, inbox, SEARCH_LOG, batch_bytes))
+    keyed = searches.filter(F.col("part_key") != "")
+    stream = keyed.select("search_id", "search_ts", "logged_ts", "part_key", visitor_digest())
+    return runner.run(spark, runner.into_store(stream, store, change), every=every)
 
 
 def close_open_days(spark: SparkSession, store: str) -> Report:
@@ -73,6 +64,7 @@ def _close_days(load: Load, counts: DataFrame, first_open_day: int) -> None:
     """Alert on the days that have closed since the last load, and keep a week of counts."""
     closed_before = load.notes.get("first_open_day", lateness.BEFORE_ALL // DAY)
     load.notes["first_open_day"] = first_open_day = max(first_open_day, closed_before)
+    load.notes["horizon"] = max(load.notes["horizon"], first_open_day * DAY)
     days = counts.groupBy("part_key", "day").agg(F.sum("users").alias("users"))
     week = Window.partitionBy("part_key").orderBy("day").rangeBetween(-WEEK, -1)
     alerts = (

@@ -15,7 +15,6 @@ from partkin.schemas import EQUIVALENCE_PAIRS, SEARCH_LOG
 from partkin.sources import results
 from partkin.sources.store import Store
 from partkin.streaming import follow_ups, runner, searches, sessions, spikes
-from partkin.streaming.lateness import OutOfOrderError
 from tests.support import assert_same_rows, expected_rows, tuples, write_parquet
 
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
@@ -98,12 +97,36 @@ def test_an_hour_is_revised_across_batches_and_late_rows_go_aside(spark, deliver
     assert tuples(spark.read.parquet(f"{store.path}/late").select("search_id")) == [(4,)]
 
 
-@pytest.mark.parametrize("job", [searches.publish_hourly_demand, sessions.track_sessions])
-def test_rows_far_out_of_order_stop_the_job_instead_of_vanishing(spark, deliver, store, job):
-    for number in (1, 2):
-        job(spark, deliver(search(number, 9 * DAY)), store.path)
-    with pytest.raises((OutOfOrderError, StreamingQueryException), match="out of order"):
-        job(spark, deliver(search(3, 0)), store.path)
+@pytest.mark.parametrize(
+    "job, read",
+    [
+        (searches.publish_hourly_demand, searches.read_hourly_demand),
+        (sessions.track_sessions, sessions.read_sessions),
+        (spikes.alert_on_spikes, lambda store: store.read("recent_days")),
+    ],
+)
+def test_rows_far_out_of_order_stop_the_job_also_after_a_restart(spark, deliver, store, job, read):
+    job(spark, deliver(search(1, 9 * DAY)), store.path)
+    before, inbox = tuples(read(store)), deliver(search(2, 0), search(3, 9 * DAY, "b"))
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="out of order"):
+            job(spark, inbox, store.path)
+        assert tuples(read(store)) == before
+
+
+def test_a_search_dated_days_ahead_costs_no_other_row(spark, deliver, store, tmp_path):
+    deliver(search(0, 5 * DAY, "ahead", delay=-5 * DAY), search(1, 1, agent="1"))
+    deliver(search(2, 2, agent="2"))
+    inbox = deliver(*(search(n, n, agent=str(n)) for n in range(3, 9)))
+    report = searches.publish_hourly_demand(spark, inbox, store.path, batch_bytes=1)
+    assert report["last_batch"] == 2
+    expected = [(at(0), "MCU", 8, 8, 1), (at(5 * DAY), "MCU", 1, 1, 1)]
+    assert_same_rows(searches.read_hourly_demand(store), expected)
+
+    alerts = Store(spark, f"{tmp_path}/alerts")
+    spikes.alert_on_spikes(spark, inbox, alerts.path, batch_bytes=1)
+    spikes.close_open_days(spark, alerts.path)
+    assert_same_rows(spikes.read_alerts(alerts), [("A", at(0).date(), 8, 0)])
 
 
 def test_a_delayed_search_joins_two_open_sessions(spark, deliver, store):
