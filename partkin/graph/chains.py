@@ -1,16 +1,15 @@
 """The length of the shortest chain between the two ends of given pairs.
 
-Equivalence graphs are mostly many small components, some of them long chains, on which a
-level-by-level search would take one Spark job per link. Components of bounded size are therefore
-searched inside tasks, many to a task, and only larger ones are searched with joins.
+A shortest chain passes a hub or avoids all hubs, and the two kinds are searched apart. One search
+from each hub settles the first kind for every pair. The searches from the pairs' own ends then skip
+the hubs, whose neighbours each of them would otherwise have to list.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
-import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partkin.graph.components import connected_components
@@ -18,7 +17,6 @@ from partkin.graph.edges import degrees
 from partkin.operators.filters import filter_category_pair
 from partkin.operators.joins import attach, exists_join, plain_join, skew_join
 from partkin.operators.pairs import both_ways, tiled_join, undirected, without_self_pairs
-from partkin.operators.sequences import top_k
 from partkin.plans.keyed import keyed_pairs, known_pairs
 from partkin.schemas import PAIR
 from partkin.sources.scratch import (
@@ -30,14 +28,7 @@ from partkin.sources.scratch import (
     scan_together,
 )
 
-# The most edges of a component that is searched inside tasks.
-TASK_COMPONENT_EDGES = 100_000
-# A task's usual load: the rows it receives, and the edges its searches may follow at worst.
-ROWS_PER_TASK = 200_000
-STEPS_PER_TASK = 20_000_000
-
-# In a large component, up to this many parts with more than this many neighbours are hubs.
-HUBS_PER_COMPONENT = 16
+# A part with more neighbours than this is a hub.
 HUB_DEGREE = 1_000
 
 
@@ -58,12 +49,7 @@ def label_transitively(links: DataFrame, equivalences: DataFrame, category: str)
     return labeled.select(*PAIR, evidence.alias("evidence"), "chain_length")
 
 
-def chain_lengths(
-    pairs: DataFrame,
-    edges: DataFrame,
-    task_component_edges: int = TASK_COMPONENT_EDGES,
-    hub_degree: int = HUB_DEGREE,
-) -> DataFrame:
+def chain_lengths(pairs: DataFrame, edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """Those of the undirected ``pairs`` that ``edges`` connect, with their ``chain_length``."""
     edges = reusable(edges)
     adjacent = pairs.join(edges, list(PAIR), "left_semi").withColumn("chain_length", F.lit(1))
@@ -72,93 +58,28 @@ def chain_lengths(
     second_ends = components.withColumnRenamed("part_key", "part2")
     asked = materialize(skew_join(asked, second_ends, ["part2", "component"], "left_semi"))
 
-    questions = asked.groupBy("component").agg(F.count("*").alias("questions"))
-    wanted = skew_join(components, questions, "component", "left_semi")
-    graph = materialize(attach(edges, wanted, "part1", "component"))
-    fits = F.col("edges") <= task_component_edges
-    sizes, found = materialize_measured(
-        graph.groupBy("component").agg(F.count("*").alias("edges")).join(questions, "component"),
-        small=F.count_if(fits),
-        large=F.count_if(~fits),
+    wanted = skew_join(components, asked.select("component").distinct(), "component", "left_semi")
+    is_hub = F.col("degree") > hub_degree
+    parts, found = materialize_measured(
+        degrees(edges).toDF("part_key", "degree").join(wanted, "part_key", "left_semi"),
+        hubs=F.count_if(is_hub),
     )
-    lengths = adjacent
-    if found["small"]:
-        lengths = lengths.union(_search_in_tasks(*_bundled(asked, graph, sizes.filter(fits))))
-    if found["large"]:
-        large = sizes.filter(~fits)
-        asked, graph = (skew_join(rows, large, "component", "left_semi") for rows in (asked, graph))
-        lengths = lengths.union(_search_with_joins(asked, graph, hub_degree))
-    return lengths
-
-
-def _bundled(asked: DataFrame, graph: DataFrame, sizes: DataFrame) -> list[GroupedData]:
-    """Questions and edges in task-sized bundles.
-
-    A component with many questions has them salted into shards, each with a copy of its edges.
-    """
-    steps = F.col("edges") * F.col("questions") / STEPS_PER_TASK
-    sizes = sizes.withColumn("shards", F.ceil(steps))
-    rows = (F.col("edges") * F.col("shards") + F.col("questions")) / ROWS_PER_TASK
-    load = sizes.agg(F.ceil(F.sum(rows + steps))).first()[0]
-    bundles = max(load, sizes.sparkSession.sparkContext.defaultParallelism)
-    bundle = F.pmod(F.xxhash64("component", "shard"), F.lit(bundles)).alias("bundle")
-    one_shard = F.pmod(F.xxhash64(*PAIR), "shards")
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    return [
-        skew_join(table, sizes, "component")
-        .withColumn("shard", shard)
-        .select(bundle, *PAIR)
-        .repartition(bundles, "bundle")
-        .groupBy("bundle")
-        for table, shard in ((asked, one_shard), (graph, every_shard))
-    ]
-
-
-def _search_in_tasks(asked: GroupedData, graph: GroupedData) -> DataFrame:
-    # Nested, so that Spark ships it by value and executors need not have this package.
-    def search(questions: pd.DataFrame, ties: pd.DataFrame) -> pd.DataFrame:
-        neighbours: dict[str, list[str]] = {}
-        for part, other in zip(ties["part1"], ties["part2"]):
-            neighbours.setdefault(part, []).append(other)
-            neighbours.setdefault(other, []).append(part)
-
-        def length(source: str, target: str) -> int:
-            """Widen whichever end's search is cheaper to widen, until the two touch."""
-            searches, links = [({source}, {source}), ({target}, {target})], 0
-            while searches[0][0].isdisjoint(searches[1][0]):
-                searches.sort(key=lambda side: sum(len(neighbours[part]) for part in side[0]))
-                frontier, seen = searches[0]
-                frontier = {other for part in frontier for other in neighbours[part]} - seen
-                seen |= frontier
-                searches[0], links = (frontier, seen), links + 1
-            return links
-
-        lengths = list(map(length, questions["part1"], questions["part2"]))
-        return questions[["part1", "part2"]].assign(length=pd.array(lengths, "int32"))
-
-    return asked.cogroup(graph).applyInPandas(search, "part1 string, part2 string, length int")
-
-
-def _search_with_joins(asked: DataFrame, graph: DataFrame, hub_degree: int) -> DataFrame:
-    """A shortest chain passes a hub or avoids all hubs, and the two kinds are searched apart.
-
-    One search from each hub settles the first kind for every pair. The searches from the pairs'
-    own ends then skip the hubs, whose neighbours each of them would otherwise have to list.
-    """
-    arcs = materialize(both_ways(graph))
-    busy = arcs.groupBy("component", "part1").count().filter(F.col("count") > hub_degree)
-    hubs = top_k(busy, "component", [F.desc("count"), "part1"], HUBS_PER_COMPONENT)
-    hubs = materialize(hubs.select(F.col("part1").alias("source")))
-    from_hubs = _distances_from(hubs, arcs.select(*PAIR))
-    ways = skew_join(asked.select(*PAIR), from_hubs.toDF("source", "part1", "hops1"), "part1")
+    asked = asked.select(*PAIR)
+    if found["hubs"]:
+        hubs = parts.filter(is_hub).select(F.col("part_key").alias("source"))
+        asked = asked.join(_through_hubs(asked, hubs, both_ways(edges)), list(PAIR), "left")
+    else:
+        asked = asked.withColumn("by_hub", F.lit(None).cast("int"))
+    ordinary = parts.filter(~is_hub)
+    side_roads = materialize(attach(both_ways(edges), ordinary, "part2", "degree"))
+    return adjacent.union(_meet_in_the_middle(asked, ordinary, side_roads))
+
+
+def _through_hubs(asked: DataFrame, hubs: DataFrame, arcs: DataFrame) -> DataFrame:
+    from_hubs = _distances_from(hubs, arcs)
+    ways = skew_join(asked, from_hubs.toDF("source", "part1", "hops1"), "part1")
     ways = skew_join(ways, from_hubs.toDF("source", "part2", "hops2"), ["source", "part2"])
-    by_hub = ways.groupBy(*PAIR).agg(F.min(F.col("hops1") + F.col("hops2")).alias("chain_length"))
-
-    side_roads = arcs.select(*PAIR)
-    for end in PAIR:
-        side_roads = skew_join(side_roads, hubs.toDF(end), end, "left_anti")
-    bounded = asked.select(*PAIR).join(by_hub, list(PAIR), "left")
-    return _meet_in_the_middle(materialize(bounded), materialize(side_roads))
+    return ways.groupBy(*PAIR).agg(F.min(F.col("hops1") + F.col("hops2")).alias("by_hub"))
 
 
 def _origins(sources: DataFrame) -> DataFrame:
@@ -182,34 +103,38 @@ def _distances_from(sources: DataFrame, arcs: DataFrame) -> DataFrame:
     return scan_together(levels)
 
 
-def _meet_in_the_middle(pending: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Lower each pair's ``chain_length`` to what ``arcs`` allow, searching from both its ends."""
-    ends = degrees(pending).select(F.col("part_key").alias("source"))
-    frontier, before = materialize(_origins(ends)), materialize(_origins(ends))
+def _meet_in_the_middle(asked: DataFrame, parts: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Each pair's ``chain_length``: that ``by_hub``, unless ``arcs`` give a shorter one.
+
+    Every step widens, for each pair, the end whose frontier has fewer arcs. An end remembers its
+    frontier (``age`` 0) and the level before it, which is as far as a step can fall back.
+    """
+    pair, side, age = [*PAIR, "by_hub"], F.col("side"), F.col("age")
+    ends = asked.select(*pair, F.posexplode(F.array(*PAIR)).alias("side", "part"))
+    reached = materialize(attach(ends, parts, "part", "degree").withColumn("age", F.lit(0)))
     settled = []
-    for radius in count(1):
-        level = materialize(_next_level(frontier, before, arcs))
-        near = skew_join(pending.select(*PAIR), level.toDF("part1", "part", "hops1"), "part1")
-        far = scan_together([level, frontier]).toDF("part2", "part", "hops2")
-        meetings = (
-            skew_join(near, far, ["part2", "part"], "left")
-            .groupBy(*PAIR)
-            .agg(F.min(F.col("hops1") + F.col("hops2")).alias("met"), F.lit(True).alias("alive"))
+    for links in count():
+        costs = [F.sum(F.when(side == end, F.col("degree"))).alias(f"cost{end}") for end in (0, 1)]
+        met = F.when(F.count("*") > F.count_distinct("part"), links).alias("met")
+        frontiers = reached.filter(age == 0).groupBy(*pair).agg(met, *costs)
+        is_open = F.col("met").isNull() & F.coalesce(F.col("by_hub") > links + 1, F.lit(True))
+        cheaper = F.when(is_open, (F.col("cost1") < F.col("cost0")).cast("int")).alias("cheaper")
+        step, left = materialize_measured(
+            frontiers.select(*PAIR, "met", cheaper), pending=F.count("cheaper")
         )
-        # Any chain that is still to be found has more than twice the radius in links.
-        length = F.least("chain_length", "met")
-        is_final = F.col("alive").isNull() | F.coalesce(length <= 2 * radius + 1, F.lit(False))
-        checked, left = materialize_measured(
-            pending.join(meetings, list(PAIR), "left").select(
-                *PAIR, length.alias("chain_length"), is_final.alias("is_final")
-            ),
-            pending=F.count_if(~F.col("is_final")),
-        )
-        settled.append(checked)
+        settled.append(step)
         if not left["pending"]:
-            return scan_together(settled).filter("is_final").drop("is_final")
-        pending = checked.filter(~F.col("is_final")).drop("is_final")
-        ends = degrees(pending).select(F.col("part_key").alias("source"))
-        discard(before)
-        before, frontier = frontier, materialize(skew_join(level, ends, "source", "left_semi"))
-        discard(level)
+            break
+        searches = skew_join(reached, step.select(*PAIR, "cheaper").dropna(), PAIR)
+        widens = side == F.col("cheaper")
+        leaving = searches.filter(widens & (age == 0)).drop("degree")
+        further = skew_join(leaving, arcs.toDF("part", "next", "degree"), "part")
+        levels = searches.withColumn("age", age + widens.cast("int")).unionByName(
+            further.withColumn("part", F.col("next")).drop("next")
+        )
+        oldest = levels.groupBy(*pair, "side", "part", "degree").agg(F.max("age").alias("age"))
+        previous, reached = reached, materialize(oldest.filter(age < 2))
+        discard(previous)
+    discard(reached)
+    meetings = scan_together(settled).select(*PAIR, "met").dropna()
+    return asked.join(meetings, list(PAIR), "left").select(*PAIR, F.least("by_hub", "met"))

@@ -10,10 +10,7 @@ from partkin.graph.components import follow_merges, name_clusters
 from partkin.operators.joins import attach, skew_join
 from partkin.operators.pairs import both_ways, without_self_pairs
 from partkin.schemas import PAIR
-from partkin.sources.scratch import materialize, materialize_measured
-
-# How far a chain of clusters that each chose the next is followed within one level.
-_CHAIN_STEPS = 4
+from partkin.sources.scratch import discard, materialize, materialize_measured
 
 
 def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
@@ -28,7 +25,7 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     degrees, total, modularity = _measure(arcs)
     graph, volumes, merges = arcs, degrees, []
     while total:
-        merge = materialize(_choose_merges(graph, volumes, total))
+        merge = _choose_merges(graph, volumes, total)
         graph = materialize(_contract(graph, merge))
         volumes, _, improved = _measure(graph)
         if improved > modularity:
@@ -68,7 +65,7 @@ def _choose_merges(graph: DataFrame, volumes: DataFrame, total: int) -> DataFram
     """The ``cluster`` that each one joins; one that has nothing to gain chooses itself.
 
     Both ends rank a link alike, so every chain of choices ends in two clusters that chose each
-    other, or one that chose itself, and the lesser of two successive stops names that end.
+    other, or one that chose itself, and the lesser of them names that end.
     """
     rated = attach(without_self_pairs(graph), volumes, "part1", "volume1")
     rated = attach(rated, volumes, "part2", "volume2")
@@ -81,11 +78,26 @@ def _choose_merges(graph: DataFrame, volumes: DataFrame, total: int) -> DataFram
     )
     choice = F.coalesce("choice", "part_key").alias("next")
     choices = materialize(volumes.join(favourites, "part_key", "left").select("part_key", choice))
-    chains = choices
-    for _ in range(_CHAIN_STEPS):
-        stops = chains.select("part_key", F.col("next").alias("stop"))
-        chains = attach(stops, choices, "stop", "next")
-    return chains.select("part_key", F.least("stop", "next").alias("cluster"))
+    return chain_ends(choices)
+
+
+def chain_ends(choices: DataFrame) -> DataFrame:
+    """Follow each ``part_key`` along ``next`` to the ``cluster`` at which its chain ends.
+
+    Every pass doubles how far a pointer leads, so a chain of any length takes few of them.
+    """
+    ahead = attach(choices, choices, "next", "after")
+    is_end = F.col("after") == F.col("part_key")
+    cluster = F.when(is_end, F.least("part_key", "next")).otherwise(F.col("after"))
+    pointers, moved = materialize(ahead.select("part_key", cluster.alias("cluster"))), True
+    while moved:
+        known = pointers.select("part_key", "cluster")
+        jumped = attach(known.toDF("part_key", "before"), known, "before", "cluster")
+        changes = F.count_if(F.col("before") != F.col("cluster"))
+        previous, (pointers, seen) = pointers, materialize_measured(jumped, moved=changes)
+        moved = seen["moved"]
+        discard(previous)
+    return pointers.select("part_key", "cluster")
 
 
 def _contract(graph: DataFrame, merge: DataFrame) -> DataFrame:

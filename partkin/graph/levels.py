@@ -12,16 +12,12 @@ from partkin.operators.joins import attach, skew_join
 from partkin.operators.pairs import both_ways, order_by_size, shared_groups
 from partkin.plans.keyed import audience_by_key
 from partkin.schemas import PAIR
-from partkin.sources.scratch import (
-    discard,
-    materialize,
-    materialize_counted,
-    reusable,
-    scan_together,
-)
+from partkin.sources.scratch import materialize, materialize_counted, reusable, scan_together
 
 # Rewriting the arcs pays only after this many parts have been reached.
 PRUNE_AFTER = 100_000
+# The arcs out of one part are dealt into shards of about this size.
+ARCS_PER_SHARD = 500_000
 
 
 def most_wanted_part(log: DataFrame) -> DataFrame:
@@ -35,32 +31,49 @@ def relation_levels(
     """Each part that ``arcs`` lead to from ``starts``, with the fewest ``hops`` that takes.
 
     ``via`` is the least part of the level before that leads to it. The search is breadth-first
-    and writes each level once. When levels have become small beside what is already reached, the
-    arcs into reached parts are dropped, so that a long tail of levels scans little.
+    and writes each level once. The distinct arcs are partitioned beforehand, so that a level moves
+    only its frontier. When levels have become small beside what is already reached, the arcs into
+    reached parts are dropped, so that a long tail of levels scans little.
     """
-    arcs = materialize(arcs.select(*PAIR).toDF("via", "part_key"))
+    arcs = materialize(arcs.select(*PAIR).toDF("via", "part_key").distinct())
+    sizes = arcs.groupBy("via").agg(F.ceil(F.count("*") / ARCS_PER_SHARD).alias("shards"))
+    hubs, shards = materialize(sizes.filter(F.col("shards") > 1)), F.coalesce("shards", F.lit(1))
+    one_shard = F.pmod(F.xxhash64("part_key"), shards).alias("shard")
+    every_shard = F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard")
+    arcs = _partitioned(skew_join(arcs, hubs, "via", "left").select("via", one_shard, "part_key"))
     no_via = F.lit(None).cast("string").alias("via")
     levels = [materialize(starts.select("part_key", F.lit(0).alias("hops"), no_via))]
     first_unpruned, unpruned_parts = 0, 0
     for hops in count(1):
         frontier = levels[-1].select(F.col("part_key").alias("via"))
+        frontier = frontier.join(hubs, "via", "left").select("via", every_shard)
         reached = scan_together(levels[first_unpruned:]).select("part_key")
         level, found = materialize_counted(
-            skew_join(arcs, frontier, "via", "left_semi")
+            arcs.join(frontier, ["via", "shard"], "left_semi")
             .groupBy("part_key")
             .agg(F.lit(hops).alias("hops"), F.min("via").alias("via"))
             .join(reached, "part_key", "left_anti")
         )
         if not found:
+            arcs.unpersist()
             return scan_together(levels)
         if unpruned_parts > max(prune_after, 10 * found):
-            previous, arcs = arcs, materialize(skew_join(arcs, reached, "part_key", "left_anti"))
-            discard(previous)
+            remaining = materialize(skew_join(arcs, reached, "part_key", "left_anti"))
+            arcs.unpersist()
+            arcs = _partitioned(remaining)
             first_unpruned, unpruned_parts = hops, 0
         levels.append(level)
         unpruned_parts += found
 
 
+def _partitioned(arcs: DataFrame) -> DataFrame:
+    """Cached arcs that need no shuffle to be joined. A lost partition is rebuilt from its table."""
+    tasks = int(arcs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arcs = arcs.repartition(tasks, "via", "shard").sortWithinPartitions("via", "shard").persist()
+    arcs.count()
+    return arcs
+
+
 def relation_level_of_pairs(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """For each undirected pair, the ``relation_level`` up to 3 and the ``paths`` of that length.
 

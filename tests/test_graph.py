@@ -6,10 +6,10 @@ from itertools import combinations
 
 import pytest
 
-from partkin.graph import chains, components, levels, pagerank
+from partkin.graph import chains, communities, components, levels, pagerank
 from partkin.operators.pairs import both_ways
 from partkin.queries import graph as queries
-from tests.support import assert_same_rows, sql_rows, tuples, write_tables
+from tests.support import assert_same_rows, settings, sql_rows, tuples, work_done, write_tables
 
 PAIRS = "part1 string, part2 string"
 
@@ -56,19 +56,27 @@ def test_a_long_chain_is_one_component_after_few_steps(spark, monkeypatch):
     assert len(steps) <= 16
 
 
+def many_hubs() -> list[tuple[str, str]]:
+    """Twenty hubs with leaves of their own, tied to each other through quieter parts."""
+    leaves = [(f"H{hub}", f"L{hub}-{leaf}") for hub in range(20) for leaf in range(6)]
+    ties = [(f"H{hub}", f"T{hub % 4}") for hub in range(20)]
+    return leaves + ties + [(f"H{hub}", f"U{hub % 5}") for hub in range(20)]
+
+
+def long_chain() -> list[tuple[str, str]]:
+    return [(f"C{n:02}", f"C{n + 1:02}") for n in range(20)]
+
+
 @pytest.mark.parametrize(
-    "limits",
-    [{}, {"task_component_edges": 0}, {"task_component_edges": 10, "hub_degree": 5}],
-    ids=["in_tasks", "with_joins", "with_hubs"],
+    "graph, hub_degree", [(tangled_edges, 99), (tangled_edges, 5), (many_hubs, 5), (long_chain, 5)]
 )
-def test_chain_lengths_are_exact_by_every_method(spark, monkeypatch, limits):
-    monkeypatch.setattr(chains, "STEPS_PER_TASK", 5_000)
-    edges = tangled_edges()
+def test_chain_lengths_are_exact(spark, graph, hub_degree):
+    edges = graph()
     distances = all_distances(edges)
     asked = list(combinations(sorted([*distances, "UNKNOWN"]), 2))
     expected = [(a, b, distances[a][b]) for a, b in asked if b in distances.get(a, {})]
     frames = (spark.createDataFrame(rows, PAIRS) for rows in (asked, edges))
-    assert_same_rows(chains.chain_lengths(*frames, **limits), expected)
+    assert_same_rows(chains.chain_lengths(*frames, hub_degree), expected)
 
 
 def test_pagerank_is_unchanged_by_sharding_a_hub(spark):
@@ -95,7 +103,8 @@ def test_levels_can_start_from_any_spelling_and_follow_links_one_way(spark, tmp_
     assert_same_rows(found, [("A", 0, None), ("B", 1, "A"), ("C", 1, "A"), ("D", 2, "B")])
 
 
-def test_levels_are_unchanged_by_pruning_the_arcs(spark):
+def test_levels_are_unchanged_by_sharding_and_pruning_the_arcs(spark, monkeypatch):
+    monkeypatch.setattr(levels, "ARCS_PER_SHARD", 4)
     tail = [f"T{n}" for n in range(5)]
     edges = [("HUB", f"L{n}") for n in range(30)] + [("L0", "T0"), *zip(tail, tail[1:])]
     arcs = both_ways(spark.createDataFrame(edges, PAIRS))
@@ -104,6 +113,21 @@ def test_levels_are_unchanged_by_pruning_the_arcs(spark):
     assert_same_rows(found.drop("via"), list(all_distances(edges)["HUB"].items()))
 
 
+def test_levels_do_not_shuffle_the_arcs_again(spark):
+    elsewhere = spark.range(20_000).selectExpr("hex(id % 100) part1", "hex(id) part2")
+    arcs = elsewhere.union(spark.createDataFrame(long_chain()[:7], PAIRS))
+    start = spark.createDataFrame([("C00",)], "part_key string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), work_done(spark) as work:
+        assert levels.relation_levels(arcs, start).count() == 8
+    assert 0 < work["shuffled"] < 3.5 * 20_000
+
+
+def test_a_long_chain_of_merges_is_followed_to_its_end(spark):
+    choices = [*long_chain(), ("C20", "C19"), ("X", "Y"), ("Y", "Y")]
+    ends = communities.chain_ends(spark.createDataFrame(choices, "part_key string, next string"))
+    assert_same_rows(ends, [(part, "C19" if part < "X" else "Y") for part, _ in choices])
+
+
 def test_cliques_joined_by_one_link_or_only_by_junk_are_separate_communities(spark, tmp_path):
     cliques = [[f"{name}{n}" for n in range(6)] for name in "ABC"]
     pairs = [pair for clique in cliques for pair in combinations(clique, 2)] + [("A5", "B5")]
