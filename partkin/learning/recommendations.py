@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partkin.functions.utc import utc_day_number
+from partkin.functions.utc import MINUTE, time_slot, utc_day_number
 from partkin.functions.visitors import visitor_digest
 from partkin.learning.holdout import first_held_out_day
 from partkin.operators.joins import attach, skew_join
-from partkin.operators.pairs import ascending, both_ways
+from partkin.operators.pairs import ascending, both_ways, tiled_join
 from partkin.operators.sequences import global_rank, repeat_rows, top_k
 from partkin.plans.keyed import keyed_searches
 from partkin.schemas import PAIR, VISITOR
@@ -17,11 +17,6 @@ from partkin.sources.scratch import materialize
 
 _VISIT = ["visitor", "part_key"]
 
-# Two keys are searched together if at most this far apart among a visitor's first searches.
-WINDOW = 4
-# The least share of a key's visitors for which a rule must hold. The shares of a key's rules sum
-# to at most twice the window, so even the most popular key has few rules.
-MIN_CONFIDENCE = 0.06
 # Visitors added to each key's audience, so that a rule seen once is not taken as certain.
 PRIOR_VISITORS = 3
 
@@ -39,28 +34,54 @@ def split_histories(log: DataFrame, held_out_days: int) -> tuple[DataFrame, Data
     return histories.filter(is_earlier), histories.filter(~is_earlier)
 
 
-def association_rules(history: DataFrame) -> DataFrame:
+def association_rules(history: DataFrame, sitting_minutes: int) -> DataFrame:
     """Rules that who searches ``part_key`` also wants ``next``, with ``confidence`` in millionths.
 
-    Searches are numbered by a distributed sort and joined to their successors, so the work is
-    linear even for a visitor who holds most of the log. Whole numbers add up to the same in any
-    order, so ties fall the same way in every run.
+    A visitor relates two keys by first searching them within one sitting, whatever lies between,
+    or one after the other, however much later. A long sitting is paired in tiles. Whole numbers
+    add up to the same in any order, so ties fall the same way in every run.
     """
-    order = ["visitor", "first_searched", "part_key"]
-    steps = global_rank(history.select(*order), order, "step").drop("first_searched")
-    following = F.explode(F.sequence(F.col("step") + 1, F.col("step") + WINDOW))
-    earlier = steps.toDF("visitor", "part1", "step").withColumn("step", following)
-    pairs = earlier.join(steps.toDF("visitor", "part2", "step"), ["visitor", "step"])
+    span, order = sitting_minutes * MINUTE, ["visitor", "time", "part_key"]
+    timed = history.select("visitor", F.unix_micros("first_searched").alias("time"), "part_key")
+    steps = materialize(global_rank(timed, order, "step"))
+    first = steps.toDF("visitor", "time1", "part1", "step").withColumn("step", F.col("step") + 1)
+    second = steps.toDF("visitor", "time2", "part2", "step")
+    successive = first.join(second, ["visitor", "step"])
+    slot = time_slot(F.col("time1"), span)
+    in_sitting = tiled_join(
+        first.withColumn("slot", F.explode(F.array(slot, slot + 1))),
+        second.withColumn("slot", time_slot(F.col("time2"), span)).withColumnRenamed("step", "to"),
+        ["visitor", "slot"],
+    ).filter((F.col("to") > F.col("step")) & (F.col("time2") - F.col("time1") <= span))
+    pairs = successive.select(*PAIR).union(in_sitting.select(*PAIR))
     together = both_ways(ascending(pairs).groupBy(*PAIR).count())
     confidence = F.col("count") / (F.col("users") + PRIOR_VISITORS)
     return (
         attach(together, history.groupBy("part_key").count(), "part1", "users")
-        .filter(confidence >= MIN_CONFIDENCE)
         .select(*PAIR, F.floor(1e6 * confidence))
         .toDF("part_key", "next", "confidence")
     )
 
 
+def _nominations(history: DataFrame, rules: DataFrame, limit: int) -> DataFrame:
+    """For each key of each visitor, its ``limit`` most confident rules for keys new to them.
+
+    Someone who has searched n keys finds these among a key's first n + ``limit`` rules, so the
+    many rules of a popular key are not copied to each of its visitors.
+    """
+    ranked = materialize(global_rank(rules, ["part_key", F.desc("confidence"), "next"], "rule"))
+    spans = ranked.groupBy("part_key").agg(F.min("rule").alias("first"), F.count("*").alias("all"))
+    visits = history.select(*_VISIT)
+    visits = attach(visits, visits.groupBy("visitor").count(), "visitor", "keys")
+    depth = F.least(F.col("keys") + limit, F.col("all")).alias("depth")
+    wanted = skew_join(visits, spans, "part_key").select("visitor", "first", depth)
+    rule = (F.col("first") + F.col("number") - 1).alias("rule")
+    numbered = repeat_rows(wanted, "depth", "number").select("visitor", rule)
+    offers = skew_join(numbered, ranked, "rule")
+    seen = history.select(*_VISIT).toDF("visitor", "next")
+    return top_k(offers.join(seen, seen.columns, "left_anti"), _VISIT, ["rule"], limit)
+
+
 def most_popular(history: DataFrame, limit: int) -> DataFrame:
     """For each visitor, the ``limit`` keys with the most visitors that they have not searched.
 
@@ -75,10 +96,13 @@ def most_popular(history: DataFrame, limit: int) -> DataFrame:
     return top_k(unseen, "visitor", ["rank"], limit).select(*_VISIT, "place")
 
 
-def recommend(history: DataFrame, popular: DataFrame, limit: int) -> DataFrame:
+def recommend(
+    history: DataFrame, popular: DataFrame, limit: int, sitting_minutes: int = 30
+) -> DataFrame:
     """``limit`` new keys for each visitor: what the rules suggest, filled up from ``popular``."""
+    rules = materialize(association_rules(history, sitting_minutes))
     suggested = (
-        skew_join(history.select(*_VISIT), association_rules(history), "part_key")
+        _nominations(history, rules, limit)
         .select("visitor", F.col("next").alias("part_key"), "confidence")
         .unionByName(popular, allowMissingColumns=True)
         .groupBy(*_VISIT)

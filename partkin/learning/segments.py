@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from partkin.operators.joins import skew_join
 from partkin.operators.sequences import global_rank
@@ -13,9 +14,6 @@ from partkin.plans.keyed import null_as_empty, once_per_search
 from partkin.schemas import VISITOR
 from partkin.sources.scratch import materialize, materialize_counted
 
-# Vectors have at most this many axes; beyond that, rarer categories share axes with others.
-MAX_AXES = 256
-
 
 def visitor_segments(log: DataFrame, segments: int = 8, min_searches: int = 10) -> DataFrame:
     """Each regular visitor's ``segment`` by k-means, and ``distance`` to its mean profile."""
@@ -36,24 +34,23 @@ def _cluster(shares: DataFrame, segments: int) -> DataFrame:
     categories, category_count = materialize_counted(shares.groupBy("category").count())
     if not category_count:
         return shares.select(*VISITOR, F.lit(0).alias("segment"))
-    axes = min(category_count, MAX_AXES)
     ranked = global_rank(categories, [F.desc("count"), "category"], "rank")
-    profiles = (
-        skew_join(shares, ranked, "category")
-        .groupBy(*VISITOR, (F.col("rank") % axes).cast("int").alias("axis"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy(*VISITOR)
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("profile"))
-    )
-    values = F.transform(
-        F.sequence(F.lit(0), F.lit(axes - 1)),
-        lambda axis: F.coalesce(F.try_element_at("profile", axis), F.lit(0.0)),
-    )
-    vectors = materialize(profiles.select(*VISITOR, array_to_vector(values).alias("features")))
+    entries = F.sort_array(F.collect_list(F.struct((F.col("rank") - 1).alias("axis"), "share")))
+    profiles = skew_join(shares, ranked, "category").groupBy(*VISITOR).agg(entries.alias("profile"))
+    features = _sparse_vector(category_count, F.col("profile.axis"), F.col("profile.share"))
+    vectors = materialize(profiles.select(*VISITOR, features.alias("features")))
     model = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=1e-3, seed=1).fit(vectors)
     return model.transform(vectors).drop("features")
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes a sparse vector, but it reads one from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())))
+    wrapped = F.concat(F.lit('{"vector":'), stored, F.lit("}"))
+    return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]
+
+
 def _distances_to_means(placed: DataFrame) -> DataFrame:
     """Distances over all categories, as |p|^2 - 2 p.m + |m|^2 from the non-zero shares alone."""
     members = placed.groupBy("segment").agg(F.count_distinct(*VISITOR).alias("members"))

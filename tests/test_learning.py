@@ -94,6 +94,32 @@ def test_each_planted_class_of_visitors_is_a_segment(spark, planted_dir):
     assert [row.distance for row in rows] == pytest.approx([0] * 32, abs=1e-6)
 
 
+def test_segments_are_found_among_three_hundred_categories(spark, tmp_path):
+    """Four segments have the first four categories by rank and four have those 256 ranks later."""
+    own = [[f"{number:03}"] * 3000 for number in (0, 1, 2, 3, 256, 257, 258, 259)]
+    others = [f"{number:03}" for number in range(300) if number % 256 > 3]
+    visits = [
+        (category, f"{segment}-{twin}")
+        for segment in range(8)
+        for twin in range(2)
+        for category in own[segment] + others[segment::8]
+    ]
+    log = [(n, START, START, "p", kind, "", agent) for n, (kind, agent) in enumerate(visits)]
+    rows = queries.visitor_segments(spark, write_tables(tmp_path, search_log=log)).collect()
+    assert len({row.segment for row in rows}) == 8
+    assert [row.distance for row in rows] == pytest.approx([0] * 16, abs=1e-6)
+
+
+def test_parts_ten_searches_apart_in_one_sitting_are_recommended(spark, tmp_path):
+    visits = [(minute, f"S{minute:02}", "thorough") for minute in range(11)] + [(0, "S00", "new")]
+    visits += [(0, f"A{n % 10}", f"casual {n}") for n in range(30)] + [(90_000, "late", "late")]
+    times = [(START + timedelta(minutes=minute), part, agent) for minute, part, agent in visits]
+    log = [(n, time, time, part, "", "", agent) for n, (time, part, agent) in enumerate(times)]
+    recommended = queries.recommend_parts(spark, write_tables(tmp_path, search_log=log))
+    found = {row.part_key for row in recommended.filter("ct_user_agent = 'new'").collect()}
+    assert found == {f"S{minute:02}" for minute in range(1, 11)}
+
+
 def test_every_related_pair_is_scored(spark, awkward_dir):
     pairs = """
         SELECT DISTINCT least(key1, key2), greatest(key1, key2), e.key1 IS NOT NULL
