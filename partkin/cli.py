@@ -63,7 +63,7 @@ JOBS = (
     links.announce_two_hop_pairs,
 )
 
-_NUMBER_TYPES = {"int": int, "float": float}
+_NUMBER_TYPES = {"int": int, "int | None": int, "float": float}
 
 
 def build_parser() -> argparse.ArgumentParser:

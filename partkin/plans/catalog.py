@@ -82,7 +82,11 @@ def taxonomy_rollup(catalog_raw: DataFrame) -> DataFrame:
         F.count_distinct("part_key").alias("part_count"),
         F.count_distinct("maker").alias("maker_count"),
     )
-    return nodes.select("depth", *TAXONOMY, "records", "part_count", "maker_count").fillna("")
+    # A rollup of no rows has no row for the whole, so one of zeros is added to it.
+    counts = ("records", "part_count", "maker_count")
+    zeros = nodes.sparkSession.range(1).select([F.lit(0).alias(n) for n in ("depth", *counts)])
+    nodes = nodes.unionByName(zeros, allowMissingColumns=True).fillna("")
+    return nodes.groupBy("depth", *TAXONOMY).agg(*(F.sum(name).alias(name) for name in counts))
 
 
 def manufacturer_name_variants(catalog_raw: DataFrame) -> DataFrame:

@@ -12,7 +12,12 @@ from partkin.operators.filters import filter_category_pair, filter_optional_cate
 from partkin.operators.joins import exists_join, lookup_join, mark_join, plain_join, skew_join
 from partkin.operators.pairs import shared_groups, without_self_pairs
 from partkin.operators.sequences import running_totals
-from partkin.plans.direct import count_matches, label_direct_pairs
+from partkin.plans.direct import (
+    attach_manufacturer,
+    count_matches,
+    direct_pairs,
+    label_direct_pairs,
+)
 from partkin.plans.keyed import audience_by_key, keyed_catalog, keyed_pairs
 from partkin.plans.two_hop import count_distinct_pairs, count_two_hop_matches, keyed_memberships
 from partkin.schemas import PAIR
@@ -132,6 +137,7 @@ def run_metrics(
     links: DataFrame,
     equivalences: DataFrame,
     groups: DataFrame,
+    catalog: DataFrame,
     category: str,
     first_max_weight: int,
     second_max_weight: int,
@@ -139,17 +145,21 @@ def run_metrics(
     """The counters of both studies as ``metric`` and ``value``, without running the studies.
 
     They are aggregates, not accumulators, so retried work is never counted twice.
-    ``over_weight_2`` counts the pairs that pass the first threshold but not the second.
+    ``over_weight_2`` counts the rows that the second manufacturer step drops: a pair between the
+    two thresholds once for each maker that the clean ``catalog`` has for its first part.
     """
     weight = F.col("weight")
     direct = label_direct_pairs(links, equivalences, category, category).agg(
         F.count("*").alias("valid_categories"),
         count_matches().alias("direct_matches"),
         F.count_if(weight > first_max_weight).alias("over_weight_1"),
-        F.count_if(weight.between(second_max_weight + 1, first_max_weight)).alias("over_weight_2"),
     )
+    is_dropped = F.lit(second_max_weight < first_max_weight) & (weight > second_max_weight)
+    heavy = direct_pairs(links, category, category).filter(is_dropped)
+    dropped = attach_manufacturer(heavy, catalog, first_max_weight, "part1", "manu1")
     counters = [
         direct,
+        dropped.agg(F.count("*").alias("over_weight_2")),
         groups.agg(F.count("*").alias("groups_processed")),
         count_two_hop_matches(links, equivalences, category).toDF("two_hop_matches"),
     ]

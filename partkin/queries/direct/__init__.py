@@ -8,7 +8,7 @@ from partkin import schemas
 from partkin.jobs import direct as jobs
 from partkin.jobs.studies import direct_study
 from partkin.plans import direct, evaluation
-from partkin.plans.catalog import clean_catalog
+from partkin.plans.catalog import clean_catalog, manufacturer_lookup
 from partkin.plans.equivalence import valid_groups
 from partkin.queries import CATEGORY, MAX_WEIGHT
 from partkin.sources import replay
@@ -54,10 +54,10 @@ def drop_categories(spark: SparkSession, data_dir: str, *, category: str = CATEG
 
 
 def _run_first_manufacturer_job(tables: Tables, category: str, max_weight: int) -> tuple[str, str]:
-    """The folders of the clean catalog and of the pairs with their first manufacturer."""
+    """The folders of the lookup of makers and of the pairs with their first manufacturer."""
     spark = tables.spark
     catalog, pairs, output = (new_folder(spark, name) for name in ("catalog", "pairs", "manu1"))
-    write_named_table(clean_catalog(tables.catalog_raw), catalog)
+    write_named_table(manufacturer_lookup(clean_catalog(tables.catalog_raw)), catalog)
     write_tsv(direct.drop_categories(_labeled(tables, category)), pairs)
     jobs.attach_first_manufacturer(
         spark, catalog, pairs, output, max_weight=max_weight, key_column=0
@@ -104,13 +104,26 @@ def direct_study_from_files(
 
 
 def run_metrics(
-    spark: SparkSession, data_dir: str, *, category: str = CATEGORY, max_weight: int = MAX_WEIGHT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    category: str = CATEGORY,
+    max_weight: int = MAX_WEIGHT,
+    second_max_weight: int | None = None,
 ) -> DataFrame:
-    """The six counters that the labeling, group and manufacturer jobs would report."""
+    """The six counters that the labeling, group and manufacturer jobs would report.
+
+    The second manufacturer step shares the first one's threshold unless it is given its own.
+    """
     tables = Tables(spark, data_dir)
-    links, groups = tables.related_parts, valid_groups(tables.equivalence_groups)
     return evaluation.run_metrics(
-        links, tables.equivalence_pairs, groups, category, max_weight, max_weight
+        tables.related_parts,
+        tables.equivalence_pairs,
+        valid_groups(tables.equivalence_groups),
+        clean_catalog(tables.catalog_raw),
+        category,
+        max_weight,
+        max_weight if second_max_weight is None else second_max_weight,
     )
 
 

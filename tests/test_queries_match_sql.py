@@ -7,13 +7,29 @@ from tests.support import assert_same_rows, connect, expected_rows, settings
 
 QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 
+# The DuckDB types that may stand for each of Spark's.
+WHOLE_NUMBERS = {"INTEGER", "BIGINT", "HUGEINT"}
+SQL_TYPES = {
+    "string": {"VARCHAR"},
+    "array<string>": {"VARCHAR[]"},
+    "boolean": {"BOOLEAN"},
+    "int": WHOLE_NUMBERS,
+    "bigint": WHOLE_NUMBERS,
+    "double": {"DOUBLE"},
+    "date": {"DATE"},
+    "timestamp": {"TIMESTAMP", "TIMESTAMP WITH TIME ZONE"},
+}
+
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
+def test_query_matches_its_sql(spark, data_dir, sample_dir, name):
     expected = connect(data_dir).sql(equivalent_sql(QUERIES[name]))
-    actual = QUERIES[name](spark, data_dir)
+    actual, rows = QUERIES[name](spark, data_dir), expected.fetchall()
     assert actual.columns == expected.columns
-    assert_same_rows(actual, expected.fetchall())
+    for (column, kind), sql_type in zip(actual.dtypes, expected.types):
+        assert str(sql_type) in SQL_TYPES[kind], column
+    assert rows or data_dir != sample_dir
+    assert_same_rows(actual, rows)
 
 
 @pytest.mark.parametrize(
