@@ -125,12 +125,14 @@ class Choices:
     """The row of fixed logits: 0 to choose a class, 1 + c to choose within class c."""
     outcomes: np.ndarray
 
-    def __getitem__(self, which: slice | np.ndarray) -> Choices:
-        return Choices(self.features[:, which], self.priors[which], self.outcomes[which])
+    def shuffled(self, random: np.random.Generator) -> Choices:
+        order = random.permutation(len(self.outcomes))
+        return Choices(self.features.take(order, axis=1), self.priors[order], self.outcomes[order])
 
     def batches(self) -> Iterator[Choices]:
         for start in range(0, len(self.outcomes), _BATCH_TOKENS):
-            yield self[start : start + _BATCH_TOKENS]
+            part = slice(start, start + _BATCH_TOKENS)
+            yield Choices(self.features[:, part], self.priors[part], self.outcomes[part])
 
 
 @dataclass(frozen=True)
@@ -265,7 +267,8 @@ def _train_replica(
     batches: Iterator[pa.RecordBatch], softmax: Broadcast, learning_rate: float
 ) -> Iterator[Columns]:
     start = softmax.value
-    replica = replace(start, weights=start.weights.copy())
+    # A plain copy would keep its unpickled dtype, for which np.add.at is several times slower.
+    replica = replace(start, weights=start.weights.astype(np.float32))
     uses, random = np.zeros(len(start.weights)), np.random.default_rng(0)
     for batch in sliced(batches):
         _, symbols, sizes = replica.read(batch["text"])
@@ -275,8 +278,7 @@ def _train_replica(
         # Rates fall with use, and a feature that fills a batch moves by one unit at most.
         per_batch = counts * min(_BATCH_TOKENS / len(choices.outcomes), 1)
         rates = 1 / np.maximum(np.sqrt(uses + _WARM_UP_USES) / learning_rate, per_batch)
-        shuffled = choices[random.permutation(len(choices.outcomes))]
-        replica.descend(shuffled, rates.astype(np.float32), random)
+        replica.descend(choices.shuffled(random), rates.astype(np.float32), random)
     if uses.any():
         weighted = (replica.weights - start.weights) * uses[:, None]
         blocks = np.column_stack([weighted, uses]).astype(np.float32).reshape(_UPDATE_BLOCKS, -1)
