@@ -66,8 +66,8 @@ def count_unique_users(
     def change(load: Load, first_visits: DataFrame) -> None:
         load.merge("counts", _add_users(first_visits.withColumn("cnt", F.lit(1))), _add_users)
 
-    log = filter_optional_category(runner.read_inbox(spark, inbox, SEARCH_LOG, batch_bytes), category)
-    visits = log.select(*filled("part_number"), visitor_digest())
+    log = runner.read_inbox(spark, inbox, SEARCH_LOG, batch_bytes)
+    visits = filter_optional_category(log, category).select(*filled("part_number"), visitor_digest())
     stream = runner.first_sightings(visits, visits.columns)
     return runner.run(spark, runner.into_store(stream, store, change, "update"), every=every)
 
