@@ -18,7 +18,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partkin.llm.arrays import bounded_slices, bounds_of, list_array, merge_spans, owners, ranges
+from partkin.llm.arrays import (
+    binary_array,
+    bounded_slices,
+    bounds_of,
+    list_array,
+    merge_spans,
+    owners,
+    ranges,
+)
 from partkin.llm.documents import doc_id, text_bytes, text_digest
 from partkin.llm.steps import save, session_settings
 from partkin.llm.tasks import Columns, map_partitions, map_texts
@@ -33,15 +41,17 @@ _CANDIDATES_AT_ONCE = 1 << 19
 _POSITION_BITS = 32
 _FAR = 1 << 62
 
+# Lists of postings are packed; as Spark arrays they would take many times their size to read.
+_PACKED = np.dtype("<i4")
 _SEGMENT = (
     "doc_ids array<long>, digests array<long>, doc_sizes array<int>, "
-    "terms array<binary>, list_sizes array<int>, positions array<int>"
+    "terms binary, term_sizes binary, list_sizes binary, positions binary"
 )
 _MATCH = "doc_id long, digest long, item_id string, start int, end int, exact boolean"
 
 # Rows are large, so Parquet must look at its buffers after each and keep its row groups small.
 _STORAGE = {
-    "parquet.block.size": str(16 << 20),
+    "parquet.block.size": str(4 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
 }
@@ -86,15 +96,21 @@ def _invert(batch: pa.RecordBatch) -> Columns:
     words = Words.split(batch["text"], AT_PUNCTUATION_LOWERED)
     terms, codes = words.encoded()
     postings = np.sort(codes.astype(np.int64) << _POSITION_BITS | np.arange(len(codes)))
-    segment = {
-        "doc_ids": batch["doc_id"],
-        "digests": batch["digest"],
-        "doc_sizes": words.counts,
-        "terms": terms,
+    listed = {"doc_ids": batch["doc_id"], "digests": batch["digest"], "doc_sizes": words.counts}
+    packed = {
+        "term_sizes": pc.binary_length(terms).to_numpy(),
         "list_sizes": np.bincount(codes),
-        "positions": postings.astype(np.int32),
+        "positions": postings,
+    }
+    return {
+        **{name: _one_list(values) for name, values in listed.items()},
+        **{name: [values.astype(_PACKED).tobytes()] for name, values in packed.items()},
+        "terms": pc.binary_join(_one_list(terms.cast(pa.binary())), b""),
     }
-    return {name: list_array(part, np.array([0, len(part)])) for name, part in segment.items()}
+
+
+def _one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    return list_array(values, np.array([0, len(values)]))
 
 
 def _item_blocks(items: DataFrame) -> Iterator[tuple[list[str], list[bytes]]]:
@@ -198,14 +214,19 @@ def _search_segments(
 ) -> Iterator[Columns]:
     for batch in batches:
         for row in range(len(batch)):
-            segment = {name: batch[name][row].values for name in batch.schema.names}
+            segment = {name: batch[name][row] for name in batch.schema.names}
             yield from _search_segment(segment, items.value, slop)
 
 
-def _search_segment(segment: dict[str, pa.Array], items: _Items, slop: int) -> Iterator[Columns]:
-    postings = _Postings(segment["list_sizes"].to_numpy(), segment["positions"].to_numpy())
-    doc_bounds = bounds_of(segment["doc_sizes"].to_numpy())
-    local = pc.index_in(items.vocabulary, segment["terms"].cast(items.vocabulary.type))
+def _search_segment(segment: dict[str, pa.Scalar], items: _Items, slop: int) -> Iterator[Columns]:
+    term_sizes, list_sizes, positions = (
+        np.frombuffer(segment[name].as_py(), _PACKED)
+        for name in ("term_sizes", "list_sizes", "positions")
+    )
+    postings = _Postings(list_sizes, positions)
+    doc_bounds = bounds_of(segment["doc_sizes"].values.to_numpy())
+    terms = binary_array(segment["terms"].as_py(), bounds_of(term_sizes))
+    local = pc.index_in(items.vocabulary, terms)
     local = local.fill_null(-1).to_numpy().astype(np.int64)
     shape = len(doc_bounds), len(items.ids), 2
     united = (np.empty(0, np.int64),) * 3
@@ -227,8 +248,8 @@ def _search_segment(segment: dict[str, pa.Array], items: _Items, slop: int) -> I
     if len(groups):
         docs, item, exact = np.unravel_index(groups, shape)
         yield {
-            "doc_id": segment["doc_ids"].take(docs),
-            "digest": segment["digests"].take(docs),
+            "doc_id": segment["doc_ids"].values.take(docs),
+            "digest": segment["digests"].values.take(docs),
             "item_id": items.ids.take(item),
             "start": starts - doc_bounds[docs],
             "end": ends - doc_bounds[docs],
