@@ -52,7 +52,9 @@ def parse_once(
     if needed is not None:
         checked = checked.filter(~is_valid | needed)
     measures = {name: F.count_if(is_valid & condition) for name, condition in counters.items()}
-    saved, counts = materialize_measured(checked, _rows=F.count("*"), **measures)
+    saved, counts = materialize_measured(checked, _invalid=F.count_if(~is_valid), **measures)
+    if not counts["_invalid"]:
+        saved = saved.withColumn("status", F.lit(OK))
     return saved, {name: counts[name] for name in counters}
 
 
@@ -60,8 +62,11 @@ def quarantine(checked: DataFrame, output: str, name: str, strict: bool = False)
     """Write the invalid rows of the input called ``name`` and return their number.
 
     In strict mode they are an error here too, since the job itself may have had no need to read
-    this input to the end.
+    this input to the end. Nothing is read or written if the plan shows that all rows are valid.
     """
+    most_rejected = rejected(checked)._jdf.queryExecution().optimizedPlan().maxRows()
+    if most_rejected.isDefined() and most_rejected.get() == 0:
+        return 0
     if strict:
         accepted(checked, strict).count()
         return 0
