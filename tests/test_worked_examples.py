@@ -88,6 +88,70 @@ EXPECTED = {
         (2, "Diode", "Zener", "", 1, 1, 1),
         (3, "Diode", "Zener", "Small", 1, 1, 1),
     ],
+    "distinct_manufacturers": [
+        ("A", "Acme", 2),
+        ("B", "Acme", 1),
+        ("C", "Acme", 1),
+        ("C", "Bolt", 1),
+        ("D", "Bolt", 1),
+    ],
+    "category_conflicts": [
+        ("A", ["MCU", CATEGORY], CATEGORY, 5, 2),
+        ("B", ["MCU", CATEGORY], CATEGORY, 4, 1),
+        ("C", ["MCU", CATEGORY], CATEGORY, 5, 2),
+        ("D", ["Diode", "Diodes", CATEGORY], "Diode", 3, 2),
+    ],
+    "part_spelling_variants": [
+        ("A", 6, 2, "a"),
+        ("B", 4, 1, "b"),
+        ("C", 3, 1, "c"),
+        ("D", 4, 1, "d"),
+        ("E", 1, 1, "e"),
+        ("R", 2, 1, "r"),
+    ],
+    "unique_users_all_categories": [("a", 2), ("a-", 1), ("b", 1), ("d", 2)],
+    "top_parts_per_category": [
+        ("", 1, "A", 2, 2 / 3),
+        ("", 2, "D", 2, 2 / 3),
+        ("", 3, "B", 1, 1 / 3),
+    ],
+    "manufacturer_audience_share": [("", "Acme", 2, 2, 2 / 3), ("", "Bolt", 2, 1, 2 / 3)],
+    "shared_audience_of_equivalents": [
+        ("A", "B", 2, 1, 1, 1 / 2),
+        ("A", "D", 2, 2, 1, 1 / 3),
+        ("A", "E", 2, 0, 0, 0.0),
+        ("B", "Z", 1, 0, 0, 0.0),
+    ],
+    "equivalence_rate_by_category_pair": [
+        (CATEGORY, CATEGORY, 4, 4, 1, 1 / 4),
+        (CATEGORY, "Resistors", 2, 2, 0, 0.0),
+        ("Diodes", "Diodes", 1, 1, 0, 0.0),
+    ],
+    "equivalence_rate_by_taxonomy_match": [(3, 3, 1, 1 / 3), (0, 1, 0, 0.0), (-1, 3, 0, 0.0)],
+    "weight_threshold_curve": [
+        (5, 1, 0, 0.0, 0.0),
+        (50, 3, 1, 1 / 3, 1.0),
+        (20_000, 4, 1, 1 / 4, 1.0),
+    ],
+    "equivalence_pair_audit": [
+        ("A", "B", 1, 1, False, "pair"),
+        ("A", "D", 1, 1, False, "pair"),
+        ("A", "E", 1, 0, False, "pair"),
+        ("B", "Z", 1, 1, False, "pair"),
+    ],
+    "manufacturer_substitution_matrix": [
+        ("Acme", "Acme", 2, 1, 100),
+        ("Acme", "Bolt", 1, 0, 5),
+        ("Bolt", "Acme", 1, 0, 50),
+        ("Bolt", "Bolt", 1, 0, 5),
+    ],
+    "ranked_known_alternatives": [
+        ("A", 1, "D", 2, ["Bolt"]),
+        ("A", 2, "B", 1, ["Acme"]),
+        ("A", 3, "E", 0, []),
+        ("B", 1, "Z", 0, []),
+    ],
+    "top_substitute_candidates": [("B", 1, "C", 20_000), ("C", 1, "A", 50), ("C", 2, "D", 5)],
 }
 
 
