@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from partkin.plans import cosearch, similarity, two_hop
 from partkin.schemas import RELATED_PARTS, SEARCH_LOG
-from tests.support import assert_same_rows, tuples, work_done
+from tests.support import assert_same_rows, settings, tuples, work_done
 
 
 def random_bridges() -> dict[str, set[str]]:
