@@ -1,21 +1,31 @@
-"""Association rules from the tokens of a URL to a verdict: mining them, and matching them."""
+"""Association rules from the tokens of a URL to a verdict: mining them, and matching them.
+
+A URL's *basket* is all of its frequent tokens. FP-growth proposes the bodies of rules, and each is
+then counted on every basket. FP-growth lists every subset of a frequent basket, so it would never
+finish on a site whose URLs share fifty tokens. Such wide baskets are searched level by level, where
+a body stops growing once a further token cannot improve it. A body that is frequent in all baskets
+has its share of that support in one of the two kinds (Savasere et al., 1995), so no rule is missed.
+"""
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partkin.llm.steps import save, save_measured
-from partkin.operators.joins import skew_join
-from partkin.sources.scratch import discard
+from partkin.operators.joins import attach, skew_join
+from partkin.sources.scratch import discard, scan_together
 
 ALLOW, BLOCK = "allow", "block"
 
 # An index of rules up to this size is broadcast; a larger one is joined by a shuffle.
 BROADCAST_BYTES = 16 << 20
+# A basket with more tokens is wide. This decides which search finds a rule, never whether one does.
+NARROW_TOKENS = 12
 
 
 def mine(
@@ -23,58 +33,43 @@ def mine(
     min_support: float = 0.002,
     min_examples: int = 10,
     min_confidence: float = 0.8,
-    basket_tokens: int = 8,
 ) -> DataFrame:
-    """Rules (``body``, ``verdict``, ``support``, ``confidence``, ``entry``) from labeled URLs.
-
-    ``examples`` has ``url``, its ``tokens`` and a ``verdict``; a repeated row counts once. A rule
-    must be right for ``min_support`` of all examples and for ``min_examples``, and for
-    ``min_confidence`` of those that it matches. It is pruned if a part of its body is as confident.
-    ``entry`` is the body's rarest token, under which the rule is indexed.
+    """All rules (``body``, ``entry``, ``verdict``, ``support``, ``confidence``) of labeled URLs.
 
-    FP-growth lists every subset of a frequent basket, so a site whose URLs share fifty tokens
-    would never finish. It sees each URL's ``basket_tokens`` most telling tokens, and what it
-    proposes is then counted on whole URLs.
+    ``examples`` has ``url``, its ``tokens`` and a ``verdict``; a repeated row counts once, and no
+    examples give no rules. A rule must be right for ``min_support`` of all examples and for
+    ``min_examples``, and for ``min_confidence`` of those that it matches. It is pruned if a part of
+    its body is as confident. ``entry`` is the body's rarest token, under which the rule is indexed.
     """
-    if not (0 < min_support <= 1 and 0.5 < min_confidence <= 1 and basket_tokens > 0):
-        raise ValueError("need 0 < min_support <= 1, 0.5 < min_confidence <= 1, basket_tokens > 0")
-    blocked = (F.col("verdict") == BLOCK).cast("int")
-    examples, size = save_measured(examples.distinct(), urls=F.count("*"), rate=F.avg(blocked))
+    if not (0 < min_support <= 1 and 0.5 < min_confidence <= 1):
+        raise ValueError("need 0 < min_support <= 1 and 0.5 < min_confidence <= 1")
+    examples, size = save_measured(examples.distinct(), urls=F.count("*"))
     needed = max(math.ceil(min_support * size["urls"]), min_examples, 1)
-    telling = F.abs(F.avg(blocked) - size["rate"]) * F.sqrt(F.count("*"))
+    urls = F.count("*").alias("urls")
     uses = examples.select("url", "verdict", F.explode("tokens").alias("token"))
-    frequent = uses.groupBy("token").agg(F.count("*").alias("urls"), telling.alias("telling"))
-    frequent = save(frequent.filter(F.col("urls") >= needed))
-
-    ranked = F.sort_array(F.collect_list(F.struct("telling", "token")), asc=False)["token"]
-    items = F.array_append(F.slice(ranked, 1, basket_tokens), F.col("verdict")).alias("items")
-    baskets = skew_join(uses, frequent, "token").groupBy("url", "verdict").agg(items)
-    baskets, filled = save_measured(baskets.select("items"), urls=F.count("*"))
-    growth = FPGrowth(minSupport=(needed - 0.5) / max(filled["urls"], needed))
-    verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
-    bodies = (
-        growth.fit(baskets)
-        .freqItemsets.filter(F.arrays_overlap("items", verdicts))
-        .select(F.array_sort(F.array_except("items", verdicts)).alias("body"))
-    )
-    proposed = save(
-        skew_join(bodies.withColumn("token", F.explode("body")), frequent, "token")
-        .groupBy("body")
-        .agg(F.min(F.struct("urls", "token"))["token"].alias("entry"))
-    )
-
-    counted = matches(examples.drop("url"), proposed).groupBy("body", "entry")
-    blocks, matched = F.sum(blocked), F.count("*")
-    support = F.greatest(blocks, matched - blocks)
-    sound = save(
-        counted.agg(
-            F.when(2 * blocks > matched, BLOCK).otherwise(ALLOW).alias("verdict"),
-            support.alias("support"),
-            (support / matched).alias("confidence"),
-        ).filter((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
+    frequent = save(uses.groupBy("token").agg(urls).filter(F.col("urls") >= needed))
+
+    tokens = F.sort_array(F.collect_list("token")).alias("tokens")
+    wide = F.size("tokens") > NARROW_TOKENS
+    baskets, sizes = save_measured(
+        skew_join(uses, frequent, "token").groupBy("url", "verdict").agg(tokens).drop("url"),
+        narrow=F.count_if(~wide),
+        wide=F.count_if(wide),
     )
+    blocks = F.count_if(F.col("verdict") == BLOCK).alias("blocks")
+    evidence = _Evidence(save(baskets.groupBy("tokens").agg(urls, blocks)), frequent, needed)
+
+    # What falls short of both shares falls short of what is needed.
+    of_wide = min(sizes["wide"] + 1, (needed + 1) // 2)
+    of_narrow = needed - of_wide + 1
+    found = [evidence.rules(_fp_growth(baskets.filter(~wide), sizes["narrow"], of_narrow))]
+    if sizes["wide"] >= of_wide:
+        found += _level_by_level(evidence.baskets.filter(wide), of_wide, evidence)
+
+    confident = scan_together(found).filter(F.col("confidence") >= min_confidence)
+    sound = save(confident.drop("matched").distinct())
     rules = save(_without_redundant(sound))
-    discard(examples, frequent, baskets, proposed, sound)
+    discard(examples, frequent, baskets, evidence.baskets, sound, *found)
     return rules
 
 
@@ -90,6 +85,84 @@ def matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return met.filter(F.size(F.array_except("body", "tokens")) == 0)
 
 
+@dataclass(frozen=True)
+class _Evidence:
+    """Each distinct basket and each frequent token with its number of ``urls``."""
+
+    baskets: DataFrame
+    tokens: DataFrame
+    needed: int
+
+    def rules(self, bodies: DataFrame) -> DataFrame:
+        """A saved rule for each distinct body that has the support, with the URLs ``matched``."""
+        indexed = save(
+            skew_join(bodies.withColumn("token", F.explode("body")), self.tokens, "token")
+            .groupBy("body")
+            .agg(F.min(F.struct("urls", "token"))["token"].alias("entry"))
+        )
+        blocks, matched = F.sum("blocks"), F.sum("urls")
+        support = F.greatest(blocks, matched - blocks)
+        rules = save(
+            matches(self.baskets, indexed)
+            .groupBy("body", "entry")
+            .agg(
+                F.when(2 * blocks > matched, BLOCK).otherwise(ALLOW).alias("verdict"),
+                support.alias("support"),
+                (support / matched).alias("confidence"),
+                matched.alias("matched"),
+            )
+            .filter(F.col("support") >= self.needed)
+        )
+        discard(indexed)
+        return rules
+
+
+def _fp_growth(baskets: DataFrame, total: int, needed: int) -> DataFrame:
+    """Each ``body`` that comes with one verdict in ``needed`` of the ``total`` baskets."""
+    verdicts = F.array(F.lit(ALLOW), F.lit(BLOCK))
+    return (
+        FPGrowth(minSupport=(needed - 0.5) / max(total, needed))
+        .fit(baskets.select(F.array_append("tokens", F.col("verdict")).alias("items")))
+        .freqItemsets.filter(F.arrays_overlap("items", verdicts))
+        .select(F.array_sort(F.array_except("items", verdicts)).alias("body"))
+    )
+
+
+def _level_by_level(baskets: DataFrame, needed: int, evidence: _Evidence) -> list[DataFrame]:
+    """The rules of one token, of two and so on, whose bodies ``needed`` URLs of ``baskets`` have.
+
+    A body does not grow if it is never wrong, or matches no fewer URLs than a part of it does:
+    every longer rule would be pruned.
+    """
+
+    def common(uses: DataFrame, body: Column) -> DataFrame:
+        counted = uses.groupBy(body.alias("body")).agg(F.sum("urls").alias("urls"))
+        return counted.filter(F.col("urls") >= needed).select("body")
+
+    body, token = F.col("body"), F.col("token")
+    parts = F.explode(F.transform(body, lambda left_out: F.array_remove(body, left_out)))
+    singles = common(baskets.withColumn("token", F.explode("tokens")), F.array(token))
+    levels, spent = [evidence.rules(singles)], []
+    useful = levels[0]
+    while True:
+        growing, size = save_measured(useful.filter(F.col("confidence") < 1), bodies=F.count("*"))
+        discard(*spent)
+        if not size["bodies"]:
+            discard(growing)
+            return levels
+        uses = matches(baskets, growing).withColumn("token", F.explode("tokens"))
+        longer = common(uses.filter(token > F.array_max(body)), F.array_append(body, token))
+        bodies = save(
+            attach(longer.withColumn("part", parts), growing.select(body, "matched"), "part", "n")
+            .groupBy(body)
+            .agg(F.count("*").alias("growing_parts"), F.min("n").alias("by_a_part"))
+            .filter(F.col("growing_parts") == F.size(body))
+        )
+        levels.append(evidence.rules(bodies.select(body)))
+        useful = levels[-1].join(bodies, "body").filter(F.col("matched") < F.col("by_a_part"))
+        spent = [growing, bodies]
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     longer = rules.select(F.col("body").alias("tokens"), F.struct("*").alias("longer"))
     outdone = matches(longer, rules).filter(

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
+from partkin.llm import url_rules
 from partkin.llm.queries import LISTED_URLS
 from partkin.llm.urls import judge_urls, mine_url_rules
 from tests.llm.corpora import table
@@ -46,6 +49,57 @@ def test_only_the_shortest_sound_rules_block(mined):
     assert_same_rows(blocking, expected)
 
 
+def subsets(tokens):
+    return [part for size in range(len(tokens)) for part in combinations(sorted(tokens), size + 1)]
+
+
+def brute_force(examples, needed, min_confidence):
+    votes, sound = defaultdict(Counter), {}
+    for _, tokens, verdict in examples:
+        for body in subsets(tokens):
+            votes[body][verdict] += 1
+    for body, tally in votes.items():
+        [(verdict, support)] = tally.most_common(1)
+        if support >= needed and support / tally.total() >= min_confidence:
+            sound[body] = verdict, support, support / tally.total()
+    return [
+        (list(body), verdict, support, confidence)
+        for body, (verdict, support, confidence) in sound.items()
+        if not any(
+            part in sound and sound[part][0] == verdict and sound[part][2] >= confidence
+            for part in subsets(body)[:-1]
+        )
+    ]
+
+
+@pytest.mark.parametrize("narrow_tokens", [3, 12])
+def test_mined_rules_equal_brute_force(spark, monkeypatch, narrow_tokens):
+    monkeypatch.setattr(url_rules, "NARROW_TOKENS", narrow_tokens)
+    draw, examples = random.Random(3), []
+    for number in range(300):
+        tokens = [token for token in "abcde" if draw.random() < 0.45]
+        tokens += ["twin"] * ("a" in tokens)
+        bad = ({"a", "b"} <= set(tokens) or {*"cde"} <= set(tokens)) != (draw.random() < 0.1)
+        examples.append((str(number), tokens, "block" if bad else "allow"))
+    given = table(spark, examples, "url string, tokens array<string>, verdict string")
+    rules = url_rules.mine(given, min_examples=15, min_confidence=0.7)
+    expected = brute_force(examples, 15, 0.7)
+    assert {len(body) for body, *_ in expected} >= {2, 3}
+    assert_same_rows(rules.select("body", "verdict", "support", "confidence"), expected)
+
+
+def test_a_rule_is_found_among_many_more_telling_tokens(spark):
+    """Only the pairing of colour and shape decides; each says nothing on its own."""
+    shared = "/".join(f"word{n}" for n in range(40))
+    rows = [(f"http://plain.example/{n}", False) for n in range(50)]
+    for colour, shape in [("red", "box"), ("red", "orb"), ("tan", "box"), ("tan", "orb")]:
+        bad = (colour == "red") == (shape == "box")
+        rows += [(f"http://wide.test/{shared}/{colour}/{shape}/{n}", bad) for n in range(12)]
+    rules = mine_url_rules(table(spark, rows, "url string, blocked boolean"))
+    expected = [(["path:box", "path:red"], 12), (["path:orb", "path:tan"], 12)]
+    assert_same_rows(rules.filter("verdict = 'block'").select("body", "support"), expected)
+
+
 def test_held_out_urls_are_judged_rightly(spark, mined):
     urls, bad = zip(*map(labeled_url, range(5000, 5300)))
     assert tuple(row.verdict == "block" for row in judge(spark, urls, mined).collect()) == bad
