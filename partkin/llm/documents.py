@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from partkin.llm.steps import save_measured
+
+# The most ids, at eight bytes each, that are broadcast to filter documents where they are read.
+BROADCAST_IDS = 4_000_000
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -20,23 +25,50 @@ def text_digest() -> Column:
     return F.xxhash64(text_bytes()).alias("digest")
 
 
+def _id_key() -> Column:
+    return F.coalesce(doc_id(), F.lit(0)).alias("id_key")
+
+
 def row_keys(digest: Column) -> list[Column]:
     """Two columns, never null, on which results can be joined to the rows they came from."""
-    return [
-        F.coalesce(doc_id(), F.lit(0)).alias("id_key"),
-        F.xxhash64(digest, doc_id().isNull()).alias("text_key"),
-    ]
+    return [_id_key(), F.xxhash64(digest, doc_id().isNull()).alias("text_key")]
 
 
 ROW_KEYS = ["id_key", "text_key"]
 
 
 def only_rows(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` and ``digest`` are in ``chosen``, with all their columns.
+    """The documents, with all their columns, that were ``chosen`` from among them.
+
+    ``chosen`` names each by ``doc_id`` and ``digest``. Rows that are equal in id and text come back
+    once; they are united before any shuffle, so a much-repeated row does not crowd one task.
 
-    Rows that are equal in id and text come back once. They are united before the shuffle, so a
-    much-repeated row does not crowd one task.
+    Texts are shuffled only if they share their id, or if too many ids go for a broadcast.
     """
     packed = documents.select(*row_keys(text_digest()), F.struct("*").alias("row"))
-    wanted = chosen.select(*row_keys(F.col("digest"))).distinct()
-    return packed.dropDuplicates(ROW_KEYS).join(wanted, ROW_KEYS, "left_semi").select("row.*")
+    wanted = chosen.select(*row_keys(F.col("digest")))
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(ROW_KEYS).join(wanted.distinct(), ROW_KEYS, "left_semi")
+
+    listed, size = save_measured(
+        _dropped_or_shared_ids(documents, chosen), ids=F.count("*"), wanted=F.count_if("wanted")
+    )
+    if size["ids"] > BROADCAST_IDS:
+        return joined(packed).select("row.*")
+    kept = packed.join(F.broadcast(listed.select("id_key")), "id_key", "left_anti")
+    if size["wanted"]:
+        shared = F.broadcast(listed.filter("wanted").select("id_key"))
+        kept = kept.unionByName(joined(packed.join(shared, "id_key", "left_semi")))
+    return kept.select("row.*")
+
+
+def _dropped_or_shared_ids(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each ``id_key`` that is not that of one chosen row alone, and if any row is ``wanted``."""
+    given = documents.select(_id_key(), F.lit(False).alias("chosen"))
+    return (
+        given.union(chosen.select(_id_key(), F.lit(True)))
+        .groupBy("id_key")
+        .agg(F.count_if(~F.col("chosen")).alias("rows"), F.bool_or("chosen").alias("wanted"))
+        .filter((F.col("rows") > 1) | ~F.col("wanted"))
+    )
