@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from partkin import schemas
 from partkin.arguments import require_integer, require_positive, require_text
+from partkin.operators.parallelism import side_by_side
 from partkin.operators.projections import name_at
 from partkin.plans import direct
 from partkin.plans.equivalence import check_group_lines
@@ -36,8 +37,11 @@ def label_direct_pairs(
     """
     require_text(category1=category1, category2=category2)
     require_new(spark, output)
-    listed, _ = parse_once(check_tsv(spark, equivalences, schemas.EQUIVALENCE_PAIRS))
-    related = links_from(spark, links, category1, require_weight)
+    (listed, _), related = side_by_side(
+        spark,
+        lambda: parse_once(check_tsv(spark, equivalences, schemas.EQUIVALENCE_PAIRS)),
+        lambda: links_from(spark, links, category1, require_weight),
+    )
     labeled = direct.label_direct_pairs(
         accepted(related, strict), accepted(listed, strict), category1, category2
     )

@@ -3,12 +3,13 @@
 Each step is written to a folder named after a fingerprint of its inputs and settings. Running a
 study again with the same output folder reuses the finished steps whose fingerprint still holds
 and redoes the others, so a new threshold, say, does not extract the catalog again. The report's
-``result`` names the folder with the final rows.
+``result`` names the folder with the final rows. Steps that do not need each other run at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from partkin.arguments import require_integer, require_text
 from partkin.jobs.catalog import extract_catalog
 from partkin.jobs.direct import MAKER_FIELDS, label_direct_pairs
 from partkin.jobs.two_hop import collect_members, label_members, pair_members
+from partkin.operators.parallelism import side_by_side
 from partkin.plans.direct import attach_both_manufacturers, drop_categories
 from partkin.sources import files
 from partkin.sources.named import read_named_table, require_format, write_result
@@ -44,8 +46,8 @@ def direct_study(
     require_integer(max_weight=max_weight)
     require_format(file_format)
     files.require_inputs(spark, equivalences, links, export)
-    catalog = _step(spark, f"{output}/catalog", extract_catalog, export, strict=strict)
-    labeled = _step(
+    extract = _step(spark, f"{output}/catalog", extract_catalog, export, strict=strict)
+    label = _step(
         spark,
         f"{output}/labeled_pairs",
         label_direct_pairs,
@@ -56,9 +58,10 @@ def direct_study(
         require_weight=True,
         strict=strict,
     )
+    catalog, labeled = side_by_side(spark, extract, label)
     settings = {"max_weight": max_weight, "file_format": file_format}
-    enriched = _step(spark, f"{output}/enriched_pairs", _enrich, catalog, labeled, **settings)
-    return _study_report(spark, catalog, labeled, enriched)
+    enrich = _step(spark, f"{output}/enriched_pairs", _enrich, catalog, labeled, **settings)
+    return _study_report(spark, catalog, labeled, enrich())
 
 
 def two_hop_study(
@@ -76,11 +79,11 @@ def two_hop_study(
     files.require_inputs(spark, equivalences, links)
     settings = {"codec": codec, "strict": strict}
     parent = f"{output}/memberships"
-    members = _step(spark, parent, collect_members, links, category=category, strict=strict)
-    pairs = _step(spark, f"{output}/two_hop_pairs", pair_members, members, **settings)
+    members = _step(spark, parent, collect_members, links, category=category, strict=strict)()
+    pair = _step(spark, f"{output}/two_hop_pairs", pair_members, members, **settings)
     parent = f"{output}/labeled_two_hop_pairs"
-    labeled = _step(spark, parent, label_members, equivalences, members, **settings)
-    return _study_report(spark, members, pairs, labeled)
+    label = _step(spark, parent, label_members, equivalences, members, **settings)
+    return _study_report(spark, members, *side_by_side(spark, pair, label))
 
 
 def _enrich(
@@ -98,10 +101,15 @@ def _enrich(
 
 def _step(
     spark: SparkSession, parent: str, job: Callable[..., Report], *inputs: str, **settings: object
-) -> str:
-    name = fingerprint([files.describe(spark, path) for path in inputs], settings)
-    with scratch_scope(spark):
-        return run_once(spark, parent, name, lambda folder: job(spark, *inputs, folder, **settings))
+) -> Callable[[], str]:
+    """A call that returns the job's finished folder, running the job only if there is none."""
+
+    def run() -> str:
+        name = fingerprint([files.describe(spark, path) for path in inputs], settings)
+        with scratch_scope(spark):
+            return run_once(spark, parent, name, partial(job, spark, *inputs, **settings))
+
+    return run
 
 
 def _study_report(spark: SparkSession, *steps: str) -> Report:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from partkin import schemas
 from partkin.jobs import direct as jobs
 from partkin.jobs.studies import direct_study
+from partkin.operators.parallelism import side_by_side
 from partkin.plans import direct, evaluation
 from partkin.plans.catalog import clean_catalog, manufacturer_lookup
 from partkin.plans.equivalence import valid_groups
@@ -57,8 +58,11 @@ def _run_first_manufacturer_job(tables: Tables, category: str, max_weight: int)
     """The folders of the lookup of makers and of the pairs with their first manufacturer."""
     spark = tables.spark
     catalog, pairs, output = (new_folder(spark, name) for name in ("catalog", "pairs", "manu1"))
-    write_named_table(manufacturer_lookup(clean_catalog(tables.catalog_raw)), catalog)
-    write_tsv(direct.drop_categories(_labeled(tables, category)), pairs)
+    side_by_side(
+        spark,
+        lambda: write_named_table(manufacturer_lookup(clean_catalog(tables.catalog_raw)), catalog),
+        lambda: write_tsv(direct.drop_categories(_labeled(tables, category)), pairs),
+    )
     jobs.attach_first_manufacturer(
         spark, catalog, pairs, output, max_weight=max_weight, key_column=0
     )
@@ -90,11 +94,15 @@ def direct_study_from_files(
 ) -> DataFrame:
     """The whole direct study on the delivered link lines and catalog export, as text files."""
     tables = Tables(spark, data_dir)
+    inputs = side_by_side(
+        spark,
+        lambda: replay.equivalence_list(tables),
+        lambda: replay.link_deliveries(tables),
+        lambda: replay.catalog_export(tables),
+    )
     report = direct_study(
         spark,
-        replay.equivalence_list(tables),
-        replay.link_deliveries(tables),
-        replay.catalog_export(tables),
+        *inputs,
         new_folder(spark, "direct_study"),
         category1=category,
         category2=category,

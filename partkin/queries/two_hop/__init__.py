@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from partkin import schemas
 from partkin.jobs import two_hop as jobs
 from partkin.jobs.studies import two_hop_study
+from partkin.operators.parallelism import side_by_side
 from partkin.plans import evaluation, similarity, two_hop
 from partkin.queries import CATEGORY, MAX_WEIGHT
 from partkin.sources import replay
@@ -48,7 +49,11 @@ def two_hop_study_from_files(
 ) -> DataFrame:
     """The whole two-hop study on the delivered link lines, as text files."""
     tables = Tables(spark, data_dir)
-    inputs = replay.equivalence_list(tables), replay.link_deliveries(tables, "gzip")
+    inputs = side_by_side(
+        spark,
+        lambda: replay.equivalence_list(tables),
+        lambda: replay.link_deliveries(tables, "gzip"),
+    )
     report = two_hop_study(spark, *inputs, new_folder(spark, "two_hop_study"), category=category)
     return read_tsv(spark, report["result"], schemas.LABELED_TWO_HOP_PAIRS)
 
