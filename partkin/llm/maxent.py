@@ -1,14 +1,14 @@
 """A hashed maximum-entropy language model with a class-factored softmax.
 
-A token's *symbol* is the token itself if it is one of the most frequent, and otherwise a bucket
-chosen by its last two bytes. Symbols are ranked by frequency and cut into classes, and
+Every word of the vocabulary is a leaf of one tree. The root chooses a class and the class a
+*symbol*, which is one of the most frequent tokens or a bucket of tokens chosen by their last two
+bytes. Below a bucket, a Huffman tree leads on to each of its tokens and to one unknown word:
 
-    P(token | history) = P(class | history) P(symbol | class, history) P(token | symbol).
+    P(token | history) = P(class | history) P(symbol | class, history) P(token | symbol, history).
 
-The first two factors are softmaxes over n-gram and skip features of the history, whose weights are
-hashed into a table of fixed size (Mikolov et al., 2011). The last is the token's add-one share of
-its symbol, in which each symbol has room for one unknown word. It comes from the counts of the
-whole vocabulary, which stay sharded. With all weights at zero this is an add-one unigram model.
+Each choice on the way is a softmax over n-gram and skip features of the preceding tokens
+themselves. Their weights are hashed into a table that grows with the vocabulary (Mikolov et al.,
+2011). With all weights at zero this is an add-one unigram model.
 
 Training is by iterative parameter mixing (McDonald et al., 2010): in each step every task runs
 stochastic gradient descent from the current weights on its own documents, and Spark averages the
@@ -35,7 +35,7 @@ from partkin.llm.count_join import Occurrences, sum_weights
 from partkin.llm.documents import doc_id, text_bytes
 from partkin.llm.steps import save_measured
 from partkin.llm.tasks import SLICE_BYTES, Columns, map_partitions, map_texts, sliced
-from partkin.llm.words import AT_WHITE_SPACE_LOWERED, END, Words
+from partkin.llm.words import AT_WHITE_SPACE_LOWERED, END, START, Words
 
 # How far back the tokens of each feature lie: the bigram, the trigram and two skip bigrams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
@@ -45,8 +45,10 @@ _WARM_UP_USES = 200
 _MAX_LOGIT = 40.0
 _PARTITIONS_PER_REPLICA = 2
 _UPDATE_BLOCKS = 256
-# The odd number nearest to 2**32 over the golden ratio, for multiplicative hashing.
-_MULTIPLIER = np.uint32(0x9E3779B9)
+_LEAST_HASH_BITS = 16
+_WEIGHTS_PER_WORD = 4
+# The odd number nearest to 2**64 over the golden ratio, for multiplicative hashing.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -63,16 +65,17 @@ class MaxEnt:
         cls,
         documents: DataFrame,
         classes: int = 32,
-        hash_bits: int = 16,
+        hash_bits: int | None = None,
         mixing_steps: int = 2,
         learning_rate: float = 1.0,
     ) -> MaxEnt:
         """Learn from every row, repeated or not. There are ``classes`` symbols in each class.
 
-        Tasks receive ``2**hash_bits * classes`` weights, whatever the size of the corpus.
+        Tasks receive the tree, at about 20 bytes a word, and ``2**hash_bits * classes`` weights.
+        Unless ``hash_bits`` is given, it follows from the number of distinct tokens.
         """
-        if classes < 2 or not 8 <= hash_bits <= 24 or mixing_steps < 1:
-            raise ValueError("need classes >= 2, 8 <= hash_bits <= 24 and mixing_steps >= 1")
+        if classes < 2 or (hash_bits is not None and hash_bits < 8) or mixing_steps < 1:
+            raise ValueError("need classes >= 2, hash_bits >= 8 and mixing_steps >= 1")
         texts = documents.select(doc_id(), text_bytes())
         tally = partial(_count_tokens, buckets=classes**2 // 2)
         counts, size = save_measured(
@@ -82,6 +85,9 @@ class MaxEnt:
             tokens=F.sum("frequency"),
             kinds=F.count("*"),
         )
+        if hash_bits is None:
+            rows = size["kinds"] * _WEIGHTS_PER_WORD // classes
+            hash_bits = max(rows.bit_length(), _LEAST_HASH_BITS)
         softmax = _untrained(counts, classes, hash_bits)
         cores = texts.sparkSession.sparkContext.defaultParallelism
         replicas = max(cores, texts.rdd.getNumPartitions() // _PARTITIONS_PER_REPLICA)
@@ -111,18 +117,18 @@ class MaxEnt:
             F.col("tokens").cast("long").alias("n_tokens"),
             F.col("known").cast("long").alias("n_known"),
             (F.col("log_counts") - F.col("tokens") * outcomes).alias("base_score"),
-            (F.col("log_counts") + F.col("log_shares")).alias("score"),
+            F.col("log_shares").alias("score"),
         )
 
 
 @dataclass(frozen=True)
 class Choices:
-    """Two softmax decisions per token, of its class and of its symbol; the last axis lists them."""
+    """The softmax decisions on the ways from the root to some tokens; the last axis lists them."""
 
     features: np.ndarray
     """For each template, the row of the weight table."""
     priors: np.ndarray
-    """The row of fixed logits: 0 to choose a class, 1 + c to choose within class c."""
+    """The row of fixed logits, which is the node that decides."""
     outcomes: np.ndarray
 
     def shuffled(self, random: np.random.Generator) -> Choices:
@@ -137,12 +143,19 @@ class Choices:
 
 @dataclass(frozen=True)
 class FactoredSoftmax:
-    """P(symbol | history). A symbol's number is its class times the class size, plus its place."""
+    """P(token | history). A *branch* is numbered by its node times ``classes``, plus its place.
 
-    shortlist: np.ndarray
-    """The tokens that are symbols of their own."""
-    numbers: np.ndarray
-    """The symbol of each bucket, and then of each place in the shortlist."""
+    The classes are the first nodes, so a symbol is a branch. The root is the node after them.
+    """
+
+    vocabulary: np.ndarray
+    """Every token of the training texts, in ascending order."""
+    leaves: np.ndarray
+    """The branch that ends in each token of the vocabulary, and then in each bucket's unknown."""
+    parents: np.ndarray
+    """The branch that leads to each node; -1 for the root."""
+    priors: np.ndarray
+    """For each node, the logarithms of its branches' shares of the add-one counts."""
     masses: np.ndarray
     """Each symbol's add-one count."""
     weights: np.ndarray
@@ -152,48 +165,61 @@ class FactoredSoftmax:
         return self.weights.shape[1]
 
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens of some texts, their symbols, and how many each text has."""
-        first_listed = self.classes**2 // 2
-        tokens, buckets, sizes = _tokens(texts, first_listed)
-        places = pd.Index(self.shortlist).get_indexer(tokens)
-        return tokens, self.numbers[np.where(places < 0, buckets, first_listed + places)], sizes
-
-    def choices(self, symbols: np.ndarray, sizes: np.ndarray) -> Choices:
-        depths = np.arange(len(symbols)) - np.repeat(bounds_of(sizes)[:-1], sizes)
+        """The tokens of some texts, their branches, and how many each text has."""
+        tokens, buckets, sizes = _tokens(texts, self.classes**2 // 2)
+        codes, keys = pd.factorize(tokens, sort=True)
+        places = np.searchsorted(self.vocabulary, keys)
+        known = np.searchsorted(self.vocabulary, keys, "right") > places
+        leaves = np.where(known[codes], places[codes], len(self.vocabulary) + buckets)
+        return tokens, self.leaves[leaves], sizes
+
+    def choices(
+        self, tokens: np.ndarray, branches: np.ndarray, sizes: np.ndarray
+    ) -> tuple[Choices, np.ndarray]:
+        """The decisions that lead to ``branches``, and the position that each belongs to."""
+        levels, positions = [], np.arange(len(tokens))
+        while len(positions):
+            nodes, places = np.divmod(branches, self.classes)
+            levels.append((positions, nodes, places))
+            branches = self.parents[nodes]
+            positions, branches = positions[branches >= 0], branches[branches >= 0]
+        positions, nodes, places = map(np.concatenate, zip(*levels))
+
+        depths = np.arange(len(tokens)) - np.repeat(bounds_of(sizes)[:-1], sizes)
         history = {
-            back: np.where(depths < back, 0, np.roll(symbols, back) + 1).astype(np.uint32)
+            back: np.where(depths < back, START, np.roll(tokens, back))
             for back in set().union(*TEMPLATES)
         }
-        classes, places = np.divmod(symbols, self.classes)
-        priors = np.append(np.zeros_like(classes), classes + 1).astype(np.uint32)
-        features = np.empty((len(TEMPLATES), len(priors)), np.uint32)
+        salts, shift = hash_longs(nodes), np.uint64(65 - len(self.weights).bit_length())
+        features = np.empty((len(TEMPLATES), len(nodes)), np.uint32)
         for number, template in enumerate(TEMPLATES):
-            code = np.uint32((number + 1) << 24)
+            code = number
             for back in template:
-                code = (history[back] ^ code) * _MULTIPLIER
-                code ^= code >> 15
-            features[number] = (np.tile(code, 2) + priors) * _MULTIPLIER
-        features >>= 33 - len(self.weights).bit_length()
-        return Choices(features, priors, np.append(classes, places))
+                code = hash_longs(history[back], code)
+            features[number] = (code[positions] ^ salts).view(np.uint64) * _MULTIPLIER >> shift
+        return Choices(features, nodes, places), positions
 
     def _odds(self, choices: Choices) -> Iterator[tuple[Choices, np.ndarray]]:
         """Each batch with its unnormalized probabilities, under the weights as they then are."""
-        masses = self.masses.reshape(self.classes, -1)
-        masses = np.vstack([masses.sum(axis=1), masses])
-        priors = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
         for batch in choices.batches():
-            logits = priors.take(batch.priors, axis=0)
-            for rows in batch.features:
+            logits = self.weights.take(batch.features[0], axis=0)
+            for rows in batch.features[1:]:
                 logits += self.weights.take(rows, axis=0)
-            yield batch, np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-
-    def log10_probabilities(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+            np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
+            logits += self.priors.take(batch.priors, axis=0)
+            yield batch, np.exp(logits, out=logits)
+
+    def log10_probabilities(
+        self, tokens: np.ndarray, branches: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """For each position, the chance of reaching its branch after the tokens before it."""
         ones = np.ones(self.classes, np.float32)
+        choices, positions = self.choices(tokens, branches, sizes)
         shares = [
             odds[np.arange(len(odds)), batch.outcomes] / np.einsum("ij,j->i", odds, ones)
-            for batch, odds in self._odds(self.choices(symbols, sizes))
+            for batch, odds in self._odds(choices)
         ]
-        return np.log10(np.concatenate(shares), dtype=float).reshape(2, -1).sum(axis=0)
+        return np.bincount(positions, np.log10(np.concatenate(shares), dtype=float))
 
     def descend(self, choices: Choices, rates: np.ndarray, random: np.random.Generator) -> None:
         """Change the weights in place, each row at its own rate.
@@ -232,35 +258,80 @@ def _count_tokens(batch: pa.RecordBatch, buckets: int) -> Columns:
 
 
 def _untrained(counts: DataFrame, classes: int, hash_bits: int) -> FactoredSoftmax:
-    buckets, mass = classes**2 // 2, F.col("frequency") + 1
-    masses = np.ones(classes**2)
-    for bucket, total in counts.groupBy("bucket").agg(F.sum(mass)).collect():
-        masses[bucket] += total
-    listed = counts.orderBy(F.desc("frequency"), "key").limit(classes**2 - buckets).collect()
-    for place, token in enumerate(listed, start=buckets):
-        masses[token.bucket] -= token.frequency + 1
-        masses[place] += token.frequency + 1
+    words = counts.toArrow().sort_by("key")
+    buckets = classes**2 // 2
+    # The leaves are the words and then each bucket's unknown word.
+    mass = np.append(words["frequency"].to_numpy() + 1.0, np.ones(buckets))
+    groups = np.append(words["bucket"].to_numpy(), np.arange(buckets, dtype=np.int32))
+    frequent = np.argsort(-mass[: len(words)], kind="stable")[: classes**2 - buckets]
+    groups[frequent] = buckets + np.arange(len(frequent))
+    masses = np.maximum(np.bincount(groups, mass, classes**2), 1)
     ranked = np.argsort(-masses, kind="stable")
+
+    by_class = masses[ranked].reshape(classes, classes)
+    priors = [_log_shares(np.vstack([by_class, by_class.sum(axis=1)]))]
+    parents = [np.append(classes**2 + np.arange(classes), -1)]
+    order = np.argsort(groups, kind="stable")
+    bounds = bounds_of(np.bincount(groups, minlength=classes**2))
+    leaves, nodes = np.empty(len(mass), np.int64), classes + 1
+    for symbol, group in enumerate(ranked):
+        members = order[bounds[group] : bounds[group + 1]]
+        branches, node_masses = _huffman(mass[members], classes)
+        branches = np.where(branches < 0, symbol, branches + nodes * classes)
+        leaves[members] = branches[: len(members)]
+        parents.append(branches[len(members) :].copy())
+        priors.append(_log_shares(node_masses))
+        nodes += len(node_masses)
     return FactoredSoftmax(
-        np.array([token.key for token in listed], np.int64),
-        np.argsort(ranked).astype(np.int32),
+        words["key"].to_numpy(),
+        leaves,
+        np.concatenate(parents),
+        np.vstack(priors),
         masses[ranked],
         np.zeros((1 << hash_bits, classes), np.float32),
     )
 
 
+def _huffman(masses: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The branch to each leaf and then to each node, -1 for the top, and each node's masses."""
+    leaves, spare = len(masses), (1 - len(masses)) % (width - 1)
+    nodes = np.empty(((leaves + spare - 1) // (width - 1), width))
+    # Spare leaves without mass fill the first node; they all write to one extra last place.
+    branches = np.full(leaves + len(nodes) + 1, -1)
+    waiting = np.append(np.full(spare, -1), np.arange(leaves))
+    masses, made = np.append(np.zeros(spare), masses), 0
+    while len(waiting) > 1:
+        order = np.argsort(masses, kind="stable")
+        waiting, masses = waiting[order], masses[order]
+        # Whatever is no heavier than the next node is joined before that node is.
+        count = np.searchsorted(masses, masses[:width].sum(), "right") // width
+        new, joined = np.arange(made, made + count), count * width
+        branches[waiting[:joined]] = made * width + np.arange(joined)
+        nodes[new] = masses[:joined].reshape(count, width)
+        waiting = np.append(waiting[joined:], leaves + new)
+        masses = np.append(masses[joined:], nodes[new].sum(axis=1))
+        made += count
+    return branches[:-1], nodes
+
+
+def _log_shares(masses: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        return np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
 def _mix(texts: DataFrame, softmax: FactoredSoftmax, learning_rate: float) -> FactoredSoftmax:
     """Train a replica per partition, and average each row's change by how often it was used."""
     shared = texts.sparkSession.sparkContext.broadcast(softmax)
     schema = "block int, update binary"
     train = partial(_train_replica, softmax=shared, learning_rate=learning_rate)
     updates = map_partitions(texts, train, schema).repartition("block")
-    totals = np.zeros((len(softmax.weights), softmax.classes + 1), np.float32)
+    weights = softmax.weights.copy()
+    blocks = weights.reshape(_UPDATE_BLOCKS, -1, softmax.classes)
     for block, update in map_partitions(updates, _add_updates, schema).collect():
-        totals.reshape(_UPDATE_BLOCKS, -1)[block] = np.frombuffer(update, np.float32)
+        totals = np.frombuffer(update, np.float32).reshape(-1, softmax.classes + 1)
+        blocks[block] += totals[:, :-1] / np.maximum(totals[:, -1:], 1)
     shared.destroy()
-    changes, uses = totals[:, :-1], totals[:, -1:]
-    return replace(softmax, weights=softmax.weights + changes / np.maximum(uses, 1))
+    return replace(softmax, weights=weights)
 
 
 def _train_replica(
@@ -271,8 +342,7 @@ def _train_replica(
     replica = replace(start, weights=start.weights.astype(np.float32))
     uses, random = np.zeros(len(start.weights)), np.random.default_rng(0)
     for batch in sliced(batches):
-        _, symbols, sizes = replica.read(batch["text"])
-        choices = replica.choices(symbols, sizes)
+        choices, _ = replica.choices(*replica.read(batch["text"]))
         counts = np.bincount(choices.features.ravel(), minlength=len(uses))
         uses += counts
         # Rates fall with use, and a feature that fills a batch moves by one unit at most.
@@ -280,9 +350,10 @@ def _train_replica(
         rates = 1 / np.maximum(np.sqrt(uses + _WARM_UP_USES) / learning_rate, per_batch)
         replica.descend(choices.shuffled(random), rates.astype(np.float32), random)
     if uses.any():
-        weighted = (replica.weights - start.weights) * uses[:, None]
-        blocks = np.column_stack([weighted, uses]).astype(np.float32).reshape(_UPDATE_BLOCKS, -1)
-        yield {"block": np.arange(len(blocks)), "update": [block.tobytes() for block in blocks]}
+        for block, rows in enumerate(np.arange(len(uses)).reshape(_UPDATE_BLOCKS, -1)):
+            weighted = (replica.weights[rows] - start.weights[rows]) * uses[rows, None]
+            update = np.column_stack([weighted, uses[rows]]).astype(np.float32)
+            yield {"block": [block], "update": [update.tobytes()]}
 
 
 def _add_updates(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -295,7 +366,7 @@ def _add_updates(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _score_tokens(texts: pa.Array, softmax: Broadcast) -> Occurrences:
     model = softmax.value
-    tokens, symbols, sizes = model.read(texts)
-    shares = model.log10_probabilities(symbols, sizes) - np.log10(model.masses)[symbols]
+    tokens, branches, sizes = model.read(texts)
+    shares = model.log10_probabilities(tokens, branches, sizes)
     rows = owners(sizes)
     return Occurrences(rows, tokens, {"tokens": sizes, "log_shares": np.bincount(rows, shares)})

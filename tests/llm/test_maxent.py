@@ -37,10 +37,32 @@ def test_held_out_text_is_predicted_across_a_skipped_word(spark, model):
 def test_symbol_probabilities_add_up_to_one(model):
     symbols = len(model.softmax.masses)
     texts = np.column_stack([np.tile([3, 70, 5], (symbols, 1)), np.arange(symbols)])
-    logs = model.softmax.log10_probabilities(texts.ravel(), np.full(symbols, 4))
+    logs = model.softmax.log10_probabilities(texts.ravel(), texts.ravel(), np.full(symbols, 4))
     assert (10 ** logs[3::4]).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_rare_words_with_one_ending_predict_and_are_predicted(spark):
+    def pairs(numbers, shift=0):
+        return " ".join(f"ask{n}ing say{(n + shift) % 1000}ing" for n in numbers)
+
+    rows = [(seed, pairs(random.Random(seed).choices(range(1000), k=200))) for seed in range(500)]
+    fitted = MaxEnt.fit(documents(spark, rows))
+    counts = Counter(word for _, text in rows for word in words_of(text))
+    rare = sorted(range(1000), key=lambda n: counts[f"ask{n}ing"])[:50]
+    crossed = " ".join(pairs([n], other - n) for n, other in zip(rare, reversed(rare)))
+    scores = fitted.score(documents(spark, [(1, pairs(rare)), (2, crossed)]))
+    right, wrong = sorted(scores.collect())
+    assert right.base_score == pytest.approx(wrong.base_score)
+    assert right.score > wrong.score + len(rare)
+
+    leaves = fitted.softmax.leaves
+    texts = np.column_stack([np.full(len(leaves), leaves[0]), leaves]).ravel()
+    history = np.full(len(texts), fitted.softmax.vocabulary[0])
+    logs = fitted.softmax.log10_probabilities(history, texts, np.full(len(leaves), 2))
+    assert len(set(leaves)) == len(leaves) > fitted.distinct_tokens == 2001
+    assert (10 ** logs[1::2]).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_counts_and_base_scores_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(count_join, "FREQUENT_KEYS", 20)
     training = [(seed, prose(seed, 80)) for seed in range(30)] + odd_rows()
