@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +15,16 @@ from partkin.operators.pairs import ascending, both_ways, tiled_join
 from partkin.operators.sequences import global_rank, repeat_rows, top_k
 from partkin.plans.keyed import keyed_searches
 from partkin.schemas import PAIR, VISITOR
-from partkin.sources.scratch import materialize
+from partkin.sources.scratch import materialize, materialize_measured
 
 _VISIT = ["visitor", "part_key"]
 
 # Visitors added to each key's audience, so that a rule seen once is not taken as certain.
 PRIOR_VISITORS = 3
 
+# How many times further each pass reads the rules. It bears on the work, never on the result.
+_DEEPENING = 4
+
 
 def split_histories(log: DataFrame, held_out_days: int) -> tuple[DataFrame, DataFrame]:
     """Each visitor's keys with when they were ``first_searched``: earlier ones, and later ones.
@@ -63,23 +68,71 @@ def association_rules(history: DataFrame, sitting_minutes: int) -> DataFrame:
     )
 
 
-def _nominations(history: DataFrame, rules: DataFrame, limit: int) -> DataFrame:
-    """For each key of each visitor, its ``limit`` most confident rules for keys new to them.
+def _contenders(history: DataFrame, rules: DataFrame, limit: int) -> DataFrame:
+    """Each new key that may be among a visitor's ``limit`` best, in rows that add up to its score.
 
-    Someone who has searched n keys finds these among a key's first n + ``limit`` rules, so the
-    many rules of a popular key are not copied to each of its visitors.
+    A score is the sum of ``confidence`` over the rules of all the visitor's keys. Each key's rules
+    are read from the most confident down, until the unread ones together cannot reach the score
+    in place ``limit``. Only the keys still in the running are then looked up in the unfinished
+    lists, so the many rules of a popular key are not copied to each of its visitors.
     """
     ranked = materialize(global_rank(rules, ["part_key", F.desc("confidence"), "next"], "rule"))
     spans = ranked.groupBy("part_key").agg(F.min("rule").alias("first"), F.count("*").alias("all"))
     visits = history.select(*_VISIT)
-    visits = attach(visits, visits.groupBy("visitor").count(), "visitor", "keys")
-    depth = F.least(F.col("keys") + limit, F.col("all")).alias("depth")
-    wanted = skew_join(visits, spans, "part_key").select("visitor", "first", depth)
+    depths = visits.groupBy("visitor").agg(_DEEPENING * F.lit(limit) + F.count("*"))
+    pending = skew_join(attach(visits, depths, "visitor", "depth"), spans, "part_key")
+    unread, bar = F.zeroifnull("unread"), F.zeroifnull("bar")
+    settled = F.col("unread").isNull() | (unread < bar)
+    in_the_running = F.col("read") + unread - F.zeroifnull("spent") >= bar
+    contenders, unfinished = [], []
+    while True:
+        lists = materialize(_with_rest(pending, ranked))
+        sums = materialize(_partial_sums(lists, ranked, visits))
+        last = top_k(sums, "visitor", [F.desc("read")], limit).filter(F.col("place") == limit)
+        bounds = lists.groupBy("visitor").agg(F.sum("rest").alias("unread"))
+        bounds, size = materialize_measured(
+            attach(bounds, last.select("visitor", "read"), "visitor", "bar", "left"),
+            unsettled=F.count_if(~settled),
+        )
+        done = bounds.filter(settled)
+        contenders.append(skew_join(sums, done, "visitor").filter(in_the_running))
+        unfinished.append(skew_join(lists.filter(F.col("rest").isNotNull()), done, "visitor"))
+        if not size["unsettled"]:
+            break
+        pending = skew_join(lists, bounds.filter(~settled), "visitor").select(
+            *_VISIT, "first", "all", (F.col("depth") * _DEEPENING).alias("depth")
+        )
+
+    found = materialize(reduce(DataFrame.union, contenders).select("visitor", "next", "finished"))
+    keys = materialize(reduce(DataFrame.union, [rows.select(*_VISIT) for rows in unfinished]))
+    asked = tiled_join(found.select("visitor", "next"), keys, "visitor")
+    answers = skew_join(asked, rules, ["part_key", "next"]).select("visitor", "next", "confidence")
+    return answers.union(found).toDF(*_VISIT, "confidence")
+
+
+def _with_rest(lists: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Add ``rest``, the confidence of a list's first rule beyond ``depth``; null if it has none."""
+    following = lists.withColumn("rule", F.col("first") + F.least("depth", F.col("all") - 1))
+    following = attach(following, ranked.select("rule", "confidence"), "rule", "rest").drop("rule")
+    return following.withColumn("rest", F.when(F.col("depth") < F.col("all"), F.col("rest")))
+
+
+def _partial_sums(lists: DataFrame, ranked: DataFrame, visits: DataFrame) -> DataFrame:
+    """What the rules down to ``depth`` say of each ``next`` key that is new to a visitor.
+
+    ``read`` is the sum of their confidences, and ``finished`` its part from lists that were read
+    to the end. ``spent`` is the ``rest`` of the lists that named the key, and so cannot add to it.
+    """
+    wanted = lists.select("visitor", "first", "rest", F.least("depth", "all").alias("depth"))
     rule = (F.col("first") + F.col("number") - 1).alias("rule")
-    numbered = repeat_rows(wanted, "depth", "number").select("visitor", rule)
-    offers = skew_join(numbered, ranked, "rule")
-    seen = history.select(*_VISIT).toDF("visitor", "next")
-    return top_k(offers.join(seen, seen.columns, "left_anti"), _VISIT, ["rule"], limit)
+    numbered = repeat_rows(wanted, "depth", "number").select("visitor", "rest", rule)
+    seen = visits.toDF("visitor", "next")
+    offers = skew_join(numbered, ranked, "rule").join(seen, seen.columns, "left_anti")
+    return offers.groupBy("visitor", "next").agg(
+        F.sum("confidence").alias("read"),
+        F.sum(F.when(F.col("rest").isNull(), F.col("confidence"))).alias("finished"),
+        F.sum("rest").alias("spent"),
+    )
 
 
 def most_popular(history: DataFrame, limit: int) -> DataFrame:
@@ -102,8 +155,7 @@ def recommend(
     """``limit`` new keys for each visitor: what the rules suggest, filled up from ``popular``."""
     rules = materialize(association_rules(history, sitting_minutes))
     suggested = (
-        _nominations(history, rules, limit)
-        .select("visitor", F.col("next").alias("part_key"), "confidence")
+        _contenders(history, rules, limit)
         .unionByName(popular, allowMissingColumns=True)
         .groupBy(*_VISIT)
         .agg(F.sum("confidence").alias("confidence"), F.min("place").alias("popularity"))

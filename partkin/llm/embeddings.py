@@ -4,8 +4,9 @@ A large group of near copies has quadratically many links, so links are counted
 
 1. Vectors that share a lattice cell and lie very near its leader form a *clump*. All the members
    of a clump are linked to each other. Most vectors are clumps of one.
-2. Leaders are hashed into several tables, and each looks up its own and the neighbouring cells.
-3. The cosine of two leaders that meet decides for their whole clumps wherever the triangle
+2. Every vector but a copy of its leader is hashed into several tables, and looks up its own and
+   the neighbouring cells. Two clumps meet wherever any of their members do.
+3. The cosine of their leaders decides for the whole of two clumps that meet wherever the triangle
    inequality allows. Only clumps that straddle the threshold are compared member by member.
 """
 
@@ -36,6 +37,7 @@ BLOCK_VECTORS = 256
 _CLUMPING_PASSES = 3
 _SLICE_VECTORS = 2048
 _SKETCH_BITS = 128
+_AGREED = ("ones_low", "ones_high", "zeros_low", "zeros_high")
 # An angle that is well above the rounding error of an arc cosine.
 _ANGLE_ERROR = 1e-6
 
@@ -79,7 +81,7 @@ def embedding_groups(
             F.any_value(leader, True).alias("leader"),
         )
     )
-    pairs = _verify_leaders(clumps, hashing, threshold)
+    pairs = _verify_leaders(clumps, members, hashing, threshold)
     whole = pairs.filter("whole")
     partly = save(_compare_members(pairs.filter(~F.col("whole")), members, threshold))
     links = whole.select("a", "b").union(partly.select("a", "b").distinct())
@@ -161,7 +163,7 @@ def _clump(vectors: DataFrame, hashing: LatticeHash, radius: float) -> DataFrame
 
 
 def _lookups(batches: Iterator[pa.RecordBatch], hashing: LatticeHash) -> Iterator[Columns]:
-    """A row for each leader, table and cell looked at, with a sketch of the leader's direction."""
+    """A row for each vector, table and cell looked at, with a sketch of the vector's direction."""
     for rows, units in _unit_slices(batches):
         planes = np.random.default_rng(hashing.seed).normal(size=(units.shape[1], _SKETCH_BITS))
         sketches = np.packbits(units @ planes > 0, axis=1).view(np.int64)
@@ -176,26 +178,46 @@ def _lookups(batches: Iterator[pa.RecordBatch], hashing: LatticeHash) -> Iterato
             }
 
 
-def _candidates(clumps: DataFrame, hashing: LatticeHash, threshold: float) -> DataFrame:
-    """The pairs of leaders ``a < b`` of which one looks at the other's home cell.
+def _clump_lookups(clumps: DataFrame, members: DataFrame, hashing: LatticeHash) -> DataFrame:
+    """One row for each clump and ``cell`` that its members look at, however many of them do.
 
-    The join carries sign sketches in place of vectors. They turn away chance meetings: those that
-    differ in four standard deviations more bits than a pair at the threshold does.
+    ``ones`` and ``zeros`` are the bits on which the sketches of all those members agree.
     """
-    lookups = save(
-        map_partitions(
-            clumps.select("node", "leader.*"),
-            partial(_lookups, hashing=hashing),
-            "cell long, node long, low long, high long, home boolean",
-        )
-    )
-    homes = lookups.filter("home").drop("home").toDF("cell", "other", "other_low", "other_high")
+
+    def look_up(vectors: DataFrame) -> DataFrame:
+        schema = "cell long, node long, low long, high long, home boolean"
+        rows = map_partitions(vectors, partial(_lookups, hashing=hashing), schema)
+        bits = "low", "high", F.bitwise_not("low"), F.bitwise_not("high")
+        return rows.select("cell", "node", "home", *bits).toDF("cell", "node", "home", *_AGREED)
+
+    tight = clumps.filter(F.col("radius") == 0).select("node", "leader.*")
+    wide = clumps.filter(F.col("radius") > 0).select("node", "leader.*")
+    wide = wide.union(members.filter(F.col("angle") > 0).select(*wide.columns))
+    merged = F.bool_or("home"), *map(F.bit_and, _AGREED)
+    return look_up(tight).union(look_up(wide).groupBy("cell", "node").agg(*merged))
+
+
+def _candidates(
+    clumps: DataFrame, members: DataFrame, hashing: LatticeHash, threshold: float
+) -> DataFrame:
+    """The pairs of clumps ``a < b`` of which one looks at the home cell of a member of the other.
+
+    The join carries sign sketches in place of vectors. They turn away chance meetings: those sure
+    to differ in four standard deviations more bits than a pair at the threshold does.
+    """
+    lookups = save(_clump_lookups(clumps, members, hashing))
+    others = [f"other_{name}" for name in _AGREED]
+    homes = lookups.filter("home").drop("home").toDF("cell", "other", *others)
     share = math.acos(threshold) / math.pi
     allowed = _SKETCH_BITS * share + 4 * math.sqrt(_SKETCH_BITS * share * (1 - share)) + 1
-    low, high = (F.col(half).bitwiseXOR(F.col(f"other_{half}")) for half in ("low", "high"))
+    differing = sum(
+        F.bit_count(F.col(f"{own}_{half}").bitwiseAND(F.col(f"other_{opposite}_{half}")))
+        for own, opposite in (("ones", "zeros"), ("zeros", "ones"))
+        for half in ("low", "high")
+    )
     candidates = save(
         tiled_join(lookups.drop("home"), homes, "cell")
-        .filter(F.bit_count(low) + F.bit_count(high) <= int(allowed))
+        .filter(differing <= int(allowed))
         .filter(F.col("node") != F.col("other"))
         .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
         .distinct()
@@ -204,9 +226,11 @@ def _candidates(clumps: DataFrame, hashing: LatticeHash, threshold: float) -> Da
     return candidates
 
 
-def _verify_leaders(clumps: DataFrame, hashing: LatticeHash, threshold: float) -> DataFrame:
+def _verify_leaders(
+    clumps: DataFrame, members: DataFrame, hashing: LatticeHash, threshold: float
+) -> DataFrame:
     """The pairs of clumps that may hold a link, their sizes, and whether they link ``whole``."""
-    candidates = _candidates(clumps, hashing, threshold)
+    candidates = _candidates(clumps, members, hashing, threshold)
     facts = clumps.select("node", F.struct("size", "radius", "leader.vector", "leader.norm"))
     first, second = F.col("first"), F.col("second")
     measured = save(

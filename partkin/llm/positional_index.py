@@ -7,6 +7,8 @@ neither building nor searching shuffles a posting.
 
 from __future__ import annotations
 
+import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -28,15 +30,16 @@ from partkin.llm.arrays import (
     ranges,
 )
 from partkin.llm.documents import doc_id, text_bytes, text_digest
-from partkin.llm.steps import save, session_settings
+from partkin.llm.steps import save, save_measured, session_settings
 from partkin.llm.tasks import Columns, map_partitions, map_texts
 from partkin.llm.words import AT_PUNCTUATION_LOWERED, Words
-from partkin.sources.scratch import scan_together
+from partkin.sources.scratch import discard, scan_together
 
 SEGMENT_BYTES = 2 << 20
-# The text of the items that are broadcast, and searched for, at one time.
+# About how much text the items have that are broadcast, and searched for, at one time.
 ITEM_BLOCK_BYTES = 4 << 20
 
+_PIECE_BYTES = 1 << 20
 _CANDIDATES_AT_ONCE = 1 << 19
 _POSITION_BITS = 32
 _FAR = 1 << 62
@@ -84,12 +87,12 @@ def search(index: DataFrame, items: DataFrame, window: int, slop: int) -> DataFr
     if window < 1 or slop < 0:
         raise ValueError("need window >= 1 and slop >= 0")
     found = []
-    for ids, texts in _item_blocks(items):
-        shared = index.sparkSession.sparkContext.broadcast(_Items.of(ids, texts, window))
+    for block in _item_blocks(items, window):
+        shared = index.sparkSession.sparkContext.broadcast(block)
         find = partial(_search_segments, items=shared, slop=slop)
         found.append(save(map_partitions(index, find, _MATCH)))
         shared.destroy()
-    return scan_together(found)
+    return scan_together(found) if found else index.sparkSession.createDataFrame([], _MATCH)
 
 
 def _invert(batch: pa.RecordBatch) -> Columns:
@@ -113,17 +116,33 @@ def _one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
     return list_array(values, np.array([0, len(values)]))
 
 
-def _item_blocks(items: DataFrame) -> Iterator[tuple[list[str], list[bytes]]]:
-    ids, texts, size = [], [], 0
-    rows = items.select(F.col("item_id").cast("string"), text_bytes())
-    for item_id, text in rows.toLocalIterator():
-        if ids and size + len(text) > ITEM_BLOCK_BYTES:
-            yield ids, texts
-            ids, texts, size = [], [], 0
-        ids.append(item_id)
-        texts.append(bytes(text))
-        size += len(text) + len(item_id or "") + 1
-    yield ids, texts
+def _item_blocks(items: DataFrame, window: int) -> Iterator[_Items]:
+    """Deal the items into blocks by hash, build those in tasks, and fetch them one at a time."""
+    size = F.octet_length("text") + F.zeroifnull(F.octet_length("item_id")) + 1
+    rows = items.select(F.col("item_id").cast("string"), text_bytes()).distinct()
+    rows, total = save_measured(rows, bytes=F.sum(size))
+    count = max(math.ceil(total["bytes"] / ITEM_BLOCK_BYTES), 1)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count)).alias("block")
+    dealt = rows.select("*", block).repartition(count, "block")
+    grouped = dealt.groupBy("block").agg(F.collect_list(F.struct(*rows.columns)).alias("items"))
+    build = partial(_build_blocks, window=window)
+    with session_settings(items.sparkSession, _STORAGE):
+        built = save(map_partitions(grouped, build, "block long, start long, piece binary"))
+    for number in range(count):
+        if pieces := sorted(built.filter(F.col("block") == number).collect()):
+            yield pickle.loads(b"".join(row.piece for row in pieces))
+    discard(rows, built)
+
+
+def _build_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
+    """Each block's finished ``_Items``, serialized and cut into rows of bounded size."""
+    for batch in batches:
+        for block, items in zip(batch["block"].to_pylist(), batch["items"]):
+            ids, texts = (column.to_pylist() for column in items.values.flatten())
+            packed = pickle.dumps(_Items.of(ids, texts, window))
+            for start in range(0, len(packed), _PIECE_BYTES):
+                piece = packed[start : start + _PIECE_BYTES]
+                yield {"block": [block], "start": [start], "piece": [piece]}
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from partkin.llm.documents import doc_id, only_rows, text_bytes, text_digest
@@ -30,8 +30,11 @@ def classify_quality(
     A Kneser-Ney model is fitted on half of the distinct trusted texts, chosen by hash, and on at
     most ``max_training_documents`` of them (None: no bound). All the other trusted documents,
     which the model has not seen, give each language's ``quantile`` of perplexity. Where a language
-    has fewer than ``min_calibration`` of them the quantile is of all its documents, so that an
-    unfamiliar language is not rejected wholesale.
+    has fewer than ``min_calibration`` of them, its quantile is its median perplexity times the
+    ratio of quantile to median among the trusted documents of all languages. So an unfamiliar
+    language is not rejected wholesale, and junk in the minority cannot set its threshold. Against
+    junk in the majority, the median counts as at most that ratio above the language's worst unseen
+    trusted document, if it has one.
 
     A document's ``threshold`` is ``tolerance`` times that quantile, with ``allowance`` decades of
     probability spread over its tokens: one rare word must not condemn a text of five. Returns
@@ -62,7 +65,7 @@ def classify_quality(
     ).withColumn("language", F.to_json(F.array("lang")))
     discard(rows, model.weights)
 
-    limits = save(_quantiles(scored, quantile, min_calibration))
+    limits = _quantiles(scored, quantile, min_calibration)
     threshold = F.col("quantile") * tolerance * F.pow(10.0, allowance / F.col("n_tokens"))
     return (
         skew_join(scored, limits, "language")
@@ -89,17 +92,37 @@ def _quantiles(scored: DataFrame, quantile: float, min_calibration: int) -> Data
     """Each ``language``'s ``quantile``, from a histogram, so that no task sorts a language."""
     level = F.ceil(F.log10("perplexity") * _BINS_PER_DECADE).alias("bin")
     histogram = scored.groupBy("language", level).agg(
-        F.count_if(F.col("role") == "calibration").alias("calibrating"), F.count("*").alias("all")
+        F.count_if(F.col("role") == "calibration").alias("calibrating"),
+        F.count_if(F.col("role") != "training").alias("unseen"),
+        F.count("*").alias("all"),
     )
     language = Window.partitionBy("language")
     calibrated = F.sum("calibrating").over(language) >= max(min_calibration, 1)
-    weighted = histogram.withColumn(
-        "weight", F.when(calibrated, F.col("calibrating")).otherwise(F.col("all"))
+    # Training texts score far better than their like, so they count only where there is no other.
+    weight = (
+        F.when(calibrated, F.col("calibrating"))
+        .when(F.sum("unseen").over(language) > 0, F.col("unseen"))
+        .otherwise(F.col("all"))
     )
-    share = F.sum("weight").over(language.orderBy("bin")) / F.sum("weight").over(language)
-    return (
-        weighted.withColumn("share", share)
-        .filter(F.col("share") >= quantile)
-        .groupBy("language")
-        .agg(F.pow(10.0, F.min("bin") / _BINS_PER_DECADE).alias("quantile"))
+    histogram = save(
+        histogram.withColumns({"calibrated": calibrated, "weight": weight})
+        .withColumn("median", _quantile_bin("weight", 0.5, language))
+        .withColumn("own", _quantile_bin("calibrating", quantile, language))
+    )
+    pooled = histogram.groupBy((F.col("bin") - F.col("median")).alias("bin")).agg(
+        F.sum("calibrating").alias("calibrating")
     )
+    above = pooled.select(_quantile_bin("calibrating", quantile, Window.partitionBy()).alias("bin"))
+    spread = above.agg(F.greatest(F.max("bin"), F.lit(0))).first()[0]
+    borrowed = F.least("median", F.col("own") + spread) + spread
+    chosen = F.when(F.col("calibrated"), F.col("own")).otherwise(borrowed)
+    limit = F.pow(10.0, F.min(chosen) / _BINS_PER_DECADE).alias("quantile")
+    limits = save(histogram.groupBy("language").agg(limit))
+    discard(histogram)
+    return limits
+
+
+def _quantile_bin(weight: str, quantile: float, group: WindowSpec) -> Column:
+    """The least ``bin`` at which a group has ``quantile`` of its weight; null if it has none."""
+    share = F.try_divide(F.sum(weight).over(group.orderBy("bin")), F.sum(weight).over(group))
+    return F.min(F.when(share >= quantile, F.col("bin"))).over(group)

@@ -68,6 +68,14 @@ def test_dense_matches_over_many_segments_and_item_blocks(spark, monkeypatch):
     assert_equals_brute_force(spark, texts(60, 0, 50), texts(20, 3, 9), 5)
 
 
+def test_item_windows_are_built_in_tasks(spark, monkeypatch):
+    # Tasks import the module anew, so only this process loses the means to build windows.
+    monkeypatch.delattr(positional_index._Items, "of")
+    monkeypatch.setattr(positional_index, "ITEM_BLOCK_BYTES", 200)
+    rows = [(seed, prose(seed, 40)) for seed in range(10)]
+    assert_equals_brute_force(spark, rows, [(seed, prose(seed, 15)) for seed in range(6)], 10)
+
+
 def test_inserted_words_make_a_proximity_match(spark):
     texts = ["x a b c d x", "a b x c x d", "a x b x c x d", "a c b d", "a b x", "c d"]
     report = contamination(documents(spark, list(enumerate(texts))), items(spark, [(1, "a b c d")]))

@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from partkin.llm import embeddings
 from partkin.llm.lattice import NEIGHBOURS, LatticeHash, nearest_points
+from partkin.llm.steps import save
 from tests.llm.corpora import table
 from tests.support import assert_same_rows
 
@@ -85,6 +87,23 @@ def test_large_groups_are_counted_exactly(spark, monkeypatch):
     assert links.tolist() == true_links.tolist() and groups.tolist() == true_groups.tolist()
 
 
+def test_wide_clumps_that_touch_only_at_their_edges_are_linked(spark, monkeypatch):
+    """Arcs of four vectors: the ends lead, 42 degrees apart, and the middle two are linked."""
+    large = LatticeHash.design(10**7, 0.9, 0.97, 8, 0)
+    monkeypatch.setattr(LatticeHash, "design", lambda *_: large)
+    random, angles = np.random.default_rng(4), np.radians([0, 8.4, 33.8, 42.2])
+    start = units(random.normal(size=(100, 1, 64)))
+    arcs = np.cos(angles)[:, None] * start + np.sin(angles)[:, None] * turned(random, start, 0)
+    matrix = arcs.reshape(-1, 64)
+    step = F.get(F.lit([0, -1, 1, 0]), (F.col("vec_id") % 4).cast("int"))
+    clumped = {"node": F.col("vec_id") + step, "angle": F.abs(step) * math.radians(8.41)}
+    monkeypatch.setattr(embeddings, "_clump", lambda rows, *_: save(rows.withColumns(clumped)))
+
+    (links, groups), (true_links, true_groups) = run(spark, matrix), brute_force(matrix)
+    assert true_links.tolist() == [1, 2, 2, 1] * 100 and (links <= true_links).all()
+    assert (groups == true_groups)[3::4].mean() >= 0.93
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [

@@ -101,6 +101,23 @@ def test_junk_goes_and_clean_text_stays_in_every_language(spark):
         assert own[0].quantile == pytest.approx(quantile, rel=0.003)
 
 
+def test_junk_goes_in_languages_with_few_trusted_documents(spark):
+    rows = [(seed, prose(seed, 150, 50), "common") for seed in range(200)]
+    trusted, junk = list(range(200)), []
+    # Each language's number of trusted documents, among its 20 clean ones, and of junk documents.
+    languages = {None: (0, 4), "a": (1, 4), "b": (2, 4), "c": (3, 4), "d": (4, 4), "e": (4, 40)}
+    for number, (lang, (labeled, spoiled)) in enumerate(languages.items(), 1):
+        ids = range(1000 * number, 1000 * number + 20 + spoiled)
+        rows += [(seed, prose(seed, 150, 50), lang) for seed in ids[:20]]
+        # Deliberately corrupted text, made up for the test.
+        junk += [(seed, prose(seed, 150, 50).replace(" ", "$$ "), lang) for seed in ids[20:]]
+        trusted += ids[:labeled]
+    listed = table(spark, [(seed,) for seed in trusted], "doc_id long")
+    judged = classify_quality(table(spark, rows + junk, SCHEMA), listed).collect()
+    assert len(judged) == len(rows + junk)
+    assert {row.doc_id for row in judged if not row.kept} == {seed for seed, _, _ in junk}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some words", "en"), (2, None, None)]])
 def test_without_trusted_text_everything_is_kept(spark, rows):
     judged = classify_quality(table(spark, rows, SCHEMA), documents(spark, []))

@@ -10,7 +10,9 @@ import pandas as pd
 import pytest
 
 from partkin.jobs import models
+from partkin.learning import recommendations
 from partkin.queries import learning as queries
+from partkin.schemas import VISITOR
 from partkin.sources.tables import Tables
 from tests.support import assert_same_rows, sql_rows, tuples, write_tables
 
@@ -199,6 +201,32 @@ def test_each_visitor_gets_ten_new_parts(spark, data_dir):
     assert not offered
 
 
+def test_recommendations_are_the_best_by_the_sum_of_all_rules(spark, monkeypatch):
+    """The best part is the last choice of each of its three keys. Other rules tie often."""
+    rules = [(key, f"{key}{n:02}", 1000 - n) for key in "ABC" for n in range(60)]
+    rules += [(key, "shared", 900) for key in "ABC"]
+    random, keys = np.random.default_rng(0), [f"K{n:03}" for n in range(120)]
+    rules += [(a, b, int(random.zipf(1.8)) % 500) for a in keys for b in keys if a != b]
+    searched = {f"v{n}": random.choice(keys, n % 6 + 1, replace=False).tolist() for n in range(30)}
+    searched["broad"] = list("ABC")
+    given = spark.createDataFrame(rules, "part_key string, next string, confidence long")
+    monkeypatch.setattr(recommendations, "association_rules", lambda *_: given)
+    visits = [(name, "", name, key) for name, own in searched.items() for key in own]
+    history = spark.createDataFrame(visits, ["visitor", *VISITOR, "part_key"])
+    popular = spark.createDataFrame([], "visitor string, part_key string, place int")
+
+    expected = []
+    for name, own in searched.items():
+        sums = Counter()
+        for key, other, confidence in rules:
+            if key in own and other not in own:
+                sums[other] += confidence
+        best = sorted((-total, key) for key, total in sums.items())[:10]
+        expected += [("", name, place, key) for place, (_, key) in enumerate(best, 1)]
+    assert ("", "broad", 1, "shared") in expected
+    assert_same_rows(recommendations.recommend(history, popular, 10), expected)
+
+
 def test_recommendations_end_when_the_keys_run_out(spark, tmp_path):
     visits = [(0, "a", "all"), (0, "b", "all"), (0, "a", "one"), (60, "new", "late")]
     times = [(START + timedelta(days=day), part, agent) for day, part, agent in visits]
