@@ -33,9 +33,10 @@ from pyspark.sql import functions as F
 from partkin.llm.arrays import bounds_of, hash_longs, owners
 from partkin.llm.count_join import Occurrences, sum_weights
 from partkin.llm.documents import doc_id, text_bytes
-from partkin.llm.steps import save_measured
+from partkin.llm.steps import save, save_measured
 from partkin.llm.tasks import SLICE_BYTES, Columns, map_partitions, map_texts, sliced
 from partkin.llm.words import AT_WHITE_SPACE_LOWERED, END, START, Words
+from partkin.sources.scratch import discard
 
 # How far back the tokens of each feature lie: the bigram, the trigram and two skip bigrams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
@@ -93,7 +94,7 @@ class MaxEnt:
         replicas = max(cores, texts.rdd.getNumPartitions() // _PARTITIONS_PER_REPLICA)
         for step in range(mixing_steps):
             share = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(mixing_steps)) == step)
-            softmax = _mix(share.select("text").coalesce(replicas), softmax, learning_rate)
+            _mix(share.select("text").coalesce(replicas), softmax, learning_rate)
         return cls(softmax, counts, size["tokens"], size["kinds"])
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -257,13 +258,31 @@ def _count_tokens(batch: pa.RecordBatch, buckets: int) -> Columns:
     return {"key": keys, "bucket": key_buckets, "n": np.bincount(codes)}
 
 
+def _vocabulary(counts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted words, and the add-one counts and buckets of those and then of the unknowns."""
+    size, start = counts.count(), 0
+    words, mass = np.empty(size, np.int64), np.ones(size + buckets)
+    groups = np.arange(-size, buckets, dtype=np.int32)
+    packed = map_partitions(counts.orderBy("key"), _pack_counts, "counts binary")
+    for row in packed.toLocalIterator(prefetchPartitions=True):
+        keys, frequencies, key_buckets = np.frombuffer(row.counts, np.int64).reshape(3, -1)
+        part = slice(start, start + len(keys))
+        words[part], mass[part], groups[part] = keys, frequencies + 1, key_buckets
+        start = part.stop
+    return words, mass, groups
+
+
+def _pack_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        columns = [batch[name].to_numpy() for name in ("key", "frequency", "bucket")]
+        yield {"counts": [np.array(columns, np.int64).tobytes()]}
+
+
 def _untrained(counts: DataFrame, classes: int, hash_bits: int) -> FactoredSoftmax:
-    words = counts.toArrow().sort_by("key")
     buckets = classes**2 // 2
     # The leaves are the words and then each bucket's unknown word.
-    mass = np.append(words["frequency"].to_numpy() + 1.0, np.ones(buckets))
-    groups = np.append(words["bucket"].to_numpy(), np.arange(buckets, dtype=np.int32))
-    frequent = np.argsort(-mass[: len(words)], kind="stable")[: classes**2 - buckets]
+    words, mass, groups = _vocabulary(counts, buckets)
+    frequent = np.argsort(-mass[: len(words)], kind="stable")[: classes**2 - buckets].copy()
     groups[frequent] = buckets + np.arange(len(frequent))
     masses = np.maximum(np.bincount(groups, mass, classes**2), 1)
     ranked = np.argsort(-masses, kind="stable")
@@ -283,7 +302,7 @@ def _untrained(counts: DataFrame, classes: int, hash_bits: int) -> FactoredSoftm
         priors.append(_log_shares(node_masses))
         nodes += len(node_masses)
     return FactoredSoftmax(
-        words["key"].to_numpy(),
+        words,
         leaves,
         np.concatenate(parents),
         np.vstack(priors),
@@ -319,19 +338,19 @@ def _log_shares(masses: np.ndarray) -> np.ndarray:
         return np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _mix(texts: DataFrame, softmax: FactoredSoftmax, learning_rate: float) -> FactoredSoftmax:
-    """Train a replica per partition, and average each row's change by how often it was used."""
+def _mix(texts: DataFrame, softmax: FactoredSoftmax, learning_rate: float) -> None:
+    """Train a replica per partition, and add each row's changes in place, averaged by its uses."""
     shared = texts.sparkSession.sparkContext.broadcast(softmax)
     schema = "block int, update binary"
     train = partial(_train_replica, softmax=shared, learning_rate=learning_rate)
     updates = map_partitions(texts, train, schema).repartition("block")
-    weights = softmax.weights.copy()
-    blocks = weights.reshape(_UPDATE_BLOCKS, -1, softmax.classes)
-    for block, update in map_partitions(updates, _add_updates, schema).collect():
+    sums = save(map_partitions(updates, _add_updates, schema))
+    blocks = softmax.weights.reshape(_UPDATE_BLOCKS, -1, softmax.classes)
+    for block, update in sums.toLocalIterator():
         totals = np.frombuffer(update, np.float32).reshape(-1, softmax.classes + 1)
         blocks[block] += totals[:, :-1] / np.maximum(totals[:, -1:], 1)
     shared.destroy()
-    return replace(softmax, weights=weights)
+    discard(sums)
 
 
 def _train_replica(
