@@ -76,11 +76,14 @@ def recommend_parts(
     require_new(spark, output)
     searches = read_named_table(spark, log, schemas.SEARCH_LOG)
     history, later = recommendations.split_histories(searches, held_out_days)
+    numbering = recommendations.Numbering.of(history)
+    history = materialize(numbering.encode(history))
     popular = materialize(recommendations.most_popular(history, limit))
-    recommended = write_table(recommendations.recommend(history, popular, limit), output)
+    chosen = recommendations.recommend(history, popular, limit, numbering=numbering)
+    recommended = write_table(chosen, output)
     return finish(
         spark,
         output,
         hits=recommendations.count_hits(recommended, later),
-        most_popular_hits=recommendations.count_hits(popular, later),
+        most_popular_hits=recommendations.count_hits(popular, numbering.encode(later)),
     )

@@ -2,28 +2,51 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partkin.functions.utc import MINUTE, time_slot, utc_day_number
 from partkin.functions.visitors import visitor_digest
+from partkin.learning.contenders import contenders
 from partkin.learning.holdout import first_held_out_day
+from partkin.operators.activity import split_by_activity
 from partkin.operators.joins import attach, skew_join
 from partkin.operators.pairs import ascending, both_ways, tiled_join
-from partkin.operators.sequences import global_rank, repeat_rows, top_k
+from partkin.operators.sequences import global_rank, repeat_rows, top_k, with_ids
 from partkin.plans.keyed import keyed_searches
 from partkin.schemas import PAIR, VISITOR
-from partkin.sources.scratch import materialize, materialize_measured
+from partkin.sources.scratch import materialize
 
 _VISIT = ["visitor", "part_key"]
 
 # Visitors added to each key's audience, so that a rule seen once is not taken as certain.
 PRIOR_VISITORS = 3
 
-# How many times further each pass reads the rules. It bears on the work, never on the result.
-_DEEPENING = 4
+
+@dataclass(frozen=True)
+class Numbering:
+    """Ids for the keys and visitors of a history, which take less room in every shuffle."""
+
+    keys: DataFrame
+    visitors: DataFrame
+
+    @classmethod
+    def of(cls, history: DataFrame) -> Numbering:
+        keys, visitors = history.select("part_key"), history.select("visitor", *VISITOR)
+        return cls(with_ids(keys.distinct(), "part_key"), with_ids(visitors.distinct(), "visitor"))
+
+    def encode(self, history: DataFrame) -> DataFrame:
+        """The rows whose ``visitor`` and ``part_key`` have ids, with those in their place."""
+        rows = attach(history, self.keys, "part_key", "key_id")
+        rows = attach(rows, self.visitors.select("visitor", "id"), "visitor", "visitor_id")
+        return rows.select("visitor_id", "key_id", "first_searched").toDF(*_VISIT, "first_searched")
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """Encoded rows with their ``part_key`` as text again, and the visitor's two columns."""
+        rows = skew_join(rows.withColumnRenamed("part_key", "id"), self.keys, "id").drop("id")
+        return rows.join(self.visitors.select(F.col("id").alias("visitor"), *VISITOR), "visitor")
 
 
 def split_histories(log: DataFrame, held_out_days: int) -> tuple[DataFrame, DataFrame]:
@@ -46,19 +69,12 @@ def association_rules(history: DataFrame, sitting_minutes: int) -> DataFrame:
     or one after the other, however much later. A long sitting is paired in tiles. Whole numbers
     add up to the same in any order, so ties fall the same way in every run.
     """
-    span, order = sitting_minutes * MINUTE, ["visitor", "time", "part_key"]
+    span = sitting_minutes * MINUTE
     timed = history.select("visitor", F.unix_micros("first_searched").alias("time"), "part_key")
-    steps = materialize(global_rank(timed, order, "step"))
-    first = steps.toDF("visitor", "time1", "part1", "step").withColumn("step", F.col("step") + 1)
-    second = steps.toDF("visitor", "time2", "part2", "step")
-    successive = first.join(second, ["visitor", "step"])
-    slot = time_slot(F.col("time1"), span)
-    in_sitting = tiled_join(
-        first.withColumn("slot", F.explode(F.array(slot, slot + 1))),
-        second.withColumn("slot", time_slot(F.col("time2"), span)).withColumnRenamed("step", "to"),
-        ["visitor", "slot"],
-    ).filter((F.col("to") > F.col("step")) & (F.col("time2") - F.col("time1") <= span))
-    pairs = successive.select(*PAIR).union(in_sitting.select(*PAIR))
+    quiet, busy = split_by_activity(timed, time_slot(F.col("time"), span))
+    pairs = _related_in_place(quiet, span)
+    if busy is not None:
+        pairs = pairs.union(_related_in_tiles(busy, span))
     together = both_ways(ascending(pairs).groupBy(*PAIR).count())
     confidence = F.col("count") / (F.col("users") + PRIOR_VISITORS)
     return (
@@ -68,71 +84,29 @@ def association_rules(history: DataFrame, sitting_minutes: int) -> DataFrame:
     )
 
 
-def _contenders(history: DataFrame, rules: DataFrame, limit: int) -> DataFrame:
-    """Each new key that may be among a visitor's ``limit`` best, in rows that add up to its score.
+def _related_in_place(timed: DataFrame, span: int) -> DataFrame:
+    """The pairs that quiet visitors relate, from windows over each one's searches."""
+    search, own = F.struct("time", "part_key"), Window.partitionBy("visitor")
+    followed = timed.withColumn("successor", F.lead(search).over(own.orderBy("time", "part_key")))
+    sitting = F.collect_list(search).over(own.orderBy("time").rangeBetween(0, span))
+    related = F.explode(F.array_union("sitting", F.array("successor")))
+    pairs = followed.withColumn("sitting", sitting).withColumn("other", related)
+    return pairs.filter(F.col("other") > search).select("part_key", "other.part_key").toDF(*PAIR)
 
-    A score is the sum of ``confidence`` over the rules of all the visitor's keys. Each key's rules
-    are read from the most confident down, until the unread ones together cannot reach the score
-    in place ``limit``. Only the keys still in the running are then looked up in the unfinished
-    lists, so the many rules of a popular key are not copied to each of its visitors.
-    """
-    ranked = materialize(global_rank(rules, ["part_key", F.desc("confidence"), "next"], "rule"))
-    spans = ranked.groupBy("part_key").agg(F.min("rule").alias("first"), F.count("*").alias("all"))
-    visits = history.select(*_VISIT)
-    depths = visits.groupBy("visitor").agg(_DEEPENING * F.lit(limit) + F.count("*"))
-    pending = skew_join(attach(visits, depths, "visitor", "depth"), spans, "part_key")
-    unread, bar = F.zeroifnull("unread"), F.zeroifnull("bar")
-    settled = F.col("unread").isNull() | (unread < bar)
-    in_the_running = F.col("read") + unread - F.zeroifnull("spent") >= bar
-    contenders, unfinished = [], []
-    while True:
-        lists = materialize(_with_rest(pending, ranked))
-        sums = materialize(_partial_sums(lists, ranked, visits))
-        last = top_k(sums, "visitor", [F.desc("read")], limit).filter(F.col("place") == limit)
-        bounds = lists.groupBy("visitor").agg(F.sum("rest").alias("unread"))
-        bounds, size = materialize_measured(
-            attach(bounds, last.select("visitor", "read"), "visitor", "bar", "left"),
-            unsettled=F.count_if(~settled),
-        )
-        done = bounds.filter(settled)
-        contenders.append(skew_join(sums, done, "visitor").filter(in_the_running))
-        unfinished.append(skew_join(lists.filter(F.col("rest").isNotNull()), done, "visitor"))
-        if not size["unsettled"]:
-            break
-        pending = skew_join(lists, bounds.filter(~settled), "visitor").select(
-            *_VISIT, "first", "all", (F.col("depth") * _DEEPENING).alias("depth")
-        )
-
-    found = materialize(reduce(DataFrame.union, contenders).select("visitor", "next", "finished"))
-    keys = materialize(reduce(DataFrame.union, [rows.select(*_VISIT) for rows in unfinished]))
-    asked = tiled_join(found.select("visitor", "next"), keys, "visitor")
-    answers = skew_join(asked, rules, ["part_key", "next"]).select("visitor", "next", "confidence")
-    return answers.union(found).toDF(*_VISIT, "confidence")
-
-
-def _with_rest(lists: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Add ``rest``, the confidence of a list's first rule beyond ``depth``; null if it has none."""
-    following = lists.withColumn("rule", F.col("first") + F.least("depth", F.col("all") - 1))
-    following = attach(following, ranked.select("rule", "confidence"), "rule", "rest").drop("rule")
-    return following.withColumn("rest", F.when(F.col("depth") < F.col("all"), F.col("rest")))
-
-
-def _partial_sums(lists: DataFrame, ranked: DataFrame, visits: DataFrame) -> DataFrame:
-    """What the rules down to ``depth`` say of each ``next`` key that is new to a visitor.
-
-    ``read`` is the sum of their confidences, and ``finished`` its part from lists that were read
-    to the end. ``spent`` is the ``rest`` of the lists that named the key, and so cannot add to it.
-    """
-    wanted = lists.select("visitor", "first", "rest", F.least("depth", "all").alias("depth"))
-    rule = (F.col("first") + F.col("number") - 1).alias("rule")
-    numbered = repeat_rows(wanted, "depth", "number").select("visitor", "rest", rule)
-    seen = visits.toDF("visitor", "next")
-    offers = skew_join(numbered, ranked, "rule").join(seen, seen.columns, "left_anti")
-    return offers.groupBy("visitor", "next").agg(
-        F.sum("confidence").alias("read"),
-        F.sum(F.when(F.col("rest").isNull(), F.col("confidence"))).alias("finished"),
-        F.sum("rest").alias("spent"),
-    )
+
+def _related_in_tiles(timed: DataFrame, span: int) -> DataFrame:
+    """The pairs that busy visitors relate, each one's spread over many tasks."""
+    steps = materialize(global_rank(timed, ["visitor", "time", "part_key"], "step"))
+    first = steps.toDF("visitor", "time1", "part1", "step").withColumn("step", F.col("step") + 1)
+    second = steps.toDF("visitor", "time2", "part2", "step")
+    successive = first.join(second, ["visitor", "step"])
+    slot = time_slot(F.col("time1"), span)
+    in_sitting = tiled_join(
+        first.withColumn("slot", F.explode(F.array(slot, slot + 1))),
+        second.withColumn("slot", time_slot(F.col("time2"), span)).withColumnRenamed("step", "to"),
+        ["visitor", "slot"],
+    ).filter((F.col("to") > F.col("step")) & (F.col("time2") - F.col("time1") <= span))
+    return successive.select(*PAIR).union(in_sitting.select(*PAIR))
 
 
 def most_popular(history: DataFrame, limit: int) -> DataFrame:
@@ -150,12 +124,19 @@ def most_popular(history: DataFrame, limit: int) -> DataFrame:
 
 
 def recommend(
-    history: DataFrame, popular: DataFrame, limit: int, sitting_minutes: int = 30
+    history: DataFrame,
+    popular: DataFrame,
+    limit: int,
+    sitting_minutes: int = 30,
+    numbering: Numbering | None = None,
 ) -> DataFrame:
-    """``limit`` new keys for each visitor: what the rules suggest, filled up from ``popular``."""
+    """``limit`` new keys for each visitor: what the rules suggest, filled up from ``popular``.
+
+    If both tables hold ids, ``numbering`` is the one that encoded them.
+    """
     rules = materialize(association_rules(history, sitting_minutes))
     suggested = (
-        _contenders(history, rules, limit)
+        contenders(history.select(*_VISIT), rules, limit)
         .unionByName(popular, allowMissingColumns=True)
         .groupBy(*_VISIT)
         .agg(F.sum("confidence").alias("confidence"), F.min("place").alias("popularity"))
@@ -163,8 +144,11 @@ def recommend(
     )
     order = [F.desc_nulls_last("confidence"), F.asc_nulls_last("popularity"), "part_key"]
     chosen = top_k(suggested, "visitor", order, limit)
-    names = history.select("visitor", *VISITOR).distinct()
-    return chosen.join(names, "visitor").select(*VISITOR, "place", "part_key")
+    if numbering is None:
+        named = chosen.join(history.select("visitor", *VISITOR).distinct(), "visitor")
+    else:
+        named = numbering.decode(chosen)
+    return named.select(*VISITOR, "place", "part_key")
 
 
 def count_hits(recommended: DataFrame, later: DataFrame) -> int:

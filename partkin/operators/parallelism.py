@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -23,6 +24,11 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+def tasks_for(spark: SparkSession, work: float, per_task: int) -> int:
+    """As many tasks as give each about ``per_task`` of the ``work``, and one a core at least."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(work / per_task))
+
+
 def fill_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of few files over all cores, for work as slow as bzip2 compression.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from partkin.arguments import require_positive
 from partkin.operators.joins import Columns, column_names
-from partkin.sources.scratch import materialize, reusable
+from partkin.sources.scratch import materialize, materialize_counted, reusable
 
 _CHUNK = 4096
 
@@ -62,6 +62,15 @@ def global_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return ordered.join(F.broadcast(offsets), "_range").select(*rows.columns, rank.alias(name))
 
 
+def with_ids(rows: DataFrame, key: str) -> DataFrame:
+    """The rows, written out, with an ``id`` that sorts as their distinct ``key`` does.
+
+    It stands in for the key in plans that shuffle it often, and has 32 bits while those suffice.
+    """
+    saved, count = materialize_counted(global_rank(rows, [key], "id"))
+    return saved.withColumn("id", F.col("id").cast("int" if count < 2**31 else "long"))
+
+
 def repeat_rows(
     rows: DataFrame, copies: str, number: str = "_copy", in_place: bool = False
 ) -> DataFrame:
