@@ -3,14 +3,36 @@
 from __future__ import annotations
 
 import math
+import struct
+from collections.abc import Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from partkin.graph.edges import degrees
-from partkin.operators.joins import skew_join
-from partkin.operators.pairs import both_ways
-from partkin.sources.scratch import discard, materialize, reusable
+from partkin.graph.blocks import cut_into_blocks
+
+_NUMBERS = ("seed", "degree", "home", "near", "far")
+_BLOCK_SCHEMA = "block int, keys array<string>, " + ", ".join(f"{n} binary" for n in _NUMBERS)
+
+
+class _Letter(NamedTuple):
+    """What the block ``sender`` tells another in one iteration, for the edges between the two.
+
+    ``sums`` are for the receiver's parts that are guests of the sender, and ``vectors`` those of
+    the sender's parts that are guests of the receiver. Both are in the order of the keys, which
+    only the first letter lists.
+    """
+
+    iteration: int
+    sender: int
+    keys: list[str] | None
+    sums: np.ndarray
+    vectors: np.ndarray
 
 
 def part_embeddings(edges: DataFrame, dimensions: int = 32, iterations: int = 4) -> DataFrame:
@@ -18,28 +40,125 @@ def part_embeddings(edges: DataFrame, dimensions: int = 32, iterations: int = 4)
 
     Fast random projection (Chen et al., 2019): each part starts with a random vector and takes
     the normalized sum of its neighbourhood's a few times over. Contributions are divided by the
-    root of their sender's degree, so hubs do not pull all parts together. No model is held in
-    one place; an iteration is one join and one partially aggregated sum.
+    root of their sender's degree, so hubs do not pull all parts together.
+
+    No model is held in one place. The graph is cut into blocks of related parts, and an iteration
+    shuffles only what passes between blocks. A block works out its own vectors again from the
+    letters it has had, which costs less than storing them after each of a few iterations.
     """
-    edges = reusable(edges)
-    axes = [f"x{axis}" for axis in range(dimensions)]
-    noise = [(F.hash("part_key", F.lit(axis)) / 2.0**31).alias(axis) for axis in axes]
-    vectors = materialize(degrees(edges).select("part_key", "degree", *noise))
-
-    arcs = both_ways(edges).toDF("receiver", "part_key")
-    sums = [F.sum(F.col(axis) / F.sqrt("degree")).alias(axis) for axis in axes]
-    length = F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes))
-    diagonal = F.lit(1 / math.sqrt(dimensions))
-    scaled = [F.coalesce(F.try_divide(axis, "length"), diagonal).alias(axis) for axis in axes]
-    for _ in range(iterations):
-        previous = vectors
-        vectors = materialize(
-            skew_join(arcs, vectors, "part_key")
-            .unionByName(vectors.withColumn("receiver", F.col("part_key")))
-            .groupBy(F.col("receiver").alias("part_key"))
-            .agg((F.count("*") - 1).alias("degree"), *sums)
-            .withColumn("length", length)
-            .select("part_key", "degree", *scaled)
-        )
-        discard(previous)
-    return vectors.select("part_key", F.array(*axes).alias("embedding"))
+    parts, placed, blocks = cut_into_blocks(edges)
+    parts = parts.withColumn("seed", F.hash("part_key")).groupBy("block")
+    placed = placed.withColumn("other_seed", F.hash("other")).groupBy("block")
+    packed = parts.cogroup(placed).applyInPandas(_pack, _BLOCK_SCHEMA)
+    # A union of RDDs with one partitioner keeps it, so a block and its letters are shuffled once.
+    known = packed.rdd.keyBy(lambda row: row.block).partitionBy(blocks)
+    for iteration in range(iterations):
+        letters = known.mapPartitions(partial(_letters, dimensions, iteration))
+        known = known.union(letters.partitionBy(blocks))
+    results = known.mapPartitions(partial(_results, dimensions, iterations))
+    results = edges.sparkSession.createDataFrame(results, "keys array<string>, vectors binary")
+    return results.mapInArrow(_unpack, "part_key string, embedding array<double>")
+
+
+def _pack(parts: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """A block as one row: its own parts, then its guests from other blocks, and its edges."""
+    block = parts["block"].iloc[0]
+    guests = edges[edges["other_block"] != block].drop_duplicates("other")
+    guests = guests[["other", "other_degree", "other_block", "other_seed"]]
+    guests = guests.set_axis(parts.columns, axis=1)
+    nodes = pd.concat([rows.sort_values("part_key") for rows in (parts, guests) if len(rows)])
+    keys = pd.Index(nodes["part_key"])
+    ends = keys.get_indexer(edges["part_key"]), keys.get_indexer(edges["other"])
+    numbers = nodes["seed"], nodes["degree"], nodes["block"], *ends
+    row = [block, list(keys), *[np.asarray(values, np.int32).tobytes() for values in numbers]]
+    return pd.DataFrame([row], columns=["block", "keys", *_NUMBERS])
+
+
+class _Block:
+    """A block's ``vectors`` after as many ``iterations`` as it has the letters for."""
+
+    def __init__(self, row: Row, letters: list[_Letter], dimensions: int, iterations: int):
+        numbers = [np.frombuffer(row[name], np.int32) for name in _NUMBERS]
+        seed, degree, home, self.near, self.far = numbers
+        self.keys, self.own = pd.Index(row["keys"]), np.count_nonzero(home == row.block)
+        self.number, self.root = row.block, np.sqrt(degree)[:, None]
+        self.guests = pd.Series(home).groupby(home).indices
+        del self.guests[row.block]
+        letters = sorted(letters, key=lambda letter: letter.sender)
+        self.abroad = {
+            letter.sender: self.keys.get_indexer(letter.keys) for letter in letters if letter.keys
+        }
+        self.vectors = _noise(seed, dimensions)
+        for iteration in range(iterations):
+            self._advance([letter for letter in letters if letter.iteration == iteration])
+
+    def _sums(self, senders: np.ndarray, receivers: np.ndarray) -> np.ndarray:
+        axes = np.ascontiguousarray((self.vectors / self.root).T)
+        sums = [np.bincount(receivers, axis[senders], len(self.keys)) for axis in axes]
+        return np.stack(sums, axis=1, dtype=np.float64)
+
+    def _advance(self, letters: list[_Letter]) -> None:
+        for letter in letters:
+            if len(letter.vectors):
+                self.vectors[self.guests[letter.sender]] = letter.vectors
+        own = np.arange(self.own)
+        sums = self._sums(np.r_[own, self.near, self.far], np.r_[own, self.far, self.near])[own]
+        for letter in letters:
+            if len(letter.sums):
+                sums[self.abroad[letter.sender]] += letter.sums
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        diagonal = np.full_like(sums, 1 / math.sqrt(sums.shape[1]))
+        self.vectors[own] = np.divide(sums, length, out=diagonal, where=length > 0)
+
+    def letters(self, iteration: int) -> Iterator[tuple[int, _Letter]]:
+        sums = self._sums(self.near, self.far)
+        for block in self.guests.keys() | self.abroad.keys():
+            guests, abroad = self.guests.get(block, []), self.abroad.get(block, [])
+            keys = None if iteration else list(self.keys[guests])
+            letter = _Letter(iteration, self.number, keys, sums[guests], self.vectors[abroad])
+            yield int(block), letter
+
+
+def _blocks_in(known: Iterable[tuple], dimensions: int, iterations: int) -> list[_Block]:
+    """The one block of a partition, or none if no part was placed there."""
+    items = [item for _, item in known]
+    letters = [item for item in items if isinstance(item, _Letter)]
+    return [_Block(row, letters, dimensions, iterations) for row in items if isinstance(row, Row)]
+
+
+def _letters(dimensions: int, iteration: int, known: Iterable[tuple]) -> Iterator[tuple]:
+    for block in _blocks_in(known, dimensions, iteration):
+        yield from block.letters(iteration)
+
+
+def _results(dimensions: int, iterations: int, known: Iterable[tuple]) -> Iterator[tuple]:
+    for block in _blocks_in(known, dimensions, iterations):
+        yield list(block.keys[: block.own]), block.vectors[: block.own].tobytes()
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for keys, vectors in zip(batch["keys"], batch["vectors"]):
+            values = np.frombuffer(vectors.as_py())
+            offsets = np.arange(0, len(values) + 1, len(values) // len(keys), dtype=np.int32)
+            embeddings = pa.ListArray.from_arrays(offsets, values)
+            yield pa.record_batch({"part_key": keys.values, "embedding": embeddings})
+
+
+def _noise(seeds: np.ndarray, dimensions: int) -> np.ndarray:
+    """Starting vectors in [-1, 1): each axis's name under Murmur3, seeded by the key's hash."""
+
+    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
+        return values << bits | values >> (32 - bits)
+
+    axes = []
+    for axis in range(dimensions):
+        name, state = f"x{axis}".encode(), seeds.view(np.uint32)
+        words = np.array(struct.unpack(f"<{len(name) // 4}I{len(name) % 4}B", name), np.uint32)
+        for word in rotated(words * 0xCC9E2D51, 15) * 0x1B873593:
+            state = rotated(state ^ word, 13) * 5 + 0xE6546B64
+        state = state ^ len(name)
+        for bits, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+            state = (state ^ state >> bits) * factor
+        axes.append(state.view(np.int32) / 2.0**31)
+    return np.stack(axes, axis=1)

@@ -141,7 +141,10 @@ def physical_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def work_done(spark):
-    """Yields a counter that, after the block, has the rows that it ``shuffled`` and ``read``."""
+    """Yields a counter that, after the block, has the rows that it ``shuffled`` and ``read``.
+
+    It also has the ``bytes_written`` to shuffles and files, and the tasks' ``result_bytes``.
+    """
     context, group, totals = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -155,3 +158,5 @@ def work_done(spark):
         if tracker.getStageInfo(stage_id):
             stage = engine.statusStore().lastStageAttempt(stage_id)
             totals.update(shuffled=stage.shuffleWriteRecords(), read=stage.inputRecords())
+            written = stage.shuffleWriteBytes() + stage.outputBytes()
+            totals.update(bytes_written=written, result_bytes=stage.resultSize())
