@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from partkin.functions.aggregates import best
 from partkin.graph.components import follow_merges, name_clusters
+from partkin.graph.edges import degrees
 from partkin.operators.joins import attach, skew_join
-from partkin.operators.pairs import both_ways, without_self_pairs
+from partkin.operators.pairs import both_ways
+from partkin.operators.sequences import with_ids
 from partkin.schemas import PAIR
-from partkin.sources.scratch import discard, materialize, materialize_measured
+from partkin.sources.scratch import discard, materialize, materialize_measured, reusable
 
 
 def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
@@ -20,64 +22,87 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     is contracted, so levels are few and each is several times smaller than the last. Merging
     stops once it gains less than ``min_gain``; single parts may then change sides once. Every tie
     is broken by a hash, so reruns give the same rows.
+
+    Every level holds each link once, between ids instead of keys, and rates it as it is made.
     """
-    arcs = materialize(both_ways(edges).withColumn("links", F.lit(1).cast("long")))
-    degrees, total, modularity = _measure(arcs)
-    graph, volumes, merges = arcs, degrees, []
-    while total:
-        merge = _choose_merges(graph, volumes, total)
-        graph = materialize(_contract(graph, merge))
-        volumes, _, improved = _measure(graph)
+    edges = reusable(edges)
+    keys = with_ids(degrees(edges), "part_key").toDF("name", "volume", "part_key")
+    total, squares = keys.select(F.sum("volume"), _squared_volumes()).first()
+    parts = keys.select("part_key", F.col("volume").alias("degree"))
+    merges = []
+    if total:
+        alone = keys.select("name", "part_key", "name", "volume")
+        links = materialize(_contract(edges.withColumn("links", F.lit(1)), alone, total))
+        merges = _merge_levels(links, keys, total, -int(squares) / total**2, min_gain)
+    if merges:
+        arcs = both_ways(links.select(*PAIR, "links"))
+        parts = _settle(arcs, parts.join(follow_merges(merges), "part_key"), total)
+    else:
+        parts = parts.withColumn("cluster", F.col("part_key"))
+    named = parts.join(keys, "part_key")
+    parts = named.select(F.col("name").alias("part_key"), "degree", "cluster")
+    return name_clusters(materialize(parts), "community", "community_size")
+
+
+def _merge_levels(
+    graph: DataFrame, clusters: DataFrame, total: int, modularity: float, min_gain: float
+) -> list[DataFrame]:
+    """The merges of every level that raised the modularity.
+
+    ``clusters`` have a ``name`` and a ``volume``, the sum of their degrees.
+    """
+    merges = []
+    own_name = F.max(F.when(F.col("part_key") == F.col("cluster"), F.col("name"))).alias("name")
+    while True:
+        merge = _choose_merges(graph, clusters)
+        merged = clusters.join(merge, "part_key").groupBy("cluster")
+        merged, volumes = materialize_measured(
+            merged.agg(own_name, F.sum("volume").alias("volume")), squares=_squared_volumes()
+        )
+        contracted = _contract(graph, skew_join(merge, merged, "cluster"), total)
+        graph, between = materialize_measured(
+            contracted.groupBy(*PAIR, "by_chance", "tie").agg(F.sum("links").alias("links")),
+            links=F.sum("links"),
+        )
+        clusters = merged.withColumnRenamed("cluster", "part_key")
+        inside = total - 2 * (between["links"] or 0)
+        improved = inside / total - int(volumes["squares"]) / total**2
         if improved > modularity:
             merges.append(merge)
         if improved < modularity + min_gain:
-            break
+            return merges
         modularity = improved
-    parts = degrees.select("part_key", F.col("volume").alias("degree"))
-    if merges:
-        parts = materialize(_settle(arcs, parts.join(follow_merges(merges), "part_key"), total))
-    else:
-        parts = parts.withColumn("cluster", F.col("part_key"))
-    return name_clusters(parts, "community", "community_size")
 
 
-def _measure(graph: DataFrame) -> tuple[DataFrame, int, float]:
-    """Each cluster's ``volume`` (the sum of its degrees), their total, and the modularity."""
-    inside = F.when(F.col("part1") == F.col("part2"), F.col("links")).otherwise(0)
-    clusters = graph.groupBy(F.col("part1").alias("part_key")).agg(
-        F.sum("links").alias("volume"), F.sum(inside).alias("inside")
-    )
+def _squared_volumes() -> Column:
     volume = F.col("volume").cast("decimal(18, 0)")
-    clusters, sums = materialize_measured(
-        clusters, total=F.sum("volume"), inside=F.sum("inside"), squares=F.sum(volume * volume)
-    )
-    total = sums["total"] or 0
-    modularity = sums["inside"] / total - int(sums["squares"]) / total**2 if total else 0.0
-    return clusters.drop("inside"), total, modularity
+    return F.sum(volume * volume)
+
+
+def _by_chance(volume: Column, other_volume: Column, total: int) -> Column:
+    """The links that chance would put between two sets of parts."""
+    return volume.cast("double") * other_volume / total
 
 
 def _gain(volume: Column, other_volume: Column, total: int) -> Column:
     """The links between two sets of parts beyond those that chance would put there."""
-    return F.col("links") - volume.cast("double") * other_volume / total
+    return F.col("links") - _by_chance(volume, other_volume, total)
 
 
-def _choose_merges(graph: DataFrame, volumes: DataFrame, total: int) -> DataFrame:
+def _choose_merges(graph: DataFrame, clusters: DataFrame) -> DataFrame:
     """The ``cluster`` that each one joins; one that has nothing to gain chooses itself.
 
     Both ends rank a link alike, so every chain of choices ends in two clusters that chose each
     other, or one that chose itself, and the lesser of them names that end.
     """
-    rated = attach(without_self_pairs(graph), volumes, "part1", "volume1")
-    rated = attach(rated, volumes, "part2", "volume2")
-    gain = _gain(F.col("volume1"), F.col("volume2"), total)
-    rank = F.struct(gain, F.xxhash64(F.least(*PAIR), F.greatest(*PAIR)))
+    gain = F.col("links") - F.col("by_chance")
     favourites = (
-        rated.filter(gain > 0)
+        both_ways(graph.filter(gain > 0))
         .groupBy(F.col("part1").alias("part_key"))
-        .agg(F.max_by("part2", rank).alias("choice"))
+        .agg(F.max_by("part2", F.struct(gain, "tie")).alias("choice"))
     )
     choice = F.coalesce("choice", "part_key").alias("next")
-    choices = materialize(volumes.join(favourites, "part_key", "left").select("part_key", choice))
+    choices = materialize(clusters.join(favourites, "part_key", "left").select("part_key", choice))
     return chain_ends(choices)
 
 
@@ -100,9 +125,22 @@ def chain_ends(choices: DataFrame) -> DataFrame:
     return pointers.select("part_key", "cluster")
 
 
-def _contract(graph: DataFrame, merge: DataFrame) -> DataFrame:
-    merged = attach(attach(graph, merge, "part1", "cluster1"), merge, "part2", "cluster2")
-    return merged.groupBy("cluster1", "cluster2").sum("links").toDF(*PAIR, "links")
+def _contract(graph: DataFrame, merge: DataFrame, total: int) -> DataFrame:
+    """The links between different clusters, by a table of (member, cluster, name, volume).
+
+    Each has the number expected ``by_chance`` between its clusters, and their names' hash, ``tie``.
+    """
+    for side, end in enumerate(PAIR, 1):
+        ends = merge.toDF(end, f"cluster{side}", f"name{side}", f"volume{side}")
+        graph = skew_join(graph, ends, end)
+    clusters, names = ("cluster1", "cluster2"), ("name1", "name2")
+    return graph.filter(F.col("cluster1") != F.col("cluster2")).select(
+        F.least(*clusters).alias("part1"),
+        F.greatest(*clusters).alias("part2"),
+        "links",
+        _by_chance(F.col("volume1"), F.col("volume2"), total).alias("by_chance"),
+        F.xxhash64(F.least(*names), F.greatest(*names)).alias("tie"),
+    )
 
 
 def _settle(arcs: DataFrame, parts: DataFrame, total: int) -> DataFrame:
@@ -110,7 +148,8 @@ def _settle(arcs: DataFrame, parts: DataFrame, total: int) -> DataFrame:
     parts = materialize(parts)
     clusters = parts.select("part_key", "cluster")
     offers = attach(arcs, clusters, "part2", "offer").select("part1", "offer", "links")
-    offers = offers.union(clusters.withColumn("links", F.lit(0))).groupBy("part1", "offer").sum()
+    offers = offers.union(clusters.withColumn("links", F.lit(0)))
+    offers = offers.groupBy("part1", "offer").sum("links")
     volumes = parts.groupBy("cluster").sum("degree")
     offers = attach(offers.toDF("part_key", "offer", "links"), volumes, "offer", "volume")
     own_share = F.when(F.col("offer") == F.col("cluster"), F.col("degree")).otherwise(0)
