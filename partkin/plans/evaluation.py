@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from partkin.functions.text import filled, unquote
 from partkin.operators.filters import filter_category_pair, filter_optional_category
-from partkin.operators.joins import exists_join, lookup_join, mark_join, plain_join, skew_join
+from partkin.operators.joins import (
+    attach,
+    exists_join,
+    lookup_join,
+    mark_join,
+    plain_join,
+    skew_join,
+)
 from partkin.operators.pairs import shared_groups, without_self_pairs
-from partkin.operators.sequences import running_totals
+from partkin.operators.sequences import running_totals, top_k, with_ids
 from partkin.plans.direct import (
     attach_manufacturer,
     count_matches,
@@ -21,7 +28,11 @@ from partkin.plans.direct import (
 from partkin.plans.keyed import audience_by_key, keyed_catalog, keyed_pairs
 from partkin.plans.two_hop import count_distinct_pairs, count_two_hop_matches, keyed_memberships
 from partkin.schemas import PAIR
-from partkin.sources.scratch import materialize
+from partkin.sources.scratch import materialize, materialize_measured
+
+# The most taxonomy nodes of one key that travel with each of its pairs. More are looked up.
+LISTED_NODES = 32
+_DEPTHS = 4
 
 
 def _known_rate() -> list[Column]:
@@ -57,12 +68,18 @@ def weight_threshold_curve(labeled: DataFrame) -> DataFrame:
 
 
 def _taxonomy_nodes(catalog_raw: DataFrame) -> DataFrame:
-    """Each key with every taxonomy ``node`` above it: a path down to before the first blank."""
+    """Each key with every taxonomy ``node`` above it: a path down to before the first blank.
+
+    A node is a number, whose remainder by ``_DEPTHS`` is the length of its path.
+    """
     path = F.array(*map(unquote, ("ihsclass", "ihscategory", "subcategory")), F.lit(""))
     records = keyed_catalog(catalog_raw).select("part_key", path.alias("path"))
     depths = F.sequence(F.lit(0), F.array_position("path", "").cast("int") - 1)
     nodes = records.withColumn("depth", F.explode(depths))
-    return nodes.select("part_key", F.slice("path", 1, F.col("depth")).alias("node")).distinct()
+    nodes = nodes.select("part_key", F.slice("path", 1, F.col("depth")).alias("path"))
+    nodes = skew_join(nodes, with_ids(nodes.select("path").distinct(), "path"), "path")
+    node = F.col("id").cast("long") * _DEPTHS + F.size("path")
+    return nodes.select("part_key", node.alias("node")).distinct()
 
 
 def rate_by_taxonomy_match(
@@ -70,17 +87,46 @@ def rate_by_taxonomy_match(
 ) -> DataFrame:
     """The share of known equivalents by the number of taxonomy levels a related pair shares.
 
-    The depth is -1 if the catalog lacks either part.
+    The depth is -1 if the catalog lacks either part. A pair stays one row, which compares the
+    lists of its two keys' nodes; only a key that is filed very widely has its nodes looked up.
     """
-    pairs = materialize(without_self_pairs(keyed_pairs(links)).select(*PAIR).distinct())
-    depths = (
-        shared_groups(pairs, _taxonomy_nodes(catalog_raw), "part_key")
-        .groupBy(*PAIR)
-        .agg(F.max(F.size("node")).alias("shared_depth"))
+    claims = [
+        keyed_pairs(rows).select(*PAIR, F.lit(rows_are_links).alias("by_link"))
+        for rows, rows_are_links in ((links, True), (equivalences, False))
+    ]
+    flags = F.bool_or("by_link").alias("is_direct"), F.bool_or(~F.col("by_link")).alias("is_known")
+    pairs = without_self_pairs(reduce(DataFrame.union, claims)).groupBy(*PAIR).agg(*flags)
+    pairs = pairs.filter("is_direct")
+
+    nodes = materialize(_taxonomy_nodes(catalog_raw))
+    lists = top_k(nodes, "part_key", ["node"], LISTED_NODES + 1)
+    lists = materialize(lists.groupBy("part_key").agg(F.collect_list("node").alias("nodes")))
+    sides = ("nodes1", "nodes2")
+    for end, side in zip(PAIR, sides):
+        pairs = attach(pairs, lists, end, side, "left")
+    is_open = F.greatest(*map(F.size, sides)) > LISTED_NODES
+    depths = F.transform(F.array_intersect(*sides), lambda node: node % _DEPTHS)
+    # Pairs with an incomplete list keep their keys; all the others are only counted.
+    counted, seen = materialize_measured(
+        pairs.select(
+            *[F.when(is_open, F.col(end)).alias(end) for end in PAIR],
+            F.array_max(depths).alias("depth"),
+            "is_known",
+        )
+        .groupBy(*PAIR, "depth")
+        .agg(F.count("*").alias("pairs"), F.count_if("is_known").alias("known")),
+        open_pairs=F.count("part1"),
+    )
+    if seen["open_pairs"]:
+        shared = shared_groups(counted.select(*PAIR).dropna(), nodes, "part_key")
+        deepest = shared.groupBy(*PAIR).agg(F.max(F.col("node") % _DEPTHS).alias("deepest"))
+        counted = counted.join(deepest, list(PAIR), "left")
+        counted = counted.withColumn("depth", F.coalesce("deepest", "depth"))
+    shared_depth = F.coalesce("depth", F.lit(-1)).cast("int").alias("shared_depth")
+    total, known = F.sum("pairs"), F.sum("known")
+    return counted.groupBy(shared_depth).agg(
+        total.alias("pairs"), known.alias("known_pairs"), (known / total).alias("known_rate")
     )
-    placed = pairs.join(depths, list(PAIR), "left").fillna({"shared_depth": -1})
-    labeled = exists_join(placed, keyed_pairs(equivalences), PAIR, "is_known", plain_join)
-    return labeled.groupBy("shared_depth").agg(*_known_rate())
 
 
 def _direct_or_known_pairs(links: DataFrame, equivalences: DataFrame, category: str) -> DataFrame:
