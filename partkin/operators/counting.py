@@ -10,14 +10,19 @@ from partkin.operators.joins import Columns, column_names, skew_join
 from partkin.sources.scratch import materialize, reusable
 
 
-def count_distinct_by(rows: DataFrame, key: Columns, counted: Columns, name: str) -> DataFrame:
+def count_distinct_by(
+    rows: DataFrame, key: Columns, counted: Columns, name: str, disjoint: DataFrame | None = None
+) -> DataFrame:
     """For each ``key``, the number of distinct combinations of ``counted``; null is a value too.
 
     Duplicates go in a shuffle on key and value together, which spreads a hot key over all tasks.
-    Only partial counts are then shuffled by the key.
+    Only partial counts are then shuffled by the key. Rows partitioned by ``counted`` need no first
+    shuffle. A union would undo that, so more rows, with other values, can be given as ``disjoint``.
     """
     keys = column_names(key)
     combinations = rows.select(*keys, *column_names(counted)).distinct()
+    if disjoint is not None:
+        combinations = combinations.union(disjoint.select(*combinations.columns).distinct())
     return combinations.groupBy(*keys).agg(F.count("*").alias(name))
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from partkin.functions.aggregates import best
 from partkin.functions.utc import HOUR, MINUTE, time_slot
 from partkin.functions.visitors import visitor_digest
 from partkin.graph.triangles import list_triangles
+from partkin.operators.activity import split_by_activity
 from partkin.operators.counting import count_distinct_by
 from partkin.operators.joins import exists_join, lookup_join, skew_join
 from partkin.operators.pairs import (
@@ -23,6 +26,8 @@ from partkin.schemas import PAIR
 from partkin.sources.scratch import materialize, materialize_counted
 
 _BASKET = ["visitor", "hour"]
+_CATEGORIES = ["category1", "category2"]
+_SPAN = ["part", "category", "first", "last"]
 
 
 def usual_categories(log: DataFrame) -> DataFrame:
@@ -37,26 +42,48 @@ def build_related_parts(log: DataFrame, within_minutes: int = 30) -> DataFrame:
 
     Time is cut into slots as long as the limit, so a link ends in the slot where it starts or in
     the next. Whether it exists depends only on each key's first and last search in a slot, and
-    those are all that is joined, however often a visitor repeats a search.
+    those are all that is paired, however often a visitor repeats a search.
+
+    Links outnumber searches, so the searches get the categories, and a quiet visitor's links are
+    made and told apart in one task. They are then shuffled once, to be counted.
     """
     limit = within_minutes * MINUTE
-    micros = F.unix_micros("search_ts")
-    spans = materialize(
-        keyed_searches(log)
-        .groupBy(visitor_digest(), time_slot(micros, limit).alias("slot"), "part_key")
-        .agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
-    )
-    earlier = spans.toDF("visitor", "slot", "part1", "first1", "last1")
-    earlier = earlier.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
-    later = spans.toDF("visitor", "slot", "part2", "first2", "last2")
-    in_time = (F.col("last2") >= F.col("first1")) & (F.col("first2") - F.col("last1") <= limit)
-    linked = without_self_pairs(tiled_join(earlier, later, ["visitor", "slot"])).filter(in_time)
-    links = count_distinct_by(linked, PAIR, "visitor", "weight")
-    links = links.withColumn("weight", F.col("weight").cast("int"))
+    time = F.unix_micros("search_ts").alias("time")
+    slot = time_slot(F.col("time"), limit).alias("slot")
+    searches = keyed_searches(log).select(visitor_digest(), time, F.col("part_key").alias("part"))
     categories = usual_categories(log)
-    for end, name in zip(PAIR, ("category1", "category2")):
-        links = lookup_join(links, categories, end, name, default="")
-    return links
+    searches = materialize(lookup_join(searches, categories, "part", "category", default=""))
+    in_time = (F.col("last2") >= F.col("first1")) & (F.col("first2") - F.col("last1") <= limit)
+
+    def linked(rows: DataFrame, pair: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        spans = rows.withColumn("slot", slot).groupBy("visitor", "slot", "part", "category")
+        spans = spans.agg(F.min("time").alias("first"), F.max("time").alias("last"))
+        return without_self_pairs(pair(spans)).filter(in_time)
+
+    quiet, busy = split_by_activity(searches, slot)
+    by_quiet = linked(quiet, _pair_in_place)
+    by_busy = None if busy is None else linked(busy, _pair_in_tiles)
+    links = count_distinct_by(by_quiet, [*PAIR, *_CATEGORIES], "visitor", "weight", by_busy)
+    return links.select(*PAIR, F.col("weight").cast("int"), *_CATEGORIES)
+
+
+def _span(side: int) -> list[Column]:
+    return [F.col(name).alias(f"{name}{side}") for name in _SPAN]
+
+
+def _pair_in_place(spans: DataFrame) -> DataFrame:
+    """Each span with those of its visitor in the same slot and the next, from a window."""
+    ahead = Window.partitionBy("visitor").orderBy("slot").rangeBetween(0, 1)
+    listed = spans.withColumn("later", F.collect_list(F.struct(*_span(2))).over(ahead))
+    return listed.select("visitor", *_span(1), F.inline("later"))
+
+
+def _pair_in_tiles(spans: DataFrame) -> DataFrame:
+    """The same pairs as ``_pair_in_place``, with each visitor's spread over many tasks."""
+    spans = materialize(spans)
+    slots = F.explode(F.array("slot", F.col("slot") + 1)).alias("slot")
+    earlier = spans.select("visitor", slots, *_span(1))
+    return tiled_join(earlier, spans.select("visitor", "slot", *_span(2)), ["visitor", "slot"])
 
 
 def frequent_part_sets(
