@@ -3,6 +3,9 @@
 A shortest chain passes a hub or avoids all hubs, and the two kinds are searched apart. One search
 from each hub settles the first kind for every pair. The searches from the pairs' own ends then skip
 the hubs, whose neighbours each of them would otherwise have to list.
+
+A search takes a step for each link of the longest chain, so none of its joins is a broadcast: the
+graph would pass through the driver again at every step.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from partkin.graph.components import connected_components
 from partkin.graph.edges import degrees
 from partkin.operators.filters import filter_category_pair
-from partkin.operators.joins import attach, exists_join, plain_join, skew_join
+from partkin.operators.joins import attach, exists_join, never_broadcast, plain_join, skew_join
 from partkin.operators.pairs import both_ways, tiled_join, undirected, without_self_pairs
 from partkin.plans.keyed import keyed_pairs, known_pairs
 from partkin.schemas import PAIR
@@ -44,39 +47,41 @@ def label_transitively(links: DataFrame, equivalences: DataFrame, category: str)
         .when(F.col("chain_length") > 1, "chained")
         .otherwise("none")
     )
-    measured = pairs.join(lengths, list(PAIR), "left")
-    labeled = exists_join(measured, known, PAIR, "is_listed", plain_join)
+    measured = pairs.join(never_broadcast(lengths), list(PAIR), "left")
+    labeled = exists_join(measured, never_broadcast(known), PAIR, "is_listed", plain_join)
     return labeled.select(*PAIR, evidence.alias("evidence"), "chain_length")
 
 
 def chain_lengths(pairs: DataFrame, edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """Those of the undirected ``pairs`` that ``edges`` connect, with their ``chain_length``."""
     edges = reusable(edges)
-    adjacent = pairs.join(edges, list(PAIR), "left_semi").withColumn("chain_length", F.lit(1))
-    components = connected_components(edges)
-    asked = attach(pairs.join(edges, list(PAIR), "left_anti"), components, "part1", "component")
+    ties = never_broadcast(edges)
+    adjacent = pairs.join(ties, list(PAIR), "left_semi").withColumn("chain_length", F.lit(1))
+    components = never_broadcast(connected_components(edges))
+    asked = attach(pairs.join(ties, list(PAIR), "left_anti"), components, "part1", "component")
     second_ends = components.withColumnRenamed("part_key", "part2")
     asked = materialize(skew_join(asked, second_ends, ["part2", "component"], "left_semi"))
 
     wanted = skew_join(components, asked.select("component").distinct(), "component", "left_semi")
     is_hub = F.col("degree") > hub_degree
     parts, found = materialize_measured(
-        degrees(edges).toDF("part_key", "degree").join(wanted, "part_key", "left_semi"),
+        degrees(edges).join(never_broadcast(wanted), "part_key", "left_semi"),
         hubs=F.count_if(is_hub),
     )
     asked = asked.select(*PAIR)
     if found["hubs"]:
         hubs = parts.filter(is_hub).select(F.col("part_key").alias("source"))
-        asked = asked.join(_through_hubs(asked, hubs, both_ways(edges)), list(PAIR), "left")
+        by_hub = _through_hubs(asked, hubs, both_ways(edges))
+        asked = asked.join(never_broadcast(by_hub), list(PAIR), "left")
     else:
         asked = asked.withColumn("by_hub", F.lit(None).cast("int"))
-    ordinary = parts.filter(~is_hub)
+    ordinary = never_broadcast(parts.filter(~is_hub))
     side_roads = materialize(attach(both_ways(edges), ordinary, "part2", "degree"))
-    return adjacent.union(_meet_in_the_middle(asked, ordinary, side_roads))
+    return adjacent.union(_meet_in_the_middle(asked, ordinary, never_broadcast(side_roads)))
 
 
 def _through_hubs(asked: DataFrame, hubs: DataFrame, arcs: DataFrame) -> DataFrame:
-    from_hubs = _distances_from(hubs, arcs)
+    from_hubs = never_broadcast(_distances_from(hubs, arcs))
     ways = skew_join(asked, from_hubs.toDF("source", "part1", "hops1"), "part1")
     ways = skew_join(ways, from_hubs.toDF("source", "part2", "hops2"), ["source", "part2"])
     return ways.groupBy(*PAIR).agg(F.min(F.col("hops1") + F.col("hops2")).alias("by_hub"))
@@ -90,7 +95,8 @@ def _next_level(frontier: DataFrame, before: DataFrame, arcs: DataFrame) -> Data
     """One step of many searches at once. An undirected step cannot fall back further than one."""
     steps = tiled_join(frontier, arcs.toDF("part", "next"), "part")
     reached = steps.select("source", F.col("next").alias("part"), (F.col("hops") + 1).alias("hops"))
-    return reached.distinct().join(frontier.union(before), ["source", "part"], "left_anti")
+    visited = never_broadcast(frontier.union(before))
+    return reached.distinct().join(visited, ["source", "part"], "left_anti")
 
 
 def _distances_from(sources: DataFrame, arcs: DataFrame) -> DataFrame:
@@ -112,6 +118,9 @@ def _meet_in_the_middle(asked: DataFrame, parts: DataFrame, arcs: DataFrame) ->
     pair, side, age = [*PAIR, "by_hub"], F.col("side"), F.col("age")
     ends = asked.select(*pair, F.posexplode(F.array(*PAIR)).alias("side", "part"))
     reached = materialize(attach(ends, parts, "part", "degree").withColumn("age", F.lit(0)))
+    further = F.struct(F.col("part2").alias("part"), "degree", F.lit(0).alias("age"))
+    way = ["part", "leaves"]
+    exits = arcs.select("part1", F.lit(True), further).toDF(*way, "further")
     settled = []
     for links in count():
         costs = [F.sum(F.when(side == end, F.col("degree"))).alias(f"cost{end}") for end in (0, 1)]
@@ -125,16 +134,15 @@ def _meet_in_the_middle(asked: DataFrame, parts: DataFrame, arcs: DataFrame) ->
         settled.append(step)
         if not left["pending"]:
             break
-        searches = skew_join(reached, step.select(*PAIR, "cheaper").dropna(), PAIR)
+        open_pairs = never_broadcast(step.select(*PAIR, "cheaper").dropna())
+        searches = skew_join(reached, open_pairs, PAIR)
         widens = side == F.col("cheaper")
-        leaving = searches.filter(widens & (age == 0)).drop("degree")
-        further = skew_join(leaving, arcs.toDF("part", "next", "degree"), "part")
-        levels = searches.withColumn("age", age + widens.cast("int")).unionByName(
-            further.withColumn("part", F.col("next")).drop("next")
-        )
+        steps = skew_join(searches.withColumn("leaves", widens & (age == 0)), exits, way, "left")
+        stays = F.struct("part", "degree", (age + widens.cast("int")).alias("age"))
+        levels = steps.select(*pair, "side", F.inline(F.array(stays, F.coalesce("further", stays))))
         oldest = levels.groupBy(*pair, "side", "part", "degree").agg(F.max("age").alias("age"))
         previous, reached = reached, materialize(oldest.filter(age < 2))
         discard(previous)
     discard(reached)
-    meetings = scan_together(settled).select(*PAIR, "met").dropna()
+    meetings = never_broadcast(scan_together(settled).select(*PAIR, "met").dropna())
     return asked.join(meetings, list(PAIR), "left").select(*PAIR, F.least("by_hub", "met"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partkin.functions.text import computed_once
-from partkin.operators.joins import attach, skew_join
+from partkin.operators.joins import attach, never_broadcast, skew_join
 from partkin.operators.pairs import both_ways, undirected
 from partkin.plans.keyed import with_keys
 from partkin.schemas import PAIR
@@ -23,8 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     edges, remaining = materialize_counted(edges)
     while remaining or not steps:
-        leaders = materialize(_choose_leaders(edges, seed=len(steps)))
-        steps.append(leaders)
+        steps.append(materialize(_choose_leaders(edges, seed=len(steps))))
+        leaders = never_broadcast(steps[-1])
         merged = attach(attach(edges, leaders, "part1", "leader1"), leaders, "part2", "leader2")
         contracted = undirected(merged.select("leader1", "leader2").toDF(*PAIR))
         previous, (edges, remaining) = edges, materialize_counted(contracted)
@@ -48,7 +48,7 @@ def follow_merges(merges: list[DataFrame]) -> DataFrame:
     """The final ``cluster`` of each key after a series of merges, composed from the smallest."""
     clusters = merges[-1]
     for merge in reversed(merges[:-1]):
-        followed = attach(merge, clusters, "cluster", "final", "left")
+        followed = attach(merge, never_broadcast(clusters), "cluster", "final", "left")
         clusters = followed.select("part_key", F.coalesce("final", "cluster").alias("cluster"))
     return clusters
 

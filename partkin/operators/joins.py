@@ -38,6 +38,15 @@ def column_names(columns: Columns) -> list[str]:
     return [columns] if isinstance(columns, str) else list(columns)
 
 
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """``side``, marked so that its next join broadcasts neither input, however small.
+
+    Every broadcast is collected on the driver first. Spark limits the size of one, but not their
+    sum over the steps of a loop.
+    """
+    return side.hint("merge")
+
+
 def plain_join(left: DataFrame, right: DataFrame, on: Columns, how: str = "inner") -> DataFrame:
     """``left.join(right, on, how)`` with the columns in the order of ``left``, then ``right``."""
     joined = left.join(right, column_names(on), how)
