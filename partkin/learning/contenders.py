@@ -19,6 +19,7 @@ from partkin.operators.pairs import tiled_join
 from partkin.operators.parallelism import tasks_for
 from partkin.operators.sequences import global_rank
 from partkin.sources.scratch import materialize, materialize_measured, observed
+from partkin.sources.workers import prepare_workers
 
 # These bear on the work, never on the result.
 RULES_PER_PAGE = 128
@@ -35,6 +36,7 @@ def contenders(visits: DataFrame, rules: DataFrame, limit: int) -> DataFrame:
     in place ``limit``. Only the keys still in the running are then looked up in the unfinished
     lists, so the many rules of a popular key are not copied to each of its visitors.
     """
+    prepare_workers(visits.sparkSession)
     lengths = rules.groupBy("part_key").agg(F.ceil(F.count("*") / RULES_PER_PAGE).alias("pages"))
     long_lists = materialize(lengths.filter(F.col("pages") > 1))
     long_rules = materialize(_with_page(skew_join(rules, long_lists, "part_key")))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from partkin.graph.blocks import cut_into_blocks
+from partkin.sources.workers import prepare_workers
 
 _NUMBERS = ("seed", "degree", "home", "near", "far")
 _BLOCK_SCHEMA = "block int, keys array<string>, " + ", ".join(f"{n} binary" for n in _NUMBERS)
@@ -46,6 +47,7 @@ def part_embeddings(edges: DataFrame, dimensions: int = 32, iterations: int = 4)
     shuffles only what passes between blocks. A block works out its own vectors again from the
     letters it has had, which costs less than storing them after each of a few iterations.
     """
+    prepare_workers(edges.sparkSession)
     parts, placed, blocks = cut_into_blocks(edges)
     parts = parts.withColumn("seed", F.hash("part_key")).groupBy("block")
     placed = placed.withColumn("other_seed", F.hash("other")).groupBy("block")

@@ -2,63 +2,24 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable
-from pathlib import Path
 from typing import Any, Iterator
-from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import partkin
 from partkin.llm.arrays import bounded_slices
-from partkin.sources import files
-from partkin.sources.scratch import new_folder
+from partkin.sources.workers import prepare_workers
 
 Columns = dict[str, Any]
 
 # Text is worked on in slices of this size, or one text at a time where a text is longer.
 SLICE_BYTES = 1 << 20
 
-# Spark's own 64 MB would be held several times over by each task, outside the heap.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
-
-_shipped_to: WeakSet[SparkContext] = WeakSet()
-
-
-def _prepare(spark: SparkSession) -> None:
-    """Get a session ready for Python tasks. A batch size that it has set itself is left alone."""
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    _ship_package(spark)
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, unless it came to them as an archive."""
-    root = Path(partkin.__file__).parent
-    if spark.sparkContext in _shipped_to or not root.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in root.rglob("*.py"):
-            archive.write(source, source.relative_to(root.parent))
-    store, location = files.locate(spark, new_folder(spark, "package") + ".zip")
-    stream = store.create(location, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    store.deleteOnExit(location)
-    spark.sparkContext.addPyFile(store.makeQualified(location).toString())
-    _shipped_to.add(spark.sparkContext)
-
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
@@ -75,7 +36,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its results as columns by name."""
-    _prepare(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +63,7 @@ def column_function(
     slices: Callable[[pa.Array], Iterable[slice]] = text_slices,
 ) -> Callable[[Column], Column]:
     """A UDF that gives a struct for each value, for where a row's other columns must stay."""
-    _prepare(spark)
+    prepare_workers(spark)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
