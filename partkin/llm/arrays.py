@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh64_intdigest
 
 # The seed that Spark's xxhash64 uses, and the five primes of XXH64.
 HASH_SEED = 42
@@ -14,17 +15,106 @@ _P2 = np.uint64(0xC2B2AE3D27D4EB4F)
 _P3 = np.uint64(0x165667B19E3779F9)
 _P4 = np.uint64(0x85EBCA77C2B2AE63)
 _P5 = np.uint64(0x27D4EB2F165667C5)
+# XXH64 takes another course for inputs of this many bytes or more.
+_STRIPE_BYTES = 32
+
+_PAGE_BYTES = 4096
+_PROBES = 3
 
 
 def hash_longs(values: np.ndarray, seeds: np.ndarray | int = HASH_SEED) -> np.ndarray:
     """XXH64 of each value. ``hash_longs(b, hash_longs(a))`` is Spark's ``xxhash64(a, b)``."""
-    lane = values.astype(np.int64, copy=False).view(np.uint64) * _P2
-    state = (lane << 31 | lane >> 33) * _P1
-    state ^= np.atleast_1d(np.asarray(seeds, np.int64)).view(np.uint64) + (_P5 + np.uint64(8))
-    state = (state << 27 | state >> 37) * _P1 + _P4
-    state = (state ^ state >> 33) * _P2
-    state = (state ^ state >> 29) * _P3
-    return (state ^ state >> 32).view(np.int64)
+    state = np.atleast_1d(np.asarray(seeds, np.int64)).view(np.uint64) + (_P5 + np.uint64(8))
+    return _avalanche(_absorb_long(state, values.astype(np.int64, copy=False).view(np.uint64)))
+
+
+def hash_spans(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Spark's ``xxhash64`` of each span of ``data``. Short spans of one size are hashed at once."""
+    octets, ints, longs = (
+        np.ndarray(max(len(data) - width + 1, 0), f"<u{width}", data, strides=1)
+        for width in (1, 4, 8)
+    )
+    groups = np.minimum(sizes, _STRIPE_BYTES).astype(np.uint8)
+    ends = np.cumsum(np.bincount(groups, minlength=_STRIPE_BYTES + 1))
+    *short, long = np.split(np.argsort(groups, kind="stable"), ends[:-1])
+    hashes = np.empty(len(starts), np.int64)
+    for size, members in enumerate(short):
+        if not len(members):
+            continue
+        firsts, state = starts[members], np.full(len(members), _P5 + np.uint64(HASH_SEED + size))
+        for at in range(0, size - 7, 8):
+            state = _absorb_long(state, longs[at:][firsts])
+        if size % 8 >= 4:
+            state ^= ints[size - size % 8 :][firsts].astype(np.uint64) * _P1
+            state = _rotate(state, 23, _P2) + _P3
+        for at in range(size - size % 4, size):
+            state ^= octets[at:][firsts].astype(np.uint64) * _P5
+            state = _rotate(state, 11, _P1)
+        hashes[members] = _avalanche(state)
+    spans = zip(starts[long].tolist(), sizes[long].tolist())
+    digests = [xxh64_intdigest(data[start : start + size], HASH_SEED) for start, size in spans]
+    hashes[long] = np.array(digests, np.uint64).view(np.int64)
+    return hashes
+
+
+def _rotate(state: np.ndarray, bits: int, factor: np.uint64) -> np.ndarray:
+    """Rotate to the left and multiply, in place."""
+    carried = state >> (64 - bits)
+    state <<= bits
+    state |= carried
+    state *= factor
+    return state
+
+
+def _absorb_long(state: np.ndarray, lanes: np.ndarray) -> np.ndarray:
+    return _rotate(_rotate(lanes * _P2, 31, _P1) ^ state, 27, _P1) + _P4
+
+
+def _avalanche(state: np.ndarray) -> np.ndarray:
+    for bits, factor in ((33, _P2), (29, _P3)):
+        state ^= state >> bits
+        state *= factor
+    state ^= state >> 32
+    return state.view(np.int64)
+
+
+class HashIndex:
+    """Finds hashes in an ascending array of them. Their leading bits tell about where to look."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        bits = max(len(keys).bit_length(), 1)
+        self._keys, self._shift, self._middle = keys, 64 - bits, 1 << (bits - 1)
+        starts = np.zeros((1 << bits) + 1, np.min_scalar_type(len(keys)))
+        np.add.at(starts[1:], self._slots(keys), starts.dtype.type(1))
+        self._starts = np.cumsum(starts, dtype=starts.dtype, out=starts)
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> self._shift) + self._middle
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """The index of each hash among the keys, or -1."""
+        if not len(self._keys):
+            return np.full(len(hashes), -1)
+        places = self._starts.take(self._slots(hashes)).astype(np.intp)
+        missing = np.flatnonzero(self._keys.take(places, mode="clip") != hashes)
+        for probe in range(_PROBES + 1):
+            wanted = hashes[missing]
+            tried = places[missing] + 1 if probe < _PROBES else self._keys.searchsorted(wanted)
+            found = self._keys.take(tried, mode="clip")
+            places[missing] = np.where(found > wanted, -1, tried)
+            missing = missing[found < wanted]
+        places[missing] = -1
+        return places
+
+
+def aligned(values: np.ndarray) -> np.ndarray:
+    """A copy that begins at a memory page, so that its rows lie in as few cache lines as can be."""
+    raw = np.empty(values.nbytes + _PAGE_BYTES, np.uint8)
+    start = -raw.ctypes.data % _PAGE_BYTES
+    # The dtype is named anew, since np.add.at is several times slower for an unpickled one.
+    copy = raw[start : start + values.nbytes].view(values.dtype.name).reshape(values.shape)
+    copy[...] = values
+    return copy
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

@@ -15,12 +15,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partkin.llm.arrays import hash_longs
+from partkin.llm.arrays import HashIndex, hash_longs
 from partkin.llm.documents import doc_id, text_bytes
 from partkin.llm.steps import save
 from partkin.llm.tasks import Columns, map_texts
@@ -81,6 +80,7 @@ def sum_weights(
 class _Summary:
     frequent: np.ndarray
     weights: dict[str, np.ndarray]
+    """Those of the frequent keys, and last a zero for any other key."""
     filter_words: np.ndarray
 
     @classmethod
@@ -92,15 +92,16 @@ class _Summary:
         cut = next((level for (level, _), keys in zip(sizes, reached) if keys > FREQUENT_KEYS), -1)
         frequent = table.filter(band > cut).select("key", *weights).toArrow()
         others = sum(size for _, size in sizes) - len(frequent)
+        order = np.argsort(frequent["key"].to_numpy())
         return cls(
-            frequent["key"].to_numpy(),
-            {name: frequent[name].to_numpy() for name in weights},
+            frequent["key"].to_numpy()[order],
+            {name: np.append(frequent[name].to_numpy()[order], 0) for name in weights},
             _bloom_filter(table.filter(band <= cut), others),
         )
 
     @cached_property
-    def _places(self) -> pd.Index:
-        return pd.Index(self.frequent)
+    def _index(self) -> HashIndex:
+        return HashIndex(self.frequent)
 
     def _may_hold(self, keys: np.ndarray) -> np.ndarray:
         bits = np.bitwise_or.reduce([1 << (keys >> shift & 63) for shift in _FILTER_SHIFTS])
@@ -108,10 +109,10 @@ class _Summary:
 
     def requests(self, ids: pa.Array, found: Occurrences, sums: Sequence[str]) -> Columns:
         """A row per document with the sums settled here, and one per key that it must look up."""
-        places = self._places.get_indexer(found.keys)
-        hits, misses = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        places = self._index.places(found.keys)
+        misses = np.flatnonzero(places < 0)
         settled = found.totals | {
-            name: np.bincount(found.rows[hits], values[places[hits]], len(ids))
+            name: np.bincount(found.rows, values[places], len(ids))
             for name, values in self.weights.items()
         }
         misses = misses[self._may_hold(found.keys[misses])]

@@ -21,27 +21,27 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, cached_property, partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partkin.llm.arrays import bounds_of, hash_longs, owners
+from partkin.llm.arrays import HashIndex, aligned, bounds_of, hash_longs, hash_spans, owners
 from partkin.llm.count_join import Occurrences, sum_weights
 from partkin.llm.documents import doc_id, text_bytes
 from partkin.llm.steps import save, save_measured
-from partkin.llm.tasks import SLICE_BYTES, Columns, map_partitions, map_texts, sliced
-from partkin.llm.words import AT_WHITE_SPACE_LOWERED, END, START, Words
+from partkin.llm.tasks import Columns, map_partitions, sliced
+from partkin.llm.words import AT_WHITE_SPACE_LOWERED, END, START, word_spans
 from partkin.sources.scratch import discard
 
 # How far back the tokens of each feature lie: the bigram, the trigram and two skip bigrams.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
 _BATCH_TOKENS = 2048
+_TALLY_TOKENS = 1 << 22
 _WARM_UP_USES = 200
 _MAX_LOGIT = 40.0
 _PARTITIONS_PER_REPLICA = 2
@@ -51,6 +51,11 @@ _WEIGHTS_PER_WORD = 4
 # The odd number nearest to 2**64 over the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# So many hashes stay in a core's cache between the steps that mix them.
+_CACHED_HASHES = 1 << 13
+# For indices known to be valid: in its default mode, take writes its output twice.
+_UNBUFFERED = "clip"
+
 
 @dataclass(frozen=True)
 class MaxEnt:
@@ -80,7 +85,8 @@ class MaxEnt:
         texts = documents.select(doc_id(), text_bytes())
         tally = partial(_count_tokens, buckets=classes**2 // 2)
         counts, size = save_measured(
-            map_texts(texts.select("text"), tally, "key long, bucket int, n long", 4 * SLICE_BYTES)
+            map_partitions(texts.select("text"), tally, "key long, bucket int, n long")
+            .repartition("key")
             .groupBy("key")
             .agg(F.min("bucket").alias("bucket"), F.sum("n").alias("frequency")),
             tokens=F.sum("frequency"),
@@ -131,15 +137,8 @@ class Choices:
     priors: np.ndarray
     """The row of fixed logits, which is the node that decides."""
     outcomes: np.ndarray
-
-    def shuffled(self, random: np.random.Generator) -> Choices:
-        order = random.permutation(len(self.outcomes))
-        return Choices(self.features.take(order, axis=1), self.priors[order], self.outcomes[order])
-
-    def batches(self) -> Iterator[Choices]:
-        for start in range(0, len(self.outcomes), _BATCH_TOKENS):
-            part = slice(start, start + _BATCH_TOKENS)
-            yield Choices(self.features[:, part], self.priors[part], self.outcomes[part])
+    positions: np.ndarray
+    """The token that the decision leads to."""
 
 
 @dataclass(frozen=True)
@@ -165,62 +164,89 @@ class FactoredSoftmax:
     def classes(self) -> int:
         return self.weights.shape[1]
 
+    def __setstate__(self, state: dict[str, np.ndarray]) -> None:
+        vars(self).update(state, priors=aligned(state["priors"]), weights=aligned(state["weights"]))
+
+    @cached_property
+    def _salts(self) -> np.ndarray:
+        return hash_longs(np.arange(len(self.parents))).view(np.uint64)
+
+    @cached_property
+    def _index(self) -> HashIndex:
+        return HashIndex(self.vocabulary)
+
     def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The tokens of some texts, their branches, and how many each text has."""
         tokens, buckets, sizes = _tokens(texts, self.classes**2 // 2)
-        codes, keys = pd.factorize(tokens, sort=True)
-        places = np.searchsorted(self.vocabulary, keys)
-        known = np.searchsorted(self.vocabulary, keys, "right") > places
-        leaves = np.where(known[codes], places[codes], len(self.vocabulary) + buckets)
-        return tokens, self.leaves[leaves], sizes
+        places = self._index.places(tokens)
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self.vocabulary) + buckets[unknown].astype(np.intp)
+        return tokens, self.leaves.take(places), sizes
+
+    def _paths(self, branches: np.ndarray) -> np.ndarray:
+        """A row of position and branch for each step from ``branches`` up to the root."""
+        kind, levels = self.parents.dtype, []
+        positions = np.arange(len(branches), dtype=kind)
+        while len(positions):
+            levels.append(np.stack([positions, branches], axis=1, dtype=kind))
+            branches = self.parents.take(branches // self.classes)
+            below_root = np.flatnonzero(branches >= 0)
+            positions, branches = positions.take(below_root), branches.take(below_root)
+        return np.concatenate(levels)
 
     def choices(
-        self, tokens: np.ndarray, branches: np.ndarray, sizes: np.ndarray
-    ) -> tuple[Choices, np.ndarray]:
-        """The decisions that lead to ``branches``, and the position that each belongs to."""
-        levels, positions = [], np.arange(len(tokens))
-        while len(positions):
-            nodes, places = np.divmod(branches, self.classes)
-            levels.append((positions, nodes, places))
-            branches = self.parents[nodes]
-            positions, branches = positions[branches >= 0], branches[branches >= 0]
-        positions, nodes, places = map(np.concatenate, zip(*levels))
-
-        depths = np.arange(len(tokens)) - np.repeat(bounds_of(sizes)[:-1], sizes)
-        history = {
-            back: np.where(depths < back, START, np.roll(tokens, back))
-            for back in set().union(*TEMPLATES)
-        }
-        salts, shift = hash_longs(nodes), np.uint64(65 - len(self.weights).bit_length())
-        features = np.empty((len(TEMPLATES), len(nodes)), np.uint32)
-        for number, template in enumerate(TEMPLATES):
-            code = number
-            for back in template:
-                code = hash_longs(history[back], code)
-            features[number] = (code[positions] ^ salts).view(np.uint64) * _MULTIPLIER >> shift
-        return Choices(features, nodes, places), positions
-
-    def _odds(self, choices: Choices) -> Iterator[tuple[Choices, np.ndarray]]:
-        """Each batch with its unnormalized probabilities, under the weights as they then are."""
-        for batch in choices.batches():
-            logits = self.weights.take(batch.features[0], axis=0)
-            for rows in batch.features[1:]:
-                logits += self.weights.take(rows, axis=0)
-            np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
-            logits += self.priors.take(batch.priors, axis=0)
+        self,
+        tokens: np.ndarray,
+        branches: np.ndarray,
+        sizes: np.ndarray,
+        random: np.random.Generator | None = None,
+    ) -> Choices:
+        """The decisions that lead to ``branches``, shuffled if ``random`` is given."""
+        paths, codes = self._paths(branches), _history_codes(tokens, sizes)
+        if random:
+            random.shuffle(paths.reshape(-1).view(f"V{2 * paths.itemsize}"))
+        nodes, outcomes = np.empty((2, len(paths)), np.intp)
+        features = np.empty((len(TEMPLATES), len(paths)), np.uint64)
+        shift = 65 - len(self.weights).bit_length()
+        for part in _parts(len(paths), _CACHED_HASHES):
+            positions, branches = paths[part].T.astype(np.intp, order="C")
+            np.floor_divide(branches, self.classes, out=nodes[part])
+            np.subtract(branches, nodes[part] * self.classes, out=outcomes[part])
+            mixed = features[:, part]
+            np.bitwise_xor(codes.take(positions, 0).T, self._salts.take(nodes[part]), out=mixed)
+            for rows in mixed:
+                rows *= _MULTIPLIER
+                rows >>= shift
+        return Choices(features.view(np.int64), nodes, outcomes, paths[:, 0])
+
+    def _odds(self, choices: Choices) -> Iterator[tuple[slice, np.ndarray]]:
+        """Each batch with its unnormalized probabilities, under the weights as they then are.
+
+        The probabilities of one batch are overwritten by those of the next.
+        """
+        buffers = aligned(np.zeros((2, _BATCH_TOKENS, self.classes), np.float32))
+        for batch in _parts(len(choices.outcomes), _BATCH_TOKENS):
+            nodes = choices.priors[batch]
+            logits, term = buffers[0, : len(nodes)], buffers[1, : len(nodes)]
+            self.weights.take(choices.features[0, batch], 0, logits, _UNBUFFERED)
+            for number in range(1, len(TEMPLATES)):
+                logits += self.weights.take(choices.features[number, batch], 0, term, _UNBUFFERED)
+            if max(logits.item(logits.argmax()), -logits.item(logits.argmin())) > _MAX_LOGIT:
+                np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits)
+            logits += self.priors.take(nodes, 0, term, _UNBUFFERED)
             yield batch, np.exp(logits, out=logits)
 
     def log10_probabilities(
         self, tokens: np.ndarray, branches: np.ndarray, sizes: np.ndarray
     ) -> np.ndarray:
         """For each position, the chance of reaching its branch after the tokens before it."""
-        ones = np.ones(self.classes, np.float32)
-        choices, positions = self.choices(tokens, branches, sizes)
-        shares = [
-            odds[np.arange(len(odds)), batch.outcomes] / np.einsum("ij,j->i", odds, ones)
-            for batch, odds in self._odds(choices)
-        ]
-        return np.bincount(positions, np.log10(np.concatenate(shares), dtype=float))
+        choices = self.choices(tokens, branches, sizes)
+        ones, firsts = np.ones(self.classes, np.float32), np.arange(_BATCH_TOKENS) * self.classes
+        observed, totals = np.empty((2, len(choices.outcomes)), np.float32)
+        for batch, odds in self._odds(choices):
+            np.einsum("ij,j->i", odds, ones, out=totals[batch])
+            observed[batch] = odds.take(firsts[: len(odds)] + choices.outcomes[batch])
+        return np.bincount(choices.positions, np.log10(observed / totals, dtype=float))
 
     def descend(self, choices: Choices, rates: np.ndarray, random: np.random.Generator) -> None:
         """Change the weights in place, each row at its own rate.
@@ -229,33 +255,70 @@ class FactoredSoftmax:
         model stands for the expectation, which is unbiased and touches two weights per feature.
         """
         flat = self.weights.reshape(-1)
-        running_sum = np.tri(self.classes, dtype=np.float32)
+        running_sum = aligned(np.tri(self.classes, dtype=np.float32).T)
+        all_steps = rates.take(choices.features)
+        chances = random.random((len(choices.outcomes), 1), np.float32)
         for batch, odds in self._odds(choices):
-            reached = running_sum @ odds.T
-            cuts = random.random(len(odds), np.float32) * reached[-1]
-            drawn = (reached[:-1] < cuts).sum(axis=0, dtype=np.int16)
-            rows = batch.features.astype(np.intp)
-            steps = rates[rows].ravel()
-            np.add.at(flat, (rows * self.classes + batch.outcomes).ravel(), steps)
-            np.subtract.at(flat, (rows * self.classes + drawn).ravel(), steps)
+            reached = odds @ running_sum
+            drawn = (reached < chances[batch] * reached[:, -1:]).argmin(axis=1)
+            firsts, steps = choices.features[:, batch] * self.classes, all_steps[:, batch].ravel()
+            np.add.at(flat, (firsts + choices.outcomes[batch]).ravel(), steps)
+            firsts += drawn
+            np.subtract.at(flat, firsts.ravel(), steps)
+
+
+def _parts(length: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, length, size))
+
+
+def _history_codes(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each position and template, the hash of the earlier tokens that the template names."""
+    history, firsts = {0: tokens}, bounds_of(sizes)[:-1]
+    for back in range(max(map(max, TEMPLATES))):
+        history[back + 1] = np.roll(history[back], 1)
+        history[back + 1][firsts] = START
+    codes = np.empty((len(tokens), len(TEMPLATES)), np.int64)
+    for part in _parts(len(tokens), _CACHED_HASHES):
+        for number, template in enumerate(TEMPLATES):
+            code = number
+            for back in template:
+                code = hash_longs(history[back][part], code)
+            codes[part, number] = code
+    return codes.view(np.uint64)
+
+
+@cache
+def _bucket_of_ending(buckets: int) -> np.ndarray:
+    return (hash_longs(np.arange(1 << 16)) % buckets).astype(np.int32)
 
 
 def _tokens(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens of some texts, their buckets, and how many each text has."""
-    words = Words.split(texts, AT_WHITE_SPACE_LOWERED)
-    data, last = np.frombuffer(words.data, np.uint8), words.offsets[1:] - 2
-    bucket_of_ending = hash_longs(np.arange(1 << 16)) % buckets
-    endings = data[last - 1].astype(np.intp) << 8 | data[last]
-    tokens = np.insert(words.hashes(), words.bounds[1:], END)
-    return tokens, bucket_of_ending[np.insert(endings, words.bounds[1:], 0)], words.counts + 1
+    joined, starts, ends, text_bounds = word_spans(texts, AT_WHITE_SPACE_LOWERED)
+    data, bounds = np.frombuffer(joined, np.uint8), np.searchsorted(starts, text_bounds)
+    endings = np.insert(data[ends - 2].astype(np.uint16) << 8 | data[ends - 1], bounds[1:], 0)
+    tokens = np.insert(hash_spans(joined, starts, ends - starts), bounds[1:], END)
+    return tokens, _bucket_of_ending(buckets).take(endings), np.diff(bounds) + 1
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[Columns]:
+    """A row for each distinct token of every run of about ``_TALLY_TOKENS``."""
+    held = []
+    for batch in sliced(batches):
+        held.append(_tokens(batch["text"], buckets)[:2])
+        if sum(len(tokens) for tokens, _ in held) >= _TALLY_TOKENS:
+            yield _tally(held)
+            held = []
+    if held:
+        yield _tally(held)
 
 
-def _count_tokens(batch: pa.RecordBatch, buckets: int) -> Columns:
-    tokens, token_buckets, _ = _tokens(batch["text"], buckets)
-    codes, keys = pd.factorize(tokens)
-    key_buckets = np.empty(len(keys), np.int32)
-    key_buckets[codes] = token_buckets
-    return {"key": keys, "bucket": key_buckets, "n": np.bincount(codes)}
+def _tally(slices: list[tuple[np.ndarray, np.ndarray]]) -> Columns:
+    keys, counts = np.unique(np.concatenate([tokens for tokens, _ in slices]), return_counts=True)
+    index, key_buckets = HashIndex(keys), np.empty(len(keys), np.int32)
+    for tokens, token_buckets in slices:
+        key_buckets[index.places(tokens)] = token_buckets
+    return {"key": keys, "bucket": key_buckets, "n": counts}
 
 
 def _vocabulary(counts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -263,12 +326,15 @@ def _vocabulary(counts: DataFrame, buckets: int) -> tuple[np.ndarray, np.ndarray
     size, start = counts.count(), 0
     words, mass = np.empty(size, np.int64), np.ones(size + buckets)
     groups = np.arange(-size, buckets, dtype=np.int32)
-    packed = map_partitions(counts.orderBy("key"), _pack_counts, "counts binary")
+    packed = map_partitions(counts, _pack_counts, "counts binary")
     for row in packed.toLocalIterator(prefetchPartitions=True):
         keys, frequencies, key_buckets = np.frombuffer(row.counts, np.int64).reshape(3, -1)
         part = slice(start, start + len(keys))
         words[part], mass[part], groups[part] = keys, frequencies + 1, key_buckets
         start = part.stop
+    order = np.argsort(words)
+    for column in (words, mass, groups):
+        column[:size] = column[order]
     return words, mass, groups
 
 
@@ -301,10 +367,11 @@ def _untrained(counts: DataFrame, classes: int, hash_bits: int) -> FactoredSoftm
         parents.append(branches[len(members) :].copy())
         priors.append(_log_shares(node_masses))
         nodes += len(node_masses)
+    kind = np.int32 if nodes * classes < 1 << 31 else np.int64
     return FactoredSoftmax(
         words,
-        leaves,
-        np.concatenate(parents),
+        leaves.astype(kind),
+        np.concatenate(parents, dtype=kind),
         np.vstack(priors),
         masses[ranked],
         np.zeros((1 << hash_bits, classes), np.float32),
@@ -357,21 +424,21 @@ def _train_replica(
     batches: Iterator[pa.RecordBatch], softmax: Broadcast, learning_rate: float
 ) -> Iterator[Columns]:
     start = softmax.value
-    # A plain copy would keep its unpickled dtype, for which np.add.at is several times slower.
-    replica = replace(start, weights=start.weights.astype(np.float32))
+    replica = replace(start, weights=aligned(start.weights))
     uses, random = np.zeros(len(start.weights)), np.random.default_rng(0)
     for batch in sliced(batches):
-        choices, _ = replica.choices(*replica.read(batch["text"]))
+        choices = replica.choices(*replica.read(batch["text"]), random)
         counts = np.bincount(choices.features.ravel(), minlength=len(uses))
         uses += counts
         # Rates fall with use, and a feature that fills a batch moves by one unit at most.
         per_batch = counts * min(_BATCH_TOKENS / len(choices.outcomes), 1)
         rates = 1 / np.maximum(np.sqrt(uses + _WARM_UP_USES) / learning_rate, per_batch)
-        replica.descend(choices.shuffled(random), rates.astype(np.float32), random)
+        replica.descend(choices, rates.astype(np.float32), random)
     if uses.any():
-        for block, rows in enumerate(np.arange(len(uses)).reshape(_UPDATE_BLOCKS, -1)):
-            weighted = (replica.weights[rows] - start.weights[rows]) * uses[rows, None]
-            update = np.column_stack([weighted, uses[rows]]).astype(np.float32)
+        uses = uses.astype(np.float32)[:, None]
+        for block, rows in enumerate(_parts(len(uses), len(uses) // _UPDATE_BLOCKS)):
+            weighted = (replica.weights[rows] - start.weights[rows]) * uses[rows]
+            update = np.hstack([weighted, uses[rows]])
             yield {"block": [block], "update": [update.tobytes()]}
 
 

@@ -9,7 +9,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
-from partkin.llm.arrays import HASH_SEED, binary_array, bounds_of, joined_bytes, owners, ranges
+from partkin.llm.arrays import (
+    HASH_SEED,
+    binary_array,
+    bounds_of,
+    hash_spans,
+    joined_bytes,
+    owners,
+    ranges,
+)
 
 _SPACE = ord(" ")
 
@@ -37,16 +45,13 @@ class Words:
     @classmethod
     def split(cls, texts: pa.Array, how: bytes) -> Words:
         """The words of ``texts``; a null text has none."""
-        joined, text_bounds = joined_bytes(texts, ending=b" ")
-        raw = np.frombuffer(joined.translate(how), np.uint8)
-        inside = raw != _SPACE
-        after_word = np.append(False, inside[:-1])
-        edges = np.flatnonzero(inside != after_word)
-        starts, ends = edges[::2], edges[1::2]
+        translated, starts, ends, text_bounds = word_spans(texts, how)
         bounds = np.searchsorted(starts, text_bounds)
         origins = starts - np.repeat(text_bounds[:-1], np.diff(bounds))
-        data = raw[inside | after_word].tobytes()
-        return cls(data, bounds_of(ends - starts + 1), bounds, origins)
+        raw = np.frombuffer(translated, np.uint8)
+        kept = raw != _SPACE
+        kept[ends] = True
+        return cls(raw[kept].tobytes(), bounds_of(ends - starts + 1), bounds, origins)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -74,8 +79,15 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """Every word's 64-bit hash."""
-        distinct, indices = self.encoded()
-        return hash_strings(distinct.to_numpy(zero_copy_only=False))[indices]
+        return hash_spans(self.data, self.offsets[:-1], np.diff(self.offsets) - 1)
+
+
+def word_spans(texts: pa.Array, how: bytes) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts joined and translated, each word's start and end in that, and the texts' bounds."""
+    joined, text_bounds = joined_bytes(texts, ending=b" ")
+    translated = joined.translate(how)
+    edges = np.flatnonzero(np.diff(np.frombuffer(translated, np.uint8) != _SPACE, prepend=False))
+    return translated, edges[::2], edges[1::2], text_bounds
 
 
 def hash_strings(values: list[bytes] | np.ndarray) -> np.ndarray:

@@ -8,8 +8,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from partkin.llm import components
-from partkin.llm.arrays import bounded_slices, hash_longs, merge_spans
+from partkin.llm import arrays, components
+from partkin.llm.arrays import HashIndex, bounded_slices, hash_longs, merge_spans
 from partkin.llm.words import AT_WHITE_SPACE_LOWERED, Words
 from tests.llm.corpora import lowered, words_of
 
@@ -21,6 +21,36 @@ def test_chained_hashes_equal_sparks(spark):
     assert hash_longs(second, hash_longs(first)).tolist() == [row[0] for row in by_spark.collect()]
 
 
+def test_hashes_of_words_of_every_length_equal_sparks(spark):
+    draw = random.Random(0)
+    words = ["".join(draw.choices(kind, k=n)) for n in range(1, 70) for kind in ("abc", "aé語")]
+    draw.shuffle(words)
+    by_spark = spark.createDataFrame(zip(words), "word string").select(F.xxhash64("word"))
+    found = Words.split(pa.array([None, " ".join(words), ""]), AT_WHITE_SPACE_LOWERED).hashes()
+    assert found.tolist() == [row[0] for row in by_spark.collect()]
+    assert Words.split(pa.array([None, " "]), AT_WHITE_SPACE_LOWERED).hashes().tolist() == []
+
+
+def test_short_words_are_hashed_without_a_call_for_each(monkeypatch):
+    calls = []
+    for module in (arrays.__name__, Words.__module__):
+        monkeypatch.setattr(f"{module}.xxh64_intdigest", lambda word, _: calls.append(word) or 0)
+    text = " ".join(f"word{number}" for number in range(1000))
+    assert len(set(Words.split(pa.array([text]), AT_WHITE_SPACE_LOWERED).hashes())) == 1000
+    assert calls == []
+
+
+longs = st.integers(-20, 20) | st.integers(-(2**63), 2**63 - 1)
+
+
+@given(st.sets(longs), st.lists(longs))
+def test_the_hash_index_finds_its_keys_and_no_others_however_they_cluster(keys, others):
+    places = {key: place for place, key in enumerate(sorted(keys))}
+    asked = [*others, *keys, -(2**63), 2**63 - 1]
+    found = HashIndex(np.array(sorted(keys), np.int64)).places(np.array(asked, np.int64))
+    assert found.tolist() == [places.get(key, -1) for key in asked]
+
+
 @given(st.lists(st.none() | st.text("aB é\t\n\x0b\x1c語"), max_size=6))
 def test_words_equal_those_of_the_pattern(texts):
     words = Words.split(pa.array(texts, pa.string()), AT_WHITE_SPACE_LOWERED)

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from partkin.llm import count_join
@@ -41,6 +44,25 @@ def test_symbol_probabilities_add_up_to_one(model):
     assert (10 ** logs[3::4]).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_tasks_receive_tables_whose_rows_do_not_straddle_cache_lines(model):
+    received = pickle.loads(pickle.dumps(model.softmax, pickle.HIGHEST_PROTOCOL))
+    for name in ("weights", "priors"):
+        assert getattr(received, name).ctypes.data % 4096 == 0
+        assert np.array_equal(getattr(received, name), getattr(model.softmax, name))
+
+
+@pytest.mark.parametrize("spread", [1, 15])
+def test_probabilities_over_many_batches_equal_the_plain_softmax(model, spread):
+    weights = np.random.default_rng(0).normal(0, spread, model.softmax.weights.shape)
+    softmax = replace(model.softmax, weights=weights.astype(np.float32))
+    texts = softmax.read(pa.array([*map(patterned, range(20)), None, "a", "unheard words"]))
+    choices = softmax.choices(*texts)
+    odds = np.exp(weights[choices.features].sum(0).clip(-40, 40) + softmax.priors[choices.priors])
+    shares = odds[np.arange(len(odds)), choices.outcomes] / odds.sum(axis=1)
+    expected = np.bincount(choices.positions, np.log10(shares))
+    assert softmax.log10_probabilities(*texts) == pytest.approx(expected, abs=1e-4)
+
+
 def test_rare_words_with_one_ending_predict_and_are_predicted(spark):
     def pairs(numbers, shift=0):
         return " ".join(f"ask{n}ing say{(n + shift) % 1000}ing" for n in numbers)
