@@ -40,23 +40,28 @@ def first_versions(links: DataFrame) -> DataFrame:
     return newest_versions(_keyed(null_as_empty(links)).withColumns(undated))
 
 
-def add_delivery(load: Load, lines: DataFrame) -> Report:
-    """Merge delivered lines into the load's ``links`` and quarantine the invalid ones."""
+def add_delivery(load: Load, lines: DataFrame) -> tuple[DataFrame, Report]:
+    """Merge delivered lines into the load's ``links`` and quarantine the invalid ones.
+
+    The merged versions are returned with the report, so the lines need not be parsed again.
+    """
     checked = check_link_lines(lines)
-    load.merge("links", newest_versions(_keyed(accepted(checked))), newest_versions)
-    return {"rejected_links": quarantine(checked, load.folder, "links")}
+    versions = load.merge("links", newest_versions(_keyed(accepted(checked))), newest_versions)
+    return versions, {"rejected_links": quarantine(checked, load.folder, "links")}
 
 
 def start_summary(store: Store, links: DataFrame) -> Report:
     """Fill the store with one row for each link of a summary, that with the greatest weight."""
-    return store.apply(
-        "start", lambda load: load.merge("links", first_versions(links), newest_versions)
-    )
+
+    def change(load: Load) -> None:
+        load.merge("links", first_versions(links), newest_versions)
+
+    return store.apply("start", change)
 
 
 def load_delivery(store: Store, name: str, lines: DataFrame) -> Report:
     """Insert or revise links from dated lines. Only the delivery is read and written."""
-    return store.apply(name, lambda load: add_delivery(load, lines))
+    return store.apply(name, lambda load: add_delivery(load, lines)[1])
 
 
 def read_summary(store: Store) -> DataFrame:

@@ -12,18 +12,16 @@ from pyspark.sql import functions as F
 
 from partkin.functions.text import filled
 from partkin.incremental.links import KEYS, add_delivery, first_versions, newest_versions
-from partkin.operators.filters import filter_category_pair
+from partkin.operators.filters import filter_category_pair, filter_max_weight
 from partkin.operators.joins import narrowed_to, skew_join
 from partkin.operators.sequences import repeat_rows
 from partkin.plans.catalog import EXPORT_SCHEMA, clean_catalog, manufacturer_lookup
 from partkin.plans.direct import direct_study
-from partkin.plans.keyed import with_keys
-from partkin.plans.links import check_link_lines
 from partkin.schemas import PAIR, PAIRS_WITH_BOTH_MAKERS, RELATED_PARTS
 from partkin.sources.named import check_named_table
 from partkin.sources.quarantine import accepted, quarantine
 from partkin.sources.results import Report
-from partkin.sources.scratch import materialize
+from partkin.sources.scratch import materialize, materialize_measured
 from partkin.sources.store import Load, Store
 
 
@@ -55,16 +53,15 @@ def load_links(store: Store, name: str, lines: DataFrame) -> Report:
     """Apply a delivery of dated link lines."""
 
     def change(load: Load) -> Report:
-        delivered = with_keys(accepted(check_link_lines(lines)))
-        revised = delivered.select(*PAIR)
+        earlier = load.read("links")
+        delivered, report = add_delivery(load, lines)
+        revised = delivered.select(*KEYS)
         if load.notes.pop("has_repeats", False):
-            repeated = load.read("links").filter("had_rivals")
-            revised = revised.union(repeated.select(*KEYS))
-        # A link outside the category can matter only by displacing one that is in the result.
-        displacing = _concerning(load.read("result"), materialize(revised.distinct()))
-        entering = filter_category_pair(delivered, load.notes["category"], load.notes["category"])
-        report = add_delivery(load, lines)
-        _refresh(load, displacing.select(*PAIR).union(entering.select(*PAIR)))
+            revised = revised.union(materialize(earlier.filter("had_rivals").select(*KEYS)))
+        # A link outside the study can matter only by displacing one that is in the result.
+        outdated = materialize(_concerning(load.read("result"), revised.toDF(*PAIR)))
+        entering = _in_study(load, delivered).select(*KEYS)
+        _refresh(load, outdated, *_stored_inputs(load, entering.union(outdated.select(*PAIR))))
         return report
 
     return store.apply(name, change)
@@ -78,9 +75,17 @@ def load_catalog(store: Store, name: str, export: str) -> Report:
         old = load.read("makers")
         new = load.replace("makers", manufacturer_lookup(clean_catalog(accepted(checked))))
         in_one_only = old.union(new).groupBy(*old.columns).count().filter(F.col("count") == 1)
-        changed = materialize(in_one_only.select("part_number").distinct())
-        ends = load.read("result").select(*PAIR, F.explode(F.array(*PAIR)).alias("part_number"))
-        _refresh(load, _concerning(ends, changed).select(*PAIR))
+        unnamed = F.bool_or(F.col("manufacturer").isNull()).alias("unnamed")
+        changed, seen = materialize_measured(
+            in_one_only.groupBy("part_number").agg(unnamed), unnamed=F.count_if("unnamed")
+        )
+        outdated = materialize(_rows_of_parts(load.read("result"), changed.select("part_number")))
+        # The copies of a row may count superseded links too, or a null maker beside ``#####``.
+        if load.notes.get("has_repeats") or seen["unnamed"]:
+            links, listed = _stored_inputs(load, outdated.select(*PAIR))
+        else:
+            links, listed = _inputs_behind(load, outdated)
+        _refresh(load, outdated, links, listed)
         return {"rejected_export_lines": quarantine(checked, load.folder, "export")}
 
     return store.apply(name, change)
@@ -107,14 +112,42 @@ def _derive(load: Load, links: DataFrame, listed: DataFrame, makers: DataFrame)
     return rows.withColumn("copies", F.lit(1))
 
 
-def _refresh(load: Load, touched: DataFrame) -> None:
-    touched = materialize(touched.distinct())
-    parts = touched.select(F.explode(F.array(*PAIR)).alias("part_number"))
-    derived = _derive(
-        load,
-        materialize(newest_versions(_concerning(load.read("links"), touched.toDF(*KEYS)))),
-        narrowed_to(load.read("equivalences"), touched, PAIR),
-        narrowed_to(load.read("makers"), parts, "part_number"),
-    )
-    retracted = _concerning(load.read("result"), touched).withColumn("copies", -F.col("copies"))
+def _in_study(load: Load, links: DataFrame) -> DataFrame:
+    category, max_weight = load.notes["category"], load.notes["max_weight"]
+    return filter_max_weight(filter_category_pair(links, category, category), max_weight)
+
+
+def _rows_of_parts(result: DataFrame, parts: DataFrame) -> DataFrame:
+    """The rows with one of ``parts`` at either end, each once with its net ``copies``."""
+    ends = result.select("*", F.posexplode(F.array(*PAIR)).alias("end", "part_number"))
+    # A row that is found by both ends has all its copies under each.
+    by_end = [F.sum(F.when(F.col("end") == end, F.col("copies"))) for end in range(len(PAIR))]
+    rows = _concerning(ends, parts).groupBy(*PAIRS_WITH_BOTH_MAKERS.names)
+    return rows.agg(F.coalesce(*by_end).alias("copies")).filter(F.col("copies") != 0)
+
+
+def _stored_inputs(load: Load, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The study's current links between the ``touched`` pairs of keys, and their equivalences."""
+    touched = materialize(touched.toDF(*KEYS).distinct())
+    links = materialize(_in_study(load, newest_versions(_concerning(load.read("links"), touched))))
+    return links, narrowed_to(load.read("equivalences"), links.select(*KEYS).toDF(*PAIR), PAIR)
+
+
+def _inputs_behind(load: Load, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links and equivalences that net result ``rows`` came from, without a scan of the store.
+
+    A link gave one row for each combination of makers, so the copies of any one count the links.
+    """
+    counted = rows.groupBy(*PAIR, "weight", "isfff").agg(F.min("copies").alias("copies"))
+    keys = {key: F.col(end) for key, end in zip(KEYS, PAIR)}
+    categories = dict.fromkeys(("category1", "category2"), F.lit(load.notes["category"]))
+    links = materialize(repeat_rows(counted, "copies")).withColumns(keys | categories)
+    return links, links.filter(F.col("isfff") == "Y")
+
+
+def _refresh(load: Load, outdated: DataFrame, links: DataFrame, listed: DataFrame) -> None:
+    """Replace the ``outdated`` rows of the result by those of ``links``."""
+    parts = links.select(F.explode(F.array(*KEYS)).alias("part_number"))
+    derived = _derive(load, links, listed, narrowed_to(load.read("makers"), parts, "part_number"))
+    retracted = outdated.withColumn("copies", -F.col("copies"))
     load.merge("result", _net(retracted.unionByName(derived)), _net)

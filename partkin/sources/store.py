@@ -70,15 +70,16 @@ class Load(Snapshot):
 
     def merge(
         self, table: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    ) -> DataFrame:
         """Add ``changes`` to a table that its readers pass through ``combine``.
 
-        Most loads thus cost only as much as their changes, and now and then one compacts.
+        Most loads thus cost only as much as their changes, and now and then one compacts. The
+        changes are returned, as a scan of what was written unless the load compacted.
         """
         if table not in self.tables or len(self.tables[table]["folders"]) < COMPACT_AFTER:
-            self._add(table, changes, table)
-        else:
-            self.replace(table, combine(self.read(table).unionByName(changes)))
+            return self._add(table, changes, table)
+        self.replace(table, combine(self.read(table).unionByName(changes)))
+        return changes
 
     def _add(self, table: str, rows: DataFrame, name: str, tier: int = 0) -> DataFrame:
         target = f"{self.folder}/{name}"
