relation_level_of_equivalents: share the graph between levels

Symptom: The graph of related parts was read and shuffled anew for each relation level.
Evidence: A written copy of every link in both directions was scanned seven times, 11.5M of the 18.5M rows read. Levels 2 and 3 ran as separate plans and could not share shuffles.
Fix: Direct links are marked once. Levels 2 and 3 run as one plan over the undirected links, so Spark reuses the neighbour counts and shuffles.
Effect: at 1 GB of input CPU 1020 -> 1033 s, shuffle 8.36 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 1.56 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 253 -> 253 MB; at 6 GB of input CPU 4681 -> 3669 s, shuffle 51.20 -> 34.87 GB, spill 0.00 -> 0.00 GB, read 24.00 -> 9.48 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1070 -> 968 s, shuffle 8.37 -> 5.70 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 1.56 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 253 -> 253 MB.

@@ -77,24 +77,30 @@ def _partitioned(arcs: DataFrame) -> DataFrame:
 def relation_level_of_pairs(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """For each undirected pair, the ``relation_level`` up to 3 and the ``paths`` of that length.
 
-    Neighbourhoods are intersected, always from the side with fewer neighbours, and never
-    expanded twice, so a path through a hub costs a lookup and not the hub's neighbours.
+    Both tables hold a pair once, as ``edges_of`` gives them. Neighbourhoods are intersected, always
+    from the side with fewer neighbours, and never expanded twice, so a path through a hub costs a
+    lookup and not the hub's neighbours. Levels 2 and 3 are one plan, in which Spark counts and
+    shuffles the neighbours once for both.
     """
-    pairs, edges = reusable(pairs), reusable(edges)
-    neighbours = materialize(both_ways(edges).toDF("part", "neighbour"))
+    edges = reusable(edges)
+    neighbours = both_ways(edges).toDF("part", "neighbour")
 
     def at_level(level: int, paths: DataFrame) -> DataFrame:
         counts = F.lit(level).alias("relation_level"), F.count("*").alias("paths")
         return paths.groupBy(*PAIR).agg(*counts)
 
-    first = at_level(1, pairs.join(edges, list(PAIR), "left_semi"))
-    unlinked = pairs.join(edges, list(PAIR), "left_anti")
-    second = materialize(at_level(2, shared_groups(unlinked, neighbours, "part")))
+    pairs = materialize(pairs.join(edges.withColumn("link", F.lit(1)), list(PAIR), "left"))
+    unlinked = pairs.filter(F.col("link").isNull()).select(*PAIR)
+    second = at_level(2, shared_groups(unlinked, neighbours, "part"))
+    # An anti join would drop the counts, and so could not share their shuffle with the result.
+    apart = unlinked.join(second, list(PAIR), "left").filter(F.col("paths").isNull())
 
     # Three links are one step from the quieter end, then a neighbour shared with the other end.
-    distant = order_by_size(unlinked.join(second, list(PAIR), "left_anti"), degrees(edges))
+    distant = order_by_size(apart.select(*PAIR), degrees(edges))
     steps = attach(distant, neighbours, "smaller", "step").select(
         F.struct(*PAIR).alias("pair"), F.col("step").alias("part1"), F.col("larger").alias("part2")
     )
     third = at_level(3, shared_groups(steps, neighbours, "part").select("pair.*"))
-    return pairs.join(first.union(second).union(third), list(PAIR), "left").fillna({"paths": 0})
+    levels = pairs.join(second.union(third), list(PAIR), "left")
+    shortest = {name: F.coalesce("link", name) for name in ("relation_level", "paths")}
+    return levels.withColumns(shortest).drop("link").fillna({"paths": 0})
