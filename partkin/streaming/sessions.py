@@ -7,7 +7,7 @@ Here an open session is carried from batch to batch as *pieces*, one row for eac
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from partkin.functions.utc import MINUTE, time_slot
@@ -41,10 +41,13 @@ def track_sessions(
             F.lit(1).cast("long").alias("searches"),
             F.lit(True).alias("is_open"),
         )
-        carried = load.read("pieces", like=arrived).filter("is_open")
+        carried = load.read("pieces", like=arrived).filter("is_open").select(*arrived.columns)
         pieces = merge_pieces(arrived.unionByName(carried), gap)
-        pieces = load.replace("pieces", pieces.withColumn("is_open", F.col("end") + gap >= horizon))
-        load.append("closed_sessions", _summarize(pieces.filter(~F.col("is_open"))))
+        # A session that has ended no longer needs its keys, and is stored as a single piece.
+        is_open = F.col("end") + gap >= horizon
+        open_key = F.when(is_open, F.col("part_key")).alias("part_key")
+        pieces = load.replace("pieces", _summarize(pieces, open_key).withColumn("is_open", is_open))
+        load.append("closed_sessions", _as_sessions(pieces.filter(~F.col("is_open"))))
 
     log = lateness.on_time(runner.read_inbox(spark, inbox, SEARCH_LOG, batch_bytes))
     stream = log.drop("part_number", "category")
@@ -54,7 +57,7 @@ def track_sessions(
 def read_sessions(store: Store) -> DataFrame:
     """The sessions that ``track_sessions`` has stored, those still open included."""
     snapshot = store.snapshot()
-    still_open = _summarize(snapshot.read("pieces").filter("is_open"))
+    still_open = _as_sessions(_summarize(snapshot.read("pieces").filter("is_open")))
     return snapshot.read("closed_sessions").union(still_open)
 
 
@@ -85,12 +88,18 @@ def merge_pieces(pieces: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def _summarize(pieces: DataFrame) -> DataFrame:
-    return pieces.groupBy(
+def _summarize(pieces: DataFrame, *also_by: Column) -> DataFrame:
+    return pieces.groupBy(*VISITOR, *also_by, "start", "end").agg(
+        F.sum("searches").alias("searches"),
+        F.count_if(F.col("part_key") != "").alias("parts_searched"),
+    )
+
+
+def _as_sessions(summaries: DataFrame) -> DataFrame:
+    return summaries.select(
         *VISITOR,
         F.timestamp_micros("start").alias("session_start"),
         F.timestamp_micros("end").alias("session_end"),
-    ).agg(
-        F.sum("searches").alias("searches"),
-        F.count_if(F.col("part_key") != "").alias("parts_searched"),
+        "searches",
+        "parts_searched",
     )

@@ -142,6 +142,27 @@ def test_a_delayed_search_joins_two_open_sessions(spark, deliver, store):
     assert len(sessions_after(search(1, 0))) == 2
 
 
+def test_only_an_open_session_leaves_its_keys_for_the_next_batch(spark, deliver, store):
+    ended = [search(n, n, f"P{n}") for n in range(50)]
+    inbox = deliver(*ended, search(50, DAY), search(51, DAY, "b"))
+    sessions.track_sessions(spark, inbox, store.path)
+    found = [row[2:] for row in tuples(sessions.read_sessions(store))]
+    assert_same_rows(found, [(at(0), at(49), 50, 50), (at(DAY), at(DAY), 2, 2)])
+    assert store.read("pieces").count() == 3
+
+
+def test_null_text_and_repeats_count_alike_in_open_and_ended_sessions(spark, deliver, store):
+    def sessions_after(*rows):
+        sessions.track_sessions(spark, deliver(*rows), store.path)
+        return [row[1:] for row in tuples(sessions.read_sessions(store))]
+
+    odd = [search(n, n, part, agent=None) for n, part in enumerate([None, "---", "a-1", "A1"])]
+    assert sessions_after(search(9, 0, delay=61)) == []
+    assert_same_rows(sessions_after(*odd, *odd), [("", at(0), at(3), 4, 1)])
+    found = sessions_after(odd[0], search(4, 33, "a1", agent=""), search(5, DAY, None))
+    assert_same_rows(found, [("", at(0), at(33), 5, 1), ("x", at(DAY), at(DAY), 1, 0)])
+
+
 def test_follow_ups_are_found_across_batches_in_either_order(spark, deliver, store, tmp_path):
     listed = write_parquet(tmp_path / "listed.parquet", EQUIVALENCE_PAIRS, [("a", "b")])
     batches = [
