@@ -46,17 +46,16 @@ def add_delivery(load: Load, lines: DataFrame) -> tuple[DataFrame, Report]:
     The merged versions are returned with the report, so the lines need not be parsed again.
     """
     checked = check_link_lines(lines)
-    versions = load.merge("links", newest_versions(_keyed(accepted(checked))), newest_versions)
+    versions = newest_versions(_keyed(accepted(checked)))
+    versions = load.merge_and_read("links", versions, newest_versions)
     return versions, {"rejected_links": quarantine(checked, load.folder, "links")}
 
 
 def start_summary(store: Store, links: DataFrame) -> Report:
     """Fill the store with one row for each link of a summary, that with the greatest weight."""
-
-    def change(load: Load) -> None:
-        load.merge("links", first_versions(links), newest_versions)
-
-    return store.apply("start", change)
+    return store.apply(
+        "start", lambda load: load.merge("links", first_versions(links), newest_versions)
+    )
 
 
 def load_delivery(store: Store, name: str, lines: DataFrame) -> Report:

@@ -70,16 +70,23 @@ class Load(Snapshot):
 
     def merge(
         self, table: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    ) -> None:
         """Add ``changes`` to a table that its readers pass through ``combine``.
 
-        Most loads thus cost only as much as their changes, and now and then one compacts. The
-        changes are returned, as a scan of what was written unless the load compacted.
+        Most loads thus cost only as much as their changes, and now and then one compacts.
         """
         if table not in self.tables or len(self.tables[table]["folders"]) < COMPACT_AFTER:
-            return self._add(table, changes, table)
-        self.replace(table, combine(self.read(table).unionByName(changes)))
-        return changes
+            self._add(table, changes, table)
+        else:
+            self.replace(table, combine(self.read(table).unionByName(changes)))
+
+    def merge_and_read(
+        self, table: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """``merge``, and return the changes: as a scan if they were written beside older rows."""
+        self.merge(table, changes, combine)
+        *older, newest = self.tables[table]["folders"]
+        return self._scan(self.tables[table] | {"folders": [newest]}) if older else changes
 
     def _add(self, table: str, rows: DataFrame, name: str, tier: int = 0) -> DataFrame:
         target = f"{self.folder}/{name}"
